@@ -1,7 +1,8 @@
-"""Reading values out of text cells.
+"""Reading values out of text cells. Each function takes the name of a text column.
 
-Spark's own casts accept ``nan``, ``inf`` and ``3d``, and raise on other junk in ANSI mode. Here a
-cell has a number only if it is a finite decimal numeral in ASCII; everything else gives null.
+Spark's own casts accept ``nan``, ``inf`` and ``3d``, and they reject other junk by throwing an
+exception, which ``try_cast`` only hides at great cost. Here a cell has a number only if it is a
+finite decimal numeral in ASCII, and nothing is cast before it is known to be one.
 """
 
 from __future__ import annotations
@@ -15,42 +16,55 @@ _BLANK = r"^\s*+\z"
 _DIGITS = r"^\s*+\d++\s*+\z"
 _SIGNED_DIGITS = r"^\s*+[+-]?\d++\s*+\z"
 _NUMERAL = r"^\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
-_EXACT_DOUBLE_LIMIT = float(2**53)
+_EXACT_DOUBLE_LIMIT = 2**53
 
 
-def is_blank(cell: Column) -> Column:
+def quoted(name: str) -> str:
+    """A column name as SQL spells it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_blank(name: str) -> Column:
     """Whether the cell holds nothing but ASCII white space."""
-    return cell.rlike(_BLANK)
+    return F.col(name).rlike(_BLANK)
 
 
-def is_integer_text(cell: Column) -> Column:
+def is_integer_text(name: str) -> Column:
     """Whether the cell is spelled as an integer: digits with an optional sign."""
-    return cell.rlike(_SIGNED_DIGITS)
+    return F.col(name).rlike(_SIGNED_DIGITS)
+
+
+def is_finite(name: str) -> Column:
+    """Whether a column of doubles is neither NaN nor infinite. Spark orders NaN above infinity."""
+    return F.abs(name) < math.inf
 
 
-def is_finite(value: Column) -> Column:
-    """Whether a double is neither NaN nor infinite. Spark orders NaN above infinity."""
-    return F.abs(value) < math.inf
+def _parsed(cell: str, acceptable: str, value: str) -> Column:
+    """Most answers are one digit or one blank, and those are settled without a regular expression."""
+    digit = f"try_cast(if({cell} >= '0' AND {cell} <= '9', {cell}, NULL) AS int)"
+    return F.expr(f"CASE WHEN octet_length({cell}) < 2 THEN {digit} WHEN {acceptable} THEN {value} END")
 
 
-def number(cell: Column, decimal_comma: bool = False) -> Column:
+def number(name: str, decimal_comma: bool = False) -> Column:
     """The cell's number as a double, optionally reading commas as decimal points."""
-    if decimal_comma:
-        cell = F.replace(cell, F.lit(","), F.lit("."))
-    value = cell.try_cast("double")
-    return F.when(cell.rlike(_NUMERAL) & is_finite(value), value)
+    cell = quoted(name)
+    text = f"replace({cell}, ',', '.')" if decimal_comma else cell
+    value = f"try_cast({text} AS double)"
+    return _parsed(cell, f"{text} RLIKE r'{_NUMERAL}' AND abs({value}) < double('infinity')", value)
 
 
-def integer(cell: Column, integer_type: str = "int") -> Column:
+def integer(name: str, integer_type: str = "int") -> Column:
     """The cell's number as an ``int`` or ``bigint``; null for a fraction or an overflow."""
-    value = cell.try_cast("double")
-    whole = value.try_cast(integer_type)
+    cell = quoted(name)
+    value = f"try_cast({cell} AS double)"
+    whole = f"try_cast({value} AS {integer_type})"
     if integer_type == "bigint":
-        exact = cell.try_cast("decimal(38,18)")
-        whole = F.when(F.abs(value) < _EXACT_DOUBLE_LIMIT, whole).when(exact % 1 == 0, exact.try_cast("bigint"))
-    return F.when(cell.rlike(_NUMERAL) & (value == F.rint(value)), whole)
+        exact = f"try_cast({cell} AS decimal(38, 18))"
+        large = f"if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL)"
+        whole = f"if(abs({value}) < {_EXACT_DOUBLE_LIMIT}, {whole}, {large})"
+    return _parsed(cell, f"{cell} RLIKE r'{_NUMERAL}' AND {value} % 1 = 0", whole)
 
 
-def household_number(hhid: Column) -> Column:
+def household_number(name: str) -> Column:
     """A household id as a number, so that padding and leading zeros stop mattering."""
-    return F.when(hhid.rlike(_DIGITS), hhid.try_cast("bigint"))
+    return F.expr(f"if({quoted(name)} RLIKE r'{_DIGITS}', try_cast({quoted(name)} AS bigint), NULL)")

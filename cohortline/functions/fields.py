@@ -32,5 +32,5 @@ def field_text(field: Column) -> Column:
     """A field without its quoting, blanks kept; null if it is empty."""
     parts = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    unquoted = F.when(~field.isin('"', '""'), F.concat(inside, F.regexp_extract(field, parts, 2)))
+    return F.when(field.startswith('"'), unquoted).when(F.octet_length(field) > 0, field)

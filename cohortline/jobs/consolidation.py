@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.errors import MissingInputError
-from cohortline.functions.cells import number
+from cohortline.operators.columns import converted
 from cohortline.operators.frames import union_by_name
 from cohortline.report import Report, class_shares, class_tally
 from cohortline.runtime import observed
@@ -38,7 +38,7 @@ def consolidate_years(spark: SparkSession, locations: Mapping[int, str], output:
         raise MissingInputError(f"none of the years {', '.join(map(str, locations))} has a cohort")
 
     united = unite_years(cohorts)
-    target = number(F.col("target").cast("string")) if "target" in united.columns else F.lit(None)
+    target = converted("target", dict(united.dtypes).get("target"), "double")
     sizes = F.array(*[F.count_if(F.col("anio") == year) for year in cohorts])
     united, observation = observed(united, {"sizes": sizes, "classes": class_tally(target)})
     write_csv(united, output)

@@ -14,7 +14,7 @@ from cohortline.runtime import map_concurrently, observed
 from cohortline.sources.datasets import store
 from cohortline.sources.deliveries import delivered_years, find_files, read_lines
 from cohortline.sources.layouts import DeliveredFile, files_of
-from cohortline.sources.records import has_status, loaded_records, split_lines, states_wrong_year
+from cohortline.sources.records import has_status, loaded_records, split_lines
 
 LineCounts = dict[DeliveredFile, list[int]]
 
@@ -26,7 +26,7 @@ def _load(
     files = files_of(files, *modules)
     kinds = (has_status("loaded"), has_status("rejected"), F.col("wrong_year"))
     per_file = [F.array(*[F.count_if((F.col("file_id") == file.file_id) & kind) for kind in kinds]) for file in files]
-    split = split_lines(read_lines(spark, files), files).withColumn("wrong_year", states_wrong_year())
+    split = split_lines(read_lines(spark, files), files)
     if not files:
         return store(loaded_records(split, *modules), path, by_year=True), {}
     split, observation = observed(split, {"lines": F.array(*per_file)})

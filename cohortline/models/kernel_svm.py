@@ -1,8 +1,9 @@
 """A radial-kernel support vector classifier whose cost is linear in the number of rows.
 
-An exact solver needs the kernel between all pairs of rows. Random Fourier features (Rahimi and
-Recht, 2007) map each row to a fixed number of waves whose inner products approximate that kernel,
-so MLlib's linear SVM can be fitted on them instead.
+An exact solver needs the kernel between all pairs of rows. The Nyström method (Williams and Seeger,
+2001) describes each row by its kernel values to a fixed number of landmark rows instead, in
+coordinates whose inner products approximate the kernel. MLlib's linear SVM is fitted on those
+coordinates of all training rows.
 """
 
 from __future__ import annotations
@@ -12,90 +13,103 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
-from cohortline.models.training import ClassSizes, as_vector, in_training_order, label_column
+from cohortline.models.training import ClassSizes, as_vector, in_training_order, label_column, row_identity
 from cohortline.operators.calibration import fit_sigmoids, sigmoid
 from cohortline.operators.encoding import Encoder
-from cohortline.runtime import materialize
+from cohortline.operators.evaluation import is_labelled
+from cohortline.operators.geometry import radial_kernel
+
+# Directions in which the landmarks vary less than this share of their widest are only rounding noise.
+MIN_EIGENVALUE_SHARE = 1e-8
 
 
 @dataclass(frozen=True)
-class FourierMap:
-    """Maps encoded rows to sines and cosines whose inner product estimates exp(-gamma * squared distance)."""
+class KernelMap:
+    """Maps rows to coordinates whose inner product approximates exp(-gamma * squared distance)."""
 
     encoder: Encoder
     gamma: float
-    frequencies: np.ndarray
+    landmarks: np.ndarray
+    basis: np.ndarray
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Features, n_frequencies: int, seed: int) -> FourierMap:
-        """Set gamma to 1 / (encoded columns * variance of all encoded values) and draw the frequencies."""
+    def fit(cls, train: DataFrame, features: Features, n_landmarks: int, seed: int) -> KernelMap:
+        """Set gamma to 1 / (encoded columns * variance of all encoded values) and draw the landmarks."""
         encoder = Encoder.fit(train, features)
         encoded = encoder.columns()
         means, squares = train.agg(F.array(*map(F.avg, encoded)), F.array(*[F.avg(x * x) for x in encoded])).first()
         variance = statistics.fmean(squares) - statistics.fmean(means) ** 2
         gamma = 1 / (len(encoded) * variance) if variance > 0 else 1.0
-        frequencies = np.random.default_rng(seed).normal(0, np.sqrt(2 * gamma), (len(encoded), n_frequencies))
-        return cls(encoder, gamma, frequencies)
+
+        drawn = train.orderBy(F.xxhash64(F.lit(seed), *row_identity(train)), *row_identity(train)).limit(n_landmarks)
+        landmarks = np.array(drawn.select(*encoded).collect())
+        spreads, directions = np.linalg.eigh(radial_kernel(landmarks, landmarks, gamma))
+        kept = spreads > MIN_EIGENVALUE_SHARE * spreads.max()
+        return cls(encoder, gamma, landmarks, directions[:, kept] / np.sqrt(spreads[kept]))
 
     def vector(self) -> Column:
-        """The mapped row as the MLlib column ``features``."""
-        frequencies, width = self.frequencies, 2 * self.frequencies.shape[1]
+        """The row's coordinates as the MLlib column ``features``."""
+        landmarks, gamma, basis = self.landmarks, self.gamma, self.basis
 
         @F.arrow_udf("array<double>")
-        def waves(encoded: pa.Array) -> pa.Array:
-            points = encoded.flatten().to_numpy().reshape(len(encoded), -1)
-            # Unlike a BLAS product, einsum rounds a row the same way wherever it stands in the batch.
-            phases = np.einsum("ij,jk->ik", points, frequencies)
-            mapped = np.hstack([np.cos(phases), np.sin(phases)]) * np.sqrt(2 / width)
-            return pa.ListArray.from_arrays(np.arange(0, mapped.size + 1, width, dtype=np.int32), mapped.ravel())
+        def coordinates(encoded: pa.Array) -> pa.Array:
+            mapped = radial_kernel(encoded.flatten().to_numpy().reshape(len(encoded), -1), landmarks, gamma) @ basis
+            starts = np.arange(len(mapped) + 1, dtype=np.int32) * mapped.shape[1]
+            return pa.ListArray.from_arrays(starts, mapped.ravel())
+
+        return as_vector(coordinates(F.array(*self.encoder.columns())), basis.shape[1])
 
-        return as_vector(waves(F.array(*self.encoder.columns())), width)
+    def dot(self, weights: np.ndarray) -> Column:
+        """The inner product of the row's coordinates with ``weights``, without forming the coordinates."""
+        landmarks, gamma, per_landmark = self.landmarks, self.gamma, self.basis @ weights
 
+        @F.arrow_udf("double")
+        def weighted_sum(encoded: pa.Array) -> pa.Array:
+            kernel = radial_kernel(encoded.flatten().to_numpy().reshape(len(encoded), -1), landmarks, gamma)
+            return pa.array((kernel * per_landmark).sum(axis=1))
 
-def _with_margin(rows: DataFrame, mapping: FourierMap, separator: LinearSVCModel) -> DataFrame:
-    decided = separator.transform(rows.select("*", mapping.vector()))
-    return decided.select(*rows.columns, vector_to_array("rawPrediction")[1].alias("margin"))
+        return weighted_sum(F.array(*self.encoder.columns()))
 
 
 @dataclass(frozen=True)
 class KernelSvm:
-    """The settings of the classifier: the hinge-loss ``cost`` C and the size of the kernel approximation."""
+    """The settings of the classifier: the hinge-loss ``cost`` C, the number of landmarks, and when to stop."""
 
     cost: float = 1.0
-    n_frequencies: int = 128
+    n_landmarks: int = 256
+    tolerance: float = 1e-3
     max_iterations: int = 100
     seed: int = SEED
 
     def fit(self, train: DataFrame, features: Features) -> FittedSvm:
+        train = train.where(is_labelled())
         sizes = ClassSizes.of(train).require_rows()
-        train = materialize(in_training_order(train, sizes).select(*features.names, "target"))
-        mapping = FourierMap.fit(train, features, self.n_frequencies, self.seed)
+        mapping = KernelMap.fit(train, features, self.n_landmarks, self.seed)
         penalty = 1 / (self.cost * sizes.n_rows)
-        estimator = LinearSVC(regParam=penalty, maxIter=self.max_iterations, standardization=False)
-        separator = estimator.fit(train.select(mapping.vector(), label_column()))
-        margins = _with_margin(train, mapping, separator).withColumnRenamed("margin", "proba")
-        calibration = fit_sigmoids(margins.withColumn("model_name", F.lit("svm")), ["model_name"]).first()
-        return FittedSvm(mapping, separator, calibration.slope, calibration.intercept)
+        estimator = LinearSVC(regParam=penalty, tol=self.tolerance, maxIter=self.max_iterations, standardization=False)
+        plane = estimator.fit(in_training_order(train, sizes.partitions()).select(mapping.vector(), label_column()))
+        margin = mapping.dot(plane.coefficients.toArray()) + plane.intercept
+        margins = train.select(F.lit("svm").alias("model_name"), "target", margin.alias("proba"))
+        calibration = fit_sigmoids(margins, ["model_name"]).first()
+        return FittedSvm(margin, calibration.slope, calibration.intercept)
 
 
 @dataclass(frozen=True)
 class FittedSvm:
-    """The separating surface, and the sigmoid of the training margins that gives probabilities."""
+    """The decision value of a row, and the sigmoid of the training margins that gives probabilities."""
 
-    mapping: FourierMap
-    separator: LinearSVCModel
+    margin: Column
     slope: float
     intercept: float
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``margin``, its sign as ``pred``, and ``proba``, which near 0.5 may disagree with it."""
         margin = F.col("margin")
-        return _with_margin(rows, self.mapping, self.separator).withColumns(
+        return rows.withColumn("margin", self.margin).withColumns(
             {"pred": (margin > 0).cast("int"), "proba": sigmoid(self.slope * margin + self.intercept)}
         )

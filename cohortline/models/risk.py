@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.catalog import Features
@@ -46,5 +46,5 @@ class RiskModel:
         description = filesystem.read_json(spark, f"{folder}/preparation.json")
         if description is None:
             raise MissingInputError(f"no complete model at {folder}")
-        model = RandomForestClassificationModel.load(f"{folder}/forest")
+        model = PipelineModel.load(f"{folder}/forest")
         return cls(TreeEnsemble(model, tuple(description["features"])), description["fill_values"])

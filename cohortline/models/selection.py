@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
 from cohortline.functions.arithmetic import ratio_or_zero
-from cohortline.models.training import ClassSizes, in_training_order
+from cohortline.models.training import ClassSizes
 from cohortline.models.trees import MAX_DEPTH, Forest
 from cohortline.models.verdicts import CONFIRMED, REJECTED, TENTATIVE, Scoreboard
 from cohortline.operators import evaluation
@@ -63,10 +63,9 @@ class ShadowTest:
         return small_frame(spark, evidence, _EVIDENCE_SCHEMA)
 
     def _importances(self, train: DataFrame, sizes: ClassSizes, names: list[str], round_no: int) -> dict[str, float]:
-        rows = train.select("row_id", "target", *names)
-        shadowed = with_shadows(rows, names, round_no, self.seed, sizes.n_rows, sizes.partitions)
-        columns = [*names, *map(shadow_name, names)]
+        rows, columns = train.select("row_id", "target", *names), [*names, *map(shadow_name, names)]
         forest = Forest(math.isqrt(100 * len(columns)), self.depth, balance_classes=True, seed=self.seed + round_no)
+        shadowed = with_shadows(rows, names, round_no, self.seed, sizes.n_rows, sizes.partitions(forest.n_groves))
         return forest.fit_ordered(shadowed, columns, sizes).importances()
 
 
@@ -132,9 +131,9 @@ def importance_table(spark: SparkSession, importances: Mapping[str, float]) -> D
 
 def rank_by_importance(train: DataFrame, features: Sequence[str], forest: Forest = IMPORTANCE_FOREST) -> DataFrame:
     """The importance table of a forest fitted on the ``train_rows`` given rows."""
-    sizes = ClassSizes.of(train).require_rows()
-    importances = forest.fit_ordered(in_training_order(train, sizes), features, sizes).importances()
-    return importance_table(train.sparkSession, importances).withColumn("train_rows", F.lit(sizes.n_rows).cast("bigint"))
+    sizes = ClassSizes.of(train)
+    table = importance_table(train.sparkSession, forest.fit(train, Features.of(features), sizes).importances())
+    return table.withColumn("train_rows", F.lit(sizes.n_rows).cast("bigint"))
 
 
 def top_features(ranking: DataFrame, top_n: int) -> tuple[list[str], float]:

@@ -51,14 +51,13 @@ class ClassSizes:
     def has_both(self) -> bool:
         return self.positives > 0 and self.negatives > 0
 
-    @property
-    def partitions(self) -> int:
-        """How many partitions to train on.
+    def partitions(self, n_fits: int = 1) -> int:
+        """How many partitions to train on when ``n_fits`` models share the cluster.
 
         MLlib draws its bootstrap samples per partition, so this depends on the data alone and not on
         the cluster. Every partition adds a set of histograms to merge, hence the square root.
         """
-        return max(2, math.isqrt(self.n_rows) // 32, math.ceil(self.n_rows / MAX_PARTITION_ROWS))
+        return max(2, math.isqrt(self.n_rows) // (32 * n_fits), math.ceil(self.n_rows / MAX_PARTITION_ROWS))
 
     def balanced_weight(self) -> Column:
         """The row weight n / 2c that gives both classes the same total.
@@ -75,10 +74,15 @@ class ClassSizes:
         return self
 
 
-def in_training_order(train: DataFrame, sizes: ClassSizes) -> DataFrame:
+def row_identity(train: DataFrame) -> list[str]:
+    """The columns that tell real and synthetic training rows apart."""
+    return [name for name in ("row_id", "synthetic_no") if name in train.columns] or train.columns
+
+
+def in_training_order(train: DataFrame, partitions: int) -> DataFrame:
     """The labelled rows, partitioned and ordered by their ids alone."""
-    ids = [name for name in ("row_id", "synthetic_no") if name in train.columns] or train.columns
-    return train.where(is_labelled()).repartition(sizes.partitions, *ids).sortWithinPartitions(*ids)
+    ids = row_identity(train)
+    return train.where(is_labelled()).repartition(partitions, *ids).sortWithinPartitions(*ids)
 
 
 def as_vector(values: Column, size: int) -> Column:

@@ -6,66 +6,91 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
 from cohortline.models.training import ClassSizes, feature_vector, in_training_order, label_column, with_prediction
-from cohortline.runtime import cached, materialize
+from cohortline.runtime import cached, fix_layout, map_concurrently
 
 MAX_DEPTH = 30
+MAX_GROVES = 4
+MIN_GROVE_TREES = 25
+
+# More levels than the study's usual forests have, for which a checkpoint would come too late to help.
+LEVELS_PER_CHECKPOINT = 12
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """A fitted forest or boosted model together with the columns that it reads."""
+    """The groves of a fitted forest, or one boosted model, together with the columns that they read."""
 
-    model: RandomForestClassificationModel | GBTClassificationModel
+    model: PipelineModel
     features: tuple[str, ...]
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease; all 0 if no tree splits."""
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist(), strict=True))
+        gains = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.model.stages)
+        return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
     def score(self, rows: DataFrame) -> DataFrame:
+        groves = self.model.stages
+        votes = sum(grove.getNumTrees * vector_to_array(grove.getProbabilityCol())[1] for grove in groves)
         scored = self.model.transform(rows.select("*", feature_vector(self.features)))
-        return with_prediction(scored, vector_to_array("probability")[1]).select(*rows.columns, "pred", "proba")
+        scored = with_prediction(scored, votes / sum(grove.getNumTrees for grove in groves))
+        return scored.select(*rows.columns, "pred", "proba")
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest that tries the square root of the features at each split."""
+    """A random forest that tries the square root of the features at each split.
+
+    Its trees are independent, so they are fitted as a few groves side by side. That keeps as many
+    cores busy with fewer partitions, and every partition costs one histogram per node to merge.
+    """
 
     trees: int = 200
     depth: int = 10
     balance_classes: bool = False
     seed: int = SEED
 
-    def fit(self, train: DataFrame, features: Features) -> TreeEnsemble:
-        sizes = ClassSizes.of(train).require_rows()
-        return self.fit_ordered(in_training_order(train, sizes), features.names, sizes)
+    @property
+    def n_groves(self) -> int:
+        return max(1, min(MAX_GROVES, self.trees // MIN_GROVE_TREES))
+
+    def fit(self, train: DataFrame, features: Features, sizes: ClassSizes | None = None) -> TreeEnsemble:
+        sizes = (sizes or ClassSizes.of(train)).require_rows()
+        return self.fit_ordered(in_training_order(train, sizes.partitions(self.n_groves)), features.names, sizes)
 
     def fit_ordered(self, train: DataFrame, names: Sequence[str], sizes: ClassSizes) -> TreeEnsemble:
         """Fit on rows that are already counted and in a repeatable order."""
+
+        def fit_grove(number: int) -> RandomForestClassificationModel:
+            grove = RandomForestClassifier(
+                numTrees=len(range(number, self.trees, self.n_groves)),
+                maxDepth=self.depth,
+                featureSubsetStrategy=str(math.isqrt(len(names))),
+                weightCol="weight",
+                # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
+                seed=(self.seed * MAX_GROVES + number) << 24,
+                # Otherwise every task of every level would receive all the trees grown so far.
+                cacheNodeIds=True,
+                checkpointInterval=LEVELS_PER_CHECKPOINT,
+                probabilityCol=f"grove_{number}",
+                rawPredictionCol="",
+                predictionCol="",
+            ).fit(examples)
+            # A copy has no training summary. That holds the session, which cannot be sent to the
+            # scoring tasks once it has observed any metric.
+            return grove.copy()
+
         weight = sizes.balanced_weight() if self.balance_classes else F.lit(1.0)
-        estimator = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            featureSubsetStrategy=str(math.isqrt(len(names))),
-            weightCol="weight",
-            seed=self.seed,
-            # Otherwise every task of every level would receive all the trees grown so far.
-            cacheNodeIds=True,
-        )
         with cached(train.select(feature_vector(names), label_column(), weight.alias("weight"))) as examples:
-            return TreeEnsemble(estimator.fit(examples), tuple(names))
+            groves = map_concurrently(train.sparkSession, fit_grove, range(self.n_groves))
+        return TreeEnsemble(PipelineModel(groves), tuple(names))
 
 
 @dataclass(frozen=True)
@@ -78,7 +103,7 @@ class Boosting:
     seed: int = SEED
 
     def fit(self, train: DataFrame, features: Features) -> TreeEnsemble:
-        ordered = in_training_order(train, ClassSizes.of(train).require_rows())
-        examples = materialize(ordered.select(feature_vector(features.names), label_column()))
+        ordered = in_training_order(train, ClassSizes.of(train).require_rows().partitions())
+        examples = fix_layout(ordered.select(feature_vector(features.names), label_column()))
         estimator = GBTClassifier(maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, seed=self.seed)
-        return TreeEnsemble(estimator.fit(examples), features.names)
+        return TreeEnsemble(PipelineModel([estimator.fit(examples)]), features.names)

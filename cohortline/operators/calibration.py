@@ -17,7 +17,7 @@ from cohortline.functions.arithmetic import ratio_or_zero
 from cohortline.operators.evaluation import score_counts
 from cohortline.operators.frames import named
 from cohortline.operators.linkage import attach_summary
-from cohortline.runtime import materialize
+from cohortline.runtime import materialize, materialize_counted, observed
 
 MAX_STEPS = 100
 
@@ -25,15 +25,39 @@ MAX_STEPS = 100
 MIN_GAIN = 1e-13
 ROUNDING_MARGIN = 1e-13
 
+_CONSTANTS = ("n_positive", "n_negative", "centre", "radius")
+
 
 def sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def _evaluate(points: DataFrame, trials: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the loss with its gradient and Hessian at the parameters ``a + da`` and ``b + db``."""
-    x, weight, soft = F.col("x"), F.col("weight"), F.col("soft_weight")
-    logit = (F.col("a") + F.col("da")) * x + F.col("b") + F.col("db")
+def _soft_share(positives: Column, negatives: Column) -> Column:
+    """The softened labels of so many rows, as a share of all rows of their group."""
+    n_positive, n_negative = F.col("n_positive"), F.col("n_negative")
+    soft_labels = positives * ((n_positive + 1) / (n_positive + 2)) + negatives / (n_negative + 2)
+    return soft_labels / (n_positive + n_negative)
+
+
+def _first_trials(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, its constants and a flat sigmoid at its base rate.
+
+    The logit is ``a * x + b`` for the score ``x`` scaled to [-1, 1], and ``da`` and ``db`` are the
+    step to be tried next.
+    """
+    low, high = F.min("proba") / 2, F.max("proba") / 2
+    constants = (F.sum("positives"), F.sum("negatives"), high + low, high - low)
+    base_rate = _soft_share(F.col("n_positive"), F.col("n_negative"))
+    start = {"a": 0.0, "b": F.log(base_rate / (1 - base_rate)), "da": 0.0, "db": 0.0, "loss": math.inf, "done": False}
+    return counts.groupBy(*by).agg(*named(dict(zip(_CONSTANTS, constants, strict=True)))).select("*", *named(start))
+
+
+def _trial_sums() -> list[Column]:
+    """The aggregate loss with its gradient and Hessian at the parameters ``a + da`` and ``b + db``."""
+    x = F.expr("coalesce(try_divide(proba - centre, radius), 0)")
+    weight = F.expr("(positives + negatives) / (n_positive + n_negative)")
+    soft = _soft_share(F.col("positives"), F.col("negatives"))
+    logit = F.expr("a + da") * x + F.expr("b + db")
     softplus = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
     residual, curvature = weight * sigmoid(logit) - soft, weight * sigmoid(logit) * sigmoid(-logit)
     terms = {
@@ -44,12 +68,11 @@ def _evaluate(points: DataFrame, trials: DataFrame, by: Sequence[str]) -> DataFr
         "hab": curvature * x,
         "hbb": curvature,
     }
-    sums = [F.sum(term).alias(name) for name, term in terms.items()]
-    return attach_summary(points, trials, by).groupBy(*trials.columns).agg(*sums)
+    return [F.sum(term).alias(name) for name, term in terms.items()]
 
 
-def _next_trials(evaluated: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Accept each trial that did not raise the loss and aim a Newton step from it; halve the others."""
+def _next_trial() -> list[Column]:
+    """Accept a trial that did not raise the loss and aim a Newton step from it; otherwise halve its step."""
     a, b, da, db, ga, gb, haa, hab, hbb = map(F.col, ("a", "b", "da", "db", "ga", "gb", "haa", "hab", "hbb"))
     newton_a = ratio_or_zero(hab * gb - hbb * ga, haa * hbb - hab * hab)
     newton_b = ratio_or_zero(-gb - hab * newton_a, hbb)
@@ -62,7 +85,7 @@ def _next_trials(evaluated: DataFrame, by: Sequence[str]) -> DataFrame:
         "loss": (F.col("trial_loss"), F.col("loss")),
         "done": (F.abs(ga * newton_a + gb * newton_b) < MIN_GAIN, False),
     }
-    return evaluated.select(*by, *[F.when(accepted, yes).otherwise(no).alias(n) for n, (yes, no) in outcomes.items()])
+    return [F.when(accepted, yes).otherwise(no).alias(name) for name, (yes, no) in outcomes.items()]
 
 
 def fit_sigmoids(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -71,32 +94,15 @@ def fit_sigmoids(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     The labels are softened to (P+1)/(P+2) and 1/(N+2), which keeps the optimum finite even when the
     scores separate the classes. A group with a single score gets the slope 0.
     """
-    counts = materialize(score_counts(predictions, by))
-    proba, positives, negatives = F.col("proba"), F.col("positives"), F.col("negatives")
-    groups = counts.groupBy(*by).agg(
-        F.sum(positives).alias("n_positive"),
-        F.sum(negatives).alias("n_negative"),
-        (F.min(proba) / 2 + F.max(proba) / 2).alias("centre"),
-        (F.max(proba) / 2 - F.min(proba) / 2).alias("radius"),
-    )
-    n_positive, n_negative, centre, radius = map(F.col, groups.columns[len(by) :])
-
-    def soft_share(ones: Column, zeros: Column) -> Column:
-        return (ones * ((n_positive + 1) / (n_positive + 2)) + zeros / (n_negative + 2)) / (n_positive + n_negative)
-
-    points = attach_summary(counts, groups, by).select(
-        *by,
-        ratio_or_zero(proba - centre, radius).alias("x"),
-        ((positives + negatives) / (n_positive + n_negative)).alias("weight"),
-        soft_share(positives, negatives).alias("soft_weight"),
-    )
-    base_rate = soft_share(n_positive, n_negative)
-    start = {"a": 0.0, "b": F.log(base_rate / (1 - base_rate)), "da": 0.0, "db": 0.0, "loss": math.inf, "done": False}
-    trials = groups.select(*by, *named(start))
+    counts = materialize(score_counts(predictions.dropna(subset=list(by)), by))
+    trials, n_groups = materialize_counted(_first_trials(counts, by))
+    sums, next_trial = _trial_sums(), _next_trial()
     for _ in range(MAX_STEPS):
-        trials = materialize(_next_trials(_evaluate(points, trials, by), by))
-        if trials.where(~F.col("done")).isEmpty():
-            slope = ratio_or_zero(F.col("a") + F.col("da"), radius)
-            fitted = {"slope": slope, "intercept": F.col("b") + F.col("db") - slope * centre, "log_loss": F.col("loss")}
-            return groups.join(trials, list(by)).select(*by, n_positive, n_negative, *named(fitted))
+        evaluated = attach_summary(counts, trials, by, n_groups).groupBy(*trials.columns).agg(*sums)
+        trials, progress = observed(evaluated.select(*by, *_CONSTANTS, *next_trial), {"done": F.count_if("done")})
+        trials = materialize(trials)
+        if progress.get["done"] == n_groups:
+            slope = ratio_or_zero(F.expr("a + da"), F.col("radius"))
+            fit = {"slope": slope, "intercept": F.expr("b + db") - slope * F.col("centre"), "log_loss": F.col("loss")}
+            return trials.select(*by, "n_positive", "n_negative", *named(fit))
     raise UnusableInputError(f"the calibration did not settle within {MAX_STEPS} steps")

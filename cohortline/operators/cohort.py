@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortline.catalog import COHORT_ANSWERS, COHORT_TYPES, PERSON_KEY, WOMAN_KEY
 from cohortline.operators.eligibility import eligible_women, labelled_histories
-from cohortline.operators.frames import tally
+from cohortline.operators.frames import computed_once, tally
 from cohortline.operators.linkage import link, look_up
 
 Modules = Mapping[str, DataFrame]
@@ -23,7 +23,7 @@ Modules = Mapping[str, DataFrame]
 
 def by_person(module: DataFrame) -> DataFrame:
     """The women or health module with its household line under the common name ``line_no``."""
-    return module.withColumnsRenamed({"v003": "line_no", "qsnumero": "line_no"})
+    return computed_once(module, "household").withColumnsRenamed({"v003": "line_no", "qsnumero": "line_no"})
 
 
 def cohort_parts(modules: Modules) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortline.catalog import BODY_MEASURES, RECORD_TYPES
 from cohortline.errors import MissingInputError
-from cohortline.functions.cells import household_number, integer, is_finite, number
+from cohortline.functions.cells import household_number, integer, is_finite, number, quoted
 
 
 def missing_columns(frame: DataFrame, names: Iterable[str]) -> list[str]:
@@ -23,17 +23,16 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
         raise MissingInputError(f"{what} lacks the columns {', '.join(missing)}")
 
 
-def _converted(name: str, found: str | None, wanted: str, decimal_comma: bool) -> Column:
+def converted(name: str, found: str | None, wanted: str, decimal_comma: bool = False) -> Column:
+    """A column of the type ``found``, which is ``None`` if it is absent, as the type ``wanted``."""
     if found is None:
         return F.lit(None).cast(wanted)
-    value = F.col(name)
     if found == "string" and wanted == "double":
-        return number(value, decimal_comma)
+        return number(name, decimal_comma)
     if found == "string" and wanted in ("int", "bigint"):
-        return integer(value, wanted)
-    if found in ("float", "double"):
-        value = F.when(is_finite(value), value)
-    return value.try_cast(wanted)
+        return integer(name, wanted)
+    value = F.expr(f"try_cast({quoted(name)} AS {wanted})")
+    return F.when(is_finite(name), value) if found in ("float", "double") else value
 
 
 def conform(frame: DataFrame, types: Mapping[str, str], decimal_commas: Collection[str] = BODY_MEASURES) -> DataFrame:
@@ -44,7 +43,7 @@ def conform(frame: DataFrame, types: Mapping[str, str], decimal_commas: Collecti
     found = dict(frame.dtypes)
     return frame.withColumns(
         {
-            name: _converted(name, found.get(name), wanted, name in decimal_commas)
+            name: converted(name, found.get(name), wanted, name in decimal_commas)
             for name, wanted in types.items()
             if found.get(name) != wanted or wanted == "double"
         }
@@ -53,7 +52,7 @@ def conform(frame: DataFrame, types: Mapping[str, str], decimal_commas: Collecti
 
 def with_household(records: DataFrame) -> DataFrame:
     """Add ``household``, the number that links records, to a table that has an ``hhid``."""
-    return records.withColumn("household", household_number(F.col("hhid"))) if "hhid" in records.columns else records
+    return records.withColumn("household", household_number("hhid")) if "hhid" in records.columns else records
 
 
 def typed_records(records: DataFrame, module: str) -> DataFrame:

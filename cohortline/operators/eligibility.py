@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.catalog import WOMAN_KEY
+from cohortline.operators.frames import computed_once
 from cohortline.operators.linkage import link
 
 # Childbearing age, the months of an early loss, and the codes for a month that is not known.
@@ -20,6 +21,9 @@ AGE_RANGE = (15, 49)
 EARLY_LOSS_MONTHS = (1, 2, 3, 4, 5)
 UNKNOWN_MONTH_CODES = (97, 98)
 
+# The answers of the histories module that the filters and the label look at.
+HISTORY_ANSWERS = ("v201", "v213", "v228", "v233")
+
 AGE_FILTER = "age"
 KEPT = "kept"
 
@@ -53,13 +57,14 @@ def history_outcome() -> Column:
 
 
 def eligible_women(women: DataFrame) -> DataFrame:
-    return women.where(F.col("caseid").isNotNull() & of_childbearing_age())
+    return computed_once(women, "v012").where(F.col("caseid").isNotNull() & of_childbearing_age())
 
 
 def labelled_histories(histories: DataFrame) -> DataFrame:
     """The histories that pass every filter, with their ``target``."""
     passes = reduce(operator.and_, history_filters().values())
-    return histories.where(F.col("caseid").isNotNull() & passes).withColumn("target", label())
+    parsed = computed_once(histories, *HISTORY_ANSWERS)
+    return parsed.where(F.col("caseid").isNotNull() & passes).withColumn("target", label())
 
 
 def eligible_rows(histories: DataFrame, women: DataFrame) -> DataFrame:
@@ -69,8 +74,7 @@ def eligible_rows(histories: DataFrame, women: DataFrame) -> DataFrame:
 
 def outcomes(histories: DataFrame, women: DataFrame) -> DataFrame:
     """Every history paired with its interviews, with the first filter failed or else the label."""
-    answers = ("v201", "v213", "v228", "v233")
-    pairs = link(histories.select(*WOMAN_KEY, *answers), [women.select(*WOMAN_KEY, "v012")], WOMAN_KEY)
+    pairs = link(histories.select(*WOMAN_KEY, *HISTORY_ANSWERS), [women.select(*WOMAN_KEY, "v012")], WOMAN_KEY)
     outcome = F.when(of_childbearing_age(), history_outcome()).otherwise(AGE_FILTER)
-    judged = pairs.select(*WOMAN_KEY, "v012", *answers, outcome.alias("outcome"))
+    judged = pairs.select(*WOMAN_KEY, "v012", *HISTORY_ANSWERS, outcome.alias("outcome"))
     return judged.withColumn("target", F.when(F.col("outcome") == KEPT, label()))

@@ -17,7 +17,8 @@ from cohortline.catalog import SEED
 from cohortline.functions.arithmetic import constant_array, ratio_or_zero
 from cohortline.functions.cells import is_finite
 from cohortline.operators.linkage import attach_summary
-from cohortline.operators.ordering import running_totals, with_bucket
+from cohortline.operators.ordering import running_totals
+from cohortline.runtime import materialize
 
 CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
 CONFUSION_METRICS = ("accuracy", "balanced_accuracy", "precision_1", "recall_1", "f1_1")
@@ -39,7 +40,7 @@ def is_judged() -> Column:
 
 def is_scored() -> Column:
     """Whether a row has both a true class and a finite score."""
-    return is_labelled() & is_finite(F.col("proba"))
+    return is_labelled() & is_finite("proba")
 
 
 def class_counters() -> list[Column]:
@@ -111,6 +112,16 @@ def roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_bucket(rows: DataFrame, value: Column, edges: Column, n_edges: int) -> DataFrame:
+    """Add ``bucket``: how many of the row's sorted ``edges`` lie below ``value``, by unrolled binary search."""
+    bucket = F.col("bucket")
+    rows = rows.withColumn("bucket", F.lit(0))
+    for bit in reversed(range(n_edges.bit_length())):
+        further = bucket + (1 << bit)
+        rows = rows.withColumn("bucket", F.when(F.get(edges, further - 1) < value, further).otherwise(bucket))
+    return rows
+
+
 def bounded_roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """An AUC estimate per group with certain bounds under 0.005 apart, without ranking the rows.
 
@@ -123,7 +134,7 @@ def bounded_roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     quantiles = F.percentile_approx(F.when(F.col("target") == 1, F.col("proba")), fractions, 10 * AUC_EDGES)
     with_edges = attach_summary(scored, scored.groupBy(*by).agg(quantiles.alias("edges")), by)
     on_edge = F.get("edges", F.col("bucket")).eqNullSafe(F.col("proba")).alias("on_edge")
-    bins = with_bucket(with_edges, F.col("proba"), F.col("edges"), AUC_EDGES).groupBy(*by, "bucket", on_edge)
+    bins = _with_bucket(with_edges, F.col("proba"), F.col("edges"), AUC_EDGES).groupBy(*by, "bucket", on_edge)
 
     negatives = F.col("negatives")
     so_far = F.sum(negatives).over(Window.partitionBy(*by).orderBy("bucket", "on_edge"))
@@ -145,7 +156,7 @@ def bounded_roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 def threshold_curve(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """ROC and precision-recall points at every distinct score; ``best`` marks the highest cut with the top F1."""
     positives, negatives, tp, fp = map(F.col, ("positives_total", "negatives_total", "tp", "fp"))
-    curve = (
+    curve = materialize(
         _score_ladder(predictions, by)
         .withColumns({"tp": positives - F.col("positives_before"), "fp": negatives - F.col("negatives_before")})
         .select(

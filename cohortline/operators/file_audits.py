@@ -16,7 +16,7 @@ from cohortline.sources.records import has_status, split_lines
 
 def layout_inventory(files: Sequence[DeliveredFile], lines: DataFrame) -> DataFrame:
     """Each file's separator, columns and size, and the columns that only other files of its module have."""
-    blank = is_blank(F.col("line_text"))
+    blank = is_blank("line_text")
     sizes = lines.groupBy("file_id").agg(F.count_if(~blank).alias("n_records"), F.count_if(blank).alias("n_blank"))
     module_columns = F.flatten(F.collect_set("column_names").over(Window.partitionBy("module_name")))
     return (
@@ -39,12 +39,11 @@ def column_types(files: Sequence[DeliveredFile], lines: DataFrame) -> DataFrame:
         .count()
         .withColumn("cell", field_text(F.col("field")))
     )
-    cell, n_cells = F.col("cell"), F.col("count")
-    filled = ~is_blank(cell)
+    filled, n_cells = ~is_blank("cell"), F.col("count")
     evidence = spellings.groupBy("file_id", "position").agg(
         total(F.when(filled, n_cells)).alias("n_filled"),
-        total(F.when(filled & number(cell).isNull(), n_cells)).alias("n_text"),
-        total(F.when(is_integer_text(cell), n_cells)).alias("n_integer"),
+        total(F.when(filled & number("cell").isNull(), n_cells)).alias("n_text"),
+        total(F.when(is_integer_text("cell"), n_cells)).alias("n_integer"),
     )
     columns = layout_table(lines.sparkSession, files).select(
         "file_id", F.posexplode("column_names").alias("position", "column_name")

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortline.functions.arithmetic import total
+from cohortline.functions.cells import quoted
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -24,7 +25,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def schema_of(types: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
 
 def empty_frame(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
@@ -36,6 +37,17 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda union, frame: union.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Make later filters read the values of some derived columns.
+
+    Otherwise the optimizer copies a column's expression into every condition that names it, and a
+    text is parsed again for each. It does not look through a generator, here one of a single row.
+    """
+    for name in names:
+        rows = rows.withColumn(name, F.expr(f"explode(array({quoted(name)}))"))
+    return rows
+
+
 def named(columns: Mapping[str, object]) -> list[Column]:
     """Columns or constants under the names that the mapping gives them."""
     return [F.lit(value).alias(name) for name, value in columns.items()]

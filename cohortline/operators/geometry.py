@@ -1,8 +1,10 @@
-"""The array arithmetic inside the tasks of the neighbour join: distances, and boxes that rule cells out."""
+"""The array arithmetic inside tasks that measure distances: metrics, kernels, and boxes that rule cells out."""
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,6 +14,18 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROUNDING_MARGIN = 1e-11
+BATCH_PAIRS = 2**18
+LANES_PER_NEIGHBOUR = 16
+
+
+def radial_kernel(points: np.ndarray, sites: np.ndarray, gamma: float) -> np.ndarray:
+    """exp(-gamma * squared Euclidean distance) from each point to each site."""
+    # Unlike a BLAS product, einsum rounds a row the same way wherever it stands in the batch.
+    squared = np.einsum("ij,jk->ik", points, np.ascontiguousarray(-2 * sites.T))
+    squared += (points**2).sum(axis=1, keepdims=True)
+    squared += (sites**2).sum(axis=1)
+    squared *= -gamma
+    return np.exp(squared, out=squared)
 
 
 @dataclass(frozen=True)
@@ -36,26 +50,49 @@ class Metric:
         """Squared distances, summed strictly in column order so that every task rounds alike."""
         return np.cumsum(self.costs(gaps), axis=1)[:, -1]
 
-    def nearest(self, points: np.ndarray, sites: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per point, the positions of its ``k`` nearest sites, ties to the earlier, and their squared distances.
+    def nearest(
+        self, points: np.ndarray, sites: np.ndarray, k: int, bounds: np.ndarray | float = np.inf
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each point's ``k`` nearest sites within its squared bound: their positions and squared distances.
 
-        A matrix product shortlists the sites; only the shortlist is measured exactly.
+        The pairs come by point, then by distance, then by site.
         """
-        split, k = len(self.numeric), min(k, len(sites))
+        bounds = np.broadcast_to(bounds, len(points))
+        found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
+        for point, site in self._shortlists(points, sites, k, bounds) if len(sites) else ():
+            squared = self.squared(points[point] - sites[site])
+            ranked = np.lexsort((squared, point))
+            place = np.arange(len(point)) - np.searchsorted(point, point)
+            best = ranked[(place < k) & (squared[ranked] <= bounds[point])]
+            found.append((point[best], site[best], squared[best]))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def _shortlists(
+        self, points: np.ndarray, sites: np.ndarray, k: int, bounds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few points at a time, the sites that a fast but rounded matrix product cannot rule out."""
+        split = len(self.numeric)
         scale, centre = np.sqrt(list(self.numeric.values())), sites[:, :split].mean(axis=0)
         near, far = (points[:, :split] - centre) * scale, (sites[:, :split] - centre) * scale
-        site_norms = (far**2).sum(axis=1)
-        rough = near @ (-2 * far.T) + site_norms
-        for column, weight in enumerate(self.categorical.values(), start=split):
-            rough += weight * (points[:, column, None] != sites[:, column])
-        margin = ROUNDING_MARGIN * ((near**2).sum(axis=1) + site_norms.max() + sum(self.categorical.values()))
-        limit = np.partition(rough, k - 1, axis=1)[:, k - 1] + margin
-        point, site = np.nonzero(~(rough > limit[:, None]))
-
-        squared = self.squared(points[point] - sites[site])
-        ranked = np.lexsort((site, squared, point))
-        best = ranked[np.searchsorted(point, np.arange(len(points)))[:, None] + np.arange(k)]
-        return site[best], squared[best]
+        near_norms, far_norms = (near**2).sum(axis=1), (far**2).sum(axis=1)
+        margins = ROUNDING_MARGIN * (near_norms + far_norms.max() + sum(self.categorical.values()))
+        near = np.column_stack([near, near_norms, np.ones(len(near))])
+        far = np.vstack([-2 * far.T, np.ones(len(far)), far_norms])
+        kinds, kind_of_site = np.unique(sites[:, split:], axis=0, return_inverse=True)
+        weights = np.array(list(self.categorical.values()))
+
+        # The k-th lowest of the minima of several lanes of sites is at least the k-th lowest distance.
+        n_lanes = min(len(sites), LANES_PER_NEIGHBOUR * k)
+        in_lanes, last = len(sites) - len(sites) % n_lanes, min(k, n_lanes) - 1
+        batch_rows = math.ceil(BATCH_PAIRS / len(sites))
+        for start in range(0, len(points), batch_rows):
+            batch = slice(start, start + batch_rows)
+            rough = near[batch] @ far
+            rough += ((points[batch, None, split:] != kinds) @ weights).take(kind_of_site, axis=1)
+            minima = rough[:, :in_lanes].reshape(len(rough), -1, n_lanes).min(axis=1)
+            limits = np.minimum(np.partition(minima, last, axis=1)[:, last], bounds[batch]) + margins[batch]
+            point, site = np.divmod(np.flatnonzero(~(rough > limits[:, None])), len(sites))
+            yield start + point, site
 
 
 @dataclass(frozen=True)

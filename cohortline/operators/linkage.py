@@ -2,8 +2,9 @@
 
 Adaptive execution can split a skewed partition only where a join reads two shuffles directly. It
 cannot help a chain of joins on one key, a join to an aggregate, or a stream. So the heavy keys are
-looked up first, with a fixed-size sketch over the key columns, and only those keys are salted.
-Without heavy keys every function here is the plain join. Null keys never match.
+looked up first, with a fixed-size sketch over a sample of the key columns, and only those keys are
+salted. The sample affects nothing but the speed: without heavy keys every function here is the
+plain join.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 from cohortline.errors import UnusableInputError
 from cohortline.functions.arithmetic import constant_array
 from cohortline.operators.frames import union_by_name
-from cohortline.runtime import materialize, shuffle_partitions
+from cohortline.runtime import estimated_bytes, materialize_counted, shuffle_partitions
 
 MAX_HOT_KEYS = 256
 SKETCH_SIZE = 8_192
 MIN_SLICE_ROWS = 10_000
+SLICES_PER_PARTITION = 2
+MIN_SAMPLE_SHARE = 1e-3
+SAMPLE_BYTES = 2**20
 MAX_BROADCAST_ROWS = 10_000
 
 # The number of slices to cut each heavy key into, by the hash of the key.
@@ -30,15 +34,17 @@ HotKeys = Mapping[int, int]
 
 def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
     """For each table, the keys with more than half a shuffle partition's fair share of its rows."""
+    shares = [min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / (estimated_bytes(table) + 1))) for table in tables]
     digests = union_by_name(
-        table.select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("digest")) for side, table in enumerate(tables)
+        table.sample(share, seed=side).select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("digest"))
+        for side, (table, share) in enumerate(zip(tables, shares, strict=True))
     )
     heaviest = F.expr(f"approx_top_k(digest, {MAX_HOT_KEYS}, {SKETCH_SIZE})")
     partitions = shuffle_partitions(digests.sparkSession)
     hot_keys: list[HotKeys] = [{} for _ in tables]
-    for side, n_rows, counts in digests.groupBy("side").agg(F.count("*"), heaviest).collect():
-        slice_rows = max(MIN_SLICE_ROWS, n_rows / (2 * partitions))
-        hot_keys[side] = {digest: math.ceil(count / slice_rows) for digest, count in counts if count > slice_rows}
+    for side, n_sampled, counts in digests.groupBy("side").agg(F.count("*"), heaviest).collect():
+        per_slice = max(MIN_SLICE_ROWS * shares[side], n_sampled / (SLICES_PER_PARTITION * partitions))
+        hot_keys[side] = {digest: math.ceil(count / per_slice) for digest, count in counts if count > per_slice}
     return hot_keys
 
 
@@ -113,14 +119,15 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return salted_join(rows, lookup, keys, how, hot, {})
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], n_groups: int | None = None) -> DataFrame:
     """Give each row the one summary row of its group, where groups are usually few and large.
 
-    The summary is computed once and counted. If it is small it is broadcast, which leaves the rows
-    where they are; otherwise it is joined with salting.
+    The summary is computed once and counted, unless ``n_groups`` is known. If it is small it is
+    broadcast, which leaves the rows where they are; otherwise it is joined with salting.
     """
-    summary = materialize(summary)
-    if summary.count() <= MAX_BROADCAST_ROWS:
+    if n_groups is None:
+        summary, n_groups = materialize_counted(summary)
+    if n_groups <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(summary), list(keys))
     return look_up(rows, summary, keys)
 

@@ -6,6 +6,8 @@
 3. It is sent on to just those cells whose bounding box lies within that bound.
 4. The finds of all cells are merged.
 
+Candidates that are few enough for a single block need only the second step.
+
 A task never holds more than one block of candidates and one shard of queries: copies of a point
 beyond the first k are dropped, as they can never be chosen, a crowded cell is cut into slices, and
 a popular one is copied to several shards.
@@ -14,7 +16,7 @@ a popular one is copied to several shards.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +38,14 @@ APPROXIMATE_REACH = 0.6
 CELL_ROWS = 2_048
 BLOCK_ROWS = 8_192
 SHARD_ROWS = 16_384
-BATCH_ROWS = 256
+MIN_SHARDS = 4
 MIN_CELLS, MAX_CELLS = 8, 65_536
 SAMPLE_PER_CELL = 48
 
 _BLOCK = ("cell", "slice")
 
+Search = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def _locate(tree: CellTree, point: Column) -> Column:
     @F.arrow_udf("int")
@@ -56,6 +60,18 @@ def _per_cell(values: np.ndarray) -> Column:
     return constant_array(values.tolist(), "int")[F.col("cell")]
 
 
+def _meet(
+    visitors: DataFrame, sites: DataFrame, block: Sequence[str], n_shards: Column, search: Search, types: Mapping
+) -> DataFrame:
+    """Deal the visitors of each block into shards, and run ``search`` on each shard with a copy of the block."""
+    visitors = visitors.withColumn("shard", random_index(F.col("row_id"), n_shards, 0, "shard").cast("int"))
+    copies = sites.where(n_shards > 0).withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    # The rows are light but the search is not, so the shuffle must not be coalesced by size.
+    tasks, group = shuffle_partitions(visitors.sparkSession), (*block, "shard")
+    visitors, copies = (side.repartition(tasks, *group).groupBy(*group) for side in (visitors, copies))
+    return visitors.cogroup(copies).applyInArrow(search, schema_of(types))
+
+
 @dataclass(frozen=True)
 class _Index:
     """The candidates as ``site`` and ``neighbour`` in blocks of one ``slice`` of one ``cell``."""
@@ -74,7 +90,7 @@ class _Index:
         sample = np.unique(sample, axis=0)
         tree = CellTree.fit(sample, metric, max_points=1.5 * len(sample) / n_cells, min_points=k)
 
-        copy_no = F.row_number().over(Window.partitionBy("site").orderBy(site_id))
+        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("site"), "site").orderBy(site_id))
         useful = sites.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
         located = materialize(useful.withColumn("cell", _locate(tree, F.col("site"))))
         corners = [F.array(*[extreme(F.col("site")[axis]) for axis in axes]) for extreme in (F.min, F.max)]
@@ -85,54 +101,56 @@ class _Index:
         blocks = located.withColumn("slice", random_index(site_id, _per_cell(slices), 0, "slice").cast("int"))
         return cls(blocks, tree.with_boxes(cells, low, high), slices)
 
-    def visit(self, visitors: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Run ``search`` on every shard of the visitors of a block, together with that block."""
+    def visit(self, visitors: DataFrame, search: Search, types: Mapping[str, str]) -> DataFrame:
+        """Run ``search`` on the visitors of every block, in as many shards as its cell's popularity calls for."""
         shards = np.zeros(len(self.slices), dtype=int)
         for cell, n_visitors in visitors.groupBy("cell").count().collect():
             shards[cell] = math.ceil(n_visitors / (self.slices[cell] * SHARD_ROWS))
-        n_shards = _per_cell(shards)
-        visitors = visitors.withColumn("shard", random_index(F.col("row_id"), n_shards, 0, "shard").cast("int"))
-        copies = self.sites.where(n_shards > 0).withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-        # The rows are light but the search is not, so the shuffle must not be coalesced by size.
-        tasks, group = shuffle_partitions(visitors.sparkSession), (*_BLOCK, "shard")
-        visitors, copies = (side.repartition(tasks, *group).groupBy(*group) for side in (visitors, copies))
-        return visitors.cogroup(copies).applyInArrow(search, schema)
+        return _meet(visitors, self.sites, _BLOCK, _per_cell(shards), search, types)
 
 
-def _block_search(metric: Metric, k: int, onward: CellTree | None = None, reach: float = 1.0):
-    """The task that gives each visitor its nearest sites in one block, and with ``onward`` the cells to try next."""
-    batch_rows = BATCH_ROWS
+def _searches(metric: Metric, k: int, tree: CellTree | None = None, reach: float = 1.0) -> tuple[Search, Search]:
+    """The tasks that search a query's own block and the further ones.
+
+    The first adds its finds to each visitor, and given a ``tree`` also the ``bound`` that they set
+    and the ``cells`` to try next. The second returns one row per find within a visitor's bound.
+    """
 
     def matrix(lists: pa.ChunkedArray) -> np.ndarray:
         return lists.combine_chunks().flatten().to_numpy().reshape(-1, len(metric.columns))
 
-    def search_batch(visitors: pa.Table, sites: np.ndarray, neighbours: pa.Array) -> pa.Table:
-        points = matrix(visitors["point"])
-        found, squared = np.empty((len(points), 0), dtype=int), np.empty((len(points), 0))
-        if len(sites):
-            found, squared = metric.nearest(points, sites, k)
-        starts = pa.array(np.arange(len(points) + 1) * found.shape[1], pa.int32())
-        result = visitors.drop_columns("shard")
-        result = result.append_column("squared_distance", pa.ListArray.from_arrays(starts, squared.ravel()))
-        result = result.append_column("neighbour", pa.ListArray.from_arrays(starts, neighbours.take(found.ravel())))
-        if onward is None:
-            return result
-        bound = squared[:, -1] if found.shape[1] == k else np.full(len(points), np.inf)
-        visitor, cells = onward.cells_within(points, bound * reach**2, metric)
-        starts = pa.array(np.searchsorted(visitor, np.arange(len(points) + 1)), pa.int32())
-        result = result.append_column("bound", pa.array(bound))
-        return result.append_column("cells", pa.ListArray.from_arrays(starts, pa.array(cells, pa.int32())))
+    def find(points: np.ndarray, block: pa.Table, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        neighbours = block["neighbour"].combine_chunks()
+        by_id = np.argsort(neighbours.field("neighbour_id").to_numpy())
+        visitor, site, squared = metric.nearest(points, matrix(block["site"])[by_id], k, bounds)
+        return visitor, squared, neighbours.take(by_id[site])
+
+    def with_lists(visitors: pa.Table, visitor: np.ndarray, **items: np.ndarray | pa.Array) -> pa.Table:
+        starts = pa.array(np.searchsorted(visitor, np.arange(len(visitors) + 1)), pa.int32())
+        for name, values in items.items():
+            visitors = visitors.append_column(name, pa.ListArray.from_arrays(starts, values))
+        return visitors
 
-    def search(visitors: pa.Table, block: pa.Table) -> pa.Table:
+    def at_home(visitors: pa.Table, block: pa.Table) -> pa.Table:
         if not len(visitors):
             return pa.table({})
-        neighbours = block["neighbour"].combine_chunks()
-        by_id = np.argsort(neighbours.field("neighbour_id").to_numpy())
-        sites, neighbours = matrix(block["site"])[by_id], neighbours.take(by_id)
-        batches = (visitors.slice(start, batch_rows) for start in range(0, len(visitors), batch_rows))
-        return pa.concat_tables([search_batch(batch, sites, neighbours) for batch in batches])
+        points, bounds = matrix(visitors["point"]), np.full(len(visitors), np.inf)
+        visitor, squared, neighbours = find(points, block, bounds)
+        result = with_lists(visitors.drop_columns("shard"), visitor, squared_distance=squared, neighbour=neighbours)
+        if tree is None:
+            return result
+        if len(block) >= k:
+            bounds = squared[k - 1 :: k]
+        visitor, cells = tree.cells_within(points, bounds * reach**2, metric)
+        return with_lists(result.append_column("bound", pa.array(bounds)), visitor, cells=cells.astype(np.int32))
 
-    return search
+    def abroad(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        visitor, squared, neighbours = find(matrix(visitors["point"]), block, visitors["bound"].to_numpy())
+        names = ["squared_distance", *neighbours.type.names]
+        finds = pa.StructArray.from_arrays([squared, *neighbours.flatten()], names)
+        return pa.table({"row_id": visitors["row_id"].take(visitor), "find": finds})
+
+    return at_home, abroad
 
 
 def _finds(fields: Sequence[str]) -> Column:
@@ -165,18 +183,19 @@ def nearest_neighbours(
     neighbour_type = sites.schema["neighbour"].dataType
     finds = _finds(neighbour_type.names)
     found_types = {"squared_distance": "array<double>", "neighbour": f"array<{neighbour_type.simpleString()}>"}
-    if not (n_sites := candidates.count()):
-        nothing = queries.withColumns({name: F.array().cast(kind) for name, kind in found_types.items()})
-        return nothing.select(*queries.columns, finds.alias("neighbours"))
-    index = _Index.build(sites, n_sites, metric, k)
+    n_sites = candidates.count()
+    at_home = queries.withColumn("point", point)
+    if n_sites <= BLOCK_ROWS:
+        n_shards = F.lit(max(math.ceil(queries.count() / SHARD_ROWS), MIN_SHARDS))
+        found = _meet(at_home, sites, [], n_shards, _searches(metric, k)[0], dict(at_home.dtypes) | found_types)
+        return found.select(*queries.columns, finds.alias("neighbours"))
 
-    def schema(visitors: DataFrame, **more: str) -> str:
-        return schema_of(dict(visitors.dtypes) | found_types | more)
-
-    at_home = queries.withColumn("point", point).withColumn("cell", _locate(index.tree, F.col("point")))
+    index = _Index.build(sites, n_sites, metric, k)
+    search_at_home, search_abroad = _searches(metric, k, index.tree, reach)
+    at_home = at_home.withColumn("cell", _locate(index.tree, F.col("point")))
     at_home = at_home.withColumn("slice", random_index(F.col("row_id"), _per_cell(index.slices), 0, "home").cast("int"))
-    first_search = _block_search(metric, k, index.tree, reach)
-    first = materialize(index.visit(at_home, first_search, schema(at_home, bound="double", cells="array<int>")))
+    route_types = {"bound": "double", "cells": "array<int>"}
+    first = materialize(index.visit(at_home, search_at_home, dict(at_home.dtypes) | found_types | route_types))
 
     abroad = (
         first.select("row_id", "point", "bound", F.struct(*_BLOCK).alias("home"), F.explode("cells").alias("cell"))
@@ -186,9 +205,7 @@ def nearest_neighbours(
     )
     by_distance = Window.partitionBy("row_id").orderBy("find.squared_distance", "find.neighbour_id")
     improvements = (
-        index.visit(abroad, _block_search(metric, k), schema(abroad))
-        .select("row_id", "bound", F.explode(finds).alias("find"))
-        .where(F.col("find.squared_distance") <= F.col("bound"))
+        index.visit(abroad, search_abroad, dict(first.select("row_id", finds[0].alias("find")).dtypes))
         .withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= k)
         .groupBy("row_id")

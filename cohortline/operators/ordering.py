@@ -7,28 +7,28 @@ total of the buckets before it. The cuts only balance the work: any cuts give th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortline.functions.arithmetic import constant_array
 from cohortline.operators.frames import union_by_name
-from cohortline.runtime import materialize, shuffle_partitions
+from cohortline.runtime import materialize_counted, shuffle_partitions
 
+BUCKET_ROWS = 32_768
 BUCKETS_PER_PARTITION = 4
-MAX_BUCKETS = 65_536
+SAMPLE_PER_BUCKET = 200
 COPIES_PER_RUN = 10_000
 
 
-def with_bucket(rows: DataFrame, value: Column, edges: Column, n_edges: int) -> DataFrame:
-    """Add ``bucket``: how many of the sorted ``edges`` lie below ``value``, by unrolled binary search."""
-    bucket = F.col("bucket")
-    rows = rows.withColumn("bucket", F.lit(0))
-    for bit in reversed(range(n_edges.bit_length())):
-        further = bucket + (1 << bit)
-        rows = rows.withColumn("bucket", F.when(F.get(edges, further - 1) < value, further).otherwise(bucket))
-    return rows
+def _with_buckets(rows: DataFrame, n_rows: int, name: str) -> DataFrame:
+    """Add a ``bucket`` that rises with a column and holds about ``BUCKET_ROWS`` rows."""
+    n_buckets = min(math.ceil(n_rows / BUCKET_ROWS), BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    sample = rows.sample(min(1.0, SAMPLE_PER_BUCKET * n_buckets / n_rows), seed=0)
+    cuts = sample.approxQuantile(name, [step / n_buckets for step in range(1, n_buckets)], 0.25 / n_buckets)
+    return Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=name, outputCol="bucket").transform(rows)
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -38,31 +38,31 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
     ``order`` must tell the rows of a group apart, and its first column must be a finite number that
     nearly does so alone; aggregate equal values first.
     """
-    rows = materialize(rows)
-    n_buckets = min(BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
-    quantiles = [step / n_buckets for step in range(1, n_buckets)]
-    edges = sorted(set(rows.approxQuantile(order[0], quantiles, 0.25 / n_buckets)))
-    rows = with_bucket(rows, F.col(order[0]).cast("double"), constant_array(edges, "double"), len(edges))
-
-    group = Window.partitionBy(*by)
-    buckets_so_far = group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows, n_rows = materialize_counted(rows)
+    group, so_far = Window.partitionBy(*by), (Window.unboundedPreceding, Window.currentRow)
+    if n_rows <= BUCKET_ROWS:
+        earlier = _sums_before(amounts, group.orderBy(*order).rowsBetween(*so_far))
+        return rows.withColumns(earlier | {f"{name}_total": F.sum(name).over(group) for name in amounts})
+
+    rows = _with_buckets(rows, n_rows, order[0])
     bucket_sums = rows.groupBy(*by, "bucket").agg(*[F.sum(name).alias(name) for name in amounts])
+    earlier = _sums_before(amounts, group.orderBy("bucket").rowsBetween(*so_far))
     # One extra row opens each bucket, carrying the sum of the earlier buckets and the group's total.
     openers = bucket_sums.select(
         *by,
         "bucket",
         F.lit(True).alias("opens"),
-        *[(F.sum(name).over(buckets_so_far) - F.col(name)).alias(name) for name in amounts],
+        *[earlier[f"{name}_before"].alias(name) for name in amounts],
         *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
     )
-    rows_so_far = (
-        Window.partitionBy(*by, "bucket")
-        .orderBy(F.desc_nulls_last("opens"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    sums = {f"{name}_before": F.sum(name).over(rows_so_far) - F.col(name) for name in amounts}
-    sums |= {f"{name}_total": F.max(f"{name}_total").over(rows_so_far) for name in amounts}
-    return union_by_name([rows, openers]).withColumns(sums).where(F.col("opens").isNull()).drop("opens", "bucket")
+    in_bucket = Window.partitionBy(*by, "bucket").orderBy(F.desc_nulls_last("opens"), *order).rowsBetween(*so_far)
+    totals = {f"{name}_total": F.max(f"{name}_total").over(in_bucket) for name in amounts}
+    summed = union_by_name([rows, openers]).withColumns(_sums_before(amounts, in_bucket) | totals)
+    return summed.where(F.col("opens").isNull()).drop("opens", "bucket")
+
+
+def _sums_before(amounts: Sequence[str], so_far: WindowSpec) -> dict[str, Column]:
+    return {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in amounts}
 
 
 def ranked_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -12,8 +12,10 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from cohortline.errors import StudyError, UnusableInputError
+from cohortline.sources import filesystem
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,11 +46,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, so that reuse survives the loss of executors."""
+    """Compute a frame once into the shared folder, so that reuse survives the loss of executors.
+
+    Parquet reads back many times faster than a checkpoint, by column, and tells the optimizer its
+    size. The folder made here is removed when the application ends.
+    """
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, "intermediate")
+    frame.write.parquet(path)
+    filesystem.remove_on_exit(spark, path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows, which the same pass finds out."""
+    frame, observation = observed(frame, {"n_rows": F.count("*")})
+    return materialize(frame), observation.get["n_rows"]
+
+
+def fix_layout(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize` for rows whose partitions and order have to stay as they are."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which costs no job. It is huge where nothing is known."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for a few passes. Blocks that are lost get recomputed."""

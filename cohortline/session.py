@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles longer methods, and typing a wide file generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Forests shuffle one histogram per tree node.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     # Recording a Python call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The eligibility stream waits for partners without a time limit, so its state belongs on disk.

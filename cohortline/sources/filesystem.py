@@ -66,6 +66,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+def remove_on_exit(spark: SparkSession, scratch_path: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    system, location = _resolve(spark, scratch_path)
+    system.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     system, location = _resolve(spark, path)
     with closing(system.create(location, True)) as stream:

@@ -11,49 +11,48 @@ from cohortline.catalog import RECORD_TYPES
 from cohortline.functions.cells import is_blank, number
 from cohortline.functions.fields import field_text, split_fields
 from cohortline.operators.columns import typed_records
+from cohortline.operators.frames import computed_once
 from cohortline.sources.layouts import DeliveredFile, files_of, layout_table
 
 
 def split_lines(lines: DataFrame, files: Sequence[DeliveredFile], keep_unknown: bool = False) -> DataFrame:
-    """Give each line its file's layout, its ``fields`` and a ``status``.
+    """Give each line its file's layout, its ``fields``, a ``status`` and the flag ``wrong_year``.
 
     The status is ``blank``, ``rejected`` for more fields than the header has, or else ``loaded``.
     Lines of other files are dropped, or with ``keep_unknown`` kept with the status ``unknown_file``.
+    The flag marks lines that are loaded although their first field is not the year of their file.
     """
-    layouts = F.broadcast(layout_table(lines.sparkSession, files))
+    layouts = F.broadcast(layout_table(lines.sparkSession, files).drop("has_bom", "column_names"))
     if not keep_unknown:
         lines = lines.where(F.col("file_id").isin([file.file_id for file in files]))
-    # As the output of a generator the fields are computed once; a plain column would be
-    # substituted into every later filter and split the line again for each.
-    fields = F.explode(F.array(split_fields(F.col("line_text"), F.col("separator"))))
+    fields = split_fields(F.col("line_text"), F.col("separator"))
     status = (
-        F.when(is_blank(F.col("line_text")), "blank")
+        F.when(is_blank("line_text"), "blank")
         .when(F.col("n_columns").isNull(), "unknown_file")
         .when(F.size("fields") > F.col("n_columns"), "rejected")
         .otherwise("loaded")
     )
-    return lines.join(layouts, "file_id", "left").withColumn("fields", fields).withColumn("status", status)
+    return (
+        computed_once(lines.join(layouts, "file_id", "left").withColumn("fields", fields), "fields")
+        .withColumns({"status": status, "stated_year": field_text(F.get("fields", 0))})
+        .withColumn("wrong_year", has_status("loaded") & ~number("stated_year").eqNullSafe(F.col("anio")))
+        .drop("stated_year")
+    )
 
 
 def has_status(status: str) -> Column:
     return F.col("status") == status
 
 
-def states_wrong_year() -> Column:
-    """Whether a split line is loaded although its first field is not the year it was filed under."""
-    return has_status("loaded") & ~number(field_text(F.col("fields")[0])).eqNullSafe(F.col("anio"))
-
-
 def loaded_records(split: DataFrame, *modules: str) -> DataFrame:
     """The typed records among the split lines of one module, or of several that share their columns.
 
-    Short lines and absent columns give nulls.
+    Empty fields, short lines and absent columns give nulls.
     """
-    names = list(RECORD_TYPES[modules[0]])
-    fields = [F.get("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(names)]
     loaded = split.where(has_status("loaded") & F.col("module_name").isin(*modules))
-    cells = loaded.select("file_id", "anio", "module_name", *fields)
-    return typed_records(cells.withColumns({name: field_text(F.col(name)) for name in names}), modules[0])
+    in_order = loaded.withColumn("cells", F.transform("positions", lambda at: field_text(F.get("fields", at))))
+    cells = [f"get(cells, {at}) AS {name}" for at, name in enumerate(RECORD_TYPES[modules[0]])]
+    return typed_records(in_order.selectExpr("file_id", "anio", "module_name", *cells), modules[0])
 
 
 def parse_records(lines: DataFrame, files: Sequence[DeliveredFile], *modules: str) -> DataFrame:

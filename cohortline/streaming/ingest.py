@@ -14,7 +14,7 @@ from cohortline.operators.frames import small_frame, tally
 from cohortline.runtime import cached, map_concurrently
 from cohortline.sources import filesystem
 from cohortline.sources.layouts import DeliveredFile
-from cohortline.sources.records import has_status, loaded_records, split_lines, states_wrong_year
+from cohortline.sources.records import has_status, loaded_records, split_lines
 
 QUARANTINE, LOAD_COUNTS = "quarantine", "load_counts"
 
@@ -43,8 +43,8 @@ class LineIngest:
         def write(table: str, rows: DataFrame) -> None:
             rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch={batch_id}")
 
-        kinds = (has_status("loaded"), has_status("rejected"), has_status("blank"), states_wrong_year())
-        with cached(split_lines(lines, self.files).drop("column_names")) as split:
+        kinds = (has_status("loaded"), has_status("rejected"), has_status("blank"), F.col("wrong_year"))
+        with cached(split_lines(lines, self.files)) as split:
             counts = tally(_GROUP, (split, dict(zip(_COUNTS, kinds, strict=True)))).collect()
             modules = {row.module_name for row in counts if row.n_loaded}.intersection(RECORD_TYPES)
             tables = {module: loaded_records(split, module) for module in modules}

@@ -13,8 +13,6 @@ from cohortline.operators.columns import conform
 from cohortline.operators.frames import small_frame
 from tests.comparison import assert_rows
 
-CELL = F.col("cell")
-
 
 def assert_reads(spark, expression, expected):
     cells = small_frame(spark, [(cell,) for cell in expected], "cell string")
@@ -24,35 +22,35 @@ def assert_reads(spark, expression, expected):
 def test_only_finite_ascii_numerals_are_numbers(spark):
     numerals = {" 1 ": 1.0, "01": 1.0, "1.": 1.0, "-.5": -0.5, "+2E-1": 0.2, "\t3\r\n": 3.0, "\v4\f": 4.0}
     junk = ["", " ", ".", "x", "nan", "inf", "Infinity", "3d", "3f", "0x10", "1,0", "1e", "1e999", "１", "\xa01", "\x011"]
-    assert_reads(spark, number(CELL), numerals | dict.fromkeys([*junk, None]))
+    assert_reads(spark, number("cell"), numerals | dict.fromkeys([*junk, None]))
 
 
 def test_decimal_commas_count_only_on_request(spark):
-    assert_reads(spark, number(CELL, decimal_comma=True), {"61,5": 61.5, " 61.5 ": 61.5, "1.2,5": None, ",": None})
+    assert_reads(spark, number("cell", decimal_comma=True), {"61,5": 61.5, " 61.5 ": 61.5, "1.2,5": None, ",": None})
 
 
 def test_fractions_and_overflows_are_not_integers(spark):
-    assert_reads(spark, integer(CELL), {"1.0": 1, "1e2": 100, " -7 ": -7, "1.5": None, "2147483648": None, "1e999": None})
+    assert_reads(spark, integer("cell"), {"1.0": 1, "1e2": 100, " -7 ": -7, "1.5": None, "2147483648": None, "1e999": None})
     large = {"9007199254740993": 2**53 + 1, f"{2**63 - 1}.0": 2**63 - 1, str(2**63): None, f"{2**60}.5": None}
-    assert_reads(spark, integer(CELL, "bigint"), large | {"1e999999999": None, " 3\t": 3})
+    assert_reads(spark, integer("cell", "bigint"), large | {"1e999999999": None, " 3\t": 3})
 
 
 def test_household_numbers_ignore_padding_and_nothing_else(spark):
     junk = ["s/n", "   ", "+12", "12.0", "1 2", "9" * 20]
-    assert_reads(spark, household_number(CELL), {"   0034068": 34068, "0" * 30 + "5\t": 5} | dict.fromkeys(junk))
+    assert_reads(spark, household_number("cell"), {"   0034068": 34068, "0" * 30 + "5\t": 5} | dict.fromkeys(junk))
 
 
 def test_fields_agree_with_the_standard_csv_reader_on_every_short_line(spark):
     lines = ["".join(letters) for size in range(1, 7) for letters in itertools.product('a;,"', repeat=size)]
     for separator in ";,":
         expected = {line: [field or None for field in next(csv.reader([line], delimiter=separator))] for line in lines}
-        assert_reads(spark, F.transform(split_fields(CELL, F.lit(separator)), field_text), expected)
+        assert_reads(spark, F.transform(split_fields(F.col("cell"), F.lit(separator)), field_text), expected)
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     text = 'say "a", ' * 100_000
     line = '1,"' + text.replace('"', '""') + '",2'
-    assert_reads(spark, F.transform(split_fields(CELL, F.lit(",")), field_text), {line: ["1", text, "2"]})
+    assert_reads(spark, F.transform(split_fields(F.col("cell"), F.lit(",")), field_text), {line: ["1", text, "2"]})
 
 
 def test_body_mass_index_at_its_limits(spark):

@@ -35,6 +35,12 @@ def test_only_heavy_keys_are_sliced(left, right):
     assert right_hot == {digests["both"]: 3, digests["right"]: 6}
 
 
+def test_a_sample_finds_the_heavy_key_of_a_large_table(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1L, id) AS key")
+    (digest,) = rows.where("key = -1").select(F.xxhash64("key")).first()
+    assert linkage.find_hot_keys([rows], ["key"]) == [{digest: 6}]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_chain_of_salted_joins_equals_the_plain_joins(spark, left, right, how):
     third = table(spark, "c", ["x"] * 40 + ["both", "right"])

@@ -10,10 +10,11 @@ from cohortline.errors import MissingInputError, UnusableInputError
 from cohortline.jobs.comparison import rank_models
 from cohortline.jobs.scoring import score_cohort, train_risk_model
 from cohortline.models.experiments import balanced, compare_balancing, hold_out_each_year
-from cohortline.models.kernel_svm import FourierMap, KernelSvm
+from cohortline.models.kernel_svm import KernelMap, KernelSvm
 from cohortline.models.neighbour_vote import NeighbourVote
 from cohortline.models.risk import RiskModel
 from cohortline.models.trees import Boosting, Forest
+from cohortline.runtime import materialize_counted
 from tests.comparison import assert_rows
 from tests.samples import TOY_FEATURES, frame_of, pairwise_auc, toy_rows
 
@@ -40,16 +41,25 @@ def test_a_learner_finds_the_boundary_and_repeats_itself(spark, train, learner):
     assert list(again.proba) == pytest.approx(list(scored.proba), abs=1e-9)
 
 
-def test_fourier_features_approximate_the_radial_kernel(spark):
+def test_a_forest_of_several_groves_scores_in_a_session_that_has_observed_metrics(spark, train):
+    materialize_counted(spark.range(1))
+    fitted = Forest(trees=77, depth=4).fit(train, TOY_FEATURES)
+    assert [grove.getNumTrees for grove in fitted.model.stages] == [26, 26, 25]
+    assert len({tuple(grove.featureImportances) for grove in fitted.model.stages}) == 3
+    assert sum(fitted.importances().values()) == pytest.approx(1)
+    assert pairwise_auc(fitted.score(frame_of(spark, toy_rows(400, seed=1))).toPandas()) > 0.9
+
+
+def test_mapped_rows_reproduce_the_radial_kernel(spark):
     rows = toy_rows(60)
     numeric = rows[list(TOY_FEATURES.ordered)]
     encoded = np.hstack([(numeric - numeric.mean()) / numeric.std(ddof=0), pd.get_dummies(rows.group, dtype=float)])
-    mapping = FourierMap.fit(frame_of(spark, rows), TOY_FEATURES, n_frequencies=4000, seed=1)
+    mapping = KernelMap.fit(frame_of(spark, rows), TOY_FEATURES, n_landmarks=60, seed=1)
     assert mapping.gamma == pytest.approx(1 / (encoded.shape[1] * encoded.var()))
     mapped = frame_of(spark, rows).select("row_id", mapping.vector()).orderBy("row_id")
-    waves = np.array([row[0] for row in mapped.select(vector_to_array("features")).collect()])
+    points = np.array([row[0] for row in mapped.select(vector_to_array("features")).collect()])
     kernel = np.exp(-mapping.gamma * ((encoded[:, None] - encoded) ** 2).sum(axis=2))
-    assert np.abs(waves @ waves.T - kernel).max() < 0.05
+    assert np.abs(points @ points.T - kernel).max() < 1e-6
 
 
 def test_both_remedies_find_more_of_the_rare_class(spark):

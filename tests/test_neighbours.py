@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from cohortline.operators import neighbours
+from cohortline.operators import geometry, neighbours
 from cohortline.operators.geometry import Metric
 from cohortline.plans import balancing, models
 from cohortline.plans.balancing_sql import MINORITY_NEIGHBOURS_SQL
@@ -45,44 +45,52 @@ def neighbour_ids(found):
     return dict(found.select("row_id", "neighbours.neighbour_id").collect())
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Makes a few hundred candidates too many for one block, so that they are searched by cell."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 150)
+
+
 coordinates = arrays(float, st.tuples(st.integers(1, 30), st.just(3)), elements=st.sampled_from([0, 1, 2, 0.1, -3, 1e8]))
 
 
 @settings(deadline=None)
 @given(coordinates, coordinates)
 def test_the_search_within_a_block_is_exact(points, sites):
-    found, squared = METRIC.nearest(points, sites, 4)
+    _, found, squared = (pairs.reshape(len(points), -1) for pairs in METRIC.nearest(points, sites, 4))
     expected = squared_distances(points, sites)
     assert (found == expected.argsort(kind="stable")[:, :4]).all() and (squared == np.sort(expected)[:, :4]).all()
 
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"CELL_ROWS": 16}, {"MAX_CELLS": 8, "BLOCK_ROWS": 40, "SHARD_ROWS": 100, "BATCH_ROWS": 17}],
-    ids=["defaults", "many cells", "sliced and sharded cells"],
+    [{}, {"BLOCK_ROWS": 1000}, {"BLOCK_ROWS": 1000, "CELL_ROWS": 16}, {"BLOCK_ROWS": 40, "SHARD_ROWS": 100}],
+    ids=["one block", "few cells", "many cells", "sliced and sharded cells"],
 )
 def test_the_join_is_exact(spark, monkeypatch, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(neighbours, name, limit)
+    monkeypatch.setattr(geometry, "BATCH_PAIRS", 700)
     queries, candidates = cloud(600, seed=1), cloud(1500, seed=2)
     found = neighbours.nearest_neighbours(frame_of(spark, queries), frame_of(spark, candidates), METRIC)
     assert neighbour_ids(found) == brute_force(queries, candidates, 5)
 
 
 @pytest.mark.parametrize("n_rows", [1, 4, 900])
-def test_a_row_is_not_its_own_neighbour_but_its_copies_are(spark, n_rows):
+def test_a_row_is_not_its_own_neighbour_but_its_copies_are(spark, small_blocks, n_rows):
     rows = cloud(n_rows, seed=3)
     found = neighbours.nearest_others(frame_of(spark, rows), METRIC)
     assert neighbour_ids(found) == brute_force(rows, rows, 5, exclude_self=True)
 
 
-def test_either_side_may_be_empty(spark):
+def test_either_side_may_be_empty(spark, small_blocks):
     rows = frame_of(spark, cloud(3, seed=4))
     assert list(neighbour_ids(neighbours.nearest_neighbours(rows, rows.limit(0), METRIC)).values()) == [[], [], []]
-    assert neighbour_ids(neighbours.nearest_neighbours(rows.limit(0), rows, METRIC)) == {}
+    for candidates in (rows, frame_of(spark, cloud(300, seed=5))):
+        assert neighbour_ids(neighbours.nearest_neighbours(rows.limit(0), candidates, METRIC)) == {}
 
 
-def test_approximate_minority_neighbours_are_mostly_the_true_ones(spark, medium_dir):
+def test_approximate_minority_neighbours_are_mostly_the_true_ones(spark, small_blocks, medium_dir):
     columns, rows = run_sql(MINORITY_NEIGHBOURS_SQL, medium_dir)
     fifth = pd.DataFrame(rows, columns=columns).groupby("row_id").distance.max()
     found = balancing.approx_minority_neighbours(spark, medium_dir).toPandas()
@@ -90,7 +98,7 @@ def test_approximate_minority_neighbours_are_mostly_the_true_ones(spark, medium_
     assert (found.distance <= found.row_id.map(fifth) + 1e-9).mean() >= 0.9
 
 
-def test_approximate_votes_come_mostly_from_the_true_neighbours(spark, medium_dir):
+def test_approximate_votes_come_mostly_from_the_true_neighbours(spark, small_blocks, medium_dir):
     rows = pd.read_parquet(f"{medium_dir}/feature_rows.parquet").set_index("row_id")
     training = rows.anio < 2025
     numeric = rows.drop(columns=["anio", "target", "v501"])

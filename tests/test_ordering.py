@@ -4,6 +4,7 @@ import statistics
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,11 @@ from tests.comparison import assert_rows
 from tests.samples import frame_of
 
 
+@pytest.fixture(autouse=True, params=[3, ordering.BUCKET_ROWS], ids=["many buckets", "one bucket"])
+def bucket_rows(request, monkeypatch):
+    monkeypatch.setattr(ordering, "BUCKET_ROWS", request.param)
+
+
 def test_running_totals_equal_a_window_over_the_whole_group(spark):
     generator = np.random.default_rng(1)
     values = np.concatenate([generator.normal(size=900), generator.normal(size=100) * 1e-200])

@@ -77,9 +77,14 @@ QUERIES = {
     models.knn_scores: models_sql.NEIGHBOUR_VOTES_SQL,
 }
 
+every_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), QUERIES[query], data_dir)
+
+@every_query
+def test_query_matches_sql_on_ordinary_tables(spark, small_dir, query):
+    assert_matches_sql(query(spark, small_dir), QUERIES[query], small_dir)
+
+
+@every_query
+def test_query_matches_sql_on_odd_tables_in_tiny_tasks(spark, odd_dir, tiny_tasks, query):
+    assert_matches_sql(query(spark, odd_dir), QUERIES[query], odd_dir)

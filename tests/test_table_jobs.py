@@ -11,6 +11,7 @@ from cohortline.jobs.enrichment import build_wide_file
 from cohortline.jobs.unique_cohort import build_unique_cohort
 from cohortline.operators.attrition import join_attrition
 from cohortline.operators.cohort import collapse_to_women
+from cohortline.operators.module_audits import key_audit
 from cohortline.sources import filesystem
 from cohortline.sources.datasets import read_csv
 from tests.comparison import assert_rows
@@ -67,6 +68,13 @@ def test_women_with_conflicting_rows_are_quarantined(spark, tmp_path):
     assert report["set_aside"] == 1
 
 
+def test_a_respelled_household_is_a_conflict_for_a_woman_but_not_for_an_examination(spark):
+    respelled = [woman(1, hhid="  0001")]
+    modules = modules_of(spark, [woman(1)], women=respelled, health=respelled)
+    audit = key_audit({name: modules[name] for name in ("women", "health")})
+    assert_rows(audit.select("module_name", "repeated_keys", "conflicting_keys"), [("women", 1, 1), ("health", 1, 0)])
+
+
 def test_a_quadrillion_combinations_are_counted_without_being_built(spark):
     modules = modules_of(spark, [woman(1)] * 1000)
     assert_rows(join_attrition(modules).select("rows_after"), [(10**6,), (10**9,), (10**12,), (10**15,)])
