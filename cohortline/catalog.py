@@ -140,6 +140,7 @@ CANDIDATES = (*CODED_CANDIDATES, "imc")
 
 # Candidates that are amounts; all the others are codes.
 QUANTITIES = ("v012", "v040", "v222", "v201", "qs205c", "m14", "imc")
+CODES = tuple(name for name in CANDIDATES if name not in QUANTITIES)
 
 # Codes that oversampling must not interpolate, and the one among them that has no order.
 CATEGORICAL = ("v190", "v025", "v106", "v501")

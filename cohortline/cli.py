@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from cohortline.catalog import COHORT_MODULES, STUDY_YEARS
 from cohortline.errors import StudyError, UnusableInputError
@@ -22,7 +23,12 @@ from cohortline.plans import balancing as balancing_plans
 from cohortline.plans import cohorts, deliveries, features, models, modules, predictions, selection, streams
 from cohortline.session import build_session
 from cohortline.sources.datasets import read_dataset, store, write_csv
+from cohortline.sources.layouts import listed_files
 from cohortline.sources.tables import read_modules
+from cohortline.streaming.eligibility import EligiblePairs
+from cohortline.streaming.ingest import LineIngest
+from cohortline.streaming.monitors import Monitor, monthly_quality, quarterly_metrics
+from cohortline.streaming.runner import catch_up, keep_running, read_inbox
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -101,7 +107,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Write the wide research file from the module tables."""
-    enrichment.build_wide_file(read_modules(spark, args.tables, ["histories", "women", *args.attach]), args.output, args.attach)
+    needed = read_modules(spark, args.tables, ["histories", "women", *args.attach])
+    enrichment.build_wide_file(needed, args.output, args.attach, args.strict)
 
 
 def _deduplicate(spark: SparkSession, args: Namespace) -> None:
@@ -123,12 +130,48 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_histories(spark: SparkSession, args: Namespace) -> None:
     """Merge re-sent and corrected histories into the table of current answers."""
-    corrections.merge_by_year_received(spark.read.parquet(args.histories), args.output)
+    corrections.merge_by_year_received(read_dataset(spark, args.histories), args.output)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Copy any stored data set to UTF-8 CSV."""
-    write_csv(read_dataset(spark, args.dataset), args.output)
+    """Copy any stored data set to UTF-8 CSV that spreadsheet programs open correctly."""
+    write_csv(read_dataset(spark, args.dataset), args.output, byte_order_mark=True)
+
+
+def _arrivals(spark: SparkSession, inbox: str) -> DataFrame:
+    return read_inbox(spark, inbox, read_dataset(spark, inbox).schema)
+
+
+def _watch(job: DataStreamWriter, args: Namespace) -> None:
+    if args.every:
+        keep_running(job, args.every)
+    else:
+        catch_up(job)
+
+
+def _watch_lines(spark: SparkSession, args: Namespace) -> None:
+    """Load the delivered lines that arrive in a folder into one typed table per module."""
+    files = listed_files(read_dataset(spark, args.files))
+    _watch(LineIngest(files, args.output).job(_arrivals(spark, args.lines)), args)
+
+
+def _watch_eligible(spark: SparkSession, args: Namespace) -> None:
+    """Emit eligible women from the histories and interviews that arrive in two folders."""
+    pairs = EligiblePairs(spark, args.output)
+    pairs.spread_hot_keys(read_dataset(spark, args.histories), read_dataset(spark, args.women))
+    _watch(pairs.job(_arrivals(spark, args.histories), _arrivals(spark, args.women)), args)
+
+
+def _watch_quality(spark: SparkSession, args: Namespace) -> None:
+    """Keep the monthly quality figures of the examinations that arrive in a folder."""
+    health = _arrivals(spark, args.health)
+    _watch(Monitor(spark, args.output, monthly_quality, health.schema).job(health), args)
+
+
+def _watch_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Keep each model's quarterly metrics from the predictions that arrive in a folder."""
+    logged = _arrivals(spark, args.predictions)
+    _watch(Monitor(spark, args.output, quarterly_metrics, logged.schema).job(logged), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -180,12 +223,21 @@ def build_parser() -> ArgumentParser:
     command(_load_modules, "delivery", "output")
     command(_load_members, "delivery", "output")
     attachable = enrichment.ATTACHABLE_MODULES
-    command(_enrich, "tables", "output").add_argument("--attach", nargs="+", choices=attachable, default=attachable)
+    enrich = command(_enrich, "tables", "output")
+    enrich.add_argument("--attach", nargs="+", choices=attachable, default=attachable)
+    enrich.add_argument("--strict", action="store_true", help="fail if a module has several rows for a woman")
     command(_deduplicate, "tables", "output")
     command(_resume, "tables", "output")
     command(_refresh, "tables", "output").add_argument("year", type=int)
     command(_merge_histories, "histories", "output")
     command(_export, "dataset", "output")
+    for subparser in (
+        command(_watch_lines, "files", "lines", "output"),
+        command(_watch_eligible, "histories", "women", "output"),
+        command(_watch_quality, "health", "output"),
+        command(_watch_metrics, "predictions", "output"),
+    ):
+        subparser.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of catching up once")
     query = command(_query, "tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="store the whole result here as Parquet")

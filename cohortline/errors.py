@@ -11,3 +11,7 @@ class MissingInputError(StudyError):
 
 class UnusableInputError(StudyError):
     """The input exists but cannot give a result, such as a training set with one class."""
+
+
+class OccupiedOutputError(StudyError):
+    """The place named for an output holds something that a job must not replace."""

@@ -11,7 +11,7 @@ from cohortline.catalog import MODULE_TYPES, WOMAN_KEY
 from cohortline.operators.attrition import left_join_fanout
 from cohortline.operators.cohort import Modules
 from cohortline.operators.eligibility import eligible_rows
-from cohortline.operators.linkage import link
+from cohortline.operators.linkage import link, require_unique
 from cohortline.report import Report, class_shares, class_tally
 from cohortline.runtime import materialize, observed, run_concurrently
 from cohortline.sources.datasets import write_csv
@@ -39,16 +39,19 @@ def _report_growth(report: Report, eligible: DataFrame, attached: Modules) -> No
 
 
 def build_wide_file(
-    modules: Modules, output: str, attach: Sequence[str] = ATTACHABLE_MODULES
+    modules: Modules, output: str, attach: Sequence[str] = ATTACHABLE_MODULES, strict: bool = False
 ) -> tuple[DataFrame, Report]:
     """Left-join the modules named in ``attach`` to the eligible rows and write the result as CSV.
 
-    No eligible row is lost, and a module with several rows per woman multiplies her.
+    No eligible row is lost, and a module with several rows per woman multiplies her. With
+    ``strict``, such a module is an error instead.
     """
     report, spark = Report("enrichment"), modules["women"].sparkSession
     eligible = eligible_rows(modules["histories"], modules["women"])
     eligible = materialize(eligible.select(*_IDENTIFIERS, *_FILTER_ANSWERS, *_OTHER_ANSWERS, "target"))
     attached = {name: modules[name].select("anio", *MODULE_TYPES[name]) for name in attach}
+    for name in attach if strict else ():
+        require_unique(attached[name].dropna(subset="caseid"), WOMAN_KEY, f"the module {name}")
     wide = link(eligible, list(attached.values()), WOMAN_KEY, "left")
     wide = wide.select("caseid", *wide.drop("caseid", "target").columns, "target")
 

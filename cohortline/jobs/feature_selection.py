@@ -25,7 +25,8 @@ from cohortline.sources.datasets import store
 TOP_N = 10
 
 # The data sets that the job writes into its output folder.
-SPLIT, EVIDENCE, RANKING, TOP_FEATURES = "split", "evidence", "ranking", "top_features"
+SPLIT, EVIDENCE, RANKING = "split", "evidence", "ranking"
+TOP_FEATURES, CONFIRMED_FEATURES = "top_features", "confirmed_features"
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,8 @@ def select_features(
 ) -> Report:
     """Run the selection on a consolidated cohort.
 
-    Writes the ``split``, the shadow test's ``evidence``, the ``ranking`` and the ``top_features``.
+    Writes the ``split``, the shadow test's ``evidence``, the ``ranking``, and all prepared rows
+    twice: with the ``top_features`` and with the ``confirmed_features``.
     """
     report = Report("feature_selection")
     prepared = PreparedCohort.of(read_labelled(spark, cohort_path), output_folder, report, settings)
@@ -110,11 +112,13 @@ def select_features(
     ranking = ranking.select("feature", "place", "selected", "ranking", "importance", "cumulative_pct", "train_rows")
     ranking = store(ranking.coalesce(1).sortWithinPartitions("place"), f"{output_folder}/{RANKING}")
     top, cumulative_pct = selection.top_features(ranking, settings.top_n)
+    in_order = sorted(ranking.collect(), key=lambda row: row.place)
+    confirmed = [row.feature for row in in_order if row.selected]
     prepared.store_reduced(top, f"{output_folder}/{TOP_FEATURES}")
+    prepared.store_reduced(confirmed, f"{output_folder}/{CONFIRMED_FEATURES}")
 
-    in_order = sorted(ranking.collect(), key=lambda row: row.place)
     report.add("validation", validation)
-    report.add("confirmed", [row.feature for row in in_order if row.selected])
+    report.add("confirmed", confirmed)
     report.add("unconfirmed", [row.feature for row in in_order if not row.selected])
     report.add("top_features", top)
     report.add("cumulative_pct", cumulative_pct)

@@ -58,7 +58,9 @@ def _report_files(report: Report, counts: LineCounts) -> None:
     report.add("files", summary)
 
 
-def absent_modules(files: Sequence[DeliveredFile], years: Iterable[int], modules: Sequence[str]) -> dict[int, list[str]]:
+def absent_modules(
+    files: Sequence[DeliveredFile], years: Iterable[int], modules: Sequence[str]
+) -> dict[int, list[str]]:
     """For each incomplete year, the modules that it has no file of."""
     delivered = {(file.year, file.module) for file in files}
     absent = {year: [module for module in modules if (year, module) not in delivered] for year in years}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.catalog import CANDIDATES, QUANTITIES, SEED
+from cohortline.catalog import CANDIDATES, CODES, SEED
 from cohortline.errors import MissingInputError
 from cohortline.operators.columns import conform, require_columns
 from cohortline.operators.imputation import learn_fill_values
@@ -29,7 +29,7 @@ def read_labelled(spark: SparkSession, path: str) -> DataFrame:
 
 def report_body_mass_index(report: Report, measured: DataFrame) -> None:
     """Report how many indexes are valid, out of range and missing."""
-    counts = [F.count_if(F.col("imc_status") == status).alias(status) for status in ("valid", "out_of_range", "missing")]
+    counts = [F.count_if(F.col("imc_status") == name).alias(name) for name in ("valid", "out_of_range", "missing")]
     report.add("body_mass_index", measured.agg(*counts).first().asDict())
 
 
@@ -43,8 +43,7 @@ def store_split(rows: DataFrame, path: str, report: Report, seed: int = SEED) ->
 def store_fill_values(train: DataFrame, path: str) -> None:
     """Learn medians of the amounts and modes of the codes among the candidates, and keep them for later years."""
     features = [name for name in CANDIDATES if name in train.columns]
-    codes = [name for name in features if name not in QUANTITIES]
-    filesystem.write_json(train.sparkSession, path, learn_fill_values(train, features, by_mode=codes))
+    filesystem.write_json(train.sparkSession, path, learn_fill_values(train, features, by_mode=CODES))
 
 
 def load_fill_values(spark: SparkSession, path: str) -> dict[str, float]:

@@ -14,7 +14,7 @@ from cohortline.operators.attrition import filter_attrition, join_attrition
 from cohortline.operators.cohort import Modules, link_cohort
 from cohortline.operators.frames import empty_frame
 from cohortline.report import Report, class_shares, class_tally
-from cohortline.runtime import observed, run_concurrently, scratch_folder
+from cohortline.runtime import observed, run_concurrently, temporary_folder
 from cohortline.sources.datasets import has_data, read_csv, write_csv_years
 from cohortline.sources.deliveries import find_files
 
@@ -50,7 +50,7 @@ def build_cohorts(
 
     if complete := [year for year in years if year not in failures]:
         files = [file for file in files if file.year in complete]
-        modules = load_files(spark, files, scratch_folder(spark, "modules"), report)
+        modules = load_files(spark, files, temporary_folder(spark), report)
         classes, *_ = run_concurrently(
             spark,
             lambda: _write_cohorts(modules, complete, output_folder),

@@ -126,7 +126,8 @@ def importance_table(spark: SparkSession, importances: Mapping[str, float]) -> D
     so_far = F.sum("importance").over(Window.orderBy("place"))
     overall = F.sum("importance").over(Window.partitionBy())
     cumulative_pct = F.bround(100 * ratio_or_zero(so_far, overall), 1).alias("cumulative_pct")
-    return evaluation.with_place(shares, "importance", "feature").select("feature", "place", "importance", cumulative_pct)
+    placed = evaluation.with_place(shares, "importance", "feature")
+    return placed.select("feature", "place", "importance", cumulative_pct)
 
 
 def rank_by_importance(train: DataFrame, features: Sequence[str], forest: Forest = IMPORTANCE_FOREST) -> DataFrame:

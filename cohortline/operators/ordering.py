@@ -28,7 +28,8 @@ def _with_buckets(rows: DataFrame, n_rows: int, name: str) -> DataFrame:
     n_buckets = min(math.ceil(n_rows / BUCKET_ROWS), BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     sample = rows.sample(min(1.0, SAMPLE_PER_BUCKET * n_buckets / n_rows), seed=0)
     cuts = sample.approxQuantile(name, [step / n_buckets for step in range(1, n_buckets)], 0.25 / n_buckets)
-    return Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=name, outputCol="bucket").transform(rows)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    return Bucketizer(splits=splits, inputCol=name, outputCol="bucket").transform(rows)
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -56,9 +57,10 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
         *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
     )
     in_bucket = Window.partitionBy(*by, "bucket").orderBy(F.desc_nulls_last("opens"), *order).rowsBetween(*so_far)
-    totals = {f"{name}_total": F.max(f"{name}_total").over(in_bucket) for name in amounts}
-    summed = union_by_name([rows, openers]).withColumns(_sums_before(amounts, in_bucket) | totals)
-    return summed.where(F.col("opens").isNull()).drop("opens", "bucket")
+    sums = _sums_before(amounts, in_bucket)
+    sums |= {f"{name}_total": F.max(f"{name}_total").over(in_bucket) for name in amounts}
+    summed = union_by_name([rows, openers]).withColumns(sums).where(F.col("opens").isNull())
+    return summed.select(*rows.columns, *sums).drop("bucket")
 
 
 def _sums_before(amounts: Sequence[str], so_far: WindowSpec) -> dict[str, Column]:

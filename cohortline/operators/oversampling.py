@@ -42,7 +42,8 @@ class Minority:
         differing category counts as much as the median deviation of the continuous features.
         """
         per_class = train.where(F.col("target").isin(0, 1)).groupBy("target")
-        classes = {row[0]: row[1:] for row in per_class.agg(F.count("*"), *map(deviation, features.continuous)).collect()}
+        moments = per_class.agg(F.count("*"), *map(deviation, features.continuous))
+        classes = {row[0]: row[1:] for row in moments.collect()}
         absent = (0, *[0.0] * len(features.continuous))
         label = 0 if classes.get(0, absent)[0] < classes.get(1, absent)[0] else 1
         size, *spreads = classes.get(label, absent)

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.arithmetic import deviation, percent, total
 from cohortline.operators.frames import rows_of, union_by_name
+from cohortline.operators.linkage import attach_summary
 from cohortline.operators.ordering import median, ranked_values
+from cohortline.runtime import materialize
 
 LEAK_THRESHOLD = 0.9
 
+# A 95 % interval reaches this many standard errors to either side.
+INTERVAL_ERRORS = 1.96
+
 # The rank error of an approximate quantile is at most the number of values divided by this.
 QUANTILE_ACCURACY = 2_500
 
@@ -59,6 +64,36 @@ def answer_frequencies(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
 
 
+def odds_ratios(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """The odds of a loss under each answer against those under the variable's most frequent answer.
+
+    Half a row is added to every count, which keeps the ratio and its 95 % interval finite for rare
+    answers. The baseline itself has the ratio 1 and no interval.
+    """
+    target, answer = F.col("target"), F.col("answer")
+    counts = materialize(
+        rows.unpivot("target", list(variables), "variable_name", "answer")
+        .where(target.isin(0, 1) & answer.isNotNull())
+        .groupBy("variable_name", "answer")
+        .agg(F.count_if(target == 1).alias("n_loss"), F.count_if(target == 0).alias("n_no_loss"))
+    )
+    losses, others = F.col("n_loss") + 0.5, F.col("n_no_loss") + 0.5
+    odds, variance = losses / others, 1 / losses + 1 / others
+    baseline = F.struct(answer, odds.alias("odds"), variance.alias("variance"))
+    most_frequent = F.min_by(baseline, F.struct(-(losses + others), answer)).alias("baseline")
+    compared = attach_summary(counts, counts.groupBy("variable_name").agg(most_frequent), ["variable_name"])
+
+    ratio, error = odds / F.col("baseline.odds"), F.sqrt(variance + F.col("baseline.variance"))
+    factor = F.when(answer != F.col("baseline.answer"), F.exp(INTERVAL_ERRORS * error))
+    return compared.select(
+        *counts.columns,
+        F.col("baseline.answer").alias("baseline_answer"),
+        ratio.alias("odds_ratio"),
+        (ratio / factor).alias("ratio_low"),
+        (ratio * factor).alias("ratio_high"),
+    )
+
+
 def missing_profile(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The variables that have nulls, with their number and percentage."""
     size = F.count("*")

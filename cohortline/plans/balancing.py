@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.catalog import MODEL_FEATURES
 from cohortline.jobs.balancing import balance_training, read_balanced
+from cohortline.operators.diagnostics import compare_distributions
 from cohortline.operators.neighbours import APPROXIMATE_REACH, nearest_others, neighbour_pairs
 from cohortline.operators.oversampling import Minority, balance_summary, category_votes, synthetic_rows
 from cohortline.plans.features import training_and_holdout
@@ -40,6 +41,12 @@ def synthetic_minority_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic_rows(_minority(spark, data_dir))
 
 
+def synthetic_fidelity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution among the synthetic records departs from the real rare class."""
+    minority = _minority(spark, data_dir)
+    return compare_distributions({"real": minority.rows, "synthetic": synthetic_rows(minority)}, MODEL_FEATURES.names)
+
+
 def balance_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training set, oversampled, together with the stored test set, untouched."""
     output = scratch_folder(spark, "balanced")

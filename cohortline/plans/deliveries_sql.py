@@ -8,7 +8,8 @@ from cohortline.plans.cohorts_sql import COHORT_COLUMNS, LINKAGE_STEPS
 def _cells(line: str) -> str:
     """The unquoted fields of a line, null where empty."""
     by_separator = " ".join(
-        f"""WHEN '{s}' THEN regexp_extract_all('{s}' || {line}, '{s}("(?:[^"]|"")*"?[^{s}]*|[^{s}]*)', 1)""" for s in ",;"
+        f"""WHEN '{s}' THEN regexp_extract_all('{s}' || {line}, '{s}("(?:[^"]|"")*"?[^{s}]*|[^{s}]*)', 1)"""
+        for s in ",;"
     )
     inside, rest = (f"""regexp_extract(f, '^"((?:[^"]|"")*)"?(.*)', {group})""" for group in (1, 2))
     text = f"""CASE WHEN f[1] = '"' THEN replace({inside}, '""', '"') || {rest} ELSE f END"""
@@ -30,7 +31,8 @@ def _records(module: str) -> str:
     """The typed records of one module or programme."""
     readers = {"string": str, "double": number, "int": integer, "bigint": lambda cell: integer(cell, "BIGINT")}
     types = RECORD_TYPES[module]
-    cells = [f"cells[list_position(column_names, '{header}')] AS {name}" for name, header in header_names(module).items()]
+    headers = header_names(module)
+    cells = [f"cells[list_position(column_names, '{header}')] AS {name}" for name, header in headers.items()]
     typed = [f"{(measure if name in BODY_MEASURES else readers[kind])(name)} AS {name}" for name, kind in types.items()]
     typed += [f"{household('hhid')} AS household"] if "hhid" in types else []
     return f"""SELECT anio, {", ".join(typed)}

@@ -9,15 +9,16 @@ from cohortline.catalog import (
     ANSWER_TYPES,
     CANDIDATES,
     CODED_CANDIDATES,
+    CODES,
     HOLDOUT_YEAR,
     LEAKING_ANSWERS,
     MODEL_FEATURES,
 )
 from cohortline.jobs import preparation
-from cohortline.operators import imputation, profiling
+from cohortline.operators import diagnostics, imputation, profiling
 from cohortline.operators.encoding import Encoder
 from cohortline.operators.evaluation import roc_auc
-from cohortline.operators.splitting import split_at_year
+from cohortline.operators.splitting import split_at_year, split_rows
 from cohortline.report import Report
 from cohortline.runtime import scratch_folder
 from cohortline.sources.tables import read_table
@@ -43,6 +44,11 @@ def answer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.answer_frequencies(read_table(spark, data_dir, "cohort_rows"), CODED_CANDIDATES + LEAKING_ANSWERS)
 
 
+def answer_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each answer to a categorical question raises or lowers the odds of a loss, with 95 % intervals."""
+    return profiling.odds_ratios(read_table(spark, data_dir, "cohort_rows"), CODES)
+
+
 def missing_answer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model variables that have gaps, with the number and share of missing values."""
     return profiling.missing_profile(_candidates(spark, data_dir), [*CANDIDATES, "target"])
@@ -71,6 +77,12 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in the held-out year has moved from that of the training years."""
+    train, holdout = training_and_holdout(spark, data_dir)
+    return diagnostics.compare_distributions({"training": train, "holdout": holdout}, MODEL_FEATURES.names)
+
+
 def body_mass_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cohort record's cleaned weight and height, and its body mass index where plausible."""
     measured = imputation.with_body_mass_index(read_table(spark, data_dir, "cohort_rows"))
@@ -106,6 +118,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.store_split(labels, scratch_folder(spark, "split"), Report("split"))
 
 
+def split_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeated women the stratified split puts on both sides, which flatters the test metrics."""
+    return diagnostics.split_overlap(split_rows(read_table(spark, data_dir, "cohort_rows")))
+
+
 def scale_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input standardised and one-hot encoded by what the training years hold."""
     train, _ = training_and_holdout(spark, data_dir)

@@ -1,6 +1,6 @@
 """The profiling and preparation queries in DuckDB SQL."""
 
-from cohortline.catalog import ANSWER_TYPES, CANDIDATES, CODED_CANDIDATES, MODEL_FEATURES, QUANTITIES
+from cohortline.catalog import ANSWER_TYPES, CANDIDATES, CODED_CANDIDATES, CODES, MODEL_FEATURES, QUANTITIES
 from cohortline.plans.cells_sql import body_mass_index, measure, union_all
 
 _COHORT = f"""WITH cohort AS (
@@ -107,3 +107,31 @@ SELECT row_id, CASE WHEN anio < 2025 THEN 'train' ELSE 'test' END AS subset, {_S
 FROM (SELECT *, (SELECT list(DISTINCT v501 ORDER BY v501) FROM training) AS categories FROM feature_rows)
 WHERE categories IS NOT NULL
 """
+
+_ANSWER_COUNTS = union_all(
+    f"""SELECT '{name}' AS variable_name, {name} AS answer,
+           count(*) FILTER (target = 1) AS n_loss, count(*) FILTER (target = 0) AS n_no_loss
+        FROM cohort_rows WHERE target IN (0, 1) AND {name} IS NOT NULL GROUP BY {name}"""
+    for name in CODES
+)
+ODDS_RATIOS_SQL = f"""
+WITH cells AS (
+    SELECT *, first(answer) OVER by_size AS baseline_answer, n_loss + 0.5::DOUBLE AS a, n_no_loss + 0.5::DOUBLE AS b,
+           first(n_loss) OVER by_size + 0.5::DOUBLE AS c, first(n_no_loss) OVER by_size + 0.5::DOUBLE AS d
+    FROM ({_ANSWER_COUNTS}) WINDOW by_size AS (PARTITION BY variable_name ORDER BY n_loss + n_no_loss DESC, answer))
+SELECT variable_name, answer, n_loss, n_no_loss, baseline_answer, a * d / (b * c) AS odds_ratio,
+       exp(ln(odds_ratio) - margin) AS ratio_low, exp(ln(odds_ratio) + margin) AS ratio_high
+FROM (SELECT *, CASE WHEN answer <> baseline_answer THEN 1.96 * sqrt(1 / a + 1 / b + 1 / c + 1 / d) END AS margin
+      FROM cells)
+"""
+
+FEATURE_DRIFT_SQL = union_all(
+    f"""SELECT '{name}' AS feature, count(*) FILTER (early) AS n_training, count(*) FILTER (NOT early) AS n_holdout,
+           avg({name}) FILTER (early) AS mean_training, avg({name}) FILTER (NOT early) AS mean_holdout,
+           max(abs(training_share - holdout_share)) AS ks_distance
+        FROM (SELECT {name}, anio < 2025 AS early,
+                     count_if(early) OVER rising / nullif(count_if(early) OVER (), 0) AS training_share,
+                     count_if(NOT early) OVER rising / nullif(count_if(NOT early) OVER (), 0) AS holdout_share
+              FROM feature_rows WINDOW rising AS (ORDER BY {name}))"""
+    for name in MODEL_FEATURES.names
+)

@@ -27,6 +27,7 @@ SELECT *, shared_cases / nullif(history_cases, 0) AS match_share,
 FROM counted
 """
 
+_TEXT_ANSWERS = {"women": ["v012"], "histories": ["v201", "v213", "v228", "v233"], "health": BODY_MEASURES}
 COERCION_AUDIT_SQL = union_all(
     f"""SELECT '{name}' AS variable_name, anio, count(*) FILTER (cell IS NULL) AS n_null,
            count(*) FILTER (cell = '') AS n_blank, count(parsed) AS n_number,
@@ -35,7 +36,7 @@ COERCION_AUDIT_SQL = union_all(
         FROM (SELECT anio, {trimmed(name)} AS cell, {(measure if name in BODY_MEASURES else number)(name)} AS parsed
               FROM {module})
         GROUP BY anio"""
-    for module, names in [("women", ["v012"]), ("histories", ["v201", "v213", "v228", "v233"]), ("health", BODY_MEASURES)]
+    for module, names in _TEXT_ANSWERS.items()
     for name in names
 )
 

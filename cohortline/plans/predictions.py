@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.operators import evaluation
+from cohortline.operators import diagnostics, evaluation
 from cohortline.operators.calibration import fit_sigmoids
 from cohortline.sources.tables import read_table
 
@@ -52,6 +52,11 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_curve(_log(spark, data_dir), BY_MODEL)
 
 
+def probability_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's predicted risk against the observed loss rate, in ten bands of probability."""
+    return diagnostics.reliability(_log(spark, data_dir), BY_MODEL)
+
+
 def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sigmoid that turns each model's scores into probabilities matching the real loss rate."""
     return fit_sigmoids(_log(spark, data_dir), BY_MODEL)

@@ -52,3 +52,9 @@ curve AS (
     FROM counted)
 SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY f1_1 DESC, threshold DESC) = 1 AS best FROM curve
 """
+
+RELIABILITY_SQL = """
+SELECT model_name, least(floor(10 * proba) + 1, 10)::INTEGER AS band, count(*) AS n_rows,
+       avg(proba) AS mean_proba, avg(target) AS loss_rate, avg(proba - target) AS excess
+FROM holdout_scores WHERE target IN (0, 1) AND isfinite(proba) AND proba BETWEEN 0 AND 1 GROUP BY ALL
+"""

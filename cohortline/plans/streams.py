@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.runtime import scratch_folder
+from cohortline.runtime import scratch_folder, temporary_folder
 from cohortline.sources.deliveries import read_delivery_tables
 from cohortline.sources.tables import read_table, read_tables
 from cohortline.streaming.eligibility import EligiblePairs
@@ -18,7 +18,7 @@ from cohortline.streaming.runner import backfill
 def _monitored(rows: DataFrame, arrival: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     spark = rows.sparkSession
     monitor = Monitor(spark, scratch_folder(spark, "monitor"), summarise, rows.schema)
-    backfill([rows], arrival, scratch_folder(spark, "inbox"), monitor.job)
+    backfill([rows], arrival, temporary_folder(spark), monitor.job)
     return monitor.read()
 
 
@@ -26,7 +26,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load counts per year and module after all delivered lines have streamed into typed tables."""
     files, lines = read_delivery_tables(spark, data_dir)
     ingest = LineIngest(files, scratch_folder(spark, "ingest"))
-    backfill([lines], "line_id", scratch_folder(spark, "inbox"), ingest.job)
+    backfill([lines], "line_id", temporary_folder(spark), ingest.job)
     return ingest.load_counts(spark)
 
 
@@ -35,7 +35,7 @@ def stream_eligible_women(spark: SparkSession, data_dir: str) -> DataFrame:
     histories, women = read_tables(spark, data_dir, ["histories", "women"]).values()
     pairs = EligiblePairs(spark, scratch_folder(spark, "eligible"))
     pairs.spread_hot_keys(histories, women)
-    backfill([histories, women], "received_at", scratch_folder(spark, "inbox"), pairs.job)
+    backfill([histories, women], "received_at", temporary_folder(spark), pairs.job)
     return pairs.read()
 
 

@@ -45,16 +45,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a :func:`scratch_folder` that is removed when the application ends."""
+    path = scratch_folder(spark, "temporary")
+    filesystem.make_temporary_folder(spark, path)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, so that reuse survives the loss of executors.
 
-    Parquet reads back many times faster than a checkpoint, by column, and tells the optimizer its
-    size. The folder made here is removed when the application ends.
+    Parquet reads back many times faster than a checkpoint, by column, and tells the optimizer its size.
     """
-    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, "intermediate")
+    path = f"{temporary_folder(frame.sparkSession)}/rows"
     frame.write.parquet(path)
-    filesystem.remove_on_exit(spark, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:

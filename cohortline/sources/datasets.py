@@ -8,12 +8,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortline.errors import MissingInputError
+from cohortline.errors import MissingInputError, OccupiedOutputError
 from cohortline.operators.columns import conform
 from cohortline.sources import filesystem
 
 CSV_ROWS_PER_FILE = 2_000_000
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# How the names in a folder written by these jobs start: parts, years, markers, reports and checksums.
+_OUTPUT_PREFIXES = ("part-", "anio=", "_", ".part-", "._", ".spark-staging-")
+
 # Quotes are doubled inside quoted fields, and padding is part of a value.
 _CSV_DIALECT = {
     "header": True,
@@ -24,7 +29,15 @@ _CSV_DIALECT = {
 }
 
 
-def _replace_years(frame: DataFrame) -> DataFrameWriter:
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``, and refuses to replace anything else."""
+    names = filesystem.names_in(frame.sparkSession, path)
+    if foreign := [name for name in names if not name.startswith(_OUTPUT_PREFIXES)]:
+        raise OccupiedOutputError(f"{path} holds {foreign[0]}, which is not earlier output; choose another place")
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def _replacing_years(frame: DataFrame) -> DataFrameWriter:
     return frame.write.mode("overwrite").partitionBy("anio").option("partitionOverwriteMode", "dynamic")
 
 
@@ -32,24 +45,29 @@ def _save_csv(writer: DataFrameWriter, path: str) -> None:
     writer.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of UTF-8 CSV parts, each with a header, in place of earlier output."""
-    _save_csv(frame.write.mode("overwrite"), path)
+def write_csv(frame: DataFrame, path: str, byte_order_mark: bool = False) -> None:
+    """Write a folder of UTF-8 CSV parts, each with a header, in place of earlier output.
+
+    A ``byte_order_mark`` lets spreadsheet programs recognise the encoding.
+    """
+    if byte_order_mark:
+        frame = frame.withColumnRenamed(frame.columns[0], _BYTE_ORDER_MARK + frame.columns[0])
+    _save_csv(_replacing(frame, path), path)
 
 
 def write_csv_years(frame: DataFrame, path: str) -> None:
     """Write one CSV data set per year as ``anio=<year>``, replacing only the years that have rows."""
-    _save_csv(_replace_years(frame), path)
+    _save_csv(_replacing_years(frame), path)
 
 
 def write_parquet_years(frame: DataFrame, path: str) -> None:
     """Write into a Parquet table divided by year, replacing only the years that have rows."""
-    _replace_years(frame).parquet(path)
+    _replacing_years(frame).parquet(path)
 
 
 def store(frame: DataFrame, path: str, by_year: bool = False) -> DataFrame:
     """Write a Parquet table in place of earlier output, and return the stored rows."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _replacing(frame, path)
     (writer.partitionBy("anio") if by_year else writer).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
@@ -72,7 +90,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     Columns are text unless ``types`` names the ones wanted. In a folder of parts a quoted value may
     span lines. A single file is divided among tasks at its line ends, so there it may not.
     """
-    header = filesystem.first_line(spark, _first_part(spark, path), "UTF-8").removeprefix("\N{BYTE ORDER MARK}")
+    header = filesystem.first_line(spark, _first_part(spark, path), "UTF-8").removeprefix(_BYTE_ORDER_MARK)
     schema = StructType([StructField(name, StringType()) for name in next(csv.reader([header]))])
     text = spark.read.options(**_CSV_DIALECT, multiLine=filesystem.is_folder(spark, path)).csv(path, schema)
     return text if types is None else conform(text, types).select(*types)

@@ -36,6 +36,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in a folder, a file's own name, or nothing if the path is free."""
+    system, location = _resolve(spark, path)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The path itself if it is a file, else one visible file below it, if there is any."""
     if not is_folder(spark, path):
@@ -66,9 +72,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
-def remove_on_exit(spark: SparkSession, scratch_path: str) -> None:
-    """Have a scratch folder that this run has just made removed when the application ends."""
-    system, location = _resolve(spark, scratch_path)
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder where nothing is yet, and have it removed when the application ends."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
     system.deleteOnExit(location)
 
 

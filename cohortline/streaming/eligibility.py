@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,20 +48,21 @@ class EligiblePairs:
 
     def spread_hot_keys(self, histories: DataFrame, women: DataFrame) -> None:
         """Before the first run, learn from stored rows which keys to spread over several state partitions."""
-        self._hot_keys(find_hot_keys(_sides(histories, women), WOMAN_KEY))
+        self._hot_keys(lambda: find_hot_keys(_sides(histories, women), WOMAN_KEY))
 
     def job(self, histories: DataFrame, women: DataFrame) -> DataStreamWriter:
-        pairs = salted_join(*_sides(histories, women), WOMAN_KEY, "inner", *self._hot_keys([{}, {}]))
+        pairs = salted_join(*_sides(histories, women), WOMAN_KEY, "inner", *self._hot_keys(lambda: [{}, {}]))
         writer = pairs.select(*PAIR_TYPES).writeStream.format("parquet")
         return writer.options(path=f"{self.folder}/pairs", checkpointLocation=f"{self.folder}/_progress")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schema_of(PAIR_TYPES)).parquet(f"{self.folder}/pairs")
 
-    def _hot_keys(self, initial: list[HotKeys]) -> list[HotKeys]:
+    def _hot_keys(self, find: Callable[[], list[HotKeys]]) -> list[HotKeys]:
         """The hot keys of both sides. They shape the saved state, so the first ones stored stay for good."""
         path = f"{self.folder}/_hot_keys.json"
         if stored := filesystem.read_json(self.spark, path):
             return [dict(side) for side in stored["sides"]]
+        initial = find()
         filesystem.write_json(self.spark, path, {"sides": [list(side.items()) for side in initial]})
         return initial

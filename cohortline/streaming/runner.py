@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 MAX_BATCH_BYTES = 256 * 2**30
 
 
+def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, as a stream in batches of bounded size."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(folder)
+
+
+def keep_running(job: DataStreamWriter, every_seconds: int) -> None:
+    """Start a job from its saved progress and look for new rows at an interval, until it is stopped."""
+    job.trigger(processingTime=f"{every_seconds} seconds").start().awaitTermination()
+
+
 def catch_up(job: DataStreamWriter) -> None:
     """Start a job from its saved progress, process everything that has arrived, and stop."""
     job.trigger(availableNow=True).start().awaitTermination()
@@ -29,6 +40,5 @@ def backfill(tables: Sequence[DataFrame], arrival: str, inbox: str, job: Callabl
         streams = []
         for number, table in enumerate(tables):
             table.where(instalment).write.mode("append").parquet(f"{inbox}/{number}")
-            reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-            streams.append(reader.parquet(f"{inbox}/{number}"))
+            streams.append(read_inbox(spark, f"{inbox}/{number}", table.schema))
         catch_up(job(*streams))

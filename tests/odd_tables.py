@@ -17,6 +17,8 @@ from cohortline.catalog import ANSWER_TYPES, COHORT_MODULES, MODULE_TYPES, PROGR
 YEARS = (2022, 2024, 2025)
 TEXT_ANSWERS = ("v012", "v201", "v213", "v228", "v233", "qs900", "qs901")
 JUNK = (None, "", " ", "x", "nan", "-inf", "Infinity", "3d", "1f", "0x1p3", "1,0", "1e999", ".", "1 1", "\xa01", "1_0")
+ODD_IDS = ("", None, 'é,"q"', "two\nlines", "a\rb", "\\", "#1")
+MOMENTS = (datetime(2024, 3, 31, 23, 59, 59), datetime(2024, 4, 1), datetime(2022, 1, 1))
 ANSWERS = {
     "v012": ("15", "49", " 23 ", "3.1e1", "+40.", "027\t", "33.5", "28", "14", "50"),
     "v201": ("1", "2", ".5", "3", "0"),
@@ -45,7 +47,8 @@ def _answer(generator: random.Random, name: str):
 
 def _record(generator: random.Random, module: str, year: int, woman: int) -> dict:
     household = 199901 if woman < 8 else 700 + woman // 2
-    spellings = [f"  {household:013d}"] * 12 + [str(household), f"{household}\t", f"+{household}", "s/n", "9" * 20, None]
+    spellings = [f"  {household:013d}"] * 12 + [str(household), f"{household}\t"]
+    spellings += [f"+{household}", "s/n", "9" * 20, None]
     line = generator.choice([1 + woman % 2] * 15 + [None])
     known = {
         "id1": generator.choice([year] * 12 + [year - 1, None]),
@@ -59,7 +62,8 @@ def _record(generator: random.Random, module: str, year: int, woman: int) -> dic
 
 
 def _records(generator: random.Random, module: str, year: int) -> list[dict]:
-    records = [_record(generator, module, year, w) for w in range(60) for _ in range(generator.choice([0, *[1] * 8, 2]))]
+    copies = [0, *[1] * 8, 2]
+    records = [_record(generator, module, year, woman) for woman in range(60) for _ in range(generator.choice(copies))]
     return records + generator.sample(records, 5)
 
 
@@ -84,28 +88,29 @@ def _delivery(generator: random.Random) -> tuple[list[dict], list[dict]]:
             continue
         records = _records(generator, module, year)
         texts = [separator.join(_field(record[name], separator) for name in ["id1", *names]) for record in records]
-        texts += ["", " \t", separator, header_line, f"#{texts[0]}", texts[1] + separator * 2, texts[2].rsplit(separator, 1)[0]]
+        texts += ["", " \t", separator, header_line, f"#{texts[0]}"]
+        texts += [texts[1] + separator * 2, texts[2].rsplit(separator, 1)[0]]
         texts += [f'{year}{separator}"never{separator}closed', f'"{year}"{separator}a"b{separator}"c"d', f"{year}.5"]
         lines += [(file_id, text) for text in texts]
     return files, [dict(line_id=3 * at, file_id=file_id, line_text=text) for at, (file_id, text) in enumerate(lines)]
 
 
 def _cohort_rows(generator: random.Random) -> list[dict]:
-    rows = []
+    rows, amounts = [], ("qs900", "qs901", "m14", "v040")
     for row_id in range(-20, 180):
-        row = {name: _answer(generator, name if name in ("qs900", "qs901", "m14", "v040") else "") for name in ANSWER_TYPES}
+        row = {name: _answer(generator, name if name in amounts else "") for name in ANSWER_TYPES}
         row |= {"anio": generator.choice((2021, 2022, 2023, 2025)), "target": generator.choice((0, 0, 0, 1, None))}
-        row["caseid"] = generator.choice([f"  {row_id}  2 "] * 9 + ["", None, 'é,"q"', "two\nlines", "a\rb", "\\", "#1"])
+        row["caseid"] = generator.choice([*[f"  {row_id}  2 "] * 9, *ODD_IDS])
         row |= {"qs205c": None, "v234": 1 if row["target"] == 1 else None}
         rows.append({"row_id": row_id * 7, **row, **({"qs209": None} if row["anio"] < 2025 else {})})
     return rows
 
 
 def _feature_rows(generator: random.Random) -> list[dict]:
-    rows = []
+    rows, scales = [], dict(v040=30, v222=9, imc=4, v012=7, m14=2)
     for row_id in generator.sample(range(-500, 500), 400):
         year = generator.choice((2022, 2023, 2025, 2026))
-        features = {name: generator.gauss(0, scale) for name, scale in dict(v040=30, v222=9, imc=4, v012=7, m14=2).items()}
+        features = {name: generator.gauss(0, scale) for name, scale in scales.items()}
         features |= {name: float(generator.randint(1, 3)) for name in ("v190", "v025", "v106")}
         features |= {"v201": 0.1, "v501": float(generator.randint(0, 3 if year < 2025 else 4))}
         copied = rows[0] if rows and generator.random() < 0.33 else features
@@ -131,7 +136,7 @@ def _predictions(generator: random.Random) -> list[dict]:
             "target": 0 if name == "one class" else generator.choice((0, 0, 0, 1, 1, 2, None)),
             "pred": None if name == "undecided" else generator.choice((0, 0, int(name != "constant"), -1, None)),
             "proba": score() if generator.random() < 0.95 else float("nan"),
-            "scored_at": generator.choice((datetime(2024, 3, 31, 23, 59, 59), datetime(2024, 4, 1), datetime(2022, 1, 1))),
+            "scored_at": generator.choice(MOMENTS),
         }
         for name, score in scores.items()
         for case_id in range(120)
@@ -153,7 +158,8 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         write(module, rows, anio="int", **as_received, received_at="timestamp")
 
     files, lines = _delivery(generator)
-    write("survey_files", files, file_id="bigint", anio="int", module_name="string", file_path="string", header_line="string")
+    texts = dict.fromkeys(("module_name", "file_path", "header_line"), "string")
+    write("survey_files", files, file_id="bigint", anio="int", **texts)
     write("survey_lines", lines, line_id="bigint", file_id="bigint", line_text="string")
 
     answers = dict.fromkeys(ANSWER_TYPES, "int") | {"qs900": "string", "qs901": "string"}

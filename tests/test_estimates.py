@@ -17,7 +17,8 @@ from tests.comparison import run_sql
 
 
 def test_metrics_follow_from_confusion_counts(spark):
-    counts = small_frame(spark, [(375, 2960, 416, 5084), (0, 0, 0, 9), (0, 0, 0, 0)], "tp long, fp long, fn long, tn long")
+    rows = [(375, 2960, 416, 5084), (0, 0, 0, 9), (0, 0, 0, 0)]
+    counts = small_frame(spark, rows, "tp long, fp long, fn long, tn long")
     rare_class, no_positives, nothing = (row[4:] for row in evaluation.with_confusion_metrics(counts).collect())
     assert rare_class == pytest.approx((0.617883, 0.553054, 0.112444, 0.474083, 0.181774), abs=1e-6)
     assert no_positives == (1.0, 1.0, 0.0, 0.0, 0.0) and nothing == (None, None, 0.0, 0.0, 0.0)
@@ -46,7 +47,9 @@ def test_auc_bounds_stay_tight_when_scores_crowd_together(spark):
 
 
 def test_calibration_reaches_the_minimum_of_the_log_loss(spark, odd_dir):
-    separable = spark.range(2000).selectExpr("'separable' AS model_name", "int(id >= 1990) AS target", "id / 1e6 AS proba")
+    separable = spark.range(2000).selectExpr(
+        "'separable' AS model_name", "int(id >= 1990) AS target", "id / 1e6 AS proba"
+    )
     log = union_by_name([spark.read.parquet(f"{odd_dir}/holdout_scores.parquet"), separable])
     usable = log.where(evaluation.is_scored()).toPandas()
     fits = fit_sigmoids(log, ["model_name"]).collect()
@@ -82,7 +85,8 @@ def test_quantiles_are_values_close_to_their_rank(spark, request, tables):
     estimates = modules.approx_measure_quantiles(spark, data_dir).collect()
     for name in BODY_MEASURES:
         numbers = f"(SELECT anio, {cells_sql.measure(name)} AS x FROM health)"
-        ordered = dict(run_sql(f"SELECT anio, list(x ORDER BY x) FROM {numbers} WHERE x IS NOT NULL GROUP BY 1", data_dir)[1])
+        sql = f"SELECT anio, list(x ORDER BY x) FROM {numbers} WHERE x IS NOT NULL GROUP BY 1"
+        ordered = dict(run_sql(sql, data_dir)[1])
         rows = [row for row in estimates if row.variable_name == name]
         assert len(rows) == 5 * len(ordered)
         for row in rows:
@@ -105,5 +109,6 @@ def test_distinct_ids_are_close_for_every_module_and_year(spark, odd_dir):
 def test_an_id_that_recurs_in_two_years_counts_once_overall(spark):
     rows = spark.range(400_000).selectExpr("int(2022 + id div 200000) AS anio", "string(id % 250000) AS caseid")
     found = {row[:2]: row[3] for row in estimate_distinct_ids({"women": rows, "marital": rows.limit(0)}).collect()}
-    expected = {("women", "2022"): 200_000, ("women", "2023"): 200_000, ("women", "all"): 250_000, ("marital", "all"): 0}
+    expected = {("women", "2022"): 200_000, ("women", "2023"): 200_000, ("women", "all"): 250_000}
+    expected["marital", "all"] = 0
     assert found == pytest.approx(expected, rel=0.03)

@@ -3,12 +3,12 @@
 import pandas as pd
 import pytest
 
-from cohortline.errors import MissingInputError, UnusableInputError
+from cohortline.errors import MissingInputError, OccupiedOutputError, UnusableInputError
 from cohortline.jobs.consolidation import consolidate_years
 from cohortline.jobs.ingest import load_members
 from cohortline.jobs.yearly_cohort import build_cohort, build_cohorts, read_cohorts
 from cohortline.operators.frames import small_frame
-from cohortline.sources.datasets import read_csv, write_csv
+from cohortline.sources.datasets import read_csv, store, write_csv
 from cohortline.sources.deliveries import find_files, lay_out_files, read_lines
 from cohortline.sources.layouts import DeliveredFile
 from tests.comparison import assert_rows
@@ -25,7 +25,8 @@ def test_a_header_gives_the_layout():
 def test_laid_out_files_are_latin_1_and_read_back_line_for_line(spark, tmp_path):
     files = [DeliveredFile(7, 2024, "marital", "any", "ï»¿ID1;CASEID"), DeliveredFile(8, 2024, "women", "any", "ID1")]
     texts = ["2024; ñ ", '#2024;"open', "ï»¿ID1;CASEID", "2024;\\", "2024; ñ "]
-    lines = small_frame(spark, [(at, 7, text) for at, text in enumerate(texts)], "line_id long, file_id long, line_text string")
+    rows = [(at, 7, text) for at, text in enumerate(texts)]
+    lines = small_frame(spark, rows, "line_id long, file_id long, line_text string")
     lay_out_files(files, lines.coalesce(1), str(tmp_path))
     (part,) = (tmp_path / "2024" / "marital_7.csv").rglob("part-*")
     assert part.read_bytes() == "".join(f"{line}\n" for line in [files[0].header, *texts]).encode("latin-1")
@@ -47,6 +48,23 @@ def test_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_rows(read_csv(spark, f"{tmp_path}/out", {"n": "int", "text": "string"}), list(enumerate(texts)))
 
 
+def test_a_byte_order_mark_opens_the_file_and_is_not_read_back(spark, tmp_path):
+    write_csv(spark.range(2, numPartitions=1), f"{tmp_path}/out", byte_order_mark=True)
+    (part,) = (tmp_path / "out").glob("part-*")
+    assert part.read_bytes() == b"\xef\xbb\xbfid\n0\n1\n" and read_csv(spark, f"{tmp_path}/out").columns == ["id"]
+
+
+@pytest.mark.parametrize("write", [write_csv, store])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(2), f"{tmp_path}/out")
+    (tmp_path / "notes.txt").write_text("keep")
+    for occupied in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(OccupiedOutputError):
+            write(spark.range(2), str(occupied))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_each_year_succeeds_or_fails_alone_and_is_reported(spark, tmp_path):
     delivery, output = tmp_path / "delivery", f"{tmp_path}/cohorts"
     loss = woman(2, 2022, v228=1, v233=3, qs900="61,5", id1=2021)
@@ -59,10 +77,12 @@ def test_each_year_succeeds_or_fails_alone_and_is_reported(spark, tmp_path):
     assert_rows(cohorts, [(" 1 1", 2022, None, 0), (" 2 1", 2022, 61.5, 1)])
     assert report["failed_years"] == [2023, 2024] and "2024 failed: no file of health" in report.warnings
     assert sum("ID1 is not 2022" in warning for warning in report.warnings) == 5
-    assert [(file["anio"], file["module_name"]) for file in report["files"] if file["n_rejected"]] == [(2022, "marital")]
+    rejecting = [(file["anio"], file["module_name"]) for file in report["files"] if file["n_rejected"]]
+    assert rejecting == [(2022, "marital")]
     excluding = {(step["anio"], step["step_name"]) for step in report["filters"] if step["n_excluded"]}
     assert excluding == {(2022, "age"), (2023, "pregnant_now")}
-    assert [step["module_name"] for step in report["joins"] if step["cases_after"] < step["cases_before"]] == ["marital"]
+    losing = [step["module_name"] for step in report["joins"] if step["cases_after"] < step["cases_before"]]
+    assert losing == ["marital"]
     assert [year["pct_loss"] for year in report["classes"] if year["n_rows"]] == [50.0]
 
     write_delivery(delivery, [woman(9, 2022)])
@@ -79,7 +99,8 @@ def test_consolidation_matches_columns_by_name_and_skips_absent_years(spark, tmp
     report = consolidate_years(spark, {y: f"{tmp_path}/{y}.csv" for y in (2022, 2024, 2025)}, f"{tmp_path}/all")
     united = read_csv(spark, f"{tmp_path}/all")
     assert united.columns == ["caseid", "anio", "qs900", "target", "m14"]
-    assert_rows(united, [(" a", "2022", "61,5", "1", None), (" a", "2022", None, None, None), ("b ", "2025", None, "0", "4")])
+    expected = [(" a", "2022", "61,5", "1", None), (" a", "2022", None, None, None), ("b ", "2025", None, "0", "4")]
+    assert_rows(united, expected)
     assert report["years"] == [{"anio": 2022, "n_rows": 2, "n_columns": 3}, {"anio": 2025, "n_rows": 1, "n_columns": 3}]
     assert report["classes"]["pct_loss"] == 33.33 and report.warnings[0].startswith("2024 is skipped")
     with pytest.raises(MissingInputError):

@@ -21,7 +21,8 @@ def assert_reads(spark, expression, expected):
 
 def test_only_finite_ascii_numerals_are_numbers(spark):
     numerals = {" 1 ": 1.0, "01": 1.0, "1.": 1.0, "-.5": -0.5, "+2E-1": 0.2, "\t3\r\n": 3.0, "\v4\f": 4.0}
-    junk = ["", " ", ".", "x", "nan", "inf", "Infinity", "3d", "3f", "0x10", "1,0", "1e", "1e999", "１", "\xa01", "\x011"]
+    junk = ["", " ", ".", "x", "nan", "inf", "Infinity", "3d", "3f", "0x10", "1,0", "1e", "1e999"]
+    junk += ["/", ":", "１", "\xa01", "\x011"]
     assert_reads(spark, number("cell"), numerals | dict.fromkeys([*junk, None]))
 
 
@@ -30,7 +31,8 @@ def test_decimal_commas_count_only_on_request(spark):
 
 
 def test_fractions_and_overflows_are_not_integers(spark):
-    assert_reads(spark, integer("cell"), {"1.0": 1, "1e2": 100, " -7 ": -7, "1.5": None, "2147483648": None, "1e999": None})
+    small = {"0": 0, "9": 9, "1.0": 1, "1e2": 100, " -7 ": -7, "1.5": None, "2147483648": None, "1e999": None}
+    assert_reads(spark, integer("cell"), small)
     large = {"9007199254740993": 2**53 + 1, f"{2**63 - 1}.0": 2**63 - 1, str(2**63): None, f"{2**60}.5": None}
     assert_reads(spark, integer("cell", "bigint"), large | {"1e999999999": None, " 3\t": 3})
 

@@ -33,7 +33,8 @@ def test_a_learner_finds_the_boundary_and_repeats_itself(spark, train, learner):
     unseen.loc[0, "group"] = 9.0
     twice = frame_of(spark, pd.concat([unseen, unseen.assign(row_id=unseen.row_id + 400)], ignore_index=True))
     scored, again = (
-        learner.fit(rows, TOY_FEATURES).score(twice).orderBy("row_id").toPandas() for rows in (train, train.repartition(5))
+        learner.fit(rows, TOY_FEATURES).score(twice).orderBy("row_id").toPandas()
+        for rows in (train, train.repartition(5))
     )
     assert len(scored) == 800 and scored.proba.between(0, 1).all() and pairwise_auc(scored) > 0.9
     assert (scored.pred == (scored.margin > 0 if "margin" in scored else scored.proba > 0.5)).all()

@@ -51,7 +51,8 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 150)
 
 
-coordinates = arrays(float, st.tuples(st.integers(1, 30), st.just(3)), elements=st.sampled_from([0, 1, 2, 0.1, -3, 1e8]))
+shapes = st.tuples(st.integers(1, 200), st.just(3))
+coordinates = arrays(float, shapes, elements=st.sampled_from([0, 1, 2, 0.1, -3, 1e8]))
 
 
 @settings(deadline=None)

@@ -40,7 +40,9 @@ def test_medians_and_modes_are_exact(spark):
     }
     rows = [(name, value) for name, values in samples.items() for value in [*values, None]]
     ranks = ordering.ranked_values(small_frame(spark, rows, "name string, value double"), ["name"])
-    expected = [(name, statistics.median(values), min(statistics.multimode(values))) for name, values in samples.items()]
+    expected = [
+        (name, statistics.median(values), min(statistics.multimode(values))) for name, values in samples.items()
+    ]
     assert_rows(ranks.groupBy("name").agg(ordering.median(), ordering.mode()), expected)
 
 

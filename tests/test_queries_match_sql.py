@@ -54,10 +54,12 @@ QUERIES = {
     cohorts.refresh_cohort_year: cohorts_sql.REFRESHED_COHORT_SQL,
     features.class_distribution: features_sql.CLASS_DISTRIBUTION_SQL,
     features.answer_frequencies: features_sql.ANSWER_FREQUENCIES_SQL,
+    features.answer_odds_ratios: features_sql.ODDS_RATIOS_SQL,
     features.missing_answer_profile: features_sql.MISSING_ANSWERS_SQL,
     features.label_leakage_scan: features_sql.LABEL_LEAKAGE_SQL,
     features.feature_summary_by_class: features_sql.CLASS_SUMMARY_SQL,
     features.single_feature_auc: features_sql.FEATURE_AUC_SQL,
+    features.feature_drift_report: features_sql.FEATURE_DRIFT_SQL,
     features.body_mass_index: features_sql.BODY_MASS_INDEX_SQL,
     features.imputation_statistics: features_sql.CENTRAL_VALUES_SQL,
     features.prepare_feature_table: features_sql.PREPARED_FEATURES_SQL,
@@ -67,6 +69,7 @@ QUERIES = {
     predictions.exact_roc_auc: predictions_sql.ROC_AUC_SQL,
     predictions.yearly_leaderboard: predictions_sql.YEARLY_LEADERBOARD_SQL,
     predictions.threshold_curve: predictions_sql.THRESHOLD_CURVE_SQL,
+    predictions.probability_reliability: predictions_sql.RELIABILITY_SQL,
     streams.stream_file_ingest: deliveries_sql.LOAD_COUNTS_SQL,
     streams.stream_eligible_women: cohorts_sql.ELIGIBLE_PAIRS_SQL,
     streams.stream_monthly_quality: streams_sql.MONTHLY_QUALITY_SQL,

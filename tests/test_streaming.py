@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortline import cli
 from cohortline.operators import linkage
 from cohortline.operators.frames import small_frame
 from cohortline.sources.layouts import DeliveredFile
@@ -62,3 +63,12 @@ def test_a_row_years_late_still_updates_its_own_month(spark, tmp_path):
     for rows in (first, second):
         catch_up(monitor.job(arrive(rows, tmp_path / "in")))
     assert_rows(monitor.read(), [("2022-06", 2, 1, 0, 2, 25.0), ("2026-06", 1, 0, 0, 0, None)])
+
+
+def test_the_command_line_catches_up_with_each_new_arrival(spark, tmp_path):
+    inboxes = {name: str(tmp_path / name) for name in ("histories", "women")}
+    for number in (1, 2):
+        for name, inbox in inboxes.items():
+            arrive(modules_of(spark, [woman(number)])[name], inbox)
+        assert cli.main(["watch-eligible", *inboxes.values(), f"{tmp_path}/out"]) == 0
+    assert_rows(EligiblePairs(spark, f"{tmp_path}/out").read().select("caseid"), [(" 1 1",), (" 2 1",)])

@@ -39,18 +39,21 @@ def test_selection_goes_on_without_missing_columns_and_never_uses_the_leak(spark
     with pytest.raises(MissingInputError):
         select_features(spark, f"{tmp_path}/cohort.csv", f"{tmp_path}/out", SETTINGS)
     answers(700).assign(qs205c="").rename(columns=str.upper).to_csv(tmp_path / "cohort.csv", index=False)
-    report = select_features(spark, f"{tmp_path}/cohort.csv", f"{tmp_path}/out", replace(SETTINGS, fill_from_train=True))
+    settings = replace(SETTINGS, fill_from_train=True)
+    report = select_features(spark, f"{tmp_path}/cohort.csv", f"{tmp_path}/out", settings)
 
     ranking = pd.read_parquet(tmp_path / "out" / "ranking").sort_values("place")
     assert list(ranking.feature) == report["confirmed"] + report["unconfirmed"]
     assert sorted(report["confirmed"]) == ["imc", "v012"] and report["unconfirmed"] == ["v190", "qs205c"]
-    assert list(ranking.ranking) == [1, 1, 2, 3] and list(ranking.cumulative_pct)[1:] == [report["cumulative_pct"], 100, 100]
+    assert list(ranking.ranking) == [1, 1, 2, 3]
+    assert list(ranking.cumulative_pct)[1:] == [report["cumulative_pct"], 100, 100]
     assert set(ranking.train_rows) == {490} and "m14" in report.warnings[0]
     assert report["body_mass_index"] == {"valid": 699, "out_of_range": 1, "missing": 0}
     assert {gap["variable_name"]: gap["n_missing"] for gap in report["nulls"]} == {"qs205c": 700, "imc": 1}
-    assert {(line["feature_set"], line["test_rows"]) for line in report["validation"]} == {("all", 210), ("confirmed", 210)}
+    assert {line["feature_set"]: line["test_rows"] for line in report["validation"]} == {"all": 210, "confirmed": 210}
     reduced = pd.read_parquet(tmp_path / "out" / "top_features")
     assert list(reduced.columns) == ["row_id", *report["confirmed"], "target"] and len(reduced.dropna()) == 700
+    assert list(pd.read_parquet(tmp_path / "out" / "confirmed_features").columns) == list(reduced.columns)
 
 
 def test_a_study_stopped_after_every_stage_ends_like_an_unbroken_one(spark, tmp_path):

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cohortline.errors import UnusableInputError
 from cohortline.jobs.cohort_table import CohortTable, received_before
 from cohortline.jobs.corrections import CurrentHistories
 from cohortline.jobs.enrichment import build_wide_file
@@ -90,6 +91,13 @@ def test_the_wide_file_warns_about_the_module_that_multiplies_rows(spark, tmp_pa
     assert steps == [(1, 2, ["id1"]), (2, 3, ["id1"])] and report.warnings == ["siblings multiplies rows: 2 become 3"]
 
 
+def test_a_strict_wide_file_refuses_the_module_that_multiplies_rows(spark, tmp_path):
+    modules = modules_of(spark, [woman(1)], marital=[woman(2, caseid=None)] * 2, siblings=[woman(1)])
+    with pytest.raises(UnusableInputError, match="siblings has a repeated key"):
+        build_wide_file(modules, f"{tmp_path}/wide", strict=True)
+    assert not (tmp_path / "wide").exists()
+
+
 def test_merging_is_indifferent_to_order_repeats_and_interruptions(spark, tmp_path, monkeypatch):
     later = {"received_at": datetime(2025, 1, 1)}
     first = modules_of(spark, [woman(1, v222=5), woman(2, v222=5), woman(3, 2023), woman(4, caseid=None)])["histories"]
