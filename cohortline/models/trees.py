@@ -20,6 +20,9 @@ MAX_DEPTH = 30
 MAX_GROVES = 4
 MIN_GROVE_TREES = 25
 
+# A deep tree would otherwise grow with the data, and every scoring task receives the whole forest.
+MAX_LEAVES = 2**15
+
 # More levels than the study's usual forests have, for which a checkpoint would come too late to help.
 LEVELS_PER_CHECKPOINT = 12
 
@@ -72,6 +75,7 @@ class Forest:
             grove = RandomForestClassifier(
                 numTrees=len(range(number, self.trees, self.n_groves)),
                 maxDepth=self.depth,
+                minInstancesPerNode=math.ceil(sizes.n_rows / MAX_LEAVES) if 2**self.depth > MAX_LEAVES else 1,
                 featureSubsetStrategy=str(math.isqrt(len(names))),
                 weightCol="weight",
                 # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.

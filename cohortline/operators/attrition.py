@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortline.catalog import PERSON_KEY, WOMAN_KEY
 from cohortline.functions.arithmetic import percent, total
 from cohortline.operators import eligibility
-from cohortline.operators.cohort import Modules, by_person, cohort_parts, examination_weights
+from cohortline.operators.cohort import Modules, by_person, cohort_parts, examination_weights, person_keys
 from cohortline.operators.frames import named, rows_of, tally
 from cohortline.operators.linkage import look_up
 
@@ -56,10 +56,10 @@ def filter_attrition(histories: DataFrame, women: DataFrame) -> DataFrame:
     return _steps_per_year(per_woman, sizes[0], steps)
 
 
-def _with_examinations(women: DataFrame, health: DataFrame) -> DataFrame:
-    """Add to each interview its number of ``examinations``."""
+def _with_examinations(interviews: DataFrame, women: DataFrame, health: DataFrame) -> DataFrame:
+    """Add to interviews taken from the women module their number of ``examinations``."""
     per_person = tally(PERSON_KEY, (by_person(health), {"examinations": 1}))
-    return look_up(women, per_person, PERSON_KEY, "left").fillna({"examinations": 0})
+    return look_up(interviews, per_person, PERSON_KEY, "left", person_keys(women)).fillna({"examinations": 0})
 
 
 def join_attrition(modules: Modules) -> DataFrame:
@@ -71,7 +71,7 @@ def join_attrition(modules: Modules) -> DataFrame:
         WOMAN_KEY,
         (modules["histories"], {"histories": 1, "labelled": eligibility.history_outcome() == eligibility.KEPT}),
         (
-            _with_examinations(women.dropna(subset="caseid"), modules["health"]),
+            _with_examinations(women.dropna(subset="caseid"), modules["women"], modules["health"]),
             {"women": 1, "of_age": of_age, "examined": F.when(of_age, F.col("examinations"))},
         ),
         (parts["marital"], {"marital": 1}),
@@ -142,7 +142,7 @@ def subsample_bias(histories: DataFrame, women: DataFrame, health: DataFrame) ->
     """Per year, the eligible rows with and without an examination, compared on loss, age, wealth and area."""
     interviews = by_person(eligibility.eligible_women(women)).select("caseid", *PERSON_KEY, "v012", "v190", "v025")
     per_woman = (
-        _with_examinations(interviews, health)
+        _with_examinations(interviews, women, health)
         .groupBy(*WOMAN_KEY, (F.col("examinations") > 0).alias("examined"))
         .agg(
             F.count("*").alias("interviews"),

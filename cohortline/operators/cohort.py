@@ -16,14 +16,26 @@ from pyspark.sql import functions as F
 from cohortline.catalog import COHORT_ANSWERS, COHORT_TYPES, PERSON_KEY, WOMAN_KEY
 from cohortline.operators.eligibility import eligible_women, labelled_histories
 from cohortline.operators.frames import computed_once, tally
-from cohortline.operators.linkage import link, look_up
+from cohortline.operators.linkage import HotKeys, find_hot_keys, link, look_up
+from cohortline.runtime import materialize, run_concurrently
 
 Modules = Mapping[str, DataFrame]
 
+_LINE_COLUMNS = {"v003": "line_no", "qsnumero": "line_no"}
+
 
 def by_person(module: DataFrame) -> DataFrame:
     """The women or health module with its household line under the common name ``line_no``."""
-    return computed_once(module, "household").withColumnsRenamed({"v003": "line_no", "qsnumero": "line_no"})
+    return computed_once(module, "household").withColumnsRenamed(_LINE_COLUMNS)
+
+
+def person_keys(module: DataFrame) -> DataFrame:
+    """Only the person keys of the women or health module, for a search for heavy ones."""
+    return module.withColumnsRenamed(_LINE_COLUMNS).select(*PERSON_KEY)
+
+
+def _hot_persons(women: DataFrame, health: DataFrame) -> list[HotKeys]:
+    return find_hot_keys([person_keys(women), person_keys(health)], PERSON_KEY)
 
 
 def cohort_parts(modules: Modules) -> dict[str, DataFrame]:
@@ -41,8 +53,19 @@ def cohort_parts(modules: Modules) -> dict[str, DataFrame]:
 def link_cohort(modules: Modules) -> DataFrame:
     """One row per combination of module rows of an eligible woman; nothing is deduplicated."""
     parts = cohort_parts(modules)
-    interviews = link(parts["histories"], [parts["women"], parts["marital"], parts["pregnancies"]], WOMAN_KEY)
-    return link(interviews, [parts["health"]], PERSON_KEY, base_keys=parts["women"]).select(*COHORT_TYPES)
+    by_woman = ("histories", "women", "marital", "pregnancies")
+    base, *others = (parts[name] for name in by_woman)
+    hot_women, hot_persons = run_concurrently(
+        base.sparkSession,
+        lambda: find_hot_keys([modules[name] for name in by_woman], WOMAN_KEY),
+        lambda: _hot_persons(modules["women"], modules["health"]),
+    )
+    interviews = link(base, others, WOMAN_KEY, hot_keys=hot_women)
+    if any(hot_women):
+        # A woman with very many rows makes her person key heavy too, which only the joined rows show.
+        interviews = materialize(interviews)
+        hot_persons = [*find_hot_keys([interviews], PERSON_KEY), hot_persons[1]]
+    return link(interviews, [parts["health"]], PERSON_KEY, hot_keys=hot_persons).select(*COHORT_TYPES)
 
 
 def examination_weights(modules: Modules) -> DataFrame:
@@ -61,7 +84,8 @@ def examination_weights(modules: Modules) -> DataFrame:
     combinations = F.col("marital") * F.col("pregnancies")
     weights = per_woman.select(*WOMAN_KEY, *[(F.col(n) * combinations).alias(n) for n in ("n_no_loss", "n_loss")])
     weights = weights.where(F.col("n_no_loss") + F.col("n_loss") > 0)
-    return look_up(parts["women"].select("caseid", *PERSON_KEY).dropna(), weights, WOMAN_KEY).drop("caseid")
+    interviews = parts["women"].select("caseid", *PERSON_KEY).dropna()
+    return look_up(interviews, weights, WOMAN_KEY, source=modules["women"]).drop("caseid")
 
 
 def _answer_span(rows: DataFrame, keys: Sequence[str], answers: Sequence[str], name: str) -> DataFrame:
@@ -85,7 +109,8 @@ def collapse_to_women(modules: Modules) -> DataFrame:
         F.max(F.struct(*COHORT_ANSWERS["women"], "health.high.*")).alias("high"),
         F.sum("health.n_rows").alias("n_rows"),
     )
-    women = look_up(parts["women"], examinations, PERSON_KEY).groupBy(*WOMAN_KEY).agg(interview_span.alias("women"))
+    women = look_up(parts["women"], examinations, PERSON_KEY, source=person_keys(modules["women"]))
+    women = women.groupBy(*WOMAN_KEY).agg(interview_span.alias("women"))
     others = ("histories", "marital", "pregnancies")
     for name in others:
         answers = [column for column in parts[name].columns if column not in WOMAN_KEY]
@@ -103,7 +128,8 @@ def collapse_to_women(modules: Modules) -> DataFrame:
 def link_examinations(women: DataFrame, health: DataFrame, answers: Sequence[str]) -> DataFrame:
     """Every interview paired with the given answers of every examination of the same person."""
     examinations = by_person(health).select(*PERSON_KEY, *answers)
-    pairs = link(by_person(women).select("caseid", *PERSON_KEY), [examinations], PERSON_KEY)
+    interviews = by_person(women).select("caseid", *PERSON_KEY)
+    pairs = link(interviews, [examinations], PERSON_KEY, hot_keys=_hot_persons(women, health))
     return pairs.select(*WOMAN_KEY, "household", "line_no", *answers)
 
 

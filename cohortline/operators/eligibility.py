@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortline.catalog import WOMAN_KEY
 from cohortline.operators.frames import computed_once
-from cohortline.operators.linkage import link
+from cohortline.operators.linkage import find_hot_keys, link
 
 # Childbearing age, the months of an early loss, and the codes for a month that is not known.
 AGE_RANGE = (15, 49)
@@ -69,7 +69,8 @@ def labelled_histories(histories: DataFrame) -> DataFrame:
 
 def eligible_rows(histories: DataFrame, women: DataFrame) -> DataFrame:
     """Each labelled history paired with each eligible interview of the same woman."""
-    return link(labelled_histories(histories), [eligible_women(women)], WOMAN_KEY)
+    hot_keys = find_hot_keys([histories, women], WOMAN_KEY)
+    return link(labelled_histories(histories), [eligible_women(women)], WOMAN_KEY, hot_keys=hot_keys)
 
 
 def outcomes(histories: DataFrame, women: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.errors import UnusableInputError
-from cohortline.functions.arithmetic import constant_array
+from cohortline.functions.cells import quoted
 from cohortline.operators.frames import union_by_name
 from cohortline.runtime import estimated_bytes, materialize_counted, shuffle_partitions
 
@@ -25,20 +25,29 @@ SKETCH_SIZE = 8_192
 MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 2
 MIN_SAMPLE_SHARE = 1e-3
-SAMPLE_BYTES = 2**20
+SAMPLE_BYTES = 2**18
 MAX_BROADCAST_ROWS = 10_000
 
 # The number of slices to cut each heavy key into, by the hash of the key.
 HotKeys = Mapping[int, int]
 
+_LEFT_SLICE, _RIGHT_SLICE, _REAL = "_left_slice", "_right_slice", "_real"
 
-def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
-    """For each table, the keys with more than half a shuffle partition's fair share of its rows."""
-    shares = [min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / (estimated_bytes(table) + 1))) for table in tables]
-    digests = union_by_name(
-        table.sample(share, seed=side).select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("digest"))
-        for side, (table, share) in enumerate(zip(tables, shares, strict=True))
-    )
+
+def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> list[HotKeys]:
+    """For each table of a join, the keys with more than half a shuffle partition's fair share of its rows.
+
+    Incomplete keys count only in the first table of a ``left`` join, as the others lose those rows.
+    """
+    shares, samples = [], []
+    for side, table in enumerate(tables):
+        table = table.select(*keys)
+        shares.append(min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / (estimated_bytes(table) + 1))))
+        sample = table.sample(shares[side], seed=side)
+        if side or how != "left":
+            sample = sample.dropna()
+        samples.append(sample.select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("digest")))
+    digests = union_by_name(samples)
     heaviest = F.expr(f"approx_top_k(digest, {MAX_HOT_KEYS}, {SKETCH_SIZE})")
     partitions = shuffle_partitions(digests.sparkSession)
     hot_keys: list[HotKeys] = [{} for _ in tables]
@@ -49,17 +58,22 @@ def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotK
 
 
 def _slice_count(keys: Sequence[str], hot: HotKeys) -> Column:
-    slices = F.map_from_arrays(constant_array(hot, "bigint"), constant_array(hot.values(), "bigint"))
-    return F.coalesce(F.try_element_at(slices, F.xxhash64(*keys)), F.lit(1))
+    """Into how many slices the row's key is cut; null for an ordinary key."""
+    if not hot:
+        return F.lit(None).cast("int")
+    digest = f"xxhash64({', '.join(map(quoted, keys))})"
+    entries = ", ".join(f"{key}L, {slices}" for key, slices in hot.items())
+    return F.expr(f"if({digest} IN ({', '.join(map(str, hot))}), map({entries})[{digest}], NULL)")
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], own: tuple[str, HotKeys], other: tuple[str, HotKeys]) -> DataFrame:
-    """Put each row into one slice of its own side and copy it to every slice of the other side."""
-    (own_column, own_hot), (other_column, other_hot) = own, other
+def _in_one_slice(rows: DataFrame, name: str, n_slices: Column) -> DataFrame:
     # The input partition spreads identical rows and, unlike a random number, is the same in a retried task.
     salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    sliced = rows.withColumn(own_column, F.pmod(salt, _slice_count(keys, own_hot)))
-    return sliced.withColumn(other_column, F.explode(F.sequence(F.lit(0), _slice_count(keys, other_hot) - 1)))
+    return rows.withColumn(name, F.when(n_slices.isNull(), 0).otherwise(F.pmod(salt, n_slices).cast("int")))
+
+
+def _in_every_slice(rows: DataFrame, name: str, n_slices: Column) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.coalesce(F.sequence(F.lit(0), n_slices - 1), F.array(F.lit(0)))))
 
 
 def salted_join(
@@ -67,24 +81,28 @@ def salted_join(
 ) -> DataFrame:
     """An ``inner`` or ``left`` join in which each heavy key is worked on by a grid of tasks.
 
-    Every pair of rows meets in exactly one cell of the grid, so the hot keys affect only the speed.
+    A row goes to one slice of its own side and is copied to every slice of the other side. Every
+    pair of rows thus meets in exactly one cell of the grid, and the hot keys affect only the speed.
     """
     keys = list(keys)
     if not left_hot and not right_hot:
         return left.join(right, keys, how)
     if left.select(keys).dtypes != right.select(keys).dtypes:
         raise UnusableInputError(f"the join keys {', '.join(keys)} must have the same types on both sides")
-    if how == "left" and right_hot:
-        # A copied row may find one slice empty and another filled, so unmatched rows are found apart.
-        matched = salted_join(left, right, keys, "inner", left_hot, right_hot)
-        unmatched = salted_join(left, right.select(keys).distinct(), keys, "left_anti", left_hot, {})
-        return union_by_name([matched, unmatched])
-    left_side, right_side = ("_left_slice", left_hot), ("_right_slice", right_hot)
-    slices = [left_side[0], right_side[0]]
-    joined = _salted(left, keys, left_side, right_side).join(
-        _salted(right, keys, right_side, left_side), keys + slices, how
-    )
-    return joined.drop(*slices)
+    n_left, n_right = _slice_count(keys, left_hot), _slice_count(keys, right_hot)
+    cell = [*keys, _LEFT_SLICE, _RIGHT_SLICE]
+    left_grid = _in_every_slice(_in_one_slice(left, _LEFT_SLICE, n_left), _RIGHT_SLICE, n_right)
+    right_grid = _in_one_slice(right, _RIGHT_SLICE, n_right).withColumn(_REAL, F.lit(True))
+    if how != "left" or not right_hot:
+        joined = left_grid.join(_in_every_slice(right_grid, _LEFT_SLICE, n_left), cell, how)
+    else:
+        # A copy that finds its slice empty must not pass for a row without a partner, so every slice
+        # of a key that does occur gets a placeholder. Of a row without a partner one copy is kept.
+        placeholders = right.where(n_right.isNotNull()).select(*keys, F.lit(False).alias(_REAL)).distinct()
+        right_grid = union_by_name([right_grid, _in_every_slice(placeholders, _RIGHT_SLICE, n_right)])
+        joined = left_grid.join(_in_every_slice(right_grid, _LEFT_SLICE, n_left), cell, how)
+        joined = joined.where(F.coalesce(_REAL, F.col(_RIGHT_SLICE) == 0))
+    return joined.drop(_LEFT_SLICE, _RIGHT_SLICE, _REAL)
 
 
 def link(
@@ -92,30 +110,29 @@ def link(
     others: Sequence[DataFrame],
     keys: Sequence[str],
     how: str = "inner",
-    base_keys: DataFrame | None = None,
+    hot_keys: Sequence[HotKeys] | None = None,
 ) -> DataFrame:
-    """Join each of ``others`` to ``base`` in turn, ``inner`` or ``left``. Repeated keys multiply rows.
+    """Join each of ``others`` to ``base`` in turn, ``inner`` or ``left``.
 
-    A column that the result already has is not taken again. If ``base`` is costly to compute,
-    ``base_keys`` names the table that its keys come from, which is searched for heavy keys instead.
+    Repeated keys multiply rows and null keys never match. A column that the result already has is
+    not taken again. Pass the ``hot_keys`` of all the tables if they are cheaper to find elsewhere,
+    such as in the stored tables that these were filtered from.
     """
-    others = [other.dropna(subset=list(keys)) for other in others]
-    base_keys = base if base_keys is None else base_keys
+    hot, *others_hot = hot_keys or find_hot_keys([base, *others], keys, how)
     if how == "inner":
-        base_keys = base_keys.dropna(subset=list(keys))
-    hot, *others_hot = find_hot_keys([base_keys, *others], keys)
+        base = base.dropna(subset=list(keys))
     for other, other_hot in zip(others, others_hot, strict=True):
         repeated = [name for name in other.columns if name in base.columns and name not in keys]
-        base = salted_join(base, other.drop(*repeated), keys, how, hot, other_hot)
+        base = salted_join(base, other.drop(*repeated).dropna(subset=list(keys)), keys, how, hot, other_hot)
         hot = {digest: max(hot.get(digest, 1), other_hot.get(digest, 1)) for digest in {*hot, *other_hot}}
     return base
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a table with one row per key, where only ``rows`` can have heavy keys."""
-    if how != "left":
-        rows = rows.dropna(subset=list(keys))
-    (hot,) = find_hot_keys([rows], keys)
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """Join to a table with one row per key, where only ``rows``, or their ``source``, can have heavy keys."""
+    (hot,) = find_hot_keys([rows if source is None else source], keys, how)
     return salted_join(rows, lookup, keys, how, hot, {})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.arithmetic import deviation, percent, total
-from cohortline.operators.frames import rows_of, union_by_name
+from cohortline.operators.frames import rows_of, small_frame, union_by_name
 from cohortline.operators.linkage import attach_summary
 from cohortline.operators.ordering import median, ranked_values
 from cohortline.runtime import materialize
@@ -106,23 +106,24 @@ def missing_profile(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 def leakage_scan(rows: DataFrame, variables: Sequence[str], threshold: float = LEAK_THRESHOLD) -> DataFrame:
     """Cross "was it answered" with the label, and flag variables whose answered share tells the classes apart."""
-    loss, no_loss = F.col("target") == 1, F.col("target") == 0
-
-    def crosstab(name: str) -> dict[str, object]:
-        answered = F.col(name).isNotNull()
-        return {
-            "variable_name": name,
-            "answered_loss": F.count_if(answered & loss),
-            "answered_no_loss": F.count_if(answered & no_loss),
-            "unanswered_loss": F.count_if(loss) - F.count_if(answered & loss),
-            "unanswered_no_loss": F.count_if(no_loss) - F.count_if(answered & no_loss),
-        }
-
+    per_class = rows.groupBy("target").agg(
+        rows_of({"variable_name": name, "answered": F.count(name), "size": F.count("*")} for name in variables)
+    )
+    cells = {"answered": F.col("answered"), "unanswered": F.col("size") - F.col("answered")}
+    even_if_empty = small_frame(rows.sparkSession, [(name,) for name in variables], "variable_name string")
+    per_variable = union_by_name([per_class, even_if_empty]).groupBy("variable_name")
+    crosstab = per_variable.agg(
+        *[
+            total(F.when(F.col("target") == label, count)).alias(f"{cell}_{group}")
+            for cell, count in cells.items()
+            for group, label in (("loss", 1), ("no_loss", 0))
+        ]
+    )
     with_loss, without_loss = (
         F.try_divide(f"answered_{group}", F.col(f"answered_{group}") + F.col(f"unanswered_{group}"))
         for group in ("loss", "no_loss")
     )
-    scanned = rows.select(rows_of(map(crosstab, variables))).withColumn("answer_gap", F.abs(with_loss - without_loss))
+    scanned = crosstab.withColumn("answer_gap", F.abs(with_loss - without_loss))
     return scanned.withColumn("leaks", (F.col("answer_gap") >= threshold).eqNullSafe(True))
 
 

@@ -6,10 +6,10 @@ import csv
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortline.errors import MissingInputError, OccupiedOutputError
 from cohortline.operators.columns import conform
+from cohortline.operators.frames import schema_of
 from cohortline.sources import filesystem
 
 CSV_ROWS_PER_FILE = 2_000_000
@@ -87,13 +87,14 @@ def _first_part(spark: SparkSession, path: str) -> str:
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read UTF-8 CSV with a header, with or without a byte order mark.
 
-    Columns are text unless ``types`` names the ones wanted. In a folder of parts a quoted value may
-    span lines. A single file is divided among tasks at its line ends, so there it may not.
+    Columns are text unless ``types`` names the ones wanted and the types that they were written from.
+    In a folder of parts a quoted value may span lines. A single file is divided among tasks at its
+    line ends, so there it may not.
     """
     header = filesystem.first_line(spark, _first_part(spark, path), "UTF-8").removeprefix(_BYTE_ORDER_MARK)
-    schema = StructType([StructField(name, StringType()) for name in next(csv.reader([header]))])
-    text = spark.read.options(**_CSV_DIALECT, multiLine=filesystem.is_folder(spark, path)).csv(path, schema)
-    return text if types is None else conform(text, types).select(*types)
+    schema = schema_of({name: (types or {}).get(name, "string") for name in next(csv.reader([header]))})
+    rows = spark.read.options(**_CSV_DIALECT, multiLine=filesystem.is_folder(spark, path)).csv(path, schema)
+    return rows if types is None else conform(rows, types).select(*types)
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:

@@ -48,7 +48,7 @@ class EligiblePairs:
 
     def spread_hot_keys(self, histories: DataFrame, women: DataFrame) -> None:
         """Before the first run, learn from stored rows which keys to spread over several state partitions."""
-        self._hot_keys(lambda: find_hot_keys(_sides(histories, women), WOMAN_KEY))
+        self._hot_keys(lambda: find_hot_keys([histories, women], WOMAN_KEY))
 
     def job(self, histories: DataFrame, women: DataFrame) -> DataStreamWriter:
         pairs = salted_join(*_sides(histories, women), WOMAN_KEY, "inner", *self._hot_keys(lambda: [{}, {}]))

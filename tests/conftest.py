@@ -6,7 +6,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortline.operators import linkage, neighbours, ordering
 from cohortline.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -16,7 +15,9 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Test plans run once on a few rows, too briefly for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -39,12 +40,3 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd_tables")
     write_odd_tables(folder)
     return str(folder)
-
-
-@pytest.fixture
-def tiny_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Shrink what one task may hold, so that small inputs are salted, bucketed and cut into cells like large ones."""
-    monkeypatch.setattr(linkage, "MIN_SLICE_ROWS", 2)
-    monkeypatch.setattr(linkage, "SLICES_PER_PARTITION", 100)
-    monkeypatch.setattr(ordering, "BUCKET_ROWS", 5)
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 30)

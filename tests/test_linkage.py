@@ -30,7 +30,7 @@ def right(spark):
 
 def test_only_heavy_keys_are_sliced(left, right):
     digests = dict(left.select("key", F.xxhash64("key")).collect())
-    left_hot, right_hot = linkage.find_hot_keys([left, right.dropna()], ["key"])
+    left_hot, right_hot = linkage.find_hot_keys([left, right], ["key"], "left")
     assert left_hot == {digests["both"]: 3, digests["left"]: 4, digests["lonely"]: 3, digests[None]: 3}
     assert right_hot == {digests["both"]: 3, digests["right"]: 6}
 
@@ -48,6 +48,12 @@ def test_a_chain_of_salted_joins_equals_the_plain_joins(spark, left, right, how)
     assert_rows(linkage.link(left, [right, third], ["key"], how), expected)
 
 
+def test_a_left_join_is_whole_even_if_keys_are_wrongly_taken_for_heavy(left, right):
+    every_key = {digest: 20 for (digest,) in left.select(F.xxhash64("key")).collect()}
+    joined = linkage.salted_join(left, right, ["key"], "left", every_key, every_key)
+    assert_rows(joined, left.join(right, "key", "left").collect())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_lookup_equals_the_plain_join(left, right, how):
     lookup = right.groupBy("key").count()

@@ -1,7 +1,10 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from cohortline.operators import linkage, neighbours, ordering
 from cohortline.plans import (
     balancing,
     balancing_sql,
@@ -80,14 +83,28 @@ QUERIES = {
     models.knn_scores: models_sql.NEIGHBOUR_VOTES_SQL,
 }
 
-every_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def comparisons(spark, request):
+    """The finished comparison of every query on one set of tables. They run side by side to save time.
+
+    On the odd tables a task may hold very little, so that they are salted, bucketed and cut into
+    cells like large ones.
+    """
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), QUERIES[query], data_dir)
 
-@every_query
-def test_query_matches_sql_on_ordinary_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), QUERIES[query], small_dir)
+    with pytest.MonkeyPatch.context() as limits, ThreadPoolExecutor(4) as pool:
+        if request.param == "odd_dir":
+            limits.setattr(linkage, "MIN_SLICE_ROWS", 2)
+            limits.setattr(linkage, "SLICES_PER_PARTITION", 100)
+            limits.setattr(ordering, "BUCKET_ROWS", 5)
+            limits.setattr(neighbours, "BLOCK_ROWS", 30)
+        return {query: pool.submit(compare, query) for query in QUERIES}
 
 
-@every_query
-def test_query_matches_sql_on_odd_tables_in_tiny_tasks(spark, odd_dir, tiny_tasks, query):
-    assert_matches_sql(query(spark, odd_dir), QUERIES[query], odd_dir)
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_query_matches_sql(comparisons, query):
+    comparisons[query].result()
