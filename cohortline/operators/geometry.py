@@ -6,6 +6,7 @@ import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -15,7 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROUNDING_MARGIN = 1e-11
 BATCH_PAIRS = 2**18
+BATCH_POINTS = 2**14
 LANES_PER_NEIGHBOUR = 16
+LEAF_SITES = 1_024
 
 
 def radial_kernel(points: np.ndarray, sites: np.ndarray, gamma: float) -> np.ndarray:
@@ -28,6 +31,31 @@ def radial_kernel(points: np.ndarray, sites: np.ndarray, gamma: float) -> np.nda
     return np.exp(squared, out=squared)
 
 
+class Pairs(NamedTuple):
+    """Points and sites by their positions, and the squared distances between them."""
+
+    point: np.ndarray
+    site: np.ndarray
+    squared: np.ndarray
+
+    @classmethod
+    def concatenate(cls, parts: list[Pairs]) -> Pairs:
+        nothing = cls(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))
+        return cls(*map(np.concatenate, zip(nothing, *parts, strict=True)))
+
+    def take(self, selection: np.ndarray) -> Pairs:
+        return Pairs(self.point[selection], self.site[selection], self.squared[selection])
+
+    def places(self) -> np.ndarray:
+        """Each pair's position among those of its point, once they are ordered by point."""
+        return np.arange(len(self.point)) - np.searchsorted(self.point, self.point)
+
+    def best(self, k: int) -> Pairs:
+        """The ``k`` closest pairs of each point, ordered by point, distance and site."""
+        ranked = self.take(np.lexsort((self.site, self.squared, self.point)))
+        return ranked.take(ranked.places() < k)
+
+
 @dataclass(frozen=True)
 class Metric:
     """A squared distance: a weight times the squared difference per numeric column, plus a fixed
@@ -40,32 +68,22 @@ class Metric:
     def columns(self) -> list[str]:
         return [*self.numeric, *self.categorical]
 
-    def costs(self, gaps: np.ndarray) -> np.ndarray:
-        """What each coordinate difference adds to the squared distance."""
-        split = len(self.numeric)
-        sizes = np.hstack([gaps[:, :split] ** 2, gaps[:, split:] != 0])
-        return sizes * np.array([*self.numeric.values(), *self.categorical.values()])
+    def costs(self, gaps: np.ndarray) -> Iterator[np.ndarray]:
+        """Column by column, what the coordinate differences add to the squared distances."""
+        for name, gap in zip(self.columns, gaps.T, strict=True):
+            yield gap**2 * self.numeric[name] if name in self.numeric else (gap != 0) * self.categorical[name]
 
     def squared(self, gaps: np.ndarray) -> np.ndarray:
         """Squared distances, summed strictly in column order so that every task rounds alike."""
-        return np.cumsum(self.costs(gaps), axis=1)[:, -1]
+        return sum(self.costs(gaps))
 
-    def nearest(
-        self, points: np.ndarray, sites: np.ndarray, k: int, bounds: np.ndarray | float = np.inf
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each point's ``k`` nearest sites within its squared bound: their positions and squared distances.
-
-        The pairs come by point, then by distance, then by site.
-        """
-        bounds = np.broadcast_to(bounds, len(points))
-        found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
+    def nearest(self, points: np.ndarray, sites: np.ndarray, k: int, bounds: np.ndarray | float = np.inf) -> Pairs:
+        """Each point's ``k`` nearest sites within its squared bound, found by looking at every site."""
+        bounds, found = np.broadcast_to(bounds, len(points)), []
         for point, site in self._shortlists(points, sites, k, bounds) if len(sites) else ():
-            squared = self.squared(points[point] - sites[site])
-            ranked = np.lexsort((squared, point))
-            place = np.arange(len(point)) - np.searchsorted(point, point)
-            best = ranked[(place < k) & (squared[ranked] <= bounds[point])]
-            found.append((point[best], site[best], squared[best]))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
+            pairs = Pairs(point, site, self.squared(points[point] - sites[site]))
+            found.append(pairs.take(pairs.squared <= bounds[point]).best(k))
+        return Pairs.concatenate(found)
 
     def _shortlists(
         self, points: np.ndarray, sites: np.ndarray, k: int, bounds: np.ndarray
@@ -74,12 +92,16 @@ class Metric:
         split = len(self.numeric)
         scale, centre = np.sqrt(list(self.numeric.values())), sites[:, :split].mean(axis=0)
         near, far = (points[:, :split] - centre) * scale, (sites[:, :split] - centre) * scale
-        near_norms, far_norms = (near**2).sum(axis=1), (far**2).sum(axis=1)
-        margins = ROUNDING_MARGIN * (near_norms + far_norms.max() + sum(self.categorical.values()))
+        near_norms, far_norms = (near**2).sum(axis=1) + sum(self.categorical.values()), (far**2).sum(axis=1)
+        margins = ROUNDING_MARGIN * (near_norms + far_norms.max())
+
+        # Every categorical column is charged as differing, and refunded where point and site share a value.
+        refunds = dict(enumerate(self.categorical.values(), start=split))
+        categories = [(column, value) for column in refunds for value in np.unique(sites[:, column])]
+        columns, values = [column for column, _ in categories], [value for _, value in categories]
+        shared = (sites[:, columns] == values) * np.array([-refunds[column] for column in columns])
         near = np.column_stack([near, near_norms, np.ones(len(near))])
-        far = np.vstack([-2 * far.T, np.ones(len(far)), far_norms])
-        kinds, kind_of_site = np.unique(sites[:, split:], axis=0, return_inverse=True)
-        weights = np.array(list(self.categorical.values()))
+        far = np.column_stack([-2 * far, np.ones(len(far)), far_norms, shared]).T
 
         # The k-th lowest of the minima of several lanes of sites is at least the k-th lowest distance.
         n_lanes = min(len(sites), LANES_PER_NEIGHBOUR * k)
@@ -87,8 +109,7 @@ class Metric:
         batch_rows = math.ceil(BATCH_PAIRS / len(sites))
         for start in range(0, len(points), batch_rows):
             batch = slice(start, start + batch_rows)
-            rough = near[batch] @ far
-            rough += ((points[batch, None, split:] != kinds) @ weights).take(kind_of_site, axis=1)
+            rough = np.hstack([near[batch], points[batch, columns] == values]) @ far
             minima = rough[:, :in_lanes].reshape(len(rough), -1, n_lanes).min(axis=1)
             limits = np.minimum(np.partition(minima, last, axis=1)[:, last], bounds[batch]) + margins[batch]
             point, site = np.divmod(np.flatnonzero(~(rough > limits[:, None])), len(sites))
@@ -158,10 +179,45 @@ class CellTree:
 def _widest_split(points: np.ndarray, metric: Metric, min_points: int) -> tuple[int, float] | None:
     """The axis and value of the most even cut, on the widest axis that leaves both sides enough points."""
     ordered = np.sort(points, axis=0)
-    spread = metric.costs(points - ordered[len(points) // 2]).mean(axis=0)
+    spread = np.array([cost.mean() for cost in metric.costs(points - ordered[len(points) // 2])])
     for axis in np.argsort(-spread, kind="stable"):
         sizes = np.flatnonzero(np.diff(ordered[:, axis])) + 1
         sizes = sizes[(sizes >= min_points) & (sizes <= len(points) - min_points)]
         if len(sizes):
             return axis, ordered[sizes[np.abs(2 * sizes - len(points)).argmin()] - 1, axis]
     return None
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
+    """The values under each key, in the order they came in."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return dict(zip(distinct, np.split(values[order], starts)[1:], strict=True))
+
+
+def search_block(
+    points: np.ndarray, sites: np.ndarray, metric: Metric, k: int, bounds: np.ndarray, reach: float
+) -> Pairs:
+    """:meth:`Metric.nearest` for a block of any size. A large one is cut into leaves, most of which a point skips."""
+    if len(sites) <= 2 * LEAF_SITES:
+        return metric.nearest(points, sites, k, bounds)
+    tree = CellTree.fit(sites[::8], metric, LEAF_SITES / 8, min_points=1)
+    members = _grouped(tree.cells(sites), np.arange(len(sites)))
+    low, high = (np.array([extreme(sites[at], axis=0) for at in members.values()]) for extreme in (np.min, np.max))
+    tree, homes, bounds = tree.with_boxes(np.array(list(members)), low, high), tree.cells(points), bounds.copy()
+
+    def in_leaves(visitors: np.ndarray, leaves: np.ndarray) -> Iterator[Pairs]:
+        for leaf, at in _grouped(leaves, visitors).items():
+            point, site, squared = metric.nearest(points[at], sites[members[leaf]], k, bounds[at])
+            yield Pairs(at[point], members[leaf][site], squared)
+
+    found, by_home = [], np.argsort(homes)
+    for start in range(0, len(points), BATCH_POINTS):
+        batch = by_home[start : start + BATCH_POINTS]
+        at_home = Pairs.concatenate([*in_leaves(batch, homes[batch])]).best(k)
+        last = at_home.take(at_home.places() == k - 1)
+        bounds[last.point] = last.squared
+        at, leaves = tree.cells_within(points[batch], bounds[batch] * reach**2, metric)
+        away = leaves != homes[batch[at]]
+        found.append(Pairs.concatenate([at_home, *in_leaves(batch[at[away]], leaves[away])]).best(k))
+    return Pairs.concatenate(found).best(k)

@@ -1,12 +1,13 @@
 """A k-nearest-neighbour join that compares each row only with the part of space around it.
 
-1. Space is cut into cells of a few thousand candidates. A sample places the cuts, which affects
+1. Space is cut into a few cells per shuffle partition. A sample places the cuts, which affects
    only the speed.
 2. Every query searches its own cell. Its k-th distance there bounds how far it has to look.
 3. It is sent on to just those cells whose bounding box lies within that bound.
 4. The finds of all cells are merged.
 
-Candidates that are few enough for a single block need only the second step.
+A task cuts its cell into leaves and prunes them in the same way, so a query's cost hardly grows with
+the size of the cells. A few thousand candidates make a single cell and need only the second step.
 
 A task never holds more than one block of candidates and one shard of queries: copies of a point
 beyond the first k are dropped, as they can never be chosen, a crowded cell is cut into slices, and
@@ -27,18 +28,19 @@ from pyspark.sql import functions as F
 from cohortline.functions.arithmetic import constant_array
 from cohortline.functions.draws import random_fraction, random_index
 from cohortline.operators.frames import schema_of
-from cohortline.operators.geometry import CellTree, Metric
+from cohortline.operators.geometry import CellTree, Metric, search_block
 from cohortline.runtime import materialize, shuffle_partitions
 
 NEIGHBOURS = 5
 
 # The share of its exact search radius that a query covers in an approximate search.
-APPROXIMATE_REACH = 0.6
+APPROXIMATE_REACH = 0.7
 
-CELL_ROWS = 2_048
-BLOCK_ROWS = 8_192
-SHARD_ROWS = 16_384
+MIN_CELL_ROWS = 8_192
+BLOCK_ROWS = 2**19
+MIN_SHARD_ROWS = 16_384
 MIN_SHARDS = 4
+CELLS_PER_PARTITION = 4
 MIN_CELLS, MAX_CELLS = 8, 65_536
 SAMPLE_PER_CELL = 48
 
@@ -79,10 +81,13 @@ class _Index:
     sites: DataFrame
     tree: CellTree
     slices: np.ndarray
+    shard_rows: int
 
     @classmethod
     def build(cls, sites: DataFrame, n_sites: int, metric: Metric, k: int) -> _Index:
-        n_cells = min(max(math.ceil(n_sites / CELL_ROWS), MIN_CELLS), MAX_CELLS)
+        for_balance = min(n_sites // MIN_CELL_ROWS, CELLS_PER_PARTITION * shuffle_partitions(sites.sparkSession))
+        for_memory = math.ceil(2 * n_sites / BLOCK_ROWS)
+        n_cells = min(max(for_balance, for_memory, MIN_CELLS), MAX_CELLS)
         sample_size = n_cells * max(SAMPLE_PER_CELL, 4 * k)
         site_id, axes = F.col("neighbour.neighbour_id"), range(len(metric.columns))
         drawn = sites.where(random_fraction(site_id, 0, "cells") < sample_size / n_sites).limit(2 * sample_size)
@@ -99,13 +104,15 @@ class _Index:
         slices = np.ones(len(tree.child), dtype=int)
         slices[cells] = np.ceil(sizes / BLOCK_ROWS)
         blocks = located.withColumn("slice", random_index(site_id, _per_cell(slices), 0, "slice").cast("int"))
-        return cls(blocks, tree.with_boxes(cells, low, high), slices)
+        # Every shard costs a copy of its block, so it should not be smaller than that.
+        shard_rows = max(MIN_SHARD_ROWS, 2 * min(int(sizes.mean()), BLOCK_ROWS))
+        return cls(blocks, tree.with_boxes(cells, low, high), slices, shard_rows)
 
     def visit(self, visitors: DataFrame, search: Search, types: Mapping[str, str]) -> DataFrame:
         """Run ``search`` on the visitors of every block, in as many shards as its cell's popularity calls for."""
         shards = np.zeros(len(self.slices), dtype=int)
         for cell, n_visitors in visitors.groupBy("cell").count().collect():
-            shards[cell] = math.ceil(n_visitors / (self.slices[cell] * SHARD_ROWS))
+            shards[cell] = math.ceil(n_visitors / (self.slices[cell] * self.shard_rows))
         return _meet(visitors, self.sites, _BLOCK, _per_cell(shards), search, types)
 
 
@@ -122,7 +129,7 @@ def _searches(metric: Metric, k: int, tree: CellTree | None = None, reach: float
     def find(points: np.ndarray, block: pa.Table, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         neighbours = block["neighbour"].combine_chunks()
         by_id = np.argsort(neighbours.field("neighbour_id").to_numpy())
-        visitor, site, squared = metric.nearest(points, matrix(block["site"])[by_id], k, bounds)
+        visitor, site, squared = search_block(points, matrix(block["site"])[by_id], metric, k, bounds, reach)
         return visitor, squared, neighbours.take(by_id[site])
 
     def with_lists(visitors: pa.Table, visitor: np.ndarray, **items: np.ndarray | pa.Array) -> pa.Table:
@@ -185,8 +192,8 @@ def nearest_neighbours(
     found_types = {"squared_distance": "array<double>", "neighbour": f"array<{neighbour_type.simpleString()}>"}
     n_sites = candidates.count()
     at_home = queries.withColumn("point", point)
-    if n_sites <= BLOCK_ROWS:
-        n_shards = F.lit(max(math.ceil(queries.count() / SHARD_ROWS), MIN_SHARDS))
+    if n_sites <= MIN_CELL_ROWS:
+        n_shards = F.lit(max(math.ceil(queries.count() / MIN_SHARD_ROWS), MIN_SHARDS))
         found = _meet(at_home, sites, [], n_shards, _searches(metric, k)[0], dict(at_home.dtypes) | found_types)
         return found.select(*queries.columns, finds.alias("neighbours"))
 

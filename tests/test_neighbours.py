@@ -46,9 +46,9 @@ def neighbour_ids(found):
 
 
 @pytest.fixture
-def small_blocks(monkeypatch):
-    """Makes a few hundred candidates too many for one block, so that they are searched by cell."""
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 150)
+def small_cells(monkeypatch):
+    """Makes a few hundred candidates too many for a single cell."""
+    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 150)
 
 
 shapes = st.tuples(st.integers(1, 200), st.just(3))
@@ -63,35 +63,51 @@ def test_the_search_within_a_block_is_exact(points, sites):
     assert (found == expected.argsort(kind="stable")[:, :4]).all() and (squared == np.sort(expected)[:, :4]).all()
 
 
+@pytest.mark.parametrize("bound", [np.inf, 3.0, 0.0])
+def test_skipping_the_leaves_of_a_large_block_misses_nothing(monkeypatch, bound):
+    for name, limit in {"LEAF_SITES": 10, "BATCH_POINTS": 170, "BATCH_PAIRS": 100}.items():
+        monkeypatch.setattr(geometry, name, limit)
+    points, sites = (cloud(n_rows, seed=n_rows)[METRIC.columns].to_numpy() for n_rows in (500, 1500))
+    squared = squared_distances(points, sites)
+    nearest = enumerate(squared.argsort(kind="stable")[:, :5])
+    expected = [(point, site) for point, ranked in nearest for site in ranked if squared[point, site] <= bound]
+    found = geometry.search_block(points, sites, METRIC, 5, np.full(len(points), bound), reach=1.0)
+    assert list(zip(found.point, found.site, strict=True)) == expected
+
+
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"BLOCK_ROWS": 1000}, {"BLOCK_ROWS": 1000, "CELL_ROWS": 16}, {"BLOCK_ROWS": 40, "SHARD_ROWS": 100}],
-    ids=["one block", "few cells", "many cells", "sliced and sharded cells"],
+    [
+        {},
+        {"MIN_CELL_ROWS": 1000},
+        {"MIN_CELL_ROWS": 16, "BLOCK_ROWS": 32},
+        {"MIN_CELL_ROWS": 1000, "MAX_CELLS": 8, "BLOCK_ROWS": 40, "MIN_SHARD_ROWS": 10},
+    ],
+    ids=["one cell", "few cells", "many cells", "sliced and sharded cells"],
 )
 def test_the_join_is_exact(spark, monkeypatch, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(neighbours, name, limit)
-    monkeypatch.setattr(geometry, "BATCH_PAIRS", 700)
     queries, candidates = cloud(600, seed=1), cloud(1500, seed=2)
     found = neighbours.nearest_neighbours(frame_of(spark, queries), frame_of(spark, candidates), METRIC)
     assert neighbour_ids(found) == brute_force(queries, candidates, 5)
 
 
 @pytest.mark.parametrize("n_rows", [1, 4, 900])
-def test_a_row_is_not_its_own_neighbour_but_its_copies_are(spark, small_blocks, n_rows):
+def test_a_row_is_not_its_own_neighbour_but_its_copies_are(spark, small_cells, n_rows):
     rows = cloud(n_rows, seed=3)
     found = neighbours.nearest_others(frame_of(spark, rows), METRIC)
     assert neighbour_ids(found) == brute_force(rows, rows, 5, exclude_self=True)
 
 
-def test_either_side_may_be_empty(spark, small_blocks):
+def test_either_side_may_be_empty(spark, small_cells):
     rows = frame_of(spark, cloud(3, seed=4))
     assert list(neighbour_ids(neighbours.nearest_neighbours(rows, rows.limit(0), METRIC)).values()) == [[], [], []]
     for candidates in (rows, frame_of(spark, cloud(300, seed=5))):
         assert neighbour_ids(neighbours.nearest_neighbours(rows.limit(0), candidates, METRIC)) == {}
 
 
-def test_approximate_minority_neighbours_are_mostly_the_true_ones(spark, small_blocks, medium_dir):
+def test_approximate_minority_neighbours_are_mostly_the_true_ones(spark, small_cells, medium_dir):
     columns, rows = run_sql(MINORITY_NEIGHBOURS_SQL, medium_dir)
     fifth = pd.DataFrame(rows, columns=columns).groupby("row_id").distance.max()
     found = balancing.approx_minority_neighbours(spark, medium_dir).toPandas()
@@ -99,7 +115,7 @@ def test_approximate_minority_neighbours_are_mostly_the_true_ones(spark, small_b
     assert (found.distance <= found.row_id.map(fifth) + 1e-9).mean() >= 0.9
 
 
-def test_approximate_votes_come_mostly_from_the_true_neighbours(spark, small_blocks, medium_dir):
+def test_approximate_votes_come_mostly_from_the_true_neighbours(spark, small_cells, medium_dir):
     rows = pd.read_parquet(f"{medium_dir}/feature_rows.parquet").set_index("row_id")
     training = rows.anio < 2025
     numeric = rows.drop(columns=["anio", "target", "v501"])

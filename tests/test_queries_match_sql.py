@@ -101,7 +101,7 @@ def comparisons(spark, request):
             limits.setattr(linkage, "MIN_SLICE_ROWS", 2)
             limits.setattr(linkage, "SLICES_PER_PARTITION", 100)
             limits.setattr(ordering, "BUCKET_ROWS", 5)
-            limits.setattr(neighbours, "BLOCK_ROWS", 30)
+            limits.setattr(neighbours, "MIN_CELL_ROWS", 30)
         return {query: pool.submit(compare, query) for query in QUERIES}
 
 
