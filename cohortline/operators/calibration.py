@@ -2,20 +2,20 @@
 
 All groups are fitted together by Newton's method. One step is one aggregation over the distinct
 scores, and the parameters stay in a table, so the number of groups does not matter.
+
+In that table the logit is ``a * x + b`` for the score ``x`` scaled to [-1, 1], ``loss`` is the mean
+log loss there, and ``da`` and ``db`` are the step to be tried next.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.errors import UnusableInputError
-from cohortline.functions.arithmetic import ratio_or_zero
 from cohortline.operators.evaluation import score_counts
-from cohortline.operators.frames import named
 from cohortline.operators.linkage import attach_summary
 from cohortline.runtime import materialize, materialize_counted, observed
 
@@ -32,60 +32,65 @@ def sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def _soft_share(positives: Column, negatives: Column) -> Column:
+def _soft_share(positives: str, negatives: str) -> str:
     """The softened labels of so many rows, as a share of all rows of their group."""
-    n_positive, n_negative = F.col("n_positive"), F.col("n_negative")
-    soft_labels = positives * ((n_positive + 1) / (n_positive + 2)) + negatives / (n_negative + 2)
-    return soft_labels / (n_positive + n_negative)
+    soft_labels = f"{positives} * ((n_positive + 1) / (n_positive + 2)) + {negatives} / (n_negative + 2)"
+    return f"({soft_labels}) / (n_positive + n_negative)"
 
 
 def _first_trials(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, its constants and a flat sigmoid at its base rate.
-
-    The logit is ``a * x + b`` for the score ``x`` scaled to [-1, 1], and ``da`` and ``db`` are the
-    step to be tried next.
-    """
-    low, high = F.min("proba") / 2, F.max("proba") / 2
-    constants = (F.sum("positives"), F.sum("negatives"), high + low, high - low)
-    base_rate = _soft_share(F.col("n_positive"), F.col("n_negative"))
-    start = {"a": 0.0, "b": F.log(base_rate / (1 - base_rate)), "da": 0.0, "db": 0.0, "loss": math.inf, "done": False}
-    return counts.groupBy(*by).agg(*named(dict(zip(_CONSTANTS, constants, strict=True)))).select("*", *named(start))
-
-
-def _trial_sums() -> list[Column]:
-    """The aggregate loss with its gradient and Hessian at the parameters ``a + da`` and ``b + db``."""
-    x = F.expr("coalesce(try_divide(proba - centre, radius), 0)")
-    weight = F.expr("(positives + negatives) / (n_positive + n_negative)")
-    soft = _soft_share(F.col("positives"), F.col("negatives"))
-    logit = F.expr("a + da") * x + F.expr("b + db")
-    softplus = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
-    residual, curvature = weight * sigmoid(logit) - soft, weight * sigmoid(logit) * sigmoid(-logit)
+    """Per group, its constants and a flat sigmoid at its base rate."""
+    groups = counts.groupBy(*by).agg(
+        F.sum("positives").alias("n_positive"),
+        F.sum("negatives").alias("n_negative"),
+        F.expr("max(proba) / 2 + min(proba) / 2 AS centre"),
+        F.expr("max(proba) / 2 - min(proba) / 2 AS radius"),
+    )
+    base_rate = _soft_share("n_positive", "n_negative")
+    flat = ("0d AS a", f"ln({base_rate}) - ln(1 - {base_rate}) AS b")
+    return groups.selectExpr("*", *flat, "0d AS da", "0d AS db", "double('infinity') AS loss", "false AS done")
+
+
+def _evaluate(scores: DataFrame, trial_columns: Sequence[str]) -> DataFrame:
+    """Per trial, the loss with its gradient and Hessian after its step, from scores joined to their trial."""
     terms = {
-        "trial_loss": weight * softplus - soft * logit,
-        "ga": residual * x,
-        "gb": residual,
-        "haa": curvature * x * x,
-        "hab": curvature * x,
-        "hbb": curvature,
-    }
-    return [F.sum(term).alias(name) for name, term in terms.items()]
-
-
-def _next_trial() -> list[Column]:
-    """Accept a trial that did not raise the loss and aim a Newton step from it; otherwise halve its step."""
-    a, b, da, db, ga, gb, haa, hab, hbb = map(F.col, ("a", "b", "da", "db", "ga", "gb", "haa", "hab", "hbb"))
-    newton_a = ratio_or_zero(hab * gb - hbb * ga, haa * hbb - hab * hab)
-    newton_b = ratio_or_zero(-gb - hab * newton_a, hbb)
-    accepted = F.col("trial_loss") <= F.col("loss") + ROUNDING_MARGIN
-    outcomes = {
-        "a": (a + da, a),
-        "b": (b + db, b),
-        "da": (newton_a, da / 2),
-        "db": (newton_b, db / 2),
-        "loss": (F.col("trial_loss"), F.col("loss")),
-        "done": (F.abs(ga * newton_a + gb * newton_b) < MIN_GAIN, False),
+        "trial_loss": "weight * (greatest(logit, 0) + log1p(exp(-abs(logit)))) - soft * logit",
+        "ga": "residual * x",
+        "gb": "residual",
+        "haa": "curvature * x * x",
+        "hab": "curvature * x",
+        "hbb": "curvature",
     }
-    return [F.when(accepted, yes).otherwise(no).alias(name) for name, (yes, no) in outcomes.items()]
+    points = scores.selectExpr(
+        *trial_columns,
+        "(positives + negatives) / (n_positive + n_negative) AS weight",
+        f"{_soft_share('positives', 'negatives')} AS soft",
+        "coalesce(try_divide(proba - centre, radius), 0) AS x",
+        "(a + da) * x + (b + db) AS logit",
+        "weight / (1 + exp(-logit)) - soft AS residual",
+        "weight / (1 + exp(-logit)) / (1 + exp(logit)) AS curvature",
+    )
+    return points.groupBy(*trial_columns).agg(*[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()])
+
+
+def _next_trials(evaluated: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Accept each trial that did not raise the loss and aim a Newton step from it; halve the others."""
+    aimed = evaluated.selectExpr(
+        "*",
+        f"trial_loss <= loss + {ROUNDING_MARGIN} AS accepted",
+        "coalesce(try_divide(hab * gb - hbb * ga, haa * hbb - hab * hab), 0) AS newton_a",
+        "coalesce(try_divide(-gb - hab * newton_a, hbb), 0) AS newton_b",
+    )
+    return aimed.selectExpr(
+        *by,
+        *_CONSTANTS,
+        "if(accepted, a + da, a) AS a",
+        "if(accepted, b + db, b) AS b",
+        "if(accepted, newton_a, da / 2) AS da",
+        "if(accepted, newton_b, db / 2) AS db",
+        "if(accepted, trial_loss, loss) AS loss",
+        f"accepted AND abs(ga * newton_a + gb * newton_b) < {MIN_GAIN} AS done",
+    )
 
 
 def fit_sigmoids(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -96,13 +101,11 @@ def fit_sigmoids(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     counts = materialize(score_counts(predictions.dropna(subset=list(by)), by))
     trials, n_groups = materialize_counted(_first_trials(counts, by))
-    sums, next_trial = _trial_sums(), _next_trial()
     for _ in range(MAX_STEPS):
-        evaluated = attach_summary(counts, trials, by, n_groups).groupBy(*trials.columns).agg(*sums)
-        trials, progress = observed(evaluated.select(*by, *_CONSTANTS, *next_trial), {"done": F.count_if("done")})
+        evaluated = _evaluate(attach_summary(counts, trials, by, n_groups), trials.columns)
+        trials, progress = observed(_next_trials(evaluated, by), {"done": F.count_if("done")})
         trials = materialize(trials)
         if progress.get["done"] == n_groups:
-            slope = ratio_or_zero(F.expr("a + da"), F.col("radius"))
-            fit = {"slope": slope, "intercept": F.expr("b + db") - slope * F.col("centre"), "log_loss": F.col("loss")}
-            return trials.select(*by, "n_positive", "n_negative", *named(fit))
+            line = ("coalesce(try_divide(a + da, radius), 0) AS slope", "b + db - slope * centre AS intercept")
+            return trials.selectExpr(*by, "n_positive", "n_negative", *line, "loss AS log_loss")
     raise UnusableInputError(f"the calibration did not settle within {MAX_STEPS} steps")
