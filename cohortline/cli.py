@@ -190,6 +190,8 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cohortline", description="Pregnancy-loss cohorts and risk models on Apache Spark.")
+    repeatable = {"type": _assignment, "action": "append", "default": []}
+    parser.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting for the session", **repeatable)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[SparkSession, Namespace], None], *paths: str) -> ArgumentParser:
@@ -202,7 +204,6 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument("--file-name", metavar="MODULE=START", help=hint, **repeatable)
         return subparser
 
-    repeatable = {"type": _assignment, "action": "append", "default": []}
     study = command(_study, "delivery", "output")
     study.add_argument("--start-at", choices=STAGES, help="redo this stage and all later ones")
     study.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
@@ -251,7 +252,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cohortline").setLevel(logging.INFO)
     try:
-        args.run(build_session(), args)
+        args.run(build_session(settings=dict(args.conf)), args)
     except StudyError as error:
         print(f"cohortline: {error}", file=sys.stderr)
         return 1

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.errors import OccupiedOutputError
 from cohortline.jobs.balancing import read_model_input
 from cohortline.models.risk import RiskModel
 from cohortline.models.trees import Forest
 from cohortline.report import Report, class_shares, class_tally
 from cohortline.runtime import observed
+from cohortline.sources import filesystem
 from cohortline.sources.datasets import read_dataset, store
 
 SCORE_COLUMNS = ("row_id", "caseid", "anio", "n_filled", "imc", "pred", "proba")
@@ -17,6 +19,8 @@ SCORE_COLUMNS = ("row_id", "caseid", "anio", "n_filled", "imc", "pred", "proba")
 
 def train_risk_model(spark: SparkSession, features_path: str, model_folder: str, forest: Forest = Forest()) -> Report:
     """Fit on a whole feature table and save the forest with its feature list and fill values."""
+    if filesystem.names_in(spark, model_folder):
+        raise OccupiedOutputError(f"{model_folder} is not empty; a saved model is never replaced")
     report = Report("training")
     model = RiskModel.fit(*read_model_input(spark, features_path, report), forest)
     model.save(spark, model_folder)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortline.catalog import SEED, Features
 from cohortline.models.kernel_svm import KernelSvm
 from cohortline.models.neighbour_vote import NeighbourVote
-from cohortline.models.training import Learner
+from cohortline.models.training import Learner, fits_at_once
 from cohortline.models.trees import Boosting, Forest
 from cohortline.operators.evaluation import MEASURES, TEST_SIZES, class_counters, measure, with_place, with_test_sizes
 from cohortline.operators.frames import named, small_frame, union_by_name
@@ -59,8 +59,8 @@ def compare_balancing(train: DataFrame, test: DataFrame, features: Features, for
         train_rows = F.lit(rows.count()).cast("bigint")
         return _predictions(learner, rows, test, features, strategy=strategy, train_rows=train_rows)
 
-    strategies = ("none", "class_weights", "oversampled")
-    predictions = union_by_name(map_concurrently(train.sparkSession, predictions_of, strategies))
+    strategies, at_once = ("none", "class_weights", "oversampled"), fits_at_once(train.count())
+    predictions = union_by_name(map_concurrently(train.sparkSession, predictions_of, strategies, at_once))
     measured = with_test_sizes(measure(predictions, ["strategy", "train_rows"]))
     return measured.select("strategy", "train_rows", *TEST_SIZES, *MEASURES)
 
@@ -81,6 +81,7 @@ def hold_out_each_year(rows: DataFrame, features: Features, learner: Learner = F
         return _predictions(learner, train, rows.where(year_column == year), features, anio=year)
 
     none_trainable = small_frame(spark, [], "anio int, target int, pred int, proba double")
-    predictions = union_by_name([none_trainable, *map_concurrently(spark, predictions_of, trainable)])
+    at_once = fits_at_once(all_positives + all_negatives)
+    predictions = union_by_name([none_trainable, *map_concurrently(spark, predictions_of, trainable, at_once)])
     folds = small_frame(spark, sizes, "anio int, train_rows bigint, test_rows bigint, test_positives bigint")
     return folds.join(measure(predictions, ["anio"]), "anio", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
 from cohortline.functions.arithmetic import ratio_or_zero
-from cohortline.models.training import ClassSizes
+from cohortline.models.training import ClassSizes, fits_at_once
 from cohortline.models.trees import MAX_DEPTH, Forest
 from cohortline.models.verdicts import CONFIRMED, REJECTED, TENTATIVE, Scoreboard
 from cohortline.operators import evaluation
@@ -52,7 +52,8 @@ class ShadowTest:
         evidence = []
         while sizes.has_both and (rounds := board.certain_rounds()):
             in_play = board.in_play
-            for shares in map_concurrently(spark, partial(self._importances, train, sizes, in_play), rounds):
+            fit_round = partial(self._importances, train, sizes, in_play)
+            for shares in map_concurrently(spark, fit_round, rounds, fits_at_once(sizes.n_rows)):
                 best_shadow = max(shares[shadow_name(name)] for name in in_play)
                 winners = {name for name in in_play if shares[name] > best_shadow}
                 board.record(winners)
@@ -113,7 +114,8 @@ def verdicts_by_year(rows: DataFrame, features: Sequence[str], test: ShadowTest
         return final_verdicts(evidence, features).withColumn("anio", F.lit(year))
 
     no_years = small_frame(spark, [], "anio int, feature string, verdict string, n_rounds int, hits int")
-    verdicts = union_by_name([no_years, *map_concurrently(spark, verdicts_of, [year.anio for year in years])])
+    at_once = fits_at_once(sum(year.n_rows for year in years))
+    verdicts = union_by_name([no_years, *map_concurrently(spark, verdicts_of, [year.anio for year in years], at_once)])
     years_confirmed = F.count_if(F.col("verdict") == CONFIRMED).over(Window.partitionBy("feature")).cast("int")
     return verdicts.join(small_frame(spark, years, sizes.schema), "anio").select(
         "anio", "feature", "n_rows", "n_loss", "verdict", "n_rounds", "hits", years_confirmed.alias("years_confirmed")

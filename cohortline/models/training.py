@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from cohortline.catalog import Features
 from cohortline.errors import UnusableInputError
 from cohortline.operators.evaluation import class_counters, is_labelled
+from cohortline.runtime import MAX_CONCURRENT_JOBS
 
 MAX_PARTITION_ROWS = 1_000_000
+MAX_CONCURRENT_ROWS = 1_000_000
 
 # Telling MLlib that there are two classes spares it a pass to find out.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -74,6 +76,15 @@ class ClassSizes:
         return self
 
 
+def fits_at_once(n_rows: int) -> int:
+    """How many independent models of so many rows to fit side by side.
+
+    Small fits mostly wait between their stages. A large one fills the cluster alone, and each
+    further one would only cache another copy of the rows.
+    """
+    return max(1, min(MAX_CONCURRENT_JOBS, MAX_CONCURRENT_ROWS // max(n_rows, 1)))
+
+
 def row_identity(train: DataFrame) -> list[str]:
     """The columns that tell real and synthetic training rows apart."""
     return [name for name in ("row_id", "synthetic_no") if name in train.columns] or train.columns

@@ -95,6 +95,7 @@ class _Index:
         sample = np.unique(sample, axis=0)
         tree = CellTree.fit(sample, metric, max_points=1.5 * len(sample) / n_cells, min_points=k)
 
+        # Spark applies a limit on a rank before the shuffle too, so a much-copied point never gathers in one task.
         copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("site"), "site").orderBy(site_id))
         useful = sites.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
         located = materialize(useful.withColumn("cell", _locate(tree, F.col("site"))))

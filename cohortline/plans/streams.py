@@ -6,10 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortline.catalog import WOMAN_KEY
+from cohortline.operators.eligibility import HISTORY_ANSWERS
 from cohortline.runtime import scratch_folder, temporary_folder
 from cohortline.sources.deliveries import read_delivery_tables
 from cohortline.sources.tables import read_table, read_tables
-from cohortline.streaming.eligibility import EligiblePairs
+from cohortline.streaming.eligibility import PAIR_TYPES, EligiblePairs
 from cohortline.streaming.ingest import LineIngest
 from cohortline.streaming.monitors import Monitor, monthly_quality, quarterly_metrics
 from cohortline.streaming.runner import backfill
@@ -33,6 +35,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_eligible_women(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled eligible women, each emitted once her interview and her history have both arrived."""
     histories, women = read_tables(spark, data_dir, ["histories", "women"]).values()
+    histories = histories.select(*WOMAN_KEY, *HISTORY_ANSWERS, "received_at")
+    women = women.select(*[name for name in women.columns if name in PAIR_TYPES], "received_at")
     pairs = EligiblePairs(spark, scratch_folder(spark, "eligible"))
     pairs.spread_hot_keys(histories, women)
     backfill([histories, women], "received_at", temporary_folder(spark), pairs.job)

@@ -59,8 +59,8 @@ def test_selection_goes_on_without_missing_columns_and_never_uses_the_leak(spark
 def test_a_study_stopped_after_every_stage_ends_like_an_unbroken_one(spark, tmp_path):
     rows = answers(400)
     for _, year in rows.groupby("anio"):
-        records = year.to_dict("index").items()
-        write_delivery(tmp_path / "delivery", [woman(n, v228=record["target"], v233=2, **record) for n, record in records])
+        women = [woman(n, v228=record["target"], v233=2, **record) for n, record in year.to_dict("index").items()]
+        write_delivery(tmp_path / "delivery", women)
     learners = {"forest": Forest(trees=15, depth=4), "knn": NeighbourVote()}
     unbroken = Study(spark, f"{tmp_path}/delivery", f"{tmp_path}/unbroken", selection=SETTINGS, learners=learners)
     assert unbroken.run() == list(STAGES)

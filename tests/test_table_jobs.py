@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortline.errors import UnusableInputError
 from cohortline.jobs.cohort_table import CohortTable, received_before
