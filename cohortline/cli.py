@@ -32,6 +32,9 @@ from cohortline.streaming.runner import catch_up, keep_running, read_inbox
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# Spark warns about every header and every large tree, which would bury the jobs' own warnings.
+QUIET = {"spark.log.level": "ERROR"}
+
 
 def named_queries() -> dict[str, Query]:
     """Every ready-made query of :mod:`cohortline.plans`, by name."""
@@ -252,7 +255,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cohortline").setLevel(logging.INFO)
     try:
-        args.run(build_session(settings=dict(args.conf)), args)
+        args.run(build_session(settings=QUIET | dict(args.conf)), args)
     except StudyError as error:
         print(f"cohortline: {error}", file=sys.stderr)
         return 1
