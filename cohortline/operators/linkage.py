@@ -93,14 +93,16 @@ def salted_join(
     cell = [*keys, _LEFT_SLICE, _RIGHT_SLICE]
     left_grid = _in_every_slice(_in_one_slice(left, _LEFT_SLICE, n_left), _RIGHT_SLICE, n_right)
     right_grid = _in_one_slice(right, _RIGHT_SLICE, n_right).withColumn(_REAL, F.lit(True))
-    if how != "left" or not right_hot:
-        joined = left_grid.join(_in_every_slice(right_grid, _LEFT_SLICE, n_left), cell, how)
-    else:
+    needs_placeholders = how == "left" and bool(right_hot)
+    if needs_placeholders:
         # A copy that finds its slice empty must not pass for a row without a partner, so every slice
         # of a key that does occur gets a placeholder. Of a row without a partner one copy is kept.
         placeholders = right.where(n_right.isNotNull()).select(*keys, F.lit(False).alias(_REAL)).distinct()
         right_grid = union_by_name([right_grid, _in_every_slice(placeholders, _RIGHT_SLICE, n_right)])
-        joined = left_grid.join(_in_every_slice(right_grid, _LEFT_SLICE, n_left), cell, how)
+    # Repeated keys compress so well that a large table can look small enough to broadcast, and then
+    # one task would produce all pairs of a heavy key.
+    joined = left_grid.join(_in_every_slice(right_grid, _LEFT_SLICE, n_left).hint("merge"), cell, how)
+    if needs_placeholders:
         joined = joined.where(F.coalesce(_REAL, F.col(_RIGHT_SLICE) == 0))
     return joined.drop(_LEFT_SLICE, _RIGHT_SLICE, _REAL)
 

@@ -70,6 +70,11 @@ def test_identical_copies_of_one_row_are_joined_in_several_tasks(spark):
     assert sum(sizes) == 32_000 and max(sizes) < 16_000
 
 
+def test_a_side_with_heavy_keys_is_never_broadcast(left, right, capsys):
+    linkage.link(left, [right], ["key"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_shared_column_is_taken_from_the_base(spark):
     joined = linkage.link(table(spark, "a", ["k"]), [table(spark, "a", ["j", "k"])], ["key"])
     assert_rows(joined, [("k", 0)])
