@@ -21,8 +21,8 @@ from cohortline.catalog import SEED, Features
 from cohortline.models.training import ClassSizes, as_vector, in_training_order, label_column, row_identity
 from cohortline.operators.calibration import fit_sigmoids, sigmoid
 from cohortline.operators.encoding import Encoder
-from cohortline.operators.evaluation import is_labelled
 from cohortline.operators.geometry import radial_kernel
+from cohortline.runtime import fix_layout
 
 # Directions in which the landmarks vary less than this share of their widest are only rounding noise.
 MIN_EIGENVALUE_SHARE = 1e-8
@@ -87,12 +87,13 @@ class KernelSvm:
     seed: int = SEED
 
     def fit(self, train: DataFrame, features: Features) -> FittedSvm:
-        train = train.where(is_labelled())
         sizes = ClassSizes.of(train).require_rows()
+        # The basis magnifies rounding in the means, so those too are summed in a repeatable order.
+        train = fix_layout(in_training_order(train, sizes.partitions()))
         mapping = KernelMap.fit(train, features, self.n_landmarks, self.seed)
         penalty = 1 / (self.cost * sizes.n_rows)
         estimator = LinearSVC(regParam=penalty, tol=self.tolerance, maxIter=self.max_iterations, standardization=False)
-        plane = estimator.fit(in_training_order(train, sizes.partitions()).select(mapping.vector(), label_column()))
+        plane = estimator.fit(train.select(mapping.vector(), label_column()))
         margin = mapping.dot(plane.coefficients.toArray()) + plane.intercept
         margins = train.select(F.lit("svm").alias("model_name"), "target", margin.alias("proba"))
         calibration = fit_sigmoids(margins, ["model_name"]).first()
