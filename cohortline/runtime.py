@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,43 +24,73 @@ Result = TypeVar("Result")
 MAX_SUMMARY_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
 
+# The temporary folders made inside the innermost open `intermediates` block.
+_block_folders: ContextVar[list[str] | None] = ContextVar("block_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a folder that goes with the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise StudyError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cohortline-")
+        folder = f"{tempfile.gettempdir()}/cohortline-{uuid.uuid4().hex}"
+        filesystem.make_temporary_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Make a new folder under the shared folder, which is removed when the application ends."""
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    filesystem.make_temporary_folder(spark, path)
+    return path
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """Make a :func:`scratch_folder` that is removed when the application ends."""
+    """Make a :func:`scratch_folder` that goes as soon as the enclosing :func:`intermediates` block ends."""
     path = scratch_folder(spark, "temporary")
-    filesystem.make_temporary_folder(spark, path)
+    if (folders := _block_folders.get()) is not None:
+        folders.append(path)
     return path
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, whatever was materialized inside it. No frame that reads it may leave."""
+    folders: list[str] = []
+    token = _block_folders.set(folders)
+    try:
+        yield
+    finally:
+        _block_folders.reset(token)
+        for path in folders:
+            filesystem.remove_temporary_folder(spark, path)
+
+
+def _write_and_reread(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, so that reuse survives the loss of executors.
 
     Parquet reads back many times faster than a checkpoint, by column, and tells the optimizer its size.
     """
-    path = f"{temporary_folder(frame.sparkSession)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _write_and_reread(frame, temporary_folder(frame.sparkSession))
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``steps`` returns, and remove what it materialized on the way."""
+    folder = temporary_folder(spark)
+    with intermediates(spark):
+        return _write_and_reread(steps(), folder)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -112,10 +143,10 @@ def map_concurrently(
 ) -> list[Result]:
     """Submit independent Spark work side by side, so that short stages do not leave executors idle.
 
-    Results come in the order of ``items``. The work inherits the caller's job group and tags.
+    Results come in the order of ``items``. The work inherits the caller's job group, tags and context.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
 
 

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -79,12 +81,25 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _temporary_folders.add(path)
 
 
-def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove early a folder that :func:`make_temporary_folder` made in this run. Any other path is an error."""
+    _temporary_folders.remove(path)
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _resolve(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
