@@ -62,7 +62,7 @@ class KdTree:
             least_ids.append(ids[members].min())
             if node < n_inner:
                 widest, half = np.argmax(high.astype(float) - low), len(members) // 2
-                order[start:stop] = members[np.argpartition(points[members, widest], half)]
+                order[start:stop] = members[np.lexsort((ids[members], points[members, widest]))]
                 spans += [(start, start + half), (start + half, stop)]
         return cls(np.array(scale), ids[order], points[order], np.array(spans), np.array(boxes), np.array(least_ids))
 
@@ -76,15 +76,15 @@ class KdTree:
         exact = _exact_type(queries, self.points)
         signed = np.hstack([queries.clip(min=0), queries.clip(max=0)]).astype(exact)
         queries, points, boxes = queries.astype(exact), self.points.astype(exact), self.boxes.astype(exact)
-        frontier, n_scored = [(0, 0, np.arange(len(queries)), _products(signed, boxes[0]))], 0
+        frontier, n_scored = [(0, self.least_ids[0], 0, np.arange(len(queries)), _products(signed, boxes[0]))], 0
         while frontier:
-            _, node, asking, bounds = heapq.heappop(frontier)
-            asking = asking[leaders.would_enter(asking, bounds, self.least_ids[node])]
+            _, least_id, node, asking, bounds = heapq.heappop(frontier)
+            asking = asking[leaders.would_enter(asking, bounds, least_id)]
             if not len(asking):
                 continue
             if (children := [2 * node + 1, 2 * node + 2])[0] < len(boxes):
                 for child, bounds in zip(children, _products(boxes[children], signed[asking].T)):
-                    heapq.heappush(frontier, (-int(bounds.max()), child, asking, bounds))
+                    heapq.heappush(frontier, (-int(bounds.max()), self.least_ids[child], child, asking, bounds))
             else:
                 leaf = slice(*self.spans[node])
                 scores = _products(queries[asking], points[leaf].T)

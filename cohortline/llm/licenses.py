@@ -117,11 +117,17 @@ class _Template:
         return self.words[self.key_places[0]]
 
     def matches(self, text: list[str], lead_places: list[int], min_coverage: float) -> Iterator[_Match]:
-        """Align the template with the passage around each occurrence of its first key word."""
-        before, after = self.key_places[0], len(self.words) - self.key_places[0]
-        for place in lead_places:
-            start = max(0, place - MAX_STRETCH * before - SLACK_WORDS)
-            passage = text[start : place + MAX_STRETCH * after + SLACK_WORDS]
+        """Align the template with the passage around each occurrence of its first key word.
+
+        A passage stops short of the occurrences that must belong to a neighbouring notice.
+        """
+        before, after = self.words[: self.key_places[0]], self.words[self.key_places[0] :]
+        for number, place in enumerate(lead_places):
+            previous, following = number - 1 - before.count(self.lead_word), number + after.count(self.lead_word)
+            first = lead_places[previous] + 1 if previous >= 0 else 0
+            last = lead_places[following] if following < len(lead_places) else len(text)
+            start = max(first, place - MAX_STRETCH * len(before) - SLACK_WORDS)
+            passage = text[start : min(last, place + MAX_STRETCH * len(after) + SLACK_WORDS)]
             if sum(map(set(passage).__contains__, self.words)) / len(self.words) < min_coverage:
                 continue
             aligned = dict(align(self.words, passage))

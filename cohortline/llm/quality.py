@@ -182,7 +182,7 @@ class QualityClassifier:
     def classify(
         self, documents: DataFrame, threshold: float = THRESHOLD, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
-        """Every row's ``doc_id``, ``score`` and ``predicted``, which is 1 from the threshold up. Nothing is shuffled."""
+        """Every row's ``doc_id``, ``score`` and ``predicted``, which is 1 from the threshold up."""
         score = self.score(documents.sparkSession, text_column)
         scored = documents.select(F.col(id_column).alias("doc_id"), score.alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
