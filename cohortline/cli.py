@@ -11,9 +11,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortline.catalog import COHORT_MODULES, STUDY_YEARS
+from cohortline.catalog import COHORT_MODULES, HOLDOUT_YEAR, STUDY_YEARS
 from cohortline.errors import StudyError, UnusableInputError
-from cohortline.jobs import balancing, comparison, consolidation, corrections, enrichment, ingest, scoring
+from cohortline.jobs import (
+    balancing,
+    comparison,
+    consolidation,
+    corrections,
+    enrichment,
+    full_file,
+    ingest,
+    scoring,
+    tuning,
+)
 from cohortline.jobs.cohort_table import CohortTable
 from cohortline.jobs.feature_selection import TOP_N, SelectionSettings, select_features
 from cohortline.jobs.study import STAGES, Study
@@ -22,8 +32,12 @@ from cohortline.jobs.yearly_cohort import build_cohorts, cohort_path
 from cohortline.plans import balancing as balancing_plans
 from cohortline.plans import cohorts, deliveries, features, models, modules, predictions, selection, streams
 from cohortline.session import build_session
-from cohortline.sources.datasets import read_dataset, store, write_csv
+from cohortline.sources.datasets import read_dataset, store
+from cohortline.sources.deliveries import delivered_years, find_files
 from cohortline.sources.layouts import listed_files
+from cohortline.sources.outputs import require_replaceable
+from cohortline.sources.snapshots import KEPT_SNAPSHOTS
+from cohortline.sources.spreadsheets import write_spreadsheet
 from cohortline.sources.tables import read_modules
 from cohortline.streaming.eligibility import EligiblePairs
 from cohortline.streaming.ingest import LineIngest
@@ -54,8 +68,8 @@ def _selection_settings(args: Namespace) -> SelectionSettings:
 
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Run the whole study from delivered files, or go on where it stopped."""
-    settings, file_names = _selection_settings(args), dict(args.file_name)
-    study = Study(spark, args.delivery, args.output, args.years, settings, file_names=file_names)
+    options = {"file_names": dict(args.file_name), "strict": args.strict, "spreadsheet": args.spreadsheet}
+    study = Study(spark, args.delivery, args.output, args.years, _selection_settings(args), **options)
     study.run(args.start_at, args.stop_after)
     if args.stop_after == STAGES[-1]:
         study.results().orderBy("place").show(truncate=False)
@@ -73,29 +87,37 @@ def _load_members(spark: SparkSession, args: Namespace) -> None:
 
 def _cohort(spark: SparkSession, args: Namespace) -> None:
     """Build the labelled cohort of each given year from its delivered files."""
-    if failed := build_cohorts(spark, args.years, args.delivery, args.output, dict(args.file_name))["failed_years"]:
+    options = dict(args.file_name), args.strict, args.spreadsheet
+    if failed := build_cohorts(spark, args.years, args.delivery, args.output, *options)["failed_years"]:
         raise UnusableInputError(f"no cohort was written for {', '.join(map(str, failed))}")
 
 
 def _consolidate(spark: SparkSession, args: Namespace) -> None:
     """Unite yearly cohorts into one CSV data set."""
     locations = {year: cohort_path(args.cohorts, year) for year in args.years}
-    consolidation.consolidate_years(spark, locations | {int(year): path for year, path in args.location}, args.output)
+    locations |= {int(year): path for year, path in args.location}
+    consolidation.consolidate_years(spark, locations, args.output, args.spreadsheet)
 
 
 def _select(spark: SparkSession, args: Namespace) -> None:
     """Test and rank the candidate features, and write the top-N data set."""
-    select_features(spark, args.cohort, args.output, _selection_settings(args))
+    select_features(spark, args.cohort, args.output, _selection_settings(args), args.spreadsheet)
 
 
 def _balance(spark: SparkSession, args: Namespace) -> None:
     """Split a feature table and oversample its training part."""
-    balancing.balance_training(spark, args.features, args.output, args.split, standardise=args.standardise)
+    options = {"standardise": args.standardise, "spreadsheet": args.spreadsheet}
+    balancing.balance_training(spark, args.features, args.output, args.split, **options)
 
 
 def _compare(spark: SparkSession, args: Namespace) -> None:
     """Train five classifiers and rank them on the test set."""
-    comparison.rank_models(spark, args.train, args.test, args.output)
+    comparison.rank_models(spark, args.train, args.test, args.output, spreadsheet=args.spreadsheet)
+
+
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Choose the forest's depth by cross-validation and measure it on the held-out years."""
+    tuning.tune_forest(spark, args.features, args.output, args.depths, args.folds, args.first_test_year)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -111,7 +133,14 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Write the wide research file from the module tables."""
     needed = read_modules(spark, args.tables, ["histories", "women", *args.attach])
-    enrichment.build_wide_file(needed, args.output, args.attach, args.strict)
+    enrichment.build_wide_file(needed, args.output, args.attach, args.strict, args.spreadsheet)
+
+
+def _enrich_all(spark: SparkSession, args: Namespace) -> None:
+    """Write each year's full research file, with every column of every linkable file of a delivery."""
+    years = delivered_years(spark, args.delivery)
+    files = find_files(spark, args.delivery, years, full_file.BASE_MODULES, dict(args.file_name), others=True)
+    full_file.build_full_files(spark, files, args.output)
 
 
 def _deduplicate(spark: SparkSession, args: Namespace) -> None:
@@ -138,7 +167,7 @@ def _merge_histories(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy any stored data set to UTF-8 CSV that spreadsheet programs open correctly."""
-    write_csv(read_dataset(spark, args.dataset), args.output, byte_order_mark=True)
+    write_spreadsheet(read_dataset(spark, args.dataset), args.output)
 
 
 def _arrivals(spark: SparkSession, inbox: str) -> DataFrame:
@@ -168,17 +197,19 @@ def _watch_eligible(spark: SparkSession, args: Namespace) -> None:
 def _watch_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep the monthly quality figures of the examinations that arrive in a folder."""
     health = _arrivals(spark, args.health)
-    _watch(Monitor(spark, args.output, monthly_quality, health.schema).job(health), args)
+    _watch(Monitor(spark, args.output, monthly_quality, health.schema, args.keep_snapshots).job(health), args)
 
 
 def _watch_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep each model's quarterly metrics from the predictions that arrive in a folder."""
     logged = _arrivals(spark, args.predictions)
-    _watch(Monitor(spark, args.output, quarterly_metrics, logged.schema).job(logged), args)
+    _watch(Monitor(spark, args.output, quarterly_metrics, logged.schema, args.keep_snapshots).job(logged), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables, and store or show its result."""
+    if args.output:
+        require_replaceable(spark, args.output)
     result = named_queries()[args.name](spark, args.tables)
     if args.output:
         store(result, args.output)
@@ -215,32 +246,41 @@ def build_parser() -> ArgumentParser:
     consolidate.add_argument("--location", metavar="YEAR=PATH", help="a cohort that lies elsewhere", **repeatable)
     for subparser in (study, cohort, consolidate):
         subparser.add_argument("--years", type=int, nargs="+", default=list(STUDY_YEARS))
-    for subparser in (study, command(_select, "cohort", "output")):
+    for subparser in (study, cohort):
+        subparser.add_argument("--strict", action="store_true", help="fail a year in which a join is not one-to-one")
+    select = command(_select, "cohort", "output")
+    for subparser in (study, select):
         subparser.add_argument("--top-n", type=int, default=TOP_N, help="how many features to keep")
         subparser.add_argument("--fill-from-train", action="store_true", help="take medians from training rows only")
     balance = command(_balance, "features", "output")
     balance.add_argument("--split", help="a stored assignment of rows to train and test")
     balance.add_argument("--standardise", action="store_true", help="scale features before finding neighbours")
-    command(_compare, "train", "test", "output")
+    compare = command(_compare, "train", "test", "output")
+    tune = command(_tune, "features", "output")
+    tune.add_argument("--depths", type=int, nargs="+", default=list(tuning.DEPTHS))
+    tune.add_argument("--folds", type=int, default=tuning.N_FOLDS)
+    tune.add_argument("--first-test-year", type=int, default=HOLDOUT_YEAR)
     command(_train, "features", "model")
     command(_score, "model", "cohort", "output")
     command(_load_modules, "delivery", "output")
     command(_load_members, "delivery", "output")
-    attachable = enrichment.ATTACHABLE_MODULES
     enrich = command(_enrich, "tables", "output")
-    enrich.add_argument("--attach", nargs="+", choices=attachable, default=attachable)
+    enrich.add_argument("--attach", nargs="+", default=enrichment.ATTACHED_MODULES, help="tables to attach")
     enrich.add_argument("--strict", action="store_true", help="fail if a module has several rows for a woman")
+    command(_enrich_all, "delivery", "output")
+    for subparser in (study, cohort, consolidate, select, balance, compare, enrich):
+        subparser.add_argument("--spreadsheet", action="store_true", help="write CSV with a byte order mark")
     command(_deduplicate, "tables", "output")
     command(_resume, "tables", "output")
     command(_refresh, "tables", "output").add_argument("year", type=int)
     command(_merge_histories, "histories", "output")
     command(_export, "dataset", "output")
-    for subparser in (
-        command(_watch_lines, "files", "lines", "output"),
-        command(_watch_eligible, "histories", "women", "output"),
-        command(_watch_quality, "health", "output"),
-        command(_watch_metrics, "predictions", "output"),
-    ):
+    watch_lines = command(_watch_lines, "files", "lines", "output")
+    watch_eligible = command(_watch_eligible, "histories", "women", "output")
+    monitors = command(_watch_quality, "health", "output"), command(_watch_metrics, "predictions", "output")
+    for subparser in monitors:
+        subparser.add_argument("--keep-snapshots", type=int, default=KEPT_SNAPSHOTS, help="of those this run writes")
+    for subparser in (watch_lines, watch_eligible, *monitors):
         subparser.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of catching up once")
     query = command(_query, "tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from cohortline.operators.oversampling import balance_summary, oversample
 from cohortline.operators.profiling import missing_profile
 from cohortline.operators.splitting import TEST, TRAIN, split_rows, train_and_test
 from cohortline.report import Report
-from cohortline.runtime import materialize, run_concurrently
-from cohortline.sources.datasets import read_dataset, store
+from cohortline.runtime import materialize, releases_intermediates, run_concurrently
+from cohortline.sources.datasets import read_dataset
+from cohortline.sources.outputs import require_replaceable
+from cohortline.sources.spreadsheets import store_result
 
 # Columns that identify or describe a row, as opposed to features.
 BOOKKEEPING = ("row_id", "caseid", "anio", "target", "subset", "synthetic", "synthetic_no", "base_id", "neighbour_id")
@@ -46,6 +50,12 @@ def _apply_split(rows: DataFrame, assignment: DataFrame) -> DataFrame:
     return split
 
 
+def _as_one_table(sets: Sequence[DataFrame]) -> DataFrame:
+    named = [rows.withColumn("subset", F.lit(name)) for name, rows in zip((TRAIN, TEST), sets, strict=True)]
+    return union_by_name(named).fillna({"synthetic": False})
+
+
+@releases_intermediates
 def balance_training(
     spark: SparkSession,
     features_path: str,
@@ -53,6 +63,7 @@ def balance_training(
     split_path: str | None = None,
     seed: int = SEED,
     standardise: bool = False,
+    spreadsheet: bool = False,
 ) -> Report:
     """Write the balanced ``train`` set and the untouched ``test`` set into ``output_folder``.
 
@@ -60,20 +71,21 @@ def balance_training(
     """
     report = Report("balancing")
     rows, features = read_model_input(spark, features_path, report)
+    for name in (TRAIN, TEST):
+        require_replaceable(spark, f"{output_folder}/{name}", *filter(None, [features_path, split_path]))
     rows = rows.select("row_id", *features.names, "target")
     split = _apply_split(rows, read_dataset(spark, split_path)) if split_path else split_rows(rows, seed=seed)
     train, test = train_and_test(split)
-    run_concurrently(
+    stored = run_concurrently(
         spark,
-        lambda: store(oversample(train, features, seed, standardise), f"{output_folder}/{TRAIN}"),
-        lambda: store(test.drop("subset"), f"{output_folder}/{TEST}"),
+        lambda: store_result(oversample(train, features, seed, standardise), f"{output_folder}/{TRAIN}", spreadsheet),
+        lambda: store_result(test.drop("subset"), f"{output_folder}/{TEST}", spreadsheet),
     )
-    report.add("classes", balance_summary(read_balanced(spark, output_folder)))
+    report.add("classes", balance_summary(_as_one_table(stored)))
     report.add("synthetic_rows", sum(line["synthetic_rows"] for line in report["classes"]))
     return report.save(spark, output_folder)
 
 
 def read_balanced(spark: SparkSession, output_folder: str) -> DataFrame:
     """Both written sets as one table, told apart by ``subset`` and ``synthetic``."""
-    sets = [read_dataset(spark, f"{output_folder}/{name}").withColumn("subset", F.lit(name)) for name in (TRAIN, TEST)]
-    return union_by_name(sets).fillna({"synthetic": False})
+    return _as_one_table([read_dataset(spark, f"{output_folder}/{name}") for name in (TRAIN, TEST)])

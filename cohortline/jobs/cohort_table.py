@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.catalog import COHORT_TYPES
-from cohortline.operators.cohort import Modules, link_cohort
+from cohortline.operators.cohort import Modules, link_cohort, years_of
 from cohortline.operators.frames import empty_frame, schema_of, small_frame
 from cohortline.report import Report
-from cohortline.runtime import collect_summary, observed
+from cohortline.runtime import observed
 from cohortline.sources import filesystem
 from cohortline.sources.datasets import write_parquet_years
 
@@ -22,10 +22,6 @@ def received_before(modules: Modules, moment: str) -> Modules:
     return {name: rows.where(F.col("received_at") < moment) for name, rows in modules.items()}
 
 
-def _years_of(modules: Modules) -> list[int]:
-    return sorted(year for (year,) in collect_summary(modules["histories"].select("anio").distinct(), "years"))
-
-
 @dataclass(frozen=True)
 class CohortTable:
     """A Parquet table divided by year, with a ledger of the years that are finished.
@@ -38,14 +34,14 @@ class CohortTable:
 
     def build(self, modules: Modules) -> None:
         """Build all years of the histories module in one plan."""
-        years, run_no = _years_of(modules), self._next_run_no()
+        years, run_no = years_of(modules), self._next_run_no()
         for year, n_rows in self._write(modules, years).items():
             self._finish(year, n_rows, run_no)
 
     def resume(self, modules: Modules, max_years: int | None = None) -> list[int]:
         """Build the open years one by one, earliest first and at most ``max_years``, and return them."""
         finished, run_no = self.ledger(), self._next_run_no()
-        open_years = [year for year in _years_of(modules) if year not in finished][:max_years]
+        open_years = [year for year in years_of(modules) if year not in finished][:max_years]
         for year in open_years:
             self._finish(year, self._write(modules, [year])[year], run_no)
         return open_years

@@ -13,17 +13,26 @@ from cohortline.models.training import ClassSizes, Learner
 from cohortline.operators.columns import require_columns
 from cohortline.operators.evaluation import is_labelled
 from cohortline.report import Report, class_shares
-from cohortline.sources.datasets import store
+from cohortline.runtime import releases_intermediates
+from cohortline.sources.outputs import require_replaceable
+from cohortline.sources.spreadsheets import store_result
 
 
+@releases_intermediates
 def rank_models(
-    spark: SparkSession, train_path: str, test_path: str, output: str, learners: Mapping[str, Learner] = STUDY_LEARNERS
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output: str,
+    learners: Mapping[str, Learner] = STUDY_LEARNERS,
+    spreadsheet: bool = False,
 ) -> Report:
     """Write one row of test metrics per model, placed by F1, and report the best."""
     report = Report("model_comparison")
     train, features = read_model_input(spark, train_path, report)
     test, _ = read_model_input(spark, test_path, report)
     require_columns(test, features.names, test_path)
+    require_replaceable(spark, output, train_path, test_path)
 
     train_sizes, test_sizes = ClassSizes.of(train), ClassSizes.of(test)
     for name, sizes in (("train_classes", train_sizes), ("test_classes", test_sizes)):
@@ -33,7 +42,8 @@ def rank_models(
     if not test_sizes.n_rows:
         raise UnusableInputError(f"the test set at {test_path} has no labelled rows")
 
-    results = store(compare_models(train.where(is_labelled()), test, features, learners), output)
+    results = compare_models(train.where(is_labelled()), test, features, learners)
+    results = store_result(results.coalesce(1).sortWithinPartitions("place"), output, spreadsheet)
     report.add("models", results.orderBy("place"))
     report.add("best", {name: report["models"][0][name] for name in ("model_name", "f1_1", "auc")})
     return report.save(spark, output)

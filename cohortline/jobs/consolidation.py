@@ -13,6 +13,7 @@ from cohortline.operators.frames import union_by_name
 from cohortline.report import Report, class_shares, class_tally
 from cohortline.runtime import observed
 from cohortline.sources.datasets import has_data, read_dataset, write_csv
+from cohortline.sources.spreadsheets import write_spreadsheet
 
 
 def unite_years(cohorts: Mapping[int, DataFrame]) -> DataFrame:
@@ -22,10 +23,13 @@ def unite_years(cohorts: Mapping[int, DataFrame]) -> DataFrame:
     return united.select(*leading, *[name for name in united.columns if name not in leading])
 
 
-def consolidate_years(spark: SparkSession, locations: Mapping[int, str], output: str) -> Report:
+def consolidate_years(
+    spark: SparkSession, locations: Mapping[int, str], output: str, spreadsheet: bool = False
+) -> Report:
     """Write the cohorts found at each year's location as one UTF-8 CSV data set, in place of earlier output.
 
-    A year without data is noted and skipped. Values pass through unchanged; no row is dropped.
+    A year without data, or whose latest build failed, is noted and skipped. No row is dropped, and
+    values pass through unchanged unless they are written for a ``spreadsheet``.
     """
     report = Report("consolidation")
     cohorts = {}
@@ -41,7 +45,7 @@ def consolidate_years(spark: SparkSession, locations: Mapping[int, str], output:
     target = converted("target", dict(united.dtypes).get("target"), "double")
     sizes = F.array(*[F.count_if(F.col("anio") == year) for year in cohorts])
     united, observation = observed(united, {"sizes": sizes, "classes": class_tally(target)})
-    write_csv(united, output)
+    (write_spreadsheet if spreadsheet else write_csv)(united, output)
 
     shapes = zip(cohorts.items(), observation.get["sizes"], strict=True)
     report.add("years", [{"anio": year, "n_rows": n, "n_columns": len(rows.columns)} for (year, rows), n in shapes])

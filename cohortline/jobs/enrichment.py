@@ -7,20 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.catalog import MODULE_TYPES, WOMAN_KEY
+from cohortline.catalog import WOMAN_KEY
+from cohortline.functions.cells import quoted
 from cohortline.operators.attrition import left_join_fanout
 from cohortline.operators.cohort import Modules
-from cohortline.operators.eligibility import eligible_rows
+from cohortline.operators.columns import conform, require_columns
+from cohortline.operators.eligibility import HISTORY_ANSWERS, eligible_rows
 from cohortline.operators.linkage import link, require_unique
 from cohortline.report import Report, class_shares, class_tally
-from cohortline.runtime import materialize, observed, run_concurrently
+from cohortline.runtime import materialize, materialize_result, observed
 from cohortline.sources.datasets import write_csv
+from cohortline.sources.outputs import require_replaceable
+from cohortline.sources.spreadsheets import write_spreadsheet
 
-ATTACHABLE_MODULES = ("pregnancies", "marital", "siblings")
+ATTACHED_MODULES = ("pregnancies", "marital", "siblings")
 
-_IDENTIFIERS = ("caseid", "anio", "id1", "hhid", "v003")
-_FILTER_ANSWERS = ("v012", "v201", "v213", "v228", "v233")
-_OTHER_ANSWERS = ("v222", "v234", "v302", "v313", "v106", "v025", "v190", "v040")
+# The file opens with the identifiers and the answers that made a woman eligible.
+_LEADING = ("caseid", "anio", "id1", "hhid", "v003", "v012", *HISTORY_ANSWERS)
 
 
 def _report_growth(report: Report, eligible: DataFrame, attached: Modules) -> None:
@@ -39,23 +42,34 @@ def _report_growth(report: Report, eligible: DataFrame, attached: Modules) -> No
 
 
 def build_wide_file(
-    modules: Modules, output: str, attach: Sequence[str] = ATTACHABLE_MODULES, strict: bool = False
+    modules: Modules,
+    output: str,
+    attach: Sequence[str] = ATTACHED_MODULES,
+    strict: bool = False,
+    spreadsheet: bool = False,
 ) -> tuple[DataFrame, Report]:
-    """Left-join the modules named in ``attach`` to the eligible rows and write the result as CSV.
+    """Left-join the tables named in ``attach`` to the eligible rows, write the result as CSV, and return its rows.
 
-    No eligible row is lost, and a module with several rows per woman multiplies her. With
-    ``strict``, such a module is an error instead.
+    Any table with ``anio`` and ``caseid`` can be attached, and every column is carried unless an earlier
+    table has one of that name. No eligible row is lost, and a table with several rows per woman
+    multiplies her. With ``strict``, such a table is an error instead.
     """
     report, spark = Report("enrichment"), modules["women"].sparkSession
-    eligible = eligible_rows(modules["histories"], modules["women"])
-    eligible = materialize(eligible.select(*_IDENTIFIERS, *_FILTER_ANSWERS, *_OTHER_ANSWERS, "target"))
-    attached = {name: modules[name].select("anio", *MODULE_TYPES[name]) for name in attach}
+    require_replaceable(spark, output, *modules.values())
+    for name in attach:
+        require_columns(modules[name], WOMAN_KEY, f"the module {name}")
+    attached = {name: conform(modules[name], {"anio": "int", "caseid": "string"}) for name in attach}
     for name in attach if strict else ():
         require_unique(attached[name].dropna(subset="caseid"), WOMAN_KEY, f"the module {name}")
-    wide = link(eligible, list(attached.values()), WOMAN_KEY, "left")
-    wide = wide.select("caseid", *wide.drop("caseid", "target").columns, "target")
 
+    def join_all() -> DataFrame:
+        eligible = materialize(eligible_rows(modules["histories"], modules["women"]).drop("household"))
+        _report_growth(report, eligible, attached)
+        wide = link(eligible, list(attached.values()), WOMAN_KEY, "left")
+        return wide.select(*_LEADING, *map(quoted, wide.drop(*_LEADING, "target").columns), "target")
+
+    wide = materialize_result(spark, join_all)
     counted, observation = observed(wide, {"classes": class_tally(F.col("target"))})
-    run_concurrently(spark, lambda: write_csv(counted, output), lambda: _report_growth(report, eligible, attached))
+    (write_spreadsheet if spreadsheet else write_csv)(counted, output)
     report.add("classes", class_shares(observation.get["classes"]))
     return wide, report.save(spark, output)

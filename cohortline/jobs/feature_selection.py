@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ from cohortline.operators.imputation import candidate_table, fill_gaps, learn_fi
 from cohortline.operators.profiling import missing_profile
 from cohortline.operators.splitting import train_and_test
 from cohortline.report import Report
-from cohortline.runtime import materialize, run_concurrently
+from cohortline.runtime import materialize, releases_intermediates, run_concurrently
 from cohortline.sources.datasets import store
+from cohortline.sources.outputs import require_replaceable
+from cohortline.sources.spreadsheets import store_result
 
 TOP_N = 10
 
@@ -89,35 +92,68 @@ class PreparedCohort:
         )
         return evidence, union_by_name(with_all + with_confirmed)
 
-    def store_reduced(self, features: list[str], path: str) -> DataFrame:
+    def store_reduced(self, features: list[str], path: str, report: Report, spreadsheet: bool = False) -> DataFrame:
         """Write every row, training and test alike, with just the given features and its label."""
-        return store(self.rows.select("row_id", *features, "target"), path)
+        reduced = store_result(self.rows.select("row_id", *features, "target"), path, spreadsheet)
+        shape = {"n_rows": reduced.count(), "n_columns": len(reduced.columns), "features": features}
+        report.add(f"{posixpath.basename(path)}_table", shape)
+        return reduced
 
 
-def select_features(
+@releases_intermediates
+def reduce_to_confirmed(
     spark: SparkSession, cohort_path: str, output_folder: str, settings: SelectionSettings = SelectionSettings()
+) -> tuple[DataFrame, Report]:
+    """Write just the ``split`` and the ``confirmed_features`` of :func:`select_features`, without validating them."""
+    report, cohort = Report("confirmed_features"), read_labelled(spark, cohort_path)
+    for name in (SPLIT, CONFIRMED_FEATURES):
+        require_replaceable(spark, f"{output_folder}/{name}", cohort_path)
+    prepared = PreparedCohort.of(cohort, output_folder, report, settings)
+    importances, evidence = run_concurrently(
+        spark,
+        lambda: prepared.rank(settings.importance_forest),
+        lambda: settings.shadow_test.run(train_and_test(prepared.rows)[0], prepared.features),
+    )
+    in_order, _ = selection.top_features(importances, len(prepared.features))
+    confirmed = sorted(selection.confirmed_features(evidence), key=in_order.index)
+    reduced = prepared.store_reduced(confirmed, f"{output_folder}/{CONFIRMED_FEATURES}", report)
+    return reduced, report.save(spark, output_folder)
+
+
+@releases_intermediates
+def select_features(
+    spark: SparkSession,
+    cohort_path: str,
+    output_folder: str,
+    settings: SelectionSettings = SelectionSettings(),
+    spreadsheet: bool = False,
 ) -> Report:
     """Run the selection on a consolidated cohort.
 
     Writes the ``split``, the shadow test's ``evidence``, the ``ranking``, and all prepared rows
-    twice: with the ``top_features`` and with the ``confirmed_features``.
+    twice: with the ``top_features`` and with the ``confirmed_features``. With ``spreadsheet`` the
+    last three are CSV instead of Parquet.
     """
-    report = Report("feature_selection")
-    prepared = PreparedCohort.of(read_labelled(spark, cohort_path), output_folder, report, settings)
+    report, cohort = Report("feature_selection"), read_labelled(spark, cohort_path)
+    for name in (SPLIT, EVIDENCE, RANKING, TOP_FEATURES, CONFIRMED_FEATURES):
+        require_replaceable(spark, f"{output_folder}/{name}", cohort_path)
+    prepared = PreparedCohort.of(cohort, output_folder, report, settings)
     importances, (evidence, validation) = run_concurrently(
         spark, lambda: prepared.rank(settings.importance_forest), lambda: prepared.test_and_validate(settings)
     )
     verdicts = selection.final_verdicts(store(evidence, f"{output_folder}/{EVIDENCE}"), prepared.features)
     ranking = importances.join(verdicts, "feature").withColumn("selected", F.col("verdict") == CONFIRMED)
     ranking = ranking.select("feature", "place", "selected", "ranking", "importance", "cumulative_pct", "train_rows")
-    ranking = store(ranking.coalesce(1).sortWithinPartitions("place"), f"{output_folder}/{RANKING}")
+    ranking = store_result(ranking.coalesce(1).sortWithinPartitions("place"), f"{output_folder}/{RANKING}", spreadsheet)
     top, cumulative_pct = selection.top_features(ranking, settings.top_n)
     in_order = sorted(ranking.collect(), key=lambda row: row.place)
     confirmed = [row.feature for row in in_order if row.selected]
-    prepared.store_reduced(top, f"{output_folder}/{TOP_FEATURES}")
-    prepared.store_reduced(confirmed, f"{output_folder}/{CONFIRMED_FEATURES}")
-
-    report.add("validation", validation)
+    run_concurrently(
+        spark,
+        lambda: prepared.store_reduced(top, f"{output_folder}/{TOP_FEATURES}", report, spreadsheet),
+        lambda: prepared.store_reduced(confirmed, f"{output_folder}/{CONFIRMED_FEATURES}", report, spreadsheet),
+        lambda: report.add("validation", validation),
+    )
     report.add("confirmed", confirmed)
     report.add("unconfirmed", [row.feature for row in in_order if not row.selected])
     report.add("top_features", top)

@@ -10,13 +10,14 @@ from cohortline.jobs.balancing import read_model_input
 from cohortline.models.risk import RiskModel
 from cohortline.models.trees import Forest
 from cohortline.report import Report, class_shares, class_tally
-from cohortline.runtime import observed
+from cohortline.runtime import observed, releases_intermediates
 from cohortline.sources import filesystem
 from cohortline.sources.datasets import read_dataset, store
 
 SCORE_COLUMNS = ("row_id", "caseid", "anio", "n_filled", "imc", "pred", "proba")
 
 
+@releases_intermediates
 def train_risk_model(spark: SparkSession, features_path: str, model_folder: str, forest: Forest = Forest()) -> Report:
     """Fit on a whole feature table and save the forest with its feature list and fill values."""
     if filesystem.names_in(spark, model_folder):

@@ -22,7 +22,8 @@ from cohortline.jobs.feature_selection import SPLIT, TOP_FEATURES, SelectionSett
 from cohortline.jobs.yearly_cohort import build_cohorts, cohort_path
 from cohortline.models.experiments import STUDY_LEARNERS
 from cohortline.models.training import Learner
-from cohortline.operators.evaluation import MEASURES
+from cohortline.operators.columns import conform
+from cohortline.operators.evaluation import CONFUSION_COUNTS, MEASURES
 from cohortline.operators.splitting import TEST, TRAIN
 from cohortline.report import Report
 from cohortline.sources import filesystem
@@ -42,6 +43,8 @@ class Study:
     selection: SelectionSettings = SelectionSettings()
     learners: Mapping[str, Learner] = field(default_factory=lambda: STUDY_LEARNERS)
     file_names: Mapping[str, str] | None = None
+    strict: bool = False
+    spreadsheet: bool = False
 
     def run(self, start_at: str | None = None, stop_after: str = STAGES[-1]) -> list[str]:
         """Run the stages that are still open, or all from ``start_at`` on, and return their names.
@@ -66,7 +69,9 @@ class Study:
         if unfinished := [stage for stage in STAGES if figures[stage] is None]:
             raise MissingInputError(f"the stage {unfinished[0]} has not finished")
         classes = figures["consolidation"]["classes"]
-        return read_dataset(self.spark, self.path("comparison")).select(
+        counts = dict.fromkeys(("test_rows", *CONFUSION_COUNTS), "bigint")
+        types = dict.fromkeys(MEASURES, "double") | counts | {"place": "int"}
+        return conform(read_dataset(self.spark, self.path("comparison")), types).select(
             "model_name",
             "place",
             F.lit(classes["n_rows"]).cast("bigint").alias("cohort_size"),
@@ -85,11 +90,11 @@ class Study:
 
     def _settings(self, stage: str) -> str:
         by_stage = {
-            "cohorts": (self.input_folder, list(self.years), dict(self.file_names or {})),
+            "cohorts": (self.input_folder, list(self.years), dict(self.file_names or {}), self.strict),
             "selection": self.selection,
             "comparison": dict(self.learners),
         }
-        return repr(by_stage.get(stage))
+        return repr((by_stage.get(stage), self.spreadsheet))
 
     def _figures(self, stage: str) -> dict | None:
         """What a finished stage reported; ``None`` if it is open."""
@@ -98,19 +103,20 @@ class Study:
         return marker if finished else None
 
     def _run_stage(self, stage: str) -> Report:
-        spark, path, output = self.spark, self.path, self.path(stage)
+        spark, path, output, spreadsheet = self.spark, self.path, self.path(stage), self.spreadsheet
         if stage == "cohorts":
-            report = build_cohorts(spark, self.years, self.input_folder, output, self.file_names)
+            options = self.file_names, self.strict, spreadsheet
+            report = build_cohorts(spark, self.years, self.input_folder, output, *options)
             if len(report["failed_years"]) == len(self.years):
                 raise UnusableInputError(f"no year of {self.input_folder} gives a cohort")
             return report
         if stage == "consolidation":
             failed = self._figures("cohorts")["failed_years"]
             locations = {year: cohort_path(path("cohorts"), year) for year in self.years if year not in failed}
-            return consolidate_years(spark, locations, output)
+            return consolidate_years(spark, locations, output, spreadsheet)
         if stage == "selection":
-            return select_features(spark, path("consolidation"), output, self.selection)
+            return select_features(spark, path("consolidation"), output, self.selection, spreadsheet)
         if stage == "balancing":
             top_features, split = path("selection", TOP_FEATURES), path("selection", SPLIT)
-            return balance_training(spark, top_features, output, split, self.selection.seed)
-        return rank_models(spark, path("balancing", TRAIN), path("balancing", TEST), output, self.learners)
+            return balance_training(spark, top_features, output, split, self.selection.seed, spreadsheet=spreadsheet)
+        return rank_models(spark, path("balancing", TRAIN), path("balancing", TEST), output, self.learners, spreadsheet)

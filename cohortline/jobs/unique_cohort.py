@@ -9,18 +9,22 @@ from cohortline.catalog import WOMAN_KEY
 from cohortline.operators.cohort import Modules, collapse_to_women
 from cohortline.operators.linkage import require_unique
 from cohortline.report import Report
-from cohortline.runtime import materialize
+from cohortline.runtime import intermediates, materialize
 from cohortline.sources.datasets import store
+from cohortline.sources.outputs import require_replaceable
 
 COHORT, QUARANTINE = "cohort", "quarantine"
 
 
 def build_unique_cohort(modules: Modules, output_folder: str) -> tuple[DataFrame, Report]:
     """Write the women whose cohort rows all agree to ``cohort``, and the others to ``quarantine``."""
-    report = Report("unique_cohort")
-    women = materialize(collapse_to_women(modules))
-    require_unique(women, WOMAN_KEY, "the cohort")
-    conflicting = women.where(~F.col("agree")).select(*WOMAN_KEY, F.col("n_copies").alias("n_rows"))
-    report.add("set_aside", store(conflicting, f"{output_folder}/{QUARANTINE}").count())
-    cohort = store(women.where("agree").drop("agree"), f"{output_folder}/{COHORT}", by_year=True)
-    return cohort, report.save(women.sparkSession, output_folder)
+    report, spark = Report("unique_cohort"), modules["women"].sparkSession
+    for name in (COHORT, QUARANTINE):
+        require_replaceable(spark, f"{output_folder}/{name}", *modules.values())
+    with intermediates(spark):
+        women = materialize(collapse_to_women(modules))
+        require_unique(women, WOMAN_KEY, "the cohort")
+        conflicting = women.where(~F.col("agree")).select(*WOMAN_KEY, F.col("n_copies").alias("n_rows"))
+        report.add("set_aside", store(conflicting, f"{output_folder}/{QUARANTINE}").count())
+        cohort = store(women.where("agree").drop("agree"), f"{output_folder}/{COHORT}", by_year=True)
+    return cohort, report.save(spark, output_folder)

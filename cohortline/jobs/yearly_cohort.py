@@ -1,4 +1,4 @@
-"""Turn a year's five delivered CSV modules into that year's labelled cohort."""
+"""Turn a year's five modules, delivered as CSV files or held in tables, into that year's labelled cohort."""
 
 from __future__ import annotations
 
@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from cohortline.catalog import COHORT_MODULES, COHORT_TYPES
 from cohortline.errors import UnusableInputError
 from cohortline.jobs.ingest import absent_modules, load_files
-from cohortline.operators.attrition import filter_attrition, join_attrition
-from cohortline.operators.cohort import Modules, link_cohort
+from cohortline.operators import attrition
+from cohortline.operators.cohort import Modules, link_cohort, years_of
 from cohortline.operators.frames import empty_frame
 from cohortline.report import Report, class_shares, class_tally
-from cohortline.runtime import observed, run_concurrently, temporary_folder
-from cohortline.sources.datasets import has_data, read_csv, write_csv_years
+from cohortline.runtime import cached, observed, releases_intermediates, run_concurrently, temporary_folder
+from cohortline.sources.datasets import has_data, read_csv, store, write_csv
 from cohortline.sources.deliveries import find_files
+from cohortline.sources.outputs import claim, withdraw
+from cohortline.sources.spreadsheets import write_spreadsheet
+
+Failures = dict[int, str]
 
 
 def cohort_path(output_folder: str, year: int) -> str:
@@ -24,60 +28,117 @@ def cohort_path(output_folder: str, year: int) -> str:
     return f"{output_folder}/anio={year}"
 
 
-def _write_cohorts(modules: Modules, years: Sequence[int], output_folder: str) -> list[dict]:
+def quarantine_path(output_folder: str) -> str:
+    """Where a strict build lists the keys that would multiply rows."""
+    return f"{output_folder}/_quarantine/keys"
+
+
+def _check_joins(modules: Modules, years: Sequence[int], output_folder: str, report: Report) -> Failures:
+    """Quarantine the keys of every join that is not one-to-one, and fail their years."""
+    violations = store(attrition.join_violations(modules), quarantine_path(output_folder))
+    found = sorted(violations.select("anio", "step_no", "module_name").distinct().collect())
+    joins = {year: [step.module_name for step in found if step.anio == year] for year in years}
+    report.add("checks", [{"anio": year, "passed": not names, "failed_joins": names} for year, names in joins.items()])
+    return {year: f"repeated keys in the join with {', '.join(names)}" for year, names in joins.items() if names}
+
+
+def _report_attrition(modules: Modules, report: Report) -> None:
+    with cached(attrition.woman_tally(modules)) as per_woman:
+        report.add("filters", attrition.filter_steps(per_woman))
+        report.add("joins", attrition.join_steps(per_woman))
+
+
+def _write_cohorts(modules: Modules, years: Sequence[int], output_folder: str, spreadsheet: bool) -> list[dict]:
+    if not years:
+        return []
+    cohort = link_cohort({name: rows.where(F.col("anio").isin(years)) for name, rows in modules.items()})
     tallies = {str(year): class_tally(F.col("target"), F.col("anio") == year) for year in years}
-    cohort, observation = observed(link_cohort(modules), tallies)
-    write_csv_years(cohort, output_folder)
+    cohort, observation = observed(cohort, tallies)
+    (write_spreadsheet if spreadsheet else write_csv)(cohort, output_folder, only_its_years=True)
     return [{"anio": int(year), **class_shares(tally)} for year, tally in observation.get.items()]
 
 
+def _build(
+    modules: Modules, years: Sequence[int], output_folder: str, report: Report, strict: bool, spreadsheet: bool
+) -> Failures:
+    failures = _check_joins(modules, years, output_folder, report) if strict else {}
+    classes, _ = run_concurrently(
+        modules["women"].sparkSession,
+        lambda: _write_cohorts(modules, [year for year in years if year not in failures], output_folder, spreadsheet),
+        lambda: _report_attrition(modules, report),
+    )
+    report.add("classes", classes)
+    empty = {year["anio"]: "no eligible woman is in all five modules" for year in classes if not year["n_rows"]}
+    for step in report["filters"]:
+        if step["anio"] in empty and step["rows_before"] and not step["rows_after"]:
+            empty[step["anio"]] = f"the filter {step['step_name']} leaves no woman"
+    return failures | empty
+
+
+def _finish(spark: SparkSession, output_folder: str, report: Report, failures: Failures) -> Report:
+    for year, reason in failures.items():
+        withdraw(spark, cohort_path(output_folder, year), reason)
+        report.warn(f"{year} failed: {reason}")
+    report.add("failed_years", sorted(failures))
+    return report.save(spark, output_folder)
+
+
+@releases_intermediates
 def build_cohorts(
     spark: SparkSession,
     years: Sequence[int],
     input_folder: str,
     output_folder: str,
     file_names: Mapping[str, str] | None = None,
+    strict: bool = False,
+    spreadsheet: bool = False,
 ) -> Report:
     """Write each year's cohort as UTF-8 CSV in place of its earlier output, all years in one plan.
 
-    A year that lacks a module or keeps no rows fails alone: nothing is written for it, and the
-    report lists it under ``failed_years``.
+    A year that lacks a module or keeps no rows fails alone: nothing is written for it, its earlier
+    output is no longer read, and the report lists it under ``failed_years``. With ``strict``, so does
+    a year in which any join is not one-to-one, and the keys to repair go to :func:`quarantine_path`.
     """
     report = Report("yearly_cohort")
     files = find_files(spark, input_folder, years, COHORT_MODULES, file_names)
+    claim(spark, output_folder, *[file.path for file in files])
     incomplete = absent_modules(files, years, COHORT_MODULES)
     failures = {year: f"no file of {', '.join(names)}" for year, names in incomplete.items()}
-
     if complete := [year for year in years if year not in failures]:
-        files = [file for file in files if file.year in complete]
-        modules = load_files(spark, files, temporary_folder(spark), report)
-        classes, *_ = run_concurrently(
-            spark,
-            lambda: _write_cohorts(modules, complete, output_folder),
-            lambda: report.add("filters", filter_attrition(modules["histories"], modules["women"])),
-            lambda: report.add("joins", join_attrition(modules)),
-        )
-        report.add("classes", classes)
-        failures |= {year["anio"]: "no woman is in all five modules" for year in classes if not year["n_rows"]}
+        modules = load_files(spark, [file for file in files if file.year in complete], temporary_folder(spark), report)
+        failures |= _build(modules, complete, output_folder, report, strict, spreadsheet)
+    return _finish(spark, output_folder, report, failures)
 
-    for year, reason in failures.items():
-        report.warn(f"{year} failed: {reason}")
-    report.add("failed_years", sorted(failures))
-    return report.save(spark, output_folder)
+
+@releases_intermediates
+def build_cohorts_from_tables(
+    spark: SparkSession, modules: Modules, output_folder: str, strict: bool = False, spreadsheet: bool = False
+) -> Report:
+    """:func:`build_cohorts` for every year of typed module tables."""
+    report = Report("yearly_cohort")
+    claim(spark, output_folder, *modules.values())
+    failures = _build(modules, years_of(modules), output_folder, report, strict, spreadsheet)
+    return _finish(spark, output_folder, report, failures)
 
 
 def build_cohort(
-    spark: SparkSession, year: int, input_folder: str, output_folder: str, file_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    year: int,
+    input_folder: str,
+    output_folder: str,
+    file_names: Mapping[str, str] | None = None,
+    strict: bool = False,
+    spreadsheet: bool = False,
 ) -> Report:
     """:func:`build_cohorts` for one year, raising an error if that year fails."""
-    report = build_cohorts(spark, [year], input_folder, output_folder, file_names)
+    report = build_cohorts(spark, [year], input_folder, output_folder, file_names, strict, spreadsheet)
     if report["failed_years"]:
         raise UnusableInputError(report.warnings[-1])
     return report
 
 
 def read_cohorts(spark: SparkSession, output_folder: str) -> DataFrame:
-    """All written cohorts as one typed table."""
+    """The cohorts of all years whose latest build succeeded, as one typed table."""
     if not has_data(spark, output_folder):
         return empty_frame(spark, COHORT_TYPES)
     return read_csv(spark, output_folder, COHORT_TYPES)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
+from cohortline.errors import UnusableInputError
+from cohortline.models.budget import fits_at_once
 from cohortline.models.kernel_svm import KernelSvm
 from cohortline.models.neighbour_vote import NeighbourVote
-from cohortline.models.training import Learner, fits_at_once
+from cohortline.models.training import ClassSizes, Learner
 from cohortline.models.trees import Boosting, Forest
 from cohortline.operators.evaluation import MEASURES, TEST_SIZES, class_counters, measure, with_place, with_test_sizes
-from cohortline.operators.frames import named, small_frame, union_by_name
+from cohortline.operators.frames import empty_frame, named, small_frame, union_by_name
 from cohortline.operators.oversampling import oversample
+from cohortline.operators.splitting import with_folds
 from cohortline.runtime import collect_summary, map_concurrently, materialize
 
 STUDY_LEARNERS: Mapping[str, Learner] = {
@@ -26,6 +31,10 @@ STUDY_LEARNERS: Mapping[str, Learner] = {
     "svm": KernelSvm(),
 }
 
+_FOLD_COUNTS = ("n_rows", "n_positive", "tp", "fp", "fn", "tn")
+_FOLD_TYPES = {"max_depth": "int", "fold_no": "int", "chosen": "boolean", **dict.fromkeys(_FOLD_COUNTS, "bigint")}
+_FOLD_TYPES |= {"f1_1": "double", "auc": "double"}
+
 
 def balanced(train: DataFrame, features: Features, seed: int = SEED) -> DataFrame:
     """The oversampled training set, computed once for the many passes of a fit."""
@@ -45,7 +54,8 @@ def compare_models(
     def predictions_of(name: str) -> DataFrame:
         return _predictions(learners[name], train, test, features, model_name=name)
 
-    predictions = union_by_name(map_concurrently(train.sparkSession, predictions_of, learners))
+    at_once = fits_at_once(train.count())
+    predictions = union_by_name(map_concurrently(train.sparkSession, predictions_of, learners, at_once))
     ranked = with_place(with_test_sizes(measure(predictions, ["model_name"])), "f1_1", "model_name")
     return ranked.select("model_name", "place", *TEST_SIZES, *MEASURES)
 
@@ -85,3 +95,48 @@ def hold_out_each_year(rows: DataFrame, features: Features, learner: Learner = F
     predictions = union_by_name([none_trainable, *map_concurrently(spark, predictions_of, trainable, at_once)])
     folds = small_frame(spark, sizes, "anio int, train_rows bigint, test_rows bigint, test_positives bigint")
     return folds.join(measure(predictions, ["anio"]), "anio", "left")
+
+
+def tune_depth(
+    train: DataFrame,
+    test: DataFrame,
+    features: Features,
+    depths: Sequence[int],
+    n_folds: int,
+    forest: Forest = Forest(),
+) -> DataFrame:
+    """The metrics of a forest per depth and ``fold_no``, with the other folds oversampled and fitted.
+
+    The depth with the highest mean F1, the smallest on ties, is ``chosen``. Fitted on all training rows,
+    it alone is measured on ``test``, as fold 0. There is no result if a class cannot fill every fold.
+    """
+    if n_folds < 2 or not depths:
+        raise UnusableInputError("tuning needs a depth to try and at least two folds")
+    spark, sizes, fold_nos = train.sparkSession, ClassSizes.of(train), range(1, n_folds + 1)
+    if min(sizes.positives, sizes.negatives) < n_folds:
+        return empty_frame(spark, _FOLD_TYPES)
+    dealt = materialize(with_folds(train.dropna(subset="target"), n_folds, forest.seed))
+    at_once = fits_at_once(sizes.n_rows)
+
+    def without_fold(fold_no: int) -> DataFrame:
+        return balanced(dealt.where(F.col("fold_no") != fold_no), features, forest.seed)
+
+    def measured(trials: list[tuple[int, int]]) -> DataFrame:
+        def predictions_of(trial: tuple[int, int]) -> DataFrame:
+            depth, fold_no = trial
+            rows, learner = dealt.where(F.col("fold_no") == fold_no) if fold_no else test, replace(forest, depth=depth)
+            return _predictions(learner, fitted_on[fold_no], rows, features, max_depth=depth, fold_no=fold_no)
+
+        keys = small_frame(spark, trials, "max_depth int, fold_no int")
+        results = measure(union_by_name(map_concurrently(spark, predictions_of, trials, at_once)), keys.columns)
+        results = with_test_sizes(results).withColumnsRenamed(dict(zip(TEST_SIZES, _FOLD_COUNTS)))
+        return materialize(keys.join(results, keys.columns, "left").fillna(0, [*_FOLD_COUNTS, "f1_1"]))
+
+    fitted_on = map_concurrently(spark, without_fold, [0, *fold_nos], at_once)
+    summed_f1 = dict.fromkeys(sorted(depths), Fraction(0))
+    folds = measured(list(product(summed_f1, fold_nos)))
+    for fold in folds.collect():
+        summed_f1[fold.max_depth] += Fraction(2 * fold.tp, 2 * fold.tp + fold.fp + fold.fn)
+    best = max(summed_f1, key=summed_f1.get)
+    results = folds.unionByName(measured([(best, 0)]))
+    return results.withColumn("chosen", F.col("max_depth") == best).select(*_FOLD_TYPES)

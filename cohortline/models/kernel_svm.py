@@ -18,16 +18,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
-from cohortline.models.training import ClassSizes, as_vector, in_training_order, label_column, row_identity
-from cohortline.operators.calibration import fit_sigmoids, sigmoid
+from cohortline.models.budget import BUDGET
+from cohortline.models.training import (
+    PARTITION_ROWS,
+    ClassSizes,
+    as_vector,
+    in_training_order,
+    label_column,
+    row_identity,
+)
+from cohortline.operators.calibration import sigmoid
 from cohortline.operators.encoding import Encoder
+from cohortline.operators.evaluation import is_labelled
 from cohortline.operators.geometry import radial_kernel
-from cohortline.runtime import fix_layout
+from cohortline.operators.logistic import fit_logistic
+from cohortline.report import log
+from cohortline.runtime import fix_layout, materialize
 
 # Directions in which the landmarks vary less than this share of their widest are only rounding noise.
 MIN_EIGENVALUE_SHARE = 1e-8
 
 
+def _drawn(train: DataFrame, n_rows: int, seed: int) -> DataFrame:
+    """The same pseudorandom rows on every run."""
+    return train.orderBy(F.xxhash64(F.lit(seed), *row_identity(train)), *row_identity(train)).limit(n_rows)
+
+
 @dataclass(frozen=True)
 class KernelMap:
     """Maps rows to coordinates whose inner product approximates exp(-gamma * squared distance)."""
@@ -46,8 +62,7 @@ class KernelMap:
         variance = statistics.fmean(squares) - statistics.fmean(means) ** 2
         gamma = 1 / (len(encoded) * variance) if variance > 0 else 1.0
 
-        drawn = train.orderBy(F.xxhash64(F.lit(seed), *row_identity(train)), *row_identity(train)).limit(n_landmarks)
-        landmarks = np.array(drawn.select(*encoded).collect())
+        landmarks = np.array(_drawn(train, n_landmarks, seed).select(*encoded).collect())
         spreads, directions = np.linalg.eigh(radial_kernel(landmarks, landmarks, gamma))
         kept = spreads > MIN_EIGENVALUE_SHARE * spreads.max()
         return cls(encoder, gamma, landmarks, directions[:, kept] / np.sqrt(spreads[kept]))
@@ -78,26 +93,40 @@ class KernelMap:
 
 @dataclass(frozen=True)
 class KernelSvm:
-    """The settings of the classifier: the hinge-loss ``cost`` C, the number of landmarks, and when to stop."""
+    """The settings of the classifier: the hinge-loss ``cost`` C, the number of landmarks, and when to stop.
+
+    A fit caches one number per landmark and row. To bound that, set ``max_fit_rows``: the classifier is
+    then fitted on a random sample of so many labelled rows. By default it is fitted on all of them.
+    """
 
     cost: float = 1.0
     n_landmarks: int = 256
     tolerance: float = 1e-3
     max_iterations: int = 100
     seed: int = SEED
+    max_fit_rows: int | None = None
+    partition_rows: int = PARTITION_ROWS
 
     def fit(self, train: DataFrame, features: Features) -> FittedSvm:
+        if self.max_fit_rows is not None:
+            train = materialize(_drawn(train.where(is_labelled()), self.max_fit_rows, self.seed))
         sizes = ClassSizes.of(train).require_rows()
         # The basis magnifies rounding in the means, so those too are summed in a repeatable order.
-        train = fix_layout(in_training_order(train, sizes.partitions()))
+        train = fix_layout(in_training_order(train, sizes.partitions(partition_rows=self.partition_rows)))
         mapping = KernelMap.fit(train, features, self.n_landmarks, self.seed)
         penalty = 1 / (self.cost * sizes.n_rows)
         estimator = LinearSVC(regParam=penalty, tol=self.tolerance, maxIter=self.max_iterations, standardization=False)
-        plane = estimator.fit(train.select(mapping.vector(), label_column()))
+        with BUDGET.admit(sizes.n_rows):
+            plane = estimator.fit(train.select(mapping.vector(), label_column()))
+        if plane.summary().totalIterations >= self.max_iterations:
+            log.warning("the SVM has not converged after %d iterations; raise max_iterations", self.max_iterations)
+
         margin = mapping.dot(plane.coefficients.toArray()) + plane.intercept
-        margins = train.select(F.lit("svm").alias("model_name"), "target", margin.alias("proba"))
-        calibration = fit_sigmoids(margins, ["model_name"]).first()
-        return FittedSvm(margin, calibration.slope, calibration.intercept)
+        # Platt's softened labels keep the sigmoid finite even if the margins separate the classes.
+        ones, zeros = (sizes.positives + 1) / (sizes.positives + 2), 1 / (sizes.negatives + 2)
+        label = F.when(F.col("target") == 1, ones).otherwise(zeros)
+        line, _ = fit_logistic(train, [margin, F.lit(1.0)], label, penalties=[0, 0], start=[1, 0])
+        return FittedSvm(margin, *line.tolist())
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
 from cohortline.functions.arithmetic import ratio_or_zero
-from cohortline.models.training import ClassSizes, fits_at_once
-from cohortline.models.trees import MAX_DEPTH, Forest
+from cohortline.models.budget import fits_at_once
+from cohortline.models.training import ClassSizes
+from cohortline.models.trees import MAX_DEPTH, MAX_GROVES, Forest
 from cohortline.models.verdicts import CONFIRMED, REJECTED, TENTATIVE, Scoreboard
 from cohortline.operators import evaluation
 from cohortline.operators.frames import small_frame, union_by_name
@@ -50,10 +51,15 @@ class ShadowTest:
         sizes = ClassSizes.of(train)
         board = Scoreboard(features, self.alpha, self.max_rounds, self.patience)
         evidence = []
-        while sizes.has_both and (rounds := board.certain_rounds()):
+        at_once = fits_at_once(sizes.n_rows)
+        # Cores that would be idle fit further rounds on the guess that no feature drops out before them.
+        n_ahead = min(at_once, spark.sparkContext.defaultParallelism // sizes.partitions(MAX_GROVES))
+        while sizes.has_both and (certain := board.certain_rounds()):
             in_play = board.in_play
-            fit_round = partial(self._importances, train, sizes, in_play)
-            for shares in map_concurrently(spark, fit_round, rounds, fits_at_once(sizes.n_rows)):
+            rounds = range(certain.start, max(certain.stop, min(certain.start + n_ahead, board.last_round + 1)))
+            for shares in map_concurrently(spark, partial(self._importances, train, sizes, in_play), rounds, at_once):
+                if board.in_play != in_play or not board.certain_rounds():
+                    break
                 best_shadow = max(shares[shadow_name(name)] for name in in_play)
                 winners = {name for name in in_play if shares[name] > best_shadow}
                 board.record(winners)

@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from cohortline.catalog import Features
 from cohortline.errors import UnusableInputError
 from cohortline.operators.evaluation import class_counters, is_labelled
-from cohortline.runtime import MAX_CONCURRENT_JOBS
 
-MAX_PARTITION_ROWS = 1_000_000
-MAX_CONCURRENT_ROWS = 1_000_000
+PARTITION_ROWS = 50_000
 
 # Telling MLlib that there are two classes spares it a pass to find out.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -53,13 +51,13 @@ class ClassSizes:
     def has_both(self) -> bool:
         return self.positives > 0 and self.negatives > 0
 
-    def partitions(self, n_fits: int = 1) -> int:
-        """How many partitions to train on when ``n_fits`` models share the cluster.
+    def partitions(self, n_fits: int = 1, partition_rows: int = PARTITION_ROWS) -> int:
+        """How many partitions, of at most ``partition_rows``, to train on when ``n_fits`` models share the cluster.
 
         MLlib draws its bootstrap samples per partition, so this depends on the data alone and not on
         the cluster. Every partition adds a set of histograms to merge, hence the square root.
         """
-        return max(2, math.isqrt(self.n_rows) // (32 * n_fits), math.ceil(self.n_rows / MAX_PARTITION_ROWS))
+        return max(2, math.isqrt(self.n_rows) // (32 * n_fits), math.ceil(self.n_rows / partition_rows))
 
     def balanced_weight(self) -> Column:
         """The row weight n / 2c that gives both classes the same total.
@@ -76,15 +74,6 @@ class ClassSizes:
         return self
 
 
-def fits_at_once(n_rows: int) -> int:
-    """How many independent models of so many rows to fit side by side.
-
-    Small fits mostly wait between their stages. A large one fills the cluster alone, and each
-    further one would only cache another copy of the rows.
-    """
-    return max(1, min(MAX_CONCURRENT_JOBS, MAX_CONCURRENT_ROWS // max(n_rows, 1)))
-
-
 def row_identity(train: DataFrame) -> list[str]:
     """The columns that tell real and synthetic training rows apart."""
     return [name for name in ("row_id", "synthetic_no") if name in train.columns] or train.columns

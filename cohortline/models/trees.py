@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
-from cohortline.models.training import ClassSizes, feature_vector, in_training_order, label_column, with_prediction
+from cohortline.models.budget import BUDGET
+from cohortline.models.training import (
+    PARTITION_ROWS,
+    ClassSizes,
+    feature_vector,
+    in_training_order,
+    label_column,
+    with_prediction,
+)
 from cohortline.runtime import cached, fix_layout, map_concurrently
 
 MAX_DEPTH = 30
 MAX_GROVES = 4
 MIN_GROVE_TREES = 25
 
-# A deep tree would otherwise grow with the data, and every scoring task receives the whole forest.
-MAX_LEAVES = 2**15
-
 # More levels than the study's usual forests have, for which a checkpoint would come too late to help.
 LEVELS_PER_CHECKPOINT = 12
 
@@ -51,14 +56,16 @@ class TreeEnsemble:
 class Forest:
     """A random forest that tries the square root of the features at each split.
 
-    Its trees are independent, so they are fitted as a few groves side by side. That keeps as many
-    cores busy with fewer partitions, and every partition costs one histogram per node to merge.
+    Its trees are independent, so they are fitted as a few groves, side by side as far as the budget of
+    fits allows. That keeps as many cores busy with fewer partitions, and every partition costs one
+    histogram per node to merge. The trees grow alike whatever the number of rows.
     """
 
     trees: int = 200
     depth: int = 10
     balance_classes: bool = False
     seed: int = SEED
+    partition_rows: int = PARTITION_ROWS
 
     @property
     def n_groves(self) -> int:
@@ -66,7 +73,8 @@ class Forest:
 
     def fit(self, train: DataFrame, features: Features, sizes: ClassSizes | None = None) -> TreeEnsemble:
         sizes = (sizes or ClassSizes.of(train)).require_rows()
-        return self.fit_ordered(in_training_order(train, sizes.partitions(self.n_groves)), features.names, sizes)
+        ordered = in_training_order(train, sizes.partitions(self.n_groves, self.partition_rows))
+        return self.fit_ordered(ordered, features.names, sizes)
 
     def fit_ordered(self, train: DataFrame, names: Sequence[str], sizes: ClassSizes) -> TreeEnsemble:
         """Fit on rows that are already counted and in a repeatable order."""
@@ -75,7 +83,6 @@ class Forest:
             grove = RandomForestClassifier(
                 numTrees=len(range(number, self.trees, self.n_groves)),
                 maxDepth=self.depth,
-                minInstancesPerNode=math.ceil(sizes.n_rows / MAX_LEAVES) if 2**self.depth > MAX_LEAVES else 1,
                 featureSubsetStrategy=str(math.isqrt(len(names))),
                 weightCol="weight",
                 # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
@@ -92,8 +99,9 @@ class Forest:
             return grove.copy()
 
         weight = sizes.balanced_weight() if self.balance_classes else F.lit(1.0)
-        with cached(train.select(feature_vector(names), label_column(), weight.alias("weight"))) as examples:
-            groves = map_concurrently(train.sparkSession, fit_grove, range(self.n_groves))
+        examples = train.select(feature_vector(names), label_column(), weight.alias("weight"))
+        with BUDGET.admit(sizes.n_rows, self.n_groves) as at_once, cached(examples):
+            groves = map_concurrently(train.sparkSession, fit_grove, range(self.n_groves), at_once)
         return TreeEnsemble(PipelineModel(groves), tuple(names))
 
 
@@ -105,9 +113,12 @@ class Boosting:
     depth: int = 3
     learning_rate: float = 0.1
     seed: int = SEED
+    partition_rows: int = PARTITION_ROWS
 
     def fit(self, train: DataFrame, features: Features) -> TreeEnsemble:
-        ordered = in_training_order(train, ClassSizes.of(train).require_rows().partitions())
+        sizes = ClassSizes.of(train).require_rows()
+        ordered = in_training_order(train, sizes.partitions(partition_rows=self.partition_rows))
         examples = fix_layout(ordered.select(feature_vector(features.names), label_column()))
         estimator = GBTClassifier(maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, seed=self.seed)
-        return TreeEnsemble(PipelineModel([estimator.fit(examples)]), features.names)
+        with BUDGET.admit(sizes.n_rows):
+            return TreeEnsemble(PipelineModel([estimator.fit(examples)]), features.names)

@@ -40,6 +40,11 @@ class Scoreboard:
         """The features that take part in the next round."""
         return [name for name, verdict in self.verdicts.items() if verdict != REJECTED]
 
+    @property
+    def last_round(self) -> int:
+        """The round after which the test stops unless a verdict changes before."""
+        return min(self.max_rounds, self._last_change + self.patience)
+
     def record(self, winners: set[str]) -> None:
         """Count one round in which ``winners`` beat the best shadow, and settle what can be settled."""
         self.round_no += 1
@@ -63,7 +68,7 @@ class Scoreboard:
         open_hits = [self.hits[name] for name, verdict in self.verdicts.items() if verdict == TENTATIVE]
         if not open_hits:
             return range(0)
-        first, final = self.round_no + 1, min(self.max_rounds, self._last_change + self.patience)
+        first, final = self.round_no + 1, self.last_round
         lopsided = min(min(open_hits), self.round_no - min(open_hits))
         last = next((n for n in range(first, final) if at_most(lopsided, n) * n <= self.alpha), final)
         return range(first, last + 1)

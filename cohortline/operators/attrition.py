@@ -30,15 +30,23 @@ def _steps_per_year(per_key: DataFrame, base_size: Column, steps: Sequence[dict[
     return per_year.where(F.col("size") > 0).select("anio", F.inline("steps"))
 
 
+def _history_counters(histories: DataFrame) -> tuple[DataFrame, dict[str, Column | int]]:
+    """Counters of all histories, of the ``labelled`` ones, and of those that each filter is the first to exclude."""
+    outcome = F.col("outcome")
+    excluded = {reason: outcome == reason for reason in eligibility.history_filters()}
+    counters = {"histories": 1, "labelled": outcome == eligibility.KEPT, **excluded}
+    return histories.withColumn("outcome", eligibility.history_outcome()), counters
+
+
 def filter_attrition(histories: DataFrame, women: DataFrame) -> DataFrame:
     """Per year and ordered filter, the history-interview pairs that reach it, fail it and pass it."""
+    interviews = women.dropna(subset="caseid"), {"women": 1, "of_age": eligibility.of_childbearing_age()}
+    return filter_steps(tally(WOMAN_KEY, _history_counters(histories.dropna(subset="caseid")), interviews))
+
+
+def filter_steps(per_woman: DataFrame) -> DataFrame:
+    """:func:`filter_attrition` from a :func:`woman_tally`."""
     reasons = list(eligibility.history_filters())
-    judged = histories.dropna(subset="caseid").withColumn("outcome", eligibility.history_outcome())
-    per_woman = tally(
-        WOMAN_KEY,
-        (judged, {"histories": 1} | {reason: F.col("outcome") == reason for reason in reasons}),
-        (women.dropna(subset="caseid"), {"women": 1, "of_age": eligibility.of_childbearing_age()}),
-    )
     surviving = F.col("histories")
     sizes = [surviving * F.col("women"), surviving * F.col("of_age")]
     for reason in reasons:
@@ -62,30 +70,65 @@ def _with_examinations(interviews: DataFrame, women: DataFrame, health: DataFram
     return look_up(interviews, per_person, PERSON_KEY, "left", person_keys(women)).fillna({"examinations": 0})
 
 
-def join_attrition(modules: Modules) -> DataFrame:
-    """Per year and module join of the cohort, the rows and distinct women before and after it."""
+def _tally_modules(modules: Modules, women: DataFrame, **more_counters: Column) -> DataFrame:
     parts = cohort_parts(modules)
-    of_age = F.col("of_age")
-    women = by_person(modules["women"]).select("caseid", *PERSON_KEY, eligibility.of_childbearing_age().alias("of_age"))
-    per_woman = tally(
+    return tally(
         WOMAN_KEY,
-        (modules["histories"], {"histories": 1, "labelled": eligibility.history_outcome() == eligibility.KEPT}),
-        (
-            _with_examinations(women.dropna(subset="caseid"), modules["women"], modules["health"]),
-            {"women": 1, "of_age": of_age, "examined": F.when(of_age, F.col("examinations"))},
-        ),
+        _history_counters(modules["histories"]),
+        (women.dropna(subset="caseid"), {"women": 1, "of_age": eligibility.of_childbearing_age(), **more_counters}),
         (parts["marital"], {"marital": 1}),
         (parts["pregnancies"], {"pregnancies": 1}),
     )
-    eligible = F.col("labelled") * of_age
-    with_marital = eligible * F.col("marital")
-    with_pregnancy = with_marital * F.col("pregnancies")
-    joins = {
-        "women": (F.col("histories"), F.col("histories") * F.col("women")),
-        "marital": (eligible, with_marital),
-        "pregnancies": (with_marital, with_pregnancy),
-        "health": (with_pregnancy, F.col("labelled") * F.col("marital") * F.col("pregnancies") * F.col("examined")),
+
+
+def woman_tally(modules: Modules) -> DataFrame:
+    """Per woman, her rows in every module and what the filters make of them: one shuffle for both reports."""
+    women = by_person(modules["women"]).select("caseid", *PERSON_KEY, "v012")
+    women = _with_examinations(women, modules["women"], modules["health"])
+    return _tally_modules(modules, women, examined=F.when(eligibility.of_childbearing_age(), F.col("examinations")))
+
+
+def _join_sides() -> dict[str, tuple[Column, Column]]:
+    """For each join on the woman, how many of her rows meet in it from the left and from the right."""
+    eligible = F.col("labelled") * F.col("of_age")
+    return {
+        "women": (F.col("histories"), F.col("women")),
+        "marital": (eligible, F.col("marital")),
+        "pregnancies": (eligible * F.col("marital"), F.col("pregnancies")),
     }
+
+
+def join_violations(modules: Modules) -> DataFrame:
+    """Per year and module join of the cohort, the keys that both sides have and one of them has more than once.
+
+    The left side of a join is the unchecked result so far, so a repeated row shows in the later joins too.
+    """
+    steps = [
+        {"step_no": number, "module_name": name, "join_key": F.col("caseid"), "left_rows": left, "right_rows": right}
+        for number, (name, (left, right)) in enumerate(_join_sides().items(), start=1)
+    ]
+    by_woman = _tally_modules(modules, modules["women"]).select("anio", rows_of(steps))
+    per_person = tally(
+        PERSON_KEY,
+        (examination_weights(modules), {"left_rows": F.col("n_no_loss") + F.col("n_loss")}),
+        (by_person(modules["health"]), {"right_rows": 1}),
+    )
+    last_step = {"step_no": 4, "module_name": "health", "join_key": F.concat_ws(":", "household", "line_no")}
+    left, right = F.col("left_rows"), F.col("right_rows")
+    keys = by_woman.unionByName(per_person.select("anio", *named(last_step), left, right))
+    return keys.withColumn("joined_rows", left * right).where(F.col("joined_rows") > 1)
+
+
+def join_attrition(modules: Modules) -> DataFrame:
+    """Per year and module join of the cohort, the rows and distinct women before and after it."""
+    return join_steps(woman_tally(modules))
+
+
+def join_steps(per_woman: DataFrame) -> DataFrame:
+    """:func:`join_attrition` from a :func:`woman_tally`."""
+    joins = {name: (left, left * right) for name, (left, right) in _join_sides().items()}
+    examined = F.col("labelled") * F.col("marital") * F.col("pregnancies") * F.col("examined")
+    joins["health"] = (joins["pregnancies"][1], examined)
     identified = F.col("caseid").isNotNull()
     steps = [
         {

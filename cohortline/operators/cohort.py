@@ -17,13 +17,18 @@ from cohortline.catalog import COHORT_ANSWERS, COHORT_TYPES, PERSON_KEY, WOMAN_K
 from cohortline.operators.eligibility import eligible_women, labelled_histories
 from cohortline.operators.frames import computed_once, tally
 from cohortline.operators.linkage import HotKeys, find_hot_keys, link, look_up
-from cohortline.runtime import materialize, run_concurrently
+from cohortline.runtime import collect_summary, materialize, run_concurrently
 
 Modules = Mapping[str, DataFrame]
 
 _LINE_COLUMNS = {"v003": "line_no", "qsnumero": "line_no"}
 
 
+def years_of(modules: Modules) -> list[int]:
+    """The years of the histories module, which are all that can have a cohort."""
+    return sorted(year for (year,) in collect_summary(modules["histories"].select("anio").distinct(), "years"))
+
+
 def by_person(module: DataFrame) -> DataFrame:
     """The women or health module with its household line under the common name ``line_no``."""
     return computed_once(module, "household").withColumnsRenamed(_LINE_COLUMNS)

@@ -84,7 +84,8 @@ def score_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     return predictions.where(is_scored()).groupBy(*by, "proba").agg(*class_counters())
 
 
-def _score_ladder(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_ladder(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The :func:`score_counts` with each class's count below the score and in all."""
     return running_totals(score_counts(predictions, by), by, ["proba"], ["positives", "negatives"])
 
 
@@ -101,7 +102,7 @@ def _share_of_pairs(doubled_wins: Column) -> Column:
 def roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact area under the ROC curve per group, ties counting half; null if a class is absent."""
     return (
-        _score_ladder(predictions, by)
+        score_ladder(predictions, by)
         .groupBy(*by)
         .agg(
             F.sum("positives").alias("n_positive"),
@@ -157,7 +158,7 @@ def threshold_curve(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """ROC and precision-recall points at every distinct score; ``best`` marks the highest cut with the top F1."""
     positives, negatives, tp, fp = map(F.col, ("positives_total", "negatives_total", "tp", "fp"))
     curve = materialize(
-        _score_ladder(predictions, by)
+        score_ladder(predictions, by)
         .withColumns({"tp": positives - F.col("positives_before"), "fp": negatives - F.col("negatives_before")})
         .select(
             *by,

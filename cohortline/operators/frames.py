@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from cohortline.functions.arithmetic import total
 from cohortline.functions.cells import quoted
+from cohortline.runtime import is_derived
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -42,8 +43,9 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
 
     Otherwise the optimizer copies a column's expression into every condition that names it, and a
     text is parsed again for each. It does not look through a generator, here one of a single row.
+    Stored columns are left alone, so that conditions on them still reach the scan.
     """
-    for name in names:
+    for name in [name for name in names if is_derived(rows, name)]:
         rows = rows.withColumn(name, F.expr(f"explode(array({quoted(name)}))"))
     return rows
 

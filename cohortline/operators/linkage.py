@@ -1,16 +1,18 @@
-"""Equi-joins that stay balanced when a few keys hold much of a table.
+"""Equi-joins that stay balanced when a few keys hold much of a table, or would make much of the result.
 
-Adaptive execution can split a skewed partition only where a join reads two shuffles directly. It
-cannot help a chain of joins on one key, a join to an aggregate, or a stream. So the heavy keys are
-looked up first, with a fixed-size sketch over a sample of the key columns, and only those keys are
-salted. The sample affects nothing but the speed: without heavy keys every function here is the
-plain join.
+Adaptive execution can split a skewed partition only where a join reads two shuffles directly, and it
+judges by input size alone. It cannot help a chain of joins on one key, a join to an aggregate, a
+stream, or a key whose few thousand rows a side multiply into millions. So the heavy keys are looked
+up first, in a sample of the key columns, and only those keys are salted. The sample affects nothing
+but the speed: without heavy keys every function here is the plain join.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +22,12 @@ from cohortline.functions.cells import quoted
 from cohortline.operators.frames import union_by_name
 from cohortline.runtime import estimated_bytes, materialize_counted, shuffle_partitions
 
-MAX_HOT_KEYS = 256
-SKETCH_SIZE = 8_192
+MAX_HOT_KEYS = 1_024
 MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 2
-MIN_SAMPLE_SHARE = 1e-3
+MAX_CELLS_PER_PARTITION = 8
+MIN_SAMPLE_SHARE = 1e-2
+MIN_SAMPLED_ROWS = 8
 SAMPLE_BYTES = 2**18
 MAX_BROADCAST_ROWS = 10_000
 
@@ -34,46 +37,74 @@ HotKeys = Mapping[int, int]
 _LEFT_SLICE, _RIGHT_SLICE, _REAL = "_left_slice", "_right_slice", "_real"
 
 
+def _grid(sizes: Sequence[float], n_cells: float) -> list[int]:
+    """Slices per side that make at least ``n_cells`` cells. Cutting the longest slices first copies the fewest rows."""
+    slices = [1] * len(sizes)
+    while math.prod(slices) < n_cells:
+        slices[max(range(len(sizes)), key=lambda side: sizes[side] / slices[side])] += 1
+    return slices
+
+
 def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> list[HotKeys]:
-    """For each table of a join, the keys with more than half a shuffle partition's fair share of its rows.
+    """For each table of a join, how to slice the keys that make more than half a partition's fair share of rows.
 
-    Incomplete keys count only in the first table of a ``left`` join, as the others lose those rows.
+    A key makes the product of its rows in all tables. Where a sample may have missed some of them
+    the estimate errs high, since needless slices only copy a few rows. Incomplete keys count only in
+    the first table of a ``left`` join, as the others lose those rows.
     """
-    shares, samples = [], []
+    shares, samples, sides = [], [], [f"side_{side}" for side in range(len(tables))]
     for side, table in enumerate(tables):
         table = table.select(*keys)
         shares.append(min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / (estimated_bytes(table) + 1))))
         sample = table.sample(shares[side], seed=side)
         if side or how != "left":
             sample = sample.dropna()
-        samples.append(sample.select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("digest")))
-    digests = union_by_name(samples)
-    heaviest = F.expr(f"approx_top_k(digest, {MAX_HOT_KEYS}, {SKETCH_SIZE})")
-    partitions = shuffle_partitions(digests.sparkSession)
-    hot_keys: list[HotKeys] = [{} for _ in tables]
-    for side, n_sampled, counts in digests.groupBy("side").agg(F.count("*"), heaviest).collect():
-        per_slice = max(MIN_SLICE_ROWS * shares[side], n_sampled / (SLICES_PER_PARTITION * partitions))
-        hot_keys[side] = {digest: math.ceil(count / per_slice) for digest, count in counts if count > per_slice}
+        samples.append(sample.select(F.xxhash64(*keys).alias("digest"), F.lit(1).alias(sides[side])))
+    counts = union_by_name(samples).rollup("digest").agg(*[F.count(side).alias(side) for side in sides])
+    sizes = [F.greatest((F.col(side) + 1 - share) / share, F.lit(1.0)) for side, share in zip(sides, shares)]
+    made = reduce(operator.mul, sizes)
+    repeated = counts.where((sum(map(F.col, sides)) >= min(MIN_SAMPLED_ROWS, MIN_SLICE_ROWS)) & (made > MIN_SLICE_ROWS))
+    # The grand total of the rollup comes first.
+    heaviest = repeated.orderBy(made.desc(), "digest").select("digest", *sizes).limit(MAX_HOT_KEYS + 1).collect()
+    largest_table = max(heaviest.pop(0)[1:]) if heaviest else 0
+
+    partitions = shuffle_partitions(counts.sparkSession)
+    hot_keys: list[dict[int, int]] = [{} for _ in tables]
+    per_cell = max(MIN_SLICE_ROWS, largest_table / (SLICES_PER_PARTITION * partitions))
+    for digest, *rows in heaviest:
+        n_cells = min(math.prod(rows) / per_cell, MAX_CELLS_PER_PARTITION * partitions)
+        for hot, n_slices in zip(hot_keys, _grid(rows, n_cells)):
+            if n_slices > 1:
+                hot[digest] = n_slices
     return hot_keys
 
 
 def _slice_count(keys: Sequence[str], hot: HotKeys) -> Column:
     """Into how many slices the row's key is cut; null for an ordinary key."""
-    if not hot:
-        return F.lit(None).cast("int")
     digest = f"xxhash64({', '.join(map(quoted, keys))})"
     entries = ", ".join(f"{key}L, {slices}" for key, slices in hot.items())
     return F.expr(f"if({digest} IN ({', '.join(map(str, hot))}), map({entries})[{digest}], NULL)")
 
 
-def _in_one_slice(rows: DataFrame, name: str, n_slices: Column) -> DataFrame:
-    # The input partition spreads identical rows and, unlike a random number, is the same in a retried task.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return rows.withColumn(name, F.when(n_slices.isNull(), 0).otherwise(F.pmod(salt, n_slices).cast("int")))
-
-
-def _in_every_slice(rows: DataFrame, name: str, n_slices: Column) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.coalesce(F.sequence(F.lit(0), n_slices - 1), F.array(F.lit(0)))))
+def _in_one_slice(rows: DataFrame, name: str, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Deal the rows of each heavy key over its slices, in the same way if a task is retried."""
+    if not hot:
+        return rows
+    n_slices = _slice_count(keys, hot)
+    hashable = [quoted(column) for column, kind in rows.dtypes if "map<" not in kind]
+    salt = F.xxhash64(F.spark_partition_id(), *hashable)
+    if not rows.isStreaming:
+        # Sorted by content, even identical rows have positions that do not depend on the order they came in.
+        rows = rows.sortWithinPartitions(F.when(n_slices.isNotNull(), F.xxhash64(*hashable)))
+        salt = F.xxhash64(F.monotonically_increasing_id())
+    return rows.withColumn(name, salt).withColumn(name, F.coalesce(F.pmod(name, n_slices), F.lit(0)).cast("int"))
+
+
+def _in_every_slice(rows: DataFrame, name: str, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    if not hot:
+        return rows
+    slices = F.sequence(F.lit(0), _slice_count(keys, hot) - 1)
+    return rows.withColumn(name, F.explode(F.coalesce(slices, F.array(F.lit(0)))))
 
 
 def salted_join(
@@ -89,19 +120,23 @@ def salted_join(
         return left.join(right, keys, how)
     if left.select(keys).dtypes != right.select(keys).dtypes:
         raise UnusableInputError(f"the join keys {', '.join(keys)} must have the same types on both sides")
-    n_left, n_right = _slice_count(keys, left_hot), _slice_count(keys, right_hot)
-    cell = [*keys, _LEFT_SLICE, _RIGHT_SLICE]
-    left_grid = _in_every_slice(_in_one_slice(left, _LEFT_SLICE, n_left), _RIGHT_SLICE, n_right)
-    right_grid = _in_one_slice(right, _RIGHT_SLICE, n_right).withColumn(_REAL, F.lit(True))
+    cell = keys + [name for name, hot in ((_LEFT_SLICE, left_hot), (_RIGHT_SLICE, right_hot)) if hot]
+    left_grid = _in_every_slice(_in_one_slice(left, _LEFT_SLICE, keys, left_hot), _RIGHT_SLICE, keys, right_hot)
+    right_grid = _in_one_slice(right, _RIGHT_SLICE, keys, right_hot).withColumn(_REAL, F.lit(True))
     needs_placeholders = how == "left" and bool(right_hot)
     if needs_placeholders:
         # A copy that finds its slice empty must not pass for a row without a partner, so every slice
         # of a key that does occur gets a placeholder. Of a row without a partner one copy is kept.
-        placeholders = right.where(n_right.isNotNull()).select(*keys, F.lit(False).alias(_REAL)).distinct()
-        right_grid = union_by_name([right_grid, _in_every_slice(placeholders, _RIGHT_SLICE, n_right)])
-    # Repeated keys compress so well that a large table can look small enough to broadcast, and then
-    # one task would produce all pairs of a heavy key.
-    joined = left_grid.join(_in_every_slice(right_grid, _LEFT_SLICE, n_left).hint("merge"), cell, how)
+        heavy = right.where(_slice_count(keys, right_hot).isNotNull())
+        placeholders = heavy.select(*keys, F.lit(False).alias(_REAL)).distinct()
+        right_grid = union_by_name([right_grid, _in_every_slice(placeholders, _RIGHT_SLICE, keys, right_hot)])
+    right_grid = _in_every_slice(right_grid, _LEFT_SLICE, keys, left_hot)
+    if not left.isStreaming:
+        # Few bytes can multiply into very many rows, so the tasks must not be merged by their input size.
+        n_tasks = shuffle_partitions(left.sparkSession)
+        left_grid, right_grid = (grid.repartition(n_tasks, *cell) for grid in (left_grid, right_grid))
+    # Nor may a side be broadcast because it looks small: one task would produce all pairs of a heavy key.
+    joined = left_grid.join(right_grid.hint("merge"), cell, how)
     if needs_placeholders:
         joined = joined.where(F.coalesce(_REAL, F.col(_RIGHT_SLICE) == 0))
     return joined.drop(_LEFT_SLICE, _RIGHT_SLICE, _REAL)
@@ -126,7 +161,7 @@ def link(
     for other, other_hot in zip(others, others_hot, strict=True):
         repeated = [name for name in other.columns if name in base.columns and name not in keys]
         base = salted_join(base, other.drop(*repeated).dropna(subset=list(keys)), keys, how, hot, other_hot)
-        hot = {digest: max(hot.get(digest, 1), other_hot.get(digest, 1)) for digest in {*hot, *other_hot}}
+        hot = {digest: hot.get(digest, 1) * other_hot.get(digest, 1) for digest in {*hot, *other_hot}}
     return base
 
 

@@ -40,7 +40,6 @@ MIN_CELL_ROWS = 8_192
 BLOCK_ROWS = 2**19
 MIN_SHARD_ROWS = 16_384
 MIN_SHARDS = 4
-CELLS_PER_PARTITION = 4
 MIN_CELLS, MAX_CELLS = 8, 65_536
 SAMPLE_PER_CELL = 48
 
@@ -85,7 +84,8 @@ class _Index:
 
     @classmethod
     def build(cls, sites: DataFrame, n_sites: int, metric: Metric, k: int) -> _Index:
-        for_balance = min(n_sites // MIN_CELL_ROWS, CELLS_PER_PARTITION * shuffle_partitions(sites.sparkSession))
+        # The cells follow from the data alone, so that an approximate search finds the same in every session.
+        for_balance = min(n_sites // MIN_CELL_ROWS, math.isqrt(n_sites) // 16)
         for_memory = math.ceil(2 * n_sites / BLOCK_ROWS)
         n_cells = min(max(for_balance, for_memory, MIN_CELLS), MAX_CELLS)
         sample_size = n_cells * max(SAMPLE_PER_CELL, 4 * k)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortline.catalog import SEED
 from cohortline.errors import UnusableInputError
 from cohortline.functions.draws import random_bits
+from cohortline.operators.ordering import running_totals
 from cohortline.runtime import collect_summary
 
 TEST_SHARE = Fraction(3, 10)
@@ -103,3 +104,10 @@ def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_at_year(rows: DataFrame, first_test_year: int) -> DataFrame:
     """Rows with a ``subset`` that holds out the given year and all later ones."""
     return rows.withColumn("subset", F.when(F.col("anio") < first_test_year, TRAIN).otherwise(TEST))
+
+
+def with_folds(rows: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
+    """Deal each class's rows at random into ``fold_no`` 1 to ``n_folds``, evenly and with leftovers to the lowest."""
+    drawn = rows.withColumns({"draw": random_bits(F.col("row_id"), seed, "fold"), "dealt": F.lit(1)})
+    fold_no = (F.col("dealt_before") % n_folds + 1).cast("int").alias("fold_no")
+    return running_totals(drawn, ["target"], ["draw"], ["dealt"]).select(*rows.columns, fold_no)

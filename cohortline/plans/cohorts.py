@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.catalog import COHORT_MODULES, WOMAN_KEY
 from cohortline.jobs.cohort_table import CohortTable, received_before
-from cohortline.jobs.enrichment import ATTACHABLE_MODULES, build_wide_file
+from cohortline.jobs.enrichment import ATTACHED_MODULES, build_wide_file
 from cohortline.jobs.unique_cohort import build_unique_cohort
+from cohortline.jobs.yearly_cohort import build_cohorts_from_tables, quarantine_path
 from cohortline.operators import attrition, cohort, eligibility
 from cohortline.runtime import scratch_folder
 from cohortline.sources.tables import read_modules, read_tables
@@ -39,6 +40,13 @@ def join_attrition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return attrition.join_attrition(read_modules(spark, data_dir, COHORT_MODULES))
 
 
+def strict_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys to repair after a cohort build that refuses every year in which a join is not one-to-one."""
+    output = scratch_folder(spark, "cohorts")
+    build_cohorts_from_tables(spark, read_modules(spark, data_dir, COHORT_MODULES), output, strict=True)
+    return spark.read.parquet(quarantine_path(output))
+
+
 def one_row_per_woman_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort with one row per woman; those whose repeated rows disagree are quarantined."""
     women, _ = build_unique_cohort(read_modules(spark, data_dir, COHORT_MODULES), scratch_folder(spark, "women"))
@@ -66,7 +74,7 @@ def null_key_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a chain of left joins would inflate the histories, and which module is to blame."""
-    modules = read_tables(spark, data_dir, ["histories", "women", *ATTACHABLE_MODULES])
+    modules = read_tables(spark, data_dir, ["histories", "women", *ATTACHED_MODULES])
     return attrition.left_join_fanout(modules.pop("histories"), modules)
 
 
@@ -82,8 +90,9 @@ def subsample_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide research file: every eligible woman with her pregnancies, marital status and siblings."""
-    modules = read_modules(spark, data_dir, ["histories", "women", *ATTACHABLE_MODULES])
-    wide, _ = build_wide_file(modules, scratch_folder(spark, "wide"))
+    modules = read_modules(spark, data_dir, ["histories", "women", *ATTACHED_MODULES])
+    answers = {name: module.drop("received_at") for name, module in modules.items()}
+    wide, _ = build_wide_file(answers, scratch_folder(spark, "wide"))
     return wide
 
 

@@ -153,3 +153,18 @@ WITH first_build AS (WITH {_FIRST_BUILD}, {LINKAGE_STEPS} SELECT {COHORT_COLUMNS
 rebuilt AS (SELECT * FROM ({LINKED_COHORT_SQL}) WHERE anio = 2024)
 SELECT * FROM first_build ANTI JOIN rebuilt USING (anio) UNION ALL SELECT * FROM rebuilt
 """
+
+JOIN_VIOLATIONS_SQL = _LINKED + union_all(
+    f"""SELECT anio, {step_no} AS step_no, '{module}' AS module_name, join_key, left_rows, right_rows,
+           left_rows * right_rows AS joined_rows
+        FROM (SELECT anio, {left_key} AS join_key, count(*) AS left_rows FROM {left} GROUP BY ALL)
+        JOIN (SELECT anio, {right_key} AS join_key, count(*) AS right_rows FROM {right} GROUP BY ALL)
+            USING (anio, join_key)
+        WHERE left_rows > 1 OR right_rows > 1"""
+    for step_no, module, left, left_key, right, right_key in [
+        (1, "women", "h", "caseid", "w", "caseid"),
+        (2, "marital", "eligible", "caseid", "m", "caseid"),
+        (3, "pregnancies", "with_marital", "caseid", "p WHERE midx = 1", "caseid"),
+        (4, "health", "with_pregnancy", "household || ':' || v003", "x", "household || ':' || qsnumero"),
+    ]
+)

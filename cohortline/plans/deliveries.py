@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.catalog import COHORT_MODULES, MODULE_TYPES, PROGRAMMES
-from cohortline.jobs import ingest, yearly_cohort
+from cohortline.jobs import full_file, ingest, yearly_cohort
 from cohortline.operators import file_audits, programmes
-from cohortline.runtime import scratch_folder
+from cohortline.runtime import releases_intermediates, scratch_folder, temporary_folder
 from cohortline.sources.datasets import store
 from cohortline.sources.deliveries import delivered_years, lay_out_files, read_delivery_tables
 from cohortline.sources.layouts import files_of
@@ -17,11 +17,12 @@ from cohortline.sources.records import parse_records
 def unpack_delivery(spark: SparkSession, data_dir: str, *modules: str) -> str:
     """Lay the files of some modules out in a new folder, as the file-based jobs expect them."""
     files, lines = read_delivery_tables(spark, data_dir)
-    folder = scratch_folder(spark, "delivery")
+    folder = temporary_folder(spark)
     lay_out_files(files_of(files, *modules), lines, folder)
     return folder
 
 
+@releases_intermediates
 def yearly_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled cohorts of all complete years, built from their CSV files and read back from CSV."""
     delivery, output = unpack_delivery(spark, data_dir, *COHORT_MODULES), scratch_folder(spark, "cohorts")
@@ -29,6 +30,7 @@ def yearly_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_cohort.read_cohorts(spark, output)
 
 
+@releases_intermediates
 def load_module_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all five modules from their CSV files into typed tables, and show the health table."""
     delivery = unpack_delivery(spark, data_dir, *COHORT_MODULES)
@@ -36,6 +38,14 @@ def load_module_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["health"].select("anio", *["household" if c == "hhid" else c for c in MODULE_TYPES["health"]])
 
 
+@releases_intermediates
+def all_columns_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every eligible woman with every column of every file of her year that can be linked, given as arrays."""
+    files = lay_out_files(*read_delivery_tables(spark, data_dir), temporary_folder(spark))
+    rows, _ = full_file.build_full_files(spark, files, scratch_folder(spark, "full"))
+    return rows
+
+
 def file_layout_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file's separator, columns and size, and the columns it lacks against other years."""
     return file_audits.layout_inventory(*read_delivery_tables(spark, data_dir))
@@ -52,6 +62,7 @@ def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(malformed, scratch_folder(spark, "quarantine"))
 
 
+@releases_intermediates
 def programme_members_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of all three social programmes and all years, loaded from CSV files into one table."""
     delivery = unpack_delivery(spark, data_dir, *PROGRAMMES)

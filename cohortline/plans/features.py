@@ -15,12 +15,14 @@ from cohortline.catalog import (
     MODEL_FEATURES,
 )
 from cohortline.jobs import preparation
-from cohortline.operators import diagnostics, imputation, profiling
+from cohortline.operators import diagnostics, imputation, logistic, profiling, ranks
 from cohortline.operators.encoding import Encoder
 from cohortline.operators.evaluation import roc_auc
+from cohortline.operators.frames import small_frame
 from cohortline.operators.splitting import split_at_year, split_rows
 from cohortline.report import Report
-from cohortline.runtime import scratch_folder
+from cohortline.runtime import releases_intermediates, scratch_folder
+from cohortline.sources.spreadsheets import write_spreadsheet, written_records
 from cohortline.sources.tables import read_table
 
 
@@ -49,6 +51,19 @@ def answer_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.odds_ratios(read_table(spark, data_dir, "cohort_rows"), CODES)
 
 
+def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each risk factor's odds ratio for a loss with all other features held equal, with 95 % intervals."""
+    return logistic.adjusted_odds_ratios(read_table(spark, data_dir, "feature_rows"), MODEL_FEATURES)
+
+
+def spreadsheet_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidated cohort written for spreadsheets, and each record as it is spelled in those files."""
+    cohort, output = read_table(spark, data_dir, "cohort_rows"), scratch_folder(spark, "spreadsheet")
+    write_spreadsheet(cohort.select("caseid", "anio", *ANSWER_TYPES, "target", "row_id"), output)
+    row_id = F.substring_index("record_text", ",", -1).cast("bigint").alias("row_id")
+    return written_records(spark, output).select(row_id, "*")
+
+
 def missing_answer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model variables that have gaps, with the number and share of missing values."""
     return profiling.missing_profile(_candidates(spark, data_dir), [*CANDIDATES, "target"])
@@ -68,7 +83,9 @@ def feature_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates losses from non-losses, in either direction."""
     rows = read_table(spark, data_dir, "feature_rows")
-    return roc_auc(rows.unpivot("target", list(MODEL_FEATURES.names), "feature", "proba"), ["feature"]).select(
+    areas = roc_auc(rows.unpivot("target", list(MODEL_FEATURES.names), "feature", "proba"), ["feature"])
+    areas = small_frame(spark, zip(MODEL_FEATURES.names), "feature string").join(areas, "feature", "left")
+    return areas.fillna(0, ["n_positive", "n_negative"]).select(
         "feature",
         F.col("n_positive").alias("n_loss"),
         F.col("n_negative").alias("n_no_loss"),
@@ -104,6 +121,12 @@ def prepare_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.dropna(subset="target").select("row_id", *CANDIDATES, "target")
 
 
+@releases_intermediates
+def feature_redundancy_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank correlation of every two prepared features. Strongly correlated ones share their importance."""
+    return ranks.rank_correlations(prepare_feature_table(spark, data_dir), CANDIDATES)
+
+
 def impute_from_training_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort with gaps filled from the earlier years only, so that the held-out year leaks nothing."""
     candidates, path = _candidates(spark, data_dir), f"{scratch_folder(spark, 'imputation')}/fill_values.json"

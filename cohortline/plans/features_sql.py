@@ -1,7 +1,15 @@
 """The profiling and preparation queries in DuckDB SQL."""
 
-from cohortline.catalog import ANSWER_TYPES, CANDIDATES, CODED_CANDIDATES, CODES, MODEL_FEATURES, QUANTITIES
-from cohortline.plans.cells_sql import body_mass_index, measure, union_all
+from cohortline.catalog import (
+    ANSWER_TYPES,
+    BODY_MEASURES,
+    CANDIDATES,
+    CODED_CANDIDATES,
+    CODES,
+    MODEL_FEATURES,
+    QUANTITIES,
+)
+from cohortline.plans.cells_sql import body_mass_index, measure, trimmed, union_all
 
 _COHORT = f"""WITH cohort AS (
     SELECT * REPLACE ({measure("qs900")} AS qs900, {measure("qs901")} AS qs901), {body_mass_index()} AS imc
@@ -135,3 +143,35 @@ FEATURE_DRIFT_SQL = union_all(
               FROM feature_rows WINDOW rising AS (ORDER BY {name}))"""
     for name in MODEL_FEATURES.names
 )
+
+RANK_CORRELATIONS_SQL = f"""
+WITH prepared AS ({PREPARED_FEATURES_SQL}),
+ranks AS (
+    SELECT row_id, feature, rank() OVER by_value + count(*) OVER by_value AS doubled_rank
+    FROM (SELECT row_id, COLUMNS(* EXCLUDE (row_id, target))::DOUBLE FROM prepared)
+        UNPIVOT (value FOR feature IN ({", ".join(CANDIDATES)}))
+    WINDOW by_value AS (PARTITION BY feature ORDER BY value)),
+found AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b,
+           nullif(corr(a.doubled_rank, b.doubled_rank), 'nan') AS correlation
+    FROM ranks a JOIN ranks b USING (row_id) GROUP BY ALL),
+names AS (SELECT unnest({list(CANDIDATES)}) AS name)
+SELECT feature_a, feature_b, (SELECT count(*) FROM prepared) AS n_rows, correlation,
+       row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature_a, feature_b)::INTEGER AS place
+FROM (SELECT a.name AS feature_a, b.name AS feature_b FROM names a JOIN names b ON a.name < b.name)
+LEFT JOIN found USING (feature_a, feature_b)
+"""
+
+_SPELLED = {
+    "CASEID": """if(regexp_matches(caseid, '[,"\\r\\n]'), '"' || replace(caseid, '"', '""') || '"', caseid)""",
+    "anio": "anio",
+    **{name.upper(): name for name in ANSWER_TYPES},
+    **{n.upper(): f"if({measure(n)} IS NULL, NULL, replace({trimmed(n)}, ',', '.'))" for n in BODY_MEASURES},
+    "target": "target",
+    "row_id": "row_id",
+}
+SPREADSHEET_RECORDS_SQL = f"""
+SELECT row_id, true AS has_bom, '{",".join(_SPELLED)}' AS header_line,
+       concat({", ',', ".join(_SPELLED.values())}) AS record_text
+FROM cohort_rows
+"""

@@ -9,13 +9,14 @@ from cohortline.jobs.balancing import balance_training
 from cohortline.jobs.comparison import rank_models
 from cohortline.jobs.scoring import score_cohort, train_risk_model
 from cohortline.jobs.study import Study
+from cohortline.jobs.tuning import tune_forest
 from cohortline.models.experiments import STUDY_LEARNERS, balanced, compare_balancing, hold_out_each_year
 from cohortline.models.neighbour_vote import NeighbourVote
 from cohortline.operators.neighbours import APPROXIMATE_REACH
 from cohortline.operators.splitting import TEST, TRAIN
 from cohortline.plans.deliveries import unpack_delivery
 from cohortline.plans.features import training_and_holdout
-from cohortline.runtime import scratch_folder
+from cohortline.runtime import releases_intermediates, scratch_folder
 from cohortline.sources.datasets import read_dataset
 from cohortline.sources.tables import read_table, table_path
 
@@ -75,6 +76,12 @@ def leave_one_year_out_validation(spark: SparkSession, data_dir: str) -> DataFra
     return hold_out_each_year(read_table(spark, data_dir, "feature_rows"), MODEL_FEATURES)
 
 
+def forest_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's metrics at three depths on three folds, and those of the best depth on the held-out year."""
+    results, _ = tune_forest(spark, table_path(data_dir, "feature_rows"), scratch_folder(spark, "tuning"))
+    return results
+
+
 def score_new_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw cohort scored by a forest that was trained on another sample, saved and loaded again."""
     folder = scratch_folder(spark, "scoring")
@@ -91,6 +98,7 @@ def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, f"{folder}/results")
 
 
+@releases_intermediates
 def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model ranking of the whole study, run from the delivered CSV files through all stored stages."""
     study = Study(spark, unpack_delivery(spark, data_dir, *COHORT_MODULES), scratch_folder(spark, "study"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.operators import diagnostics, evaluation
+from cohortline.operators import diagnostics, evaluation, ranks
 from cohortline.operators.calibration import fit_sigmoids
 from cohortline.sources.tables import read_table
 
@@ -31,6 +31,11 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.bounded_roc_auc(_log(spark, data_dir), BY_MODEL)
 
 
+def paired_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the ROC AUCs of every two models really differ on the cases that both scored."""
+    return ranks.paired_auc_tests(_log(spark, data_dir))
+
+
 def yearly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models of each year placed by F1, with the best one marked."""
     measured = evaluation.with_test_sizes(evaluation.measure(_log(spark, data_dir), ["anio", *BY_MODEL]))

@@ -58,3 +58,33 @@ SELECT model_name, least(floor(10 * proba) + 1, 10)::INTEGER AS band, count(*) A
        avg(proba) AS mean_proba, avg(target) AS loss_rate, avg(proba - target) AS excess
 FROM holdout_scores WHERE target IN (0, 1) AND isfinite(proba) AND proba BETWEEN 0 AND 1 GROUP BY ALL
 """
+
+
+def _placement(side: str) -> str:
+    """A case's share of the other class on its losing side: its rank among all cases less that in its class."""
+    order = f"ORDER BY proba_{side}"
+    among_all, in_class = (f"(PARTITION BY model_a, model_b{target} {order})" for target in ("", ", target"))
+    doubled = f"rank() OVER {among_all} + count(*) OVER {among_all} - rank() OVER {in_class} - count(*) OVER {in_class}"
+    return f"abs(1 - target - ({doubled}) / nullif(2 * n_opponents, 0))"
+
+
+PAIRED_AUC_TESTS_SQL = f"""
+WITH cases AS (
+    SELECT * FROM holdout_scores WHERE target IN (0, 1) AND isfinite(proba)
+    QUALIFY row_number() OVER (PARTITION BY model_name, case_id ORDER BY scored_at DESC, proba DESC, target DESC) = 1),
+models AS (SELECT DISTINCT model_name FROM cases),
+shared AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b, target, a.proba AS proba_a, b.proba AS proba_b,
+           count(*) OVER (PARTITION BY model_a, model_b) - count(*) OVER (PARTITION BY model_a, model_b, target)
+           AS n_opponents
+    FROM cases a JOIN cases b USING (case_id, target) WHERE a.model_name < b.model_name),
+placed AS (SELECT *, {_placement("a")} AS place_a, {_placement("b")} AS place_b FROM shared)
+SELECT model_a, model_b, count(*) FILTER (target = 1) AS n_positive, count(*) FILTER (target = 0) AS n_negative,
+       avg(place_a) FILTER (target = 1) AS auc_a, avg(place_b) FILTER (target = 1) AS auc_b,
+       sqrt(var_samp(place_a - place_b) FILTER (target = 1) / n_positive
+            + var_samp(place_a - place_b) FILTER (target = 0) / n_negative) AS std_error,
+       coalesce(abs(auc_a - auc_b) > 1.96 * std_error, false) AS differs
+FROM (SELECT a.model_name AS model_a, b.model_name AS model_b FROM models a, models b WHERE model_a < model_b)
+LEFT JOIN placed USING (model_a, model_b)
+GROUP BY model_a, model_b
+"""

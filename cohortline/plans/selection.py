@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.catalog import MODEL_FEATURES
-from cohortline.jobs.feature_selection import RANKING, TOP_FEATURES, PreparedCohort, SelectionSettings, select_features
+from cohortline.jobs.feature_selection import (
+    RANKING,
+    TOP_FEATURES,
+    PreparedCohort,
+    SelectionSettings,
+    reduce_to_confirmed,
+    select_features,
+)
 from cohortline.models.selection import ShadowTest, rank_by_importance, top_features, verdicts_by_year
 from cohortline.operators.shadows import shadow_name, with_shadows
 from cohortline.plans.features import training_and_holdout
@@ -63,10 +70,23 @@ def top_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "reduction")
     prepared = _prepared(spark, data_dir, output)
     names, cumulative_pct = top_features(prepared.rank(SETTINGS.importance_forest), SETTINGS.top_n)
-    return prepared.store_reduced(names, f"{output}/{TOP_FEATURES}").select(
+    return prepared.store_reduced(names, f"{output}/{TOP_FEATURES}", Report("reduction")).select(
         "row_id",
         F.lit(names).alias("feature_names"),
         F.array(*names).alias("feature_values"),
         F.lit(cumulative_pct).alias("cumulative_pct"),
         "target",
     )
+
+
+def confirmed_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared cohort reduced to the features that the shadow test confirms, which are given as arrays."""
+    output = scratch_folder(spark, "reduction")
+    reduced, _ = reduce_to_confirmed(spark, table_path(data_dir, "cohort_rows"), output, SETTINGS)
+    names = reduced.drop("row_id", "target").columns
+    return reduced.select(
+        "row_id",
+        F.lit(names).cast("array<string>").alias("feature_names"),
+        F.array(*names).cast("array<double>").alias("feature_values"),
+        "target",
+    )

@@ -38,8 +38,7 @@ def stream_eligible_women(spark: SparkSession, data_dir: str) -> DataFrame:
     histories = histories.select(*WOMAN_KEY, *HISTORY_ANSWERS, "received_at")
     women = women.select(*[name for name in women.columns if name in PAIR_TYPES], "received_at")
     pairs = EligiblePairs(spark, scratch_folder(spark, "eligible"))
-    pairs.spread_hot_keys(histories, women)
-    backfill([histories, women], "received_at", temporary_folder(spark), pairs.job)
+    backfill([histories, women], "received_at", temporary_folder(spark), pairs.job, pairs.spread_hot_keys)
     return pairs.read()
 
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise StudyError("set spark.checkpoint.dir to a folder that all executors share")
         folder = f"{tempfile.gettempdir()}/cohortline-{uuid.uuid4().hex}"
-        filesystem.make_temporary_folder(spark, folder)
+        filesystem.make_folder(spark, folder, temporary=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -48,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the shared folder, which is removed when the application ends."""
     path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, path)
+    filesystem.make_folder(spark, path, temporary=True)
     return path
 
 
@@ -70,7 +71,18 @@ def intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _block_folders.reset(token)
         for path in folders:
-            filesystem.remove_temporary_folder(spark, path)
+            filesystem.remove_own_folder(spark, path)
+
+
+def releases_intermediates(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Run a job, which takes the session first and returns only what it has stored, in :func:`intermediates`."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> Result:
+        with intermediates(spark):
+            return job(spark, *arguments, **options)
+
+    return run
 
 
 def _write_and_reread(frame: DataFrame, folder: str) -> DataFrame:
@@ -110,6 +122,28 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _leaves(frame: DataFrame) -> list:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(at) for at in range(leaves.size())]
+
+
+def input_paths(frame: DataFrame) -> list[str]:
+    """The paths that a frame was read from. Unlike ``inputFiles`` it does not list the files below them."""
+    relations = [leaf.relation() for leaf in _leaves(frame) if leaf.nodeName() == "LogicalRelation"]
+    files = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
+    paths = []
+    for relation in files:
+        base = relation.options().get("basePath")
+        paths += [base.get()] if base.isDefined() else relation.location().rootPaths().mkString("\n").splitlines()
+    return paths
+
+
+def is_derived(frame: DataFrame, name: str) -> bool:
+    """Whether a column is computed, rather than read as it is stored."""
+    column = frame.select(name)._jdf.queryExecution().analyzed().outputSet()
+    return not any(column.subsetOf(leaf.outputSet()) for leaf in _leaves(frame))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for a few passes. Blocks that are lost get recomputed."""

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortline.errors import MissingInputError, OccupiedOutputError
+from cohortline.errors import MissingInputError
 from cohortline.operators.columns import conform
-from cohortline.operators.frames import schema_of
+from cohortline.operators.frames import schema_of, union_by_name
+from cohortline.runtime import map_concurrently
 from cohortline.sources import filesystem
+from cohortline.sources.outputs import WITHDRAWN_MARK, replacing
 
-CSV_ROWS_PER_FILE = 2_000_000
+# Well within the rows of one sheet of a spreadsheet.
+CSV_ROWS_PER_FILE = 500_000
+MAX_UNSPLIT_BYTES = 256 << 20
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
-# How the names in a folder written by these jobs start: parts, years, markers, reports and checksums.
-_OUTPUT_PREFIXES = ("part-", "anio=", "_", ".part-", "._", ".spark-staging-")
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quotes are doubled inside quoted fields, and padding is part of a value.
 _CSV_DIALECT = {
@@ -29,76 +32,79 @@ _CSV_DIALECT = {
 }
 
 
-def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at ``path``, and refuses to replace anything else."""
-    names = filesystem.names_in(frame.sparkSession, path)
-    if foreign := [name for name in names if not name.startswith(_OUTPUT_PREFIXES)]:
-        raise OccupiedOutputError(f"{path} holds {foreign[0]}, which is not earlier output; choose another place")
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
-def _replacing_years(frame: DataFrame) -> DataFrameWriter:
-    return frame.write.mode("overwrite").partitionBy("anio").option("partitionOverwriteMode", "dynamic")
-
-
-def _save_csv(writer: DataFrameWriter, path: str) -> None:
-    writer.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
-
-
-def write_csv(frame: DataFrame, path: str, byte_order_mark: bool = False) -> None:
+def write_csv(frame: DataFrame, path: str, byte_order_mark: bool = False, only_its_years: bool = False) -> None:
     """Write a folder of UTF-8 CSV parts, each with a header, in place of earlier output.
 
-    A ``byte_order_mark`` lets spreadsheet programs recognise the encoding.
+    A ``byte_order_mark`` lets spreadsheet programs recognise the encoding. With ``only_its_years``,
+    each year goes to ``anio=<year>`` and the years without rows stay as they are.
     """
     if byte_order_mark:
-        frame = frame.withColumnRenamed(frame.columns[0], _BYTE_ORDER_MARK + frame.columns[0])
-    _save_csv(_replacing(frame, path), path)
-
-
-def write_csv_years(frame: DataFrame, path: str) -> None:
-    """Write one CSV data set per year as ``anio=<year>``, replacing only the years that have rows."""
-    _save_csv(_replacing_years(frame), path)
+        frame = frame.toDF(BYTE_ORDER_MARK + frame.columns[0], *frame.columns[1:])
+    with replacing(frame, path, only_its_years) as writer:
+        # A line that starts with the comment character gets quotes, so that is one which needs them anyway.
+        writer.options(**_CSV_DIALECT, emptyValue="", comment="\r", maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
 
 
 def write_parquet_years(frame: DataFrame, path: str) -> None:
     """Write into a Parquet table divided by year, replacing only the years that have rows."""
-    _replacing_years(frame).parquet(path)
+    with replacing(frame, path, only_its_years=True) as writer:
+        writer.parquet(path)
 
 
 def store(frame: DataFrame, path: str, by_year: bool = False) -> DataFrame:
     """Write a Parquet table in place of earlier output, and return the stored rows."""
-    writer = _replacing(frame, path)
-    (writer.partitionBy("anio") if by_year else writer).parquet(path)
+    with replacing(frame, path) as writer:
+        (writer.partitionBy("anio") if by_year else writer).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return filesystem.exists(spark, path) and (filesystem.first_data_file(spark, path) or "").endswith(".parquet")
+
+
+def _csv_parts(spark: SparkSession, path: str) -> dict[str, int]:
+    parts = filesystem.data_files(spark, path, unless=WITHDRAWN_MARK) if filesystem.exists(spark, path) else {}
+    return {part: size for part, size in parts.items() if size}
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file, or a folder with a data file in it."""
-    return filesystem.exists(spark, path) and filesystem.first_data_file(spark, path) is not None
+    """Whether ``path`` is a file, or a folder with a data file in it that has not been withdrawn."""
+    return _is_parquet(spark, path) or bool(_csv_parts(spark, path))
 
 
-def _first_part(spark: SparkSession, path: str) -> str:
-    part = filesystem.first_data_file(spark, path) if filesystem.exists(spark, path) else None
-    if part is None:
-        raise MissingInputError(f"no data set at {path}; run the job that writes it first")
-    return part
+def _needs_splitting(spark: SparkSession, parts: Mapping[str, int]) -> bool:
+    """Whether some part is too large for one task, and can be divided at line ends as no quoted value spans one."""
+    if max(parts.values()) <= MAX_UNSPLIT_BYTES:
+        return False
+    return spark.read.text(list(parts)).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read UTF-8 CSV with a header, with or without a byte order mark.
+    """Read a file or a folder of UTF-8 CSV with headers, with or without byte order marks.
 
-    Columns are text unless ``types`` names the ones wanted and the types that they were written from.
-    In a folder of parts a quoted value may span lines. A single file is divided among tasks at its
-    line ends, so there it may not.
+    The columns of different parts match by name, and are null where a part lacks them. They are text
+    unless ``types`` names, in lower case, the ones wanted and the types that they were written from.
     """
-    header = filesystem.first_line(spark, _first_part(spark, path), "UTF-8").removeprefix(_BYTE_ORDER_MARK)
-    schema = schema_of({name: (types or {}).get(name, "string") for name in next(csv.reader([header]))})
-    rows = spark.read.options(**_CSV_DIALECT, multiLine=filesystem.is_folder(spark, path)).csv(path, schema)
+    if not (parts := _csv_parts(spark, path)):
+        raise MissingInputError(f"no data set at {path}; run the job that writes it first")
+    headers = map_concurrently(spark, lambda part: filesystem.first_line(spark, part, "UTF-8"), parts)
+    by_header = defaultdict(list)
+    for part, header in zip(parts, headers, strict=True):
+        by_header[header.removeprefix(BYTE_ORDER_MARK)].append(part)
+    options = _CSV_DIALECT | {"multiLine": not _needs_splitting(spark, parts)}
+    if filesystem.is_folder(spark, path):
+        options["basePath"] = path
+
+    def read(header: str) -> DataFrame:
+        names = next(csv.reader([header if types is None else header.lower()]))
+        schema = schema_of({name: (types or {}).get(name, "string") for name in names})
+        return spark.read.options(**options).csv(by_header[header], schema)
+
+    rows = union_by_name(map(read, by_header))
     return rows if types is None else conform(rows, types).select(*types)
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read a job's input, Parquet or CSV, with its column names in lower case."""
-    is_parquet = _first_part(spark, path).endswith(".parquet")
-    frame = spark.read.parquet(path) if is_parquet else read_csv(spark, path)
+    frame = spark.read.parquet(path) if _is_parquet(spark, path) else read_csv(spark, path)
     return frame.toDF(*[name.lower() for name in frame.columns])

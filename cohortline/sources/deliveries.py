@@ -8,13 +8,15 @@ that each start with the header.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.catalog import RECORD_TYPES
 from cohortline.errors import MissingInputError
 from cohortline.operators.frames import small_frame
 from cohortline.sources import filesystem
@@ -25,6 +27,7 @@ ENCODING = "ISO-8859-1"
 
 # No Latin-1 text holds this character, so as a separator it leaves every line in one piece.
 _NEVER_IN_TEXT = "\N{SYMBOL FOR RECORD SEPARATOR}"
+_UNSAFE = re.compile("[^0-9A-Za-z]+")
 
 
 def read_delivery_tables(spark: SparkSession, data_dir: str) -> tuple[list[DeliveredFile], DataFrame]:
@@ -45,10 +48,12 @@ def find_files(
     years: Iterable[int],
     modules: Iterable[str],
     file_names: Mapping[str, str] | None = None,
+    others: bool = False,
 ) -> list[DeliveredFile]:
     """Locate the files of the given modules and years, and read their headers.
 
     ``file_names`` maps a module to the start of its files' names where that is not the module's name.
+    With ``others``, every further CSV file is listed too, as a module of its own name.
     """
     stems = {module: (file_names or {}).get(module, module).lower() for module in modules}
     files = []
@@ -56,9 +61,9 @@ def find_files(
         for path in filesystem.glob(spark, f"{folder}/{year}/{{*,*/*}}.[cC][sS][vV]"):
             name = posixpath.basename(path).lower()
             module = next((module for module, stem in stems.items() if name.startswith(stem)), None)
-            if module and (part := filesystem.first_data_file(spark, path)):
+            if (module or others) and (part := filesystem.first_data_file(spark, path)):
                 header = filesystem.first_line(spark, part, ENCODING)
-                files.append(DeliveredFile(len(files) + 1, year, module, path, header))
+                files.append(DeliveredFile(len(files) + 1, year, module or name.removesuffix(".csv"), path, header))
     return files
 
 
@@ -77,28 +82,35 @@ def read_lines(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame
     return lines.select(F.coalesce(*owners, stray).cast("bigint").alias("file_id"), "line_text")
 
 
-def lay_out_files(files: Sequence[DeliveredFile], lines: DataFrame, folder: str) -> None:
-    """Write listed files and their lines into a new delivery folder as Latin-1 CSV.
+def part_lines(files: Sequence[DeliveredFile], lines: DataFrame) -> DataFrame:
+    """The Latin-1 lines of the files, where in each input split a file's lines follow a copy of its header."""
+    headers = {file.file_id: file.header for file in files}
 
-    A file becomes one part per input split that holds lines of it, so no task writes a large file alone.
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = set()
+        for batch in batches:
+            new = set(batch["file_id"].unique().to_pylist()) - opened
+            opened |= new
+            yield pa.RecordBatch.from_pylist([{"file_id": at, "line_text": headers[at]} for at in new], batch.schema)
+            yield batch
+
+    # A row without text makes sure that a file without lines still gets its header.
+    every_file = small_frame(lines.sparkSession, zip(headers), "file_id bigint").coalesce(1)
+    content = lines.where(F.col("file_id").isin(list(headers))).select("file_id", "line_id", "line_text")
+    content = content.unionByName(every_file, allowMissingColumns=True)
+    content = content.mapInArrow(with_headers, content.schema).dropna(subset="line_text")
+    encoded = F.encode("line_text", ENCODING).cast("string").alias("value")
+    return content.sortWithinPartitions("file_id", "line_id").select("file_id", encoded)
+
+
+def lay_out_files(files: Sequence[DeliveredFile], lines: DataFrame, folder: str) -> list[DeliveredFile]:
+    """Write listed files and their lines into a new delivery folder as Latin-1 CSV, and return them as they lie there.
+
+    A file becomes one part per input split that holds lines of it, so no line is shuffled.
     """
-    spark = lines.sparkSession
-    files = files_of(files, *RECORD_TYPES)
-    headers = small_frame(spark, [(file.file_id, file.header) for file in files], "file_id bigint, header string")
-    first_parts = headers.select("file_id", F.lit(0).alias("part"))
-    content = lines.select("file_id", F.spark_partition_id().alias("part"), "line_id", "line_text")
-    content = content.unionByName(first_parts, allowMissingColumns=True).join(F.broadcast(headers), "file_id")
-
-    opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_id")) == 1
-    text = F.concat_ws("\n", F.when(opens_part, F.col("header")), "line_text")
     staging = f"{folder}/_staging-{uuid.uuid4().hex}"
-    (
-        content.withColumn("value", F.encode(text, ENCODING).cast("string"))
-        .sortWithinPartitions("file_id", "part", "line_id")
-        .select("file_id", "part", "value")
-        .write.partitionBy("file_id", "part")
-        .text(staging)
-    )
-    for file in files:
-        destination = f"{folder}/{file.year:04d}/{file.module}_{file.file_id}.csv"
-        filesystem.move(spark, f"{staging}/file_id={file.file_id}", destination)
+    part_lines(files, lines).write.partitionBy("file_id").text(staging)
+    placed = [replace(f, path=f"{folder}/{f.year:04d}/{_UNSAFE.sub('-', f.module)}_{f.file_id}.csv") for f in files]
+    for file in placed:
+        filesystem.move(lines.sparkSession, f"{staging}/file_id={file.file_id}", file.path)
+    return placed

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import os
+import posixpath
 from contextlib import closing
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
-_temporary_folders: set[str] = set()
+_own_folders: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -56,6 +59,30 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def data_files(spark: SparkSession, path: str, unless: str) -> dict[str, int]:
+    """The visible files at or below a path with their sizes, leaving out the folders that hold a file ``unless``."""
+    system, location = _resolve(spark, path)
+    listed = {status.getPath().toString(): status for status in system.listStatus(location)}
+    files: dict[str, int] = {}
+    if unless not in map(posixpath.basename, listed):
+        for child, status in sorted(listed.items()):
+            if not posixpath.basename(child).startswith(("_", ".")):
+                files |= data_files(spark, child, unless) if status.isDirectory() else {child: status.getLen()}
+    return files
+
+
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same or one lies inside the other, however they are spelled or linked."""
+
+    def resolved(path: str) -> str:
+        scheme, host, place, *_ = urlsplit(uri(spark, path))
+        place = os.path.realpath(unquote(place)) if scheme == "file" else place
+        return f"{scheme}://{host}{place.rstrip('/')}/"
+
+    outer, inner = sorted([resolved(first), resolved(second)], key=len)
+    return inner.startswith(outer)
+
+
 def first_line(spark: SparkSession, path: str, encoding: str) -> str:
     """The first line of a file, without reading the rest."""
     system, location = _resolve(spark, path)
@@ -74,19 +101,20 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder where nothing is yet, and have it removed when the application ends."""
+def make_folder(spark: SparkSession, path: str, temporary: bool = False) -> None:
+    """Make a folder where nothing is yet. A ``temporary`` one is removed when the application ends."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
-    _temporary_folders.add(path)
+    _own_folders.add(path)
+    if temporary:
+        system.deleteOnExit(location)
 
 
-def remove_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Remove early a folder that :func:`make_temporary_folder` made in this run. Any other path is an error."""
-    _temporary_folders.remove(path)
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`make_folder` made in this run. Any other path is an error."""
+    _own_folders.remove(path)
     system, location = _resolve(spark, path)
     system.delete(location, True)
     system.cancelDeleteOnExit(location)

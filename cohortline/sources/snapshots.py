@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,28 +11,46 @@ from pyspark.sql.types import StructType
 from cohortline.operators.frames import small_frame
 from cohortline.sources import filesystem
 
+KEPT_SNAPSHOTS = 10
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
     """Numbered ``snapshot=<n>`` folders, of which only those marked as finished count.
 
     With ``by_year``, a snapshot holds just the years that changed and each year is read from the
-    newest snapshot that has it. Older snapshots stay in place for readers that still use them.
+    newest snapshot that has it. The table as it was at each of the last ``keep`` snapshots stays in
+    place for readers that still use it. Beyond that a writer removes the snapshots that it has written
+    itself; those of earlier runs are never touched.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     by_year: bool = False
+    keep: int = KEPT_SNAPSHOTS
+    _published: dict[str, set[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def publish(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the table, or with ``by_year`` of the years that they cover."""
         started = filesystem.glob(self.spark, f"{self.folder}/snapshot=*")
         number = int(started[-1].rpartition("=")[2]) + 1 if started else 1
         path = f"{self.folder}/snapshot={number:09d}"
-        writer = rows.select(self.schema.names).write
+        filesystem.make_folder(self.spark, path)
+        writer = rows.select(self.schema.names).write.mode("append")
         (writer.partitionBy("anio") if self.by_year else writer).parquet(path)
         filesystem.write_json(self.spark, f"{path}/_finished.json", {"snapshot": number})
+        self._published[path] = {name for name in filesystem.names_in(self.spark, path) if name.startswith("anio=")}
+        self._remove_superseded()
+
+    def _remove_superseded(self) -> None:
+        """Going back from the oldest state that is kept, remove the snapshots that add no year to it."""
+        seen: set[str] = set()
+        for age, (path, years) in enumerate(list(reversed(self._published.items()))[max(self.keep, 1) - 1 :]):
+            if age and years <= seen:
+                filesystem.remove_own_folder(self.spark, path)
+                del self._published[path]
+            seen |= years
 
     def read(self) -> DataFrame:
         """The current rows; none before the first snapshot."""

@@ -6,8 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortline.catalog import RECORD_TYPES
 from cohortline.operators.columns import typed_records
 from cohortline.runtime import map_concurrently
+from cohortline.sources import filesystem
+from cohortline.sources.outputs import OWNER_MARK
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,5 +30,16 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 
 def read_modules(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Read questionnaire modules with their text answers turned into numbers, by name."""
-    return {name: typed_records(table, name) for name, table in read_tables(spark, data_dir, names).items()}
+    """Read questionnaire modules with their text answers turned into numbers, by name.
+
+    The tables that ``load-modules`` stored are typed already, and a table of no known module stays as it is.
+    """
+
+    def read(name: str) -> DataFrame:
+        if filesystem.exists(spark, f"{data_dir}/{name}/{OWNER_MARK}"):
+            return spark.read.parquet(f"{data_dir}/{name}")
+        table = read_table(spark, data_dir, name)
+        return typed_records(table, name) if name in RECORD_TYPES else table
+
+    names = list(names)
+    return dict(zip(names, map_concurrently(spark, read, names), strict=True))

@@ -47,7 +47,11 @@ class EligiblePairs:
     folder: str
 
     def spread_hot_keys(self, histories: DataFrame, women: DataFrame) -> None:
-        """Before the first run, learn from stored rows which keys to spread over several state partitions."""
+        """Before the first run, learn from stored rows which keys to spread over several state partitions.
+
+        A key that only grows heavy later is still joined in full, but by one task. To spread it too,
+        start the job anew in another folder.
+        """
         self._hot_keys(lambda: find_hot_keys([histories, women], WOMAN_KEY))
 
     def job(self, histories: DataFrame, women: DataFrame) -> DataStreamWriter:

@@ -17,7 +17,7 @@ from cohortline.operators.columns import with_household
 from cohortline.operators.evaluation import confusion_counts, is_judged, with_confusion_metrics
 from cohortline.operators.frames import small_frame
 from cohortline.operators.imputation import with_body_mass_index
-from cohortline.sources.snapshots import SnapshotTable
+from cohortline.sources.snapshots import KEPT_SNAPSHOTS, SnapshotTable
 
 
 def monthly_quality(health: DataFrame) -> DataFrame:
@@ -47,10 +47,16 @@ class Monitor:
     """Keeps the current rows of a summary in ``<folder>/current``, replaced as a whole after each micro-batch."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, summarise: Callable[[DataFrame], DataFrame], input_schema: StructType
+        self,
+        spark: SparkSession,
+        folder: str,
+        summarise: Callable[[DataFrame], DataFrame],
+        input_schema: StructType,
+        keep_snapshots: int = KEPT_SNAPSHOTS,
     ):
         self.folder, self.summarise = folder, summarise
-        self.table = SnapshotTable(spark, f"{folder}/current", summarise(small_frame(spark, [], input_schema)).schema)
+        schema = summarise(small_frame(spark, [], input_schema)).schema
+        self.table = SnapshotTable(spark, f"{folder}/current", schema, keep=keep_snapshots)
 
     def job(self, rows: DataFrame) -> DataStreamWriter:
         writer = self.summarise(rows).writeStream.outputMode("complete")

@@ -27,15 +27,23 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def backfill(tables: Sequence[DataFrame], arrival: str, inbox: str, job: Callable[..., DataStreamWriter]) -> None:
+def backfill(
+    tables: Sequence[DataFrame],
+    arrival: str,
+    inbox: str,
+    job: Callable[..., DataStreamWriter],
+    prepare: Callable[..., None] | None = None,
+) -> None:
     """Feed stored tables to a streaming job through a new ``inbox`` folder, one stream per table.
 
-    The earlier half of the rows by ``arrival`` goes in first. The job then stops, and a second run
-    takes up its saved progress for the rest, as a scheduled run would on the next day.
+    The earlier half of the rows by ``arrival`` goes in first, and is all that ``prepare`` gets to see. The job
+    then stops, and a second run takes up its saved progress for the rest, as a scheduled run would on the next day.
     """
     spark, first = tables[0].sparkSession, tables[0]
     middle = first.agg(F.percentile_approx(arrival, 0.5, 100).cast("string")).first()[0]
     early = (F.col(arrival) <= F.lit(middle).cast(first.schema[arrival].dataType)).eqNullSafe(True)
+    if prepare:
+        prepare(*[table.where(early) for table in tables])
     for instalment in (early, ~early):
         streams = []
         for number, table in enumerate(tables):
