@@ -1,18 +1,31 @@
 """The jobs that read and write files, on made-up deliveries of a few women."""
 
+from functools import partial
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
+from cohortline import cli
 from cohortline.errors import MissingInputError, OccupiedOutputError, UnusableInputError
 from cohortline.jobs.consolidation import consolidate_years
 from cohortline.jobs.ingest import load_members
 from cohortline.jobs.yearly_cohort import build_cohort, build_cohorts, read_cohorts
 from cohortline.operators.frames import small_frame
-from cohortline.sources.datasets import read_csv, store, write_csv
+from cohortline.runtime import shared_folder
+from cohortline.sources import datasets
+from cohortline.sources.datasets import read_csv, read_dataset, store, write_csv, write_parquet_years
 from cohortline.sources.deliveries import find_files, lay_out_files, read_lines
 from cohortline.sources.layouts import DeliveredFile
 from tests.comparison import assert_rows
-from tests.samples import woman, write_delivery
+from tests.samples import file_times, woman, write_delivery
+
+WRITERS = {
+    "csv": write_csv,
+    "csv_years": partial(write_csv, only_its_years=True),
+    "parquet": store,
+    "parquet_years": write_parquet_years,
+}
 
 
 def test_a_header_gives_the_layout():
@@ -54,15 +67,47 @@ def test_a_byte_order_mark_opens_the_file_and_is_not_read_back(spark, tmp_path):
     assert part.read_bytes() == b"\xef\xbb\xbfid\n0\n1\n" and read_csv(spark, f"{tmp_path}/out").columns == ["id"]
 
 
-@pytest.mark.parametrize("write", [write_csv, store])
+def test_parts_with_different_headers_are_matched_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("v012,target\n23,0\n")
+    (tmp_path / "b.csv").write_text("target,V012,m14\n1,41,3\n", encoding="utf-8-sig")
+    rows = read_dataset(spark, str(tmp_path)).select("v012", "target", "m14")
+    assert_rows(rows, [("23", "0", None), ("41", "1", "3")])
+
+
+@pytest.mark.parametrize("text, divided", [('a ""b""', True), ("two\nlines", False)])
+def test_a_large_file_is_divided_among_tasks_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, text, divided):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    monkeypatch.setattr(datasets, "MAX_UNSPLIT_BYTES", 1024)
+    (tmp_path / "large.csv").write_text("n,text\n" + "".join(f'{n},"{text}"\n' for n in range(300)))
+    rows = read_csv(session, str(tmp_path))
+    assert_rows(rows, [(str(n), text.replace('""', '"')) for n in range(300)])
+    assert (rows.rdd.getNumPartitions() > 1) == divided
+
+
+@pytest.mark.parametrize("write", WRITERS.values(), ids=WRITERS)
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    rows = spark.range(2).selectExpr("id", "2024 AS anio")
     for _ in range(2):
-        write(spark.range(2), f"{tmp_path}/out")
+        write(rows, f"{tmp_path}/out")
     (tmp_path / "notes.txt").write_text("keep")
-    for occupied in (tmp_path, tmp_path / "notes.txt"):
-        with pytest.raises(OccupiedOutputError):
-            write(spark.range(2), str(occupied))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    (tmp_path / "alias").symlink_to(tmp_path / "out")
+    rows.write.parquet(f"{tmp_path}/foreign")
+    rows.write.partitionBy("anio").parquet(f"{tmp_path}/foreign_years")
+    written, before = read_dataset(spark, f"{tmp_path}/out"), file_times(tmp_path)
+    for occupied in ("", "notes.txt", "foreign", "foreign_years"):
+        with pytest.raises(OccupiedOutputError, match="not earlier output"):
+            write(rows, f"{tmp_path}/{occupied}")
+    for own_input in (f"{tmp_path}/out", f"file:{tmp_path}/./out/", f"{tmp_path}/alias", f"{tmp_path}/out/inside"):
+        with pytest.raises(OccupiedOutputError, match="overlaps the input"):
+            write(written, own_input)
+    assert file_times(tmp_path) == before and written.count() == 2
+
+
+def test_a_write_that_failed_can_be_repeated(spark, tmp_path):
+    with pytest.raises(Exception, match="broken"):
+        store(spark.range(1).selectExpr("string(raise_error(concat('broken', id))) AS id"), f"{tmp_path}/out")
+    assert store(spark.range(2), f"{tmp_path}/out").count() == 2
 
 
 def test_each_year_succeeds_or_fails_alone_and_is_reported(spark, tmp_path):
@@ -92,6 +137,25 @@ def test_each_year_succeeds_or_fails_alone_and_is_reported(spark, tmp_path):
     assert_rows(read_cohorts(spark, output).select("caseid"), [(" 9 1",)])
 
 
+def test_a_year_that_fails_on_a_rerun_is_no_longer_read(spark, tmp_path):
+    delivery, output = tmp_path / "delivery", f"{tmp_path}/cohorts"
+    for year in (2022, 2023):
+        write_delivery(delivery, [woman(1, year)])
+    build_cohorts(spark, [2022, 2023], str(delivery), output)
+    scratch = set(Path(shared_folder(spark)).glob("temporary-*"))
+
+    write_delivery(delivery, [woman(1, 2022, v012=14)])
+    assert "2022 failed: the filter age leaves no woman" in build_cohorts(spark, [2022], str(delivery), output).warnings
+    assert_rows(read_cohorts(spark, output).select("anio"), [(2023,)])
+    assert cli.main(["consolidate", output, f"{tmp_path}/all"]) == 0
+    assert_rows(read_dataset(spark, f"{tmp_path}/all").select("anio"), [("2023",)])
+
+    write_delivery(delivery, [woman(2, 2022)])
+    build_cohort(spark, 2022, str(delivery), output, strict=True, spreadsheet=True)
+    assert_rows(read_cohorts(spark, output).select("anio", "caseid"), [(2022, " 2 1"), (2023, " 1 1")])
+    assert set(Path(shared_folder(spark)).glob("temporary-*")) == scratch
+
+
 def test_consolidation_matches_columns_by_name_and_skips_absent_years(spark, tmp_path):
     first = pd.DataFrame({"CASEID": [" a", " a"], "QS900": ["61,5", ""], "target": ["1", ""]})
     first.to_csv(tmp_path / "2022.csv", index=False, encoding="utf-8-sig", lineterminator="\r\n")

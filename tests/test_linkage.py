@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from cohortline.errors import UnusableInputError
 from cohortline.operators import linkage
+from cohortline.operators.cohort import link_examinations
 from cohortline.operators.frames import small_frame, tally
+from cohortline.runtime import materialize
 from tests.comparison import assert_rows
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def small_slices(monkeypatch):
     monkeypatch.setattr(linkage, "MIN_SLICE_ROWS", 10)
 
@@ -19,7 +21,7 @@ def table(spark, name, keys):
 
 
 @pytest.fixture
-def left(spark):
+def left(spark, small_slices):
     return table(spark, "a", ["both"] * 30 + ["left"] * 40 + ["lonely"] * 30 + [None] * 30 + ["right", "x", "y"])
 
 
@@ -31,8 +33,8 @@ def right(spark):
 def test_only_heavy_keys_are_sliced(left, right):
     digests = dict(left.select("key", F.xxhash64("key")).collect())
     left_hot, right_hot = linkage.find_hot_keys([left, right], ["key"], "left")
-    assert left_hot == {digests["both"]: 3, digests["left"]: 4, digests["lonely"]: 3, digests[None]: 3}
-    assert right_hot == {digests["both"]: 3, digests["right"]: 6}
+    assert left_hot == {digests["both"]: 9, digests["left"]: 4, digests["lonely"]: 3, digests[None]: 3}
+    assert right_hot == {digests["both"]: 8, digests["right"]: 6}
 
 
 def test_a_sample_finds_the_heavy_key_of_a_large_table(spark):
@@ -60,7 +62,7 @@ def test_a_salted_lookup_equals_the_plain_join(left, right, how):
     assert_rows(linkage.look_up(left, lookup, ["key"], how), left.join(lookup, "key", how).collect())
 
 
-def test_identical_copies_of_one_row_are_joined_in_several_tasks(spark):
+def test_identical_copies_of_one_row_are_joined_in_several_tasks(spark, small_slices):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -70,6 +72,40 @@ def test_identical_copies_of_one_row_are_joined_in_several_tasks(spark):
     assert sum(sizes) == 32_000 and max(sizes) < 16_000
 
 
+def largest_share(joined):
+    """The number of rows, and the share of them that the busiest task makes."""
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    return sum(sizes), max(sizes) / sum(sizes)
+
+
+def test_identical_copies_spread_even_from_a_single_partition(spark):
+    copies = spark.range(200_000, numPartitions=1).select((F.col("id") * 0).alias("key"))
+    n_rows, share = largest_share(linkage.link(copies, [spark.range(5).toDF("key")], ["key"]))
+    assert n_rows == 200_000 and share < 0.35
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_light_on_each_side_but_multiplies_is_spread(spark, how):
+    side = spark.range(200_000).selectExpr("if(id % 22 = 0, -1L, id) AS key", "id")
+    n_rows, share = largest_share(linkage.link(side, [side.withColumnRenamed("id", "other")], ["key"], how))
+    assert n_rows == 9091**2 + 200_000 - 9091 and share < 0.25
+
+
+def test_a_catch_all_household_with_many_women_is_spread(spark):
+    def persons(n_rows, every, line):
+        household = f"if(id % {every} = 0, -1L, id) AS household"
+        return materialize(spark.range(n_rows).selectExpr("2024 AS anio", household, line, "id"))
+
+    women = persons(100_000, 200, "1L AS v003").withColumn("caseid", F.col("id").cast("string"))
+    n_rows, share = largest_share(link_examinations(women, persons(100_000, 25, "1L AS qsnumero"), ["id"]))
+    assert n_rows == 500 * 4000 + 96_000 and share < 0.25
+
+
+def test_ordinary_repeats_are_not_salted(spark):
+    side = spark.range(1_000_000).selectExpr("id div 3 AS key")
+    assert linkage.find_hot_keys([side] * 4, ["key"]) == [{}] * 4
+
+
 def test_a_side_with_heavy_keys_is_never_broadcast(left, right, capsys):
     linkage.link(left, [right], ["key"]).explain()
     assert "Broadcast" not in capsys.readouterr().out

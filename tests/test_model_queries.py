@@ -31,6 +31,7 @@ QUERIES = [
     selection.shadow_test_rounds,
     selection.forest_importance_ranking,
     selection.top_features_table,
+    selection.confirmed_features_table,
     models.model_comparison_job,
     models.balancing_strategy_comparison,
     models.leave_one_year_out_validation,
@@ -151,3 +152,11 @@ def test_the_reduced_table_keeps_each_rows_values_in_the_order_of_the_names(resu
     cohort = cohort_rows().set_index("row_id")
     ages = cohort.v012.astype(float).fillna(cohort.v012.median())[cohort.target.notna()]
     assert set(names[:2]) == RELEVANT and reduced.feature_values.str[names.index("v012")].to_dict() == ages.to_dict()
+
+
+def test_the_confirmed_table_holds_the_selected_features_by_their_place(result_of):
+    confirmed = result_of(selection.confirmed_features_table).set_index("row_id").sort_index()
+    selected = result_of(selection.feature_selection_job).query("selected").sort_values("place").feature
+    assert set(confirmed.feature_names.map(tuple)) == {tuple(selected)}
+    top = result_of(selection.top_features_table).set_index("row_id").sort_index()
+    assert confirmed.feature_values.map(list).equals(top.feature_values.map(lambda values: list(values[:2])))

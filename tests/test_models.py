@@ -9,7 +9,7 @@ from cohortline.catalog import Features
 from cohortline.errors import MissingInputError, UnusableInputError
 from cohortline.jobs.comparison import rank_models
 from cohortline.jobs.scoring import score_cohort, train_risk_model
-from cohortline.models.experiments import balanced, compare_balancing, hold_out_each_year
+from cohortline.models.experiments import balanced, compare_balancing, hold_out_each_year, tune_depth
 from cohortline.models.kernel_svm import KernelMap, KernelSvm
 from cohortline.models.neighbour_vote import NeighbourVote
 from cohortline.models.risk import RiskModel
@@ -63,6 +63,25 @@ def test_mapped_rows_reproduce_the_radial_kernel(spark):
     assert np.abs(points @ points.T - kernel).max() < 1e-6
 
 
+def test_an_svm_says_if_it_stops_early_and_can_be_fitted_on_a_bounded_sample(spark, train, caplog):
+    fitted = KernelSvm(max_iterations=2, max_fit_rows=300).fit(train, TOY_FEATURES)
+    assert "not converged after 2 iterations" in caplog.text
+    assert pairwise_auc(fitted.score(frame_of(spark, toy_rows(400, seed=1))).toPandas()) > 0.8
+
+
+def test_tuning_deals_each_class_evenly_and_refits_the_best_depth(spark):
+    rows, test = toy_rows(602), frame_of(spark, toy_rows(300, seed=1))
+    results = tune_depth(frame_of(spark, rows), test, TOY_FEATURES, [6, 1], 3, SMALL_FOREST).toPandas()
+    folds = results[results.fold_no > 0].sort_values(["max_depth", "fold_no"])
+    ones, zeros = (np.bincount(np.arange((rows.target == label).sum()) % 3) for label in (1, 0))
+    assert list(folds.n_positive) == [*ones, *ones] and list(folds.n_rows - folds.n_positive) == [*zeros, *zeros]
+    assert folds.groupby("max_depth").f1_1.mean().idxmax() == 6 and (results.chosen == (results.max_depth == 6)).all()
+    assert results[results.fold_no == 0][["max_depth", "n_rows"]].values.tolist() == [[6, 300]]
+
+    two_losses = frame_of(spark, rows.drop(rows[rows.target == 1].index[2:]).reset_index(drop=True))
+    assert tune_depth(two_losses, test, TOY_FEATURES, [1], 3).collect() == []
+
+
 def test_both_remedies_find_more_of_the_rare_class(spark):
     rows = toy_rows(600)
     results = compare_balancing(frame_of(spark, rows), frame_of(spark, toy_rows(500, 1)), TOY_FEATURES, Forest(15, 2))

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from cohortline.catalog import COHORT_MODULES
+from cohortline.jobs.ingest import load_modules
 from cohortline.plans import cohorts, deliveries, features, modules, predictions, selection
+from cohortline.sources.deliveries import part_lines, read_delivery_tables
 
 
 @pytest.fixture
@@ -34,6 +37,18 @@ def test_the_cohort_reads_each_module_once_and_only_what_it_needs(plan_of):
     assert (steps(plan).count("Scan"), steps(plan).count("Exchange")) == (5, 6) and "Python" not in plan
 
 
+def test_the_cohort_filters_reach_the_scan_of_typed_tables(spark, small_dir, plan_of, tmp_path):
+    load_modules(spark, deliveries.unpack_delivery(spark, small_dir, *COHORT_MODULES), str(tmp_path))
+    plan = plan_of(lambda session, _: cohorts.linked_cohort(session, str(tmp_path)))
+    pushed = "".join(re.findall("PushedFilters: .*", plan))
+    assert "GreaterThanOrEqual(v012,15.0)" in pushed and "EqualNullSafe(v213,1.0)" in pushed
+    assert "Generate" not in steps(plan)
+
+
+def test_laying_out_files_shuffles_no_line(plan_of):
+    assert "Exchange" not in steps(plan_of(lambda *tables: part_lines(*read_delivery_tables(*tables))))
+
+
 def test_lines_of_other_files_are_filtered_at_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*In\(file_id", plan_of(deliveries.programme_duration_summary))
 

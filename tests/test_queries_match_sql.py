@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortline.operators import linkage, neighbours, ordering
@@ -46,6 +47,7 @@ QUERIES = {
     cohorts.filter_attrition_report: cohorts_sql.FILTER_ATTRITION_SQL,
     cohorts.linked_cohort: cohorts_sql.LINKED_COHORT_SQL,
     cohorts.join_attrition_report: cohorts_sql.JOIN_ATTRITION_SQL,
+    cohorts.strict_cohort_job: cohorts_sql.JOIN_VIOLATIONS_SQL,
     cohorts.one_row_per_woman_cohort: cohorts_sql.UNIQUE_COHORT_SQL,
     cohorts.cohort_pregnancies: cohorts_sql.COHORT_PREGNANCIES_SQL,
     cohorts.household_person_link: cohorts_sql.PERSON_LINK_SQL,
@@ -66,10 +68,13 @@ QUERIES = {
     features.body_mass_index: features_sql.BODY_MASS_INDEX_SQL,
     features.imputation_statistics: features_sql.CENTRAL_VALUES_SQL,
     features.prepare_feature_table: features_sql.PREPARED_FEATURES_SQL,
+    features.feature_redundancy_scan: features_sql.RANK_CORRELATIONS_SQL,
+    features.spreadsheet_export_job: features_sql.SPREADSHEET_RECORDS_SQL,
     features.impute_from_training_years: features_sql.FILLED_FROM_TRAINING_SQL,
     features.scale_and_encode: features_sql.ENCODED_FEATURES_SQL,
     predictions.confusion_metrics: predictions_sql.CONFUSION_METRICS_SQL,
     predictions.exact_roc_auc: predictions_sql.ROC_AUC_SQL,
+    predictions.paired_auc_comparison: predictions_sql.PAIRED_AUC_TESTS_SQL,
     predictions.yearly_leaderboard: predictions_sql.YEARLY_LEADERBOARD_SQL,
     predictions.threshold_curve: predictions_sql.THRESHOLD_CURVE_SQL,
     predictions.probability_reliability: predictions_sql.RELIABILITY_SQL,
@@ -108,3 +113,20 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_sql(comparisons, query):
     comparisons[query].result()
+
+
+@pytest.mark.parametrize(
+    "query, table, n_rows",
+    [
+        (modules.dead_column_scan, "health", 14),
+        (features.single_feature_auc, "feature_rows", 10),
+        (features.feature_redundancy_scan, "cohort_rows", 190),
+        (features.spreadsheet_export_job, "cohort_rows", 0),
+        (predictions.paired_auc_comparison, "holdout_scores", 0),
+    ],
+)
+def test_an_empty_table_still_gives_a_row_for_every_column(spark, odd_dir, tmp_path, query, table, n_rows):
+    pq.write_table(pq.read_schema(f"{odd_dir}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
+    result = query(spark, str(tmp_path))
+    assert_matches_sql(result, QUERIES[query], str(tmp_path))
+    assert result.count() == n_rows

@@ -1,12 +1,14 @@
 """Scratch space, bounded collects and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from cohortline import cli
 from cohortline.errors import StudyError, UnusableInputError
-from cohortline.runtime import collect_summary, map_concurrently, shared_folder
+from cohortline.runtime import collect_summary, map_concurrently, materialize, materialize_result, shared_folder
+from cohortline.sources import filesystem
 
 
 def cluster_session(settings):
@@ -35,9 +37,26 @@ def test_concurrent_work_keeps_its_order_and_the_callers_properties(spark):
     ]
 
 
+def test_intermediate_results_go_and_the_final_one_stays(spark):
+    def steps():
+        first, second = map_concurrently(spark, lambda n: materialize(spark.range(n)), [2, 3])
+        return first.union(second)
+
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert materialize_result(spark, steps).count() == 5
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+
+
+def test_a_folder_that_this_run_did_not_make_is_never_removed(spark, tmp_path):
+    with pytest.raises(KeyError):
+        filesystem.remove_own_folder(spark, str(tmp_path))
+    assert tmp_path.is_dir()
+
+
 def test_a_named_query_runs_from_the_command_line(spark, odd_dir, tmp_path):
     assert cli.main(["query", odd_dir, "class_distribution", "--output", f"{tmp_path}/result"]) == 0
     assert cli.main(["export", f"{tmp_path}/result", f"{tmp_path}/csv"]) == 0
+    assert cli.main(["export", f"{tmp_path}/csv", f"{tmp_path}/csv"]) == 1
     assert spark.read.csv(f"{tmp_path}/csv", header=True).where("survey_year = 'all'").first().n_rows == "200"
 
 

@@ -89,6 +89,15 @@ def test_the_running_percentage_rounds_half_to_even_and_ties_go_by_name(spark):
     assert selection.top_features(table, 2) == (["a", "b"], 87.5)
 
 
+def test_twenty_known_importances_give_their_known_running_percentages(spark):
+    importances = [0.164721, 0.145556, 0.120773, 0.096090, 0.087086, 0.072347, 0.047330, 0.044308, 0.043546, 0.039938]
+    importances += [0.027621, 0.023075, 0.021100, 0.018873, 0.017043, 0.013275, 0.009087, 0.006071, 0.001126, 0.001034]
+    percentages = [16.5, 31.0, 43.1, 52.7, 61.4, 68.7, 73.4, 77.8, 82.2, 86.2]
+    percentages += [88.9, 91.2, 93.3, 95.2, 96.9, 98.3, 99.2, 99.8, 99.9, 100.0]
+    table = selection.importance_table(spark, {str(share): share for share in sorted(importances)})
+    assert_rows(table.select("place", "cumulative_pct"), list(enumerate(percentages, start=1)))
+
+
 def test_importances_are_repeatable_and_zero_without_information(spark):
     rows = frame_of(spark, toy_rows(600)).selectExpr("*", "1d AS constant", "double(null) AS empty")
     features, forest = ["noise", "signal", "ring", "constant", "empty"], Forest(20, 4, balance_classes=True)

@@ -2,16 +2,18 @@
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
-from cohortline.errors import MissingInputError
+from cohortline.errors import MissingInputError, OccupiedOutputError
 from cohortline.jobs.feature_selection import SelectionSettings, select_features
 from cohortline.jobs.study import STAGES, Study
 from cohortline.models.neighbour_vote import NeighbourVote
 from cohortline.models.selection import ShadowTest
 from cohortline.models.trees import Forest
+from cohortline.sources.datasets import store
 from tests.comparison import assert_rows
 from tests.samples import file_times, toy_rows, woman, write_delivery
 
@@ -54,9 +56,11 @@ def test_selection_goes_on_without_missing_columns_and_never_uses_the_leak(spark
     reduced = pd.read_parquet(tmp_path / "out" / "top_features")
     assert list(reduced.columns) == ["row_id", *report["confirmed"], "target"] and len(reduced.dropna()) == 700
     assert list(pd.read_parquet(tmp_path / "out" / "confirmed_features").columns) == list(reduced.columns)
+    with pytest.raises(OccupiedOutputError, match="overlaps the input"):
+        select_features(spark, f"{tmp_path}/out/top_features", f"{tmp_path}/out", settings)
 
 
-def test_a_study_stopped_after_every_stage_ends_like_an_unbroken_one(spark, tmp_path):
+def test_a_study_stopped_after_every_stage_and_kept_as_csv_ends_like_an_unbroken_one(spark, tmp_path):
     rows = answers(400)
     for _, year in rows.groupby("anio"):
         women = [woman(n, v228=record["target"], v233=2, **record) for n, record in year.to_dict("index").items()]
@@ -69,13 +73,15 @@ def test_a_study_stopped_after_every_stage_ends_like_an_unbroken_one(spark, tmp_
         assert (row.cohort_size, row.cohort_positives, row.test_rows) == (400, rows.target.sum(), math.ceil(0.3 * 400))
         assert sorted(row.features) == ["imc", "v012"] and row.auc > 0.85
 
-    stopped = replace(unbroken, output_folder=f"{tmp_path}/stopped")
+    stopped = replace(unbroken, output_folder=f"{tmp_path}/stopped", strict=True, spreadsheet=True)
     with pytest.raises(MissingInputError, match="needs the stage cohorts"):
         stopped.run(start_at="balancing")
-    spark.range(3).write.parquet(stopped.path("balancing", "train"))
+    store(spark.range(3), stopped.path("balancing", "train"))
     for stage in STAGES:
         assert stopped.run(stop_after=stage) == [stage]
     assert_rows(stopped.results(), results)
+    for stage in STAGES:
+        assert {part.read_bytes()[:3] for part in Path(stopped.path(stage)).rglob("*.csv")} == {b"\xef\xbb\xbf"}
 
     written = file_times(tmp_path / "stopped")
     assert stopped.run() == [] and file_times(tmp_path / "stopped") == written

@@ -9,11 +9,13 @@ from cohortline.jobs.cohort_table import CohortTable, received_before
 from cohortline.jobs.corrections import CurrentHistories
 from cohortline.jobs.enrichment import build_wide_file
 from cohortline.jobs.unique_cohort import build_unique_cohort
+from cohortline.jobs.yearly_cohort import build_cohorts_from_tables, quarantine_path, read_cohorts
 from cohortline.operators.attrition import join_attrition
-from cohortline.operators.cohort import collapse_to_women
+from cohortline.operators.cohort import collapse_to_women, link_cohort
 from cohortline.operators.module_audits import key_audit
 from cohortline.sources import filesystem
 from cohortline.sources.datasets import read_csv
+from cohortline.sources.snapshots import SnapshotTable
 from tests.comparison import assert_rows
 from tests.samples import file_times, modules_of, woman
 
@@ -87,7 +89,43 @@ def test_the_wide_file_warns_about_the_module_that_multiplies_rows(spark, tmp_pa
     written = read_csv(spark, f"{tmp_path}/wide")
     assert written.columns[-5:] == ["v501", "mmidx", "mm1", "mm2", "target"] and written.count() == 3
     steps = [(step["found_rows"], step["n_rows"], step["dropped_columns"]) for step in report["modules"]]
-    assert steps == [(1, 2, ["id1"]), (2, 3, ["id1"])] and report.warnings == ["siblings multiplies rows: 2 become 3"]
+    assert steps == [(1, 2, ["id1", "received_at"]), (2, 3, ["id1", "received_at"])]
+    assert report.warnings == ["siblings multiplies rows: 2 become 3"]
+
+
+def test_the_wide_file_carries_undeclared_columns_and_tables_and_joins_once(spark, tmp_path, capsys):
+    modules = modules_of(spark, [woman(1), woman(2)])
+    modules["marital"] = modules["marital"].selectExpr("*", "7 AS v502")
+    modules["women"] = modules["women"].selectExpr("*", "'x' AS `v.999`")
+    modules["visits"] = spark.sql("SELECT '2024' AS anio, ' 1 1' AS caseid, 3 AS n_visits")
+    wide, _ = build_wide_file(modules, f"{tmp_path}/wide", attach=["marital", "visits"])
+    assert_rows(wide.select("v502", "`v.999`", "n_visits"), [(7, "x", 3), (7, "x", None)])
+    assert read_csv(spark, f"{tmp_path}/wide").columns == wide.columns
+    wide.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_a_strict_cohort_refuses_only_the_years_whose_rows_would_multiply(spark, tmp_path):
+    everyone = [woman(1, 2022), woman(1, 2023), woman(1, 2024), woman(2, 2024, v012=14.0)]
+    harmless = [woman(2, 2024), woman(9, 2024), woman(9, 2024)]
+    modules = modules_of(spark, everyone, marital=[woman(1, 2022), *harmless], health=[woman(1, 2023, hhid="001")])
+    report = build_cohorts_from_tables(spark, modules, str(tmp_path), strict=True)
+    checks = [(year["anio"], year["passed"], year["failed_joins"]) for year in report["checks"]]
+    assert checks == [(2022, False, ["marital", "pregnancies", "health"]), (2023, False, ["health"]), (2024, True, [])]
+    assert_rows(read_cohorts(spark, str(tmp_path)), link_cohort(modules).where("anio = 2024").collect())
+    keys = spark.read.parquet(quarantine_path(str(tmp_path)))
+    assert_rows(keys.where("anio = 2023"), [(2023, 4, "health", "1:1", 1, 2, 2)])
+
+
+@pytest.mark.parametrize("by_year, left", [(False, [1, 5, 6]), (True, [1, 2, 5, 6])])
+def test_a_writer_removes_only_its_own_superseded_snapshots(spark, tmp_path, by_year, left):
+    versions = [spark.sql(f"SELECT {year} AS anio, {n} AS n") for n, year in enumerate([2024, 2023] + [2024] * 4, 1)]
+    SnapshotTable(spark, str(tmp_path), versions[0].schema, by_year).publish(versions[0])
+    table = SnapshotTable(spark, str(tmp_path), versions[0].schema, by_year, keep=2)
+    for rows in versions[1:]:
+        table.publish(rows)
+    assert sorted(int(path.name[-9:]) for path in tmp_path.iterdir()) == left
+    assert_rows(table.read(), [(2024, 6), (2023, 2)][: 1 + by_year])
 
 
 def test_a_strict_wide_file_refuses_the_module_that_multiplies_rows(spark, tmp_path):
