@@ -16,7 +16,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cohortline.llm.workers import ship_library
@@ -26,7 +26,7 @@ from cohortline.runtime import materialize, observed, shuffle_partitions
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 4_096
 WAVE_GROWTH = 8
-TILES_PER_TASK = 16
+GROUPS_PER_TASK = 16
 
 _NO_ID = np.iinfo(np.int64).max
 
@@ -97,6 +97,12 @@ def _each_of(numbers: range) -> Column:
     return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
 
+def _grouped(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
+    """A group is far more work than its bytes suggest, so the number of tasks is not left to their size."""
+    n_tasks = max(min(n_groups, shuffle_partitions(rows.sparkSession)), n_groups // GROUPS_PER_TASK)
+    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+
 def _waves(n_shards: int) -> Iterator[range]:
     wave = range(min(1, n_shards))
     while wave:
@@ -128,7 +134,7 @@ class ShardedSearch:
         n_shards, n_blocks = math.ceil(candidates.count / self.shard_rows), math.ceil(queries.count / self.block_rows)
         if not n_shards or not n_blocks:
             return best
-        indexes = materialize(self._indexes(candidates.rows.withColumn("shard", _dealt(n_shards)), width))
+        indexes = materialize(self._indexes(candidates.rows, n_shards, width))
         for wave in _waves(n_shards):
             floors = best.where(F.col("rank") == self.k).select(F.col("query_id").alias("id"), "vec_id", "score")
             visitors = queries.rows.join(floors, "id", "left").withColumn("block", _dealt(n_blocks))
@@ -141,13 +147,14 @@ class ShardedSearch:
             best = materialize(ranked.where(F.col("rank") <= self.k))
         return best
 
-    def _indexes(self, rows: DataFrame, width: int) -> DataFrame:
+    def _indexes(self, rows: DataFrame, n_shards: int, width: int) -> DataFrame:
         def index_shard(shard: pa.Table) -> pa.Table:
             shard, content = shard.sort_by("id"), io.BytesIO()
             np.savez(content, **vars(self.build(shard["id"].to_numpy(), _matrix(shard["vector"], width))))
             return pa.table({"shard": shard["shard"][:1], "index": [content.getvalue()]})
 
-        return rows.groupBy("shard").applyInArrow(index_shard, "shard int, index binary")
+        shards = _grouped(rows.withColumn("shard", _dealt(n_shards)), n_shards, "shard")
+        return shards.applyInArrow(index_shard, "shard int, index binary")
 
     def _search_tiles(self, visitors: DataFrame, hosts: DataFrame, n_tiles: int, width: int) -> DataFrame:
         def search_tile(block: pa.Table, host: pa.Table) -> pa.Table:
@@ -158,8 +165,5 @@ class ShardedSearch:
                 self.restore(**np.load(io.BytesIO(content))).search(_matrix(block["vector"], width), leaders)
             return leaders.found()
 
-        # A tile is far more work than its bytes suggest, so the number of tasks is not left to their size.
-        n_tasks = max(min(n_tiles, shuffle_partitions(hosts.sparkSession)), n_tiles // TILES_PER_TASK)
-        tile = ["shard", "block"]
-        blocks, shards = (side.repartition(n_tasks, *tile).groupBy(tile) for side in (visitors, hosts))
+        blocks, shards = (_grouped(side, n_tiles, "shard", "block") for side in (visitors, hosts))
         return blocks.cogroup(shards).applyInArrow(search_tile, f"query_id long, vec_id long, score {self.score_type}")

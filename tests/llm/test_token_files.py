@@ -69,7 +69,7 @@ def test_ids_outside_the_vocabulary_are_refused():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t.,!('\"s7aZé́  \u0085漢<|>", max_size=20), max_size=4))
+@given(st.lists(st.text(" \n\t.,!('\"s7a\0Zé́  \u0085漢<|>", max_size=20), max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
     ids, offsets = tokenizer.encode(pa.array(texts, pa.string()))
     assert ragged.to_lists(ids, offsets).to_pylist() == [plain_ids(tokenizer, text) for text in texts]
