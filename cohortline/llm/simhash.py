@@ -33,10 +33,8 @@ MAX_BITS = 4
 HASH_SEED = 42
 CELL_ROWS = 128
 SLICE_ROWS = 1024
-ROWS_PER_PASS = 65_536
-
-# Four panels of eight pivots; a panel sifts only the pairs that the one before has left.
-PIVOTS = np.random.default_rng(0).integers(0, 2**64, (4, 8, 1), np.uint64)
+ROWS_PER_PASS = 8192
+PIVOTS = np.random.default_rng(0).integers(0, 2**64, 32, np.uint64)
 
 # Stretches that end between words, so that a very long text is never held as one list of words.
 _STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
@@ -87,20 +85,21 @@ def _tiles(distinct: DataFrame, masks: list[int], slice_rows: int) -> DataFrame:
 
 def close_pairs(tiles: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the fingerprints that share a tile and differ in at most ``max_bits``, a bounded lot at a time."""
-    prints = prints.view(np.uint64)
-    place = 256 * np.unique(tiles, return_inverse=True)[1] + np.bitwise_count(prints ^ PIVOTS[0, 0])
-    order = np.argsort(place)
-    prints, place = prints[order], place[order]
-    table = np.bitwise_count(prints ^ PIVOTS).view(np.int8)
+    prints, tiles = prints.view(np.uint64), np.unique(tiles, return_inverse=True)[1]
     # In this order, the partners that the first pivot allows follow a row directly.
-    reach = np.searchsorted(place, place + max_bits, "right") - np.arange(len(place))
-    rows = np.arange(len(place))
+    places = 256 * tiles + np.bitwise_count(prints ^ PIVOTS[0])
+    rows = np.argsort(places)
+    reach = np.searchsorted(places[rows], places[rows] + max_bits, "right") - np.arange(len(rows))
     for step in range(1, reach.max(initial=0)):
-        left = rows = rows[reach[rows] > step]
-        for panel in table:
-            left = left[np.abs(panel.take(left, axis=1) - panel.take(left + step, axis=1)).max(axis=0) <= max_bits]
-        left = left[np.bitwise_count(prints[left] ^ prints[left + step]) <= max_bits]
-        yield order[left], order[left + step]
+        if step.bit_count() == 1:
+            unfinished = np.isin(tiles[rows], tiles[rows[reach > step]])
+            rows, reach = rows[unfinished], reach[unfinished]
+            ordered = prints[rows]
+            table = np.bitwise_count(ordered ^ PIVOTS[:, None]).view(np.int8)
+        at_least = np.abs(table[:, step:] - table[:, :-step]).max(axis=0)
+        left = np.flatnonzero((at_least <= max_bits) & (reach[:-step] > step))
+        left = left[np.bitwise_count(ordered[left] ^ ordered[left + step]) <= max_bits]
+        yield rows[left], rows[left + step]
 
 
 def _spanning_links(rows: pa.RecordBatch, max_bits: int) -> pa.RecordBatch:
