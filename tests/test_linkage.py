@@ -79,7 +79,7 @@ def largest_share(joined):
 
 
 def test_identical_copies_spread_even_from_a_single_partition(spark):
-    copies = spark.range(200_000, numPartitions=1).select((F.col("id") * 0).alias("key"))
+    copies = materialize(spark.range(200_000, numPartitions=1).selectExpr("0L AS key"))
     n_rows, share = largest_share(linkage.link(copies, [spark.range(5).toDF("key")], ["key"]))
     assert n_rows == 200_000 and share < 0.35
 
