@@ -34,7 +34,8 @@ def read_model_input(spark: SparkSession, path: str, report: Report) -> tuple[Da
     features = Features.of(name for name in rows.columns if name not in BOOKKEEPING + LEAKING_ANSWERS)
     if not features.names:
         raise MissingInputError(f"{path} has no feature columns")
-    rows = conform(rows, dict.fromkeys(features.names, "double"))
+    numbering = {"synthetic_no": "bigint"} if "synthetic_no" in rows.columns else {}
+    rows = conform(rows, dict.fromkeys(features.names, "double") | numbering)
     for gap in missing_profile(rows, features.names).collect():
         if gap.n_missing < gap.n_rows:
             raise UnusableInputError(f"{gap.variable_name} has {gap.n_missing} gaps in {path}; fill them first")
