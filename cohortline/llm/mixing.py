@@ -157,7 +157,8 @@ class Mix:
         blocks = self.packed.where(F.col("size") > 0).withColumn("block", spanned)
         block_start = F.col("block") * width
         first, last = F.greatest(start, block_start), F.least(end, block_start + F.col("block_size"))
-        drawn = blocks.join(self.slots(), ["origin", "block"]).where(first < last)
+        # The slots grow out of a few rows, so the optimizer would take them for small enough to broadcast.
+        drawn = blocks.join(self.slots().hint("merge"), ["origin", "block"]).where(first < last)
         return drawn.withColumns({"first_word": first - start, "n_words": last - first})
 
     def taken_words(self) -> DataFrame:

@@ -83,6 +83,11 @@ def test_mixed_documents_hold_the_same_words_as_the_blocks(mix):
     assert mixed.columns == mix.documents.columns and in_rows == in_blocks and max(in_rows.values()) == 3
 
 
+def test_the_slots_are_never_broadcast(mix, capsys):
+    mix.pieces().explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_counts_per_shard_vary_like_multinomial_ones(spark):
     documents = documents_of(spark, [(1, "a " * 6000, "x"), (2, "b " * 6000, "y")], ", source string")
     counts = mix_sources(documents, weights_by_name({"x": 1, "y": 3}), block_words=1, shard_blocks=40).shard_counts()
