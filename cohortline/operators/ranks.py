@@ -18,6 +18,7 @@ from cohortline.operators.profiling import INTERVAL_ERRORS
 from cohortline.runtime import collect_summary, materialize, materialize_counted
 
 MAX_COMPARED_MODELS = 200
+CORRELATION_DIGITS = 10
 
 _PAIR = ["model_a", "model_b"]
 
@@ -87,7 +88,8 @@ def rank_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     found = {}
     if len(varying) > 1:
         vectors = rows.select(array_to_vector(F.array(*[f"{name}_rank" for name in varying])).alias("ranks"))
-        matrix = Correlation.corr(vectors, "ranks").first()[0].toArray().clip(-1, 1)
+        # Rounded, equal correlations stay equal in whatever order the partitions are summed.
+        matrix = Correlation.corr(vectors, "ranks").first()[0].toArray().round(CORRELATION_DIGITS)
         found = {(a, b): matrix[i, j] for (i, a), (j, b) in combinations(enumerate(varying), 2)}
     pairs = sorted(combinations(sorted(features), 2), key=lambda pair: -abs(found[pair]) if pair in found else 1)
     table = [(*pair, n_rows, found.get(pair), place) for place, pair in enumerate(pairs, start=1)]

@@ -153,7 +153,7 @@ ranks AS (
     WINDOW by_value AS (PARTITION BY feature ORDER BY value)),
 found AS (
     SELECT a.feature AS feature_a, b.feature AS feature_b,
-           nullif(corr(a.doubled_rank, b.doubled_rank), 'nan') AS correlation
+           round(nullif(corr(a.doubled_rank, b.doubled_rank), 'nan'), 10) AS correlation
     FROM ranks a JOIN ranks b USING (row_id) GROUP BY ALL),
 names AS (SELECT unnest({list(CANDIDATES)}) AS name)
 SELECT feature_a, feature_b, (SELECT count(*) FROM prepared) AS n_rows, correlation,
