@@ -173,7 +173,8 @@ class LicenseScanner:
     def scan_batch(self, texts: pa.Array) -> pa.Array:
         """:meth:`scan` for the texts that hold a first key word at all, which one fast pass finds out."""
         leads = "|".join(map(re.escape, self._templates))
-        suspects = pc.match_substring_regex(texts.view(pa.string()), leads, ignore_case=True).to_pylist()
+        strings = texts.cast(pa.binary()).view(pa.string())
+        suspects = pc.match_substring_regex(strings, leads, ignore_case=True).to_pylist()
         found = [self.scan(text.as_py().decode(errors="replace")) if hit else [] for text, hit in zip(texts, suspects)]
         return pa.array(found, pa.list_(_NOTICE))
 
