@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortline.errors import MissingInputError
 from cohortline.operators.frames import small_frame
 from cohortline.sources import filesystem
-from cohortline.sources.layouts import DeliveredFile, files_of, listed_files
+from cohortline.sources.layouts import DeliveredFile, listed_files
 from cohortline.sources.tables import read_table
 
 ENCODING = "ISO-8859-1"

@@ -115,6 +115,13 @@ def test_approximate_minority_neighbours_are_mostly_the_true_ones(spark, small_c
     assert (found.distance <= found.row_id.map(fifth) + 1e-9).mean() >= 0.9
 
 
+def test_an_approximate_search_finds_the_same_in_every_session(spark, small_cells, medium_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    here, there = (sorted(models.approx_knn_scores(each, medium_dir).collect()) for each in (spark, session))
+    assert here == there
+
+
 def test_approximate_votes_come_mostly_from_the_true_neighbours(spark, small_cells, medium_dir):
     rows = pd.read_parquet(f"{medium_dir}/feature_rows.parquet").set_index("row_id")
     training = rows.anio < 2025

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortline.catalog import MODEL_FEATURES
-from cohortline.models import selection
+from cohortline.models import budget, selection
 from cohortline.models.trees import Forest
 from cohortline.models.verdicts import Scoreboard, discoveries
 from cohortline.operators.shadows import with_shadows
@@ -70,6 +70,20 @@ def test_rounds_called_certain_are_all_played_with_the_same_features(chances, se
     assert 8 <= board.round_no <= 50
 
 
+def test_fitting_rounds_ahead_changes_no_evidence(spark, monkeypatch):
+    chances = {"signal": 0.8, "ring": 0.5, "noise": 0.3, "group": 0.2}
+
+    def made_up_importances(_test, _train, _sizes, names, round_no):
+        generator = random.Random(f"{names} {round_no}")
+        return {name: chances[name] + generator.random() for name in names} | {f"shadow_{name}": 1.0 for name in names}
+
+    monkeypatch.setattr(selection.ShadowTest, "_importances", made_up_importances)
+    ahead = selection.ShadowTest().run(frame_of(spark, toy_rows(50)), list(chances)).collect()
+    monkeypatch.setattr(budget, "MAX_CONCURRENT_FITS", 1)
+    assert selection.ShadowTest().run(frame_of(spark, toy_rows(50)), list(chances)).collect() == ahead
+    assert any(row.verdict == "rejected" and row.round_no > 8 for row in ahead)
+
+
 def test_the_shadow_test_tells_signal_from_noise_in_each_year_alone(spark):
     rows = toy_rows(1200).assign(constant=1.0)
     rows.loc[rows.anio == 2023, "target"] = 0
