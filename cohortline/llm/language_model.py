@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.functions.arithmetic import total
 from cohortline.llm.markov import MarkovModel
 from cohortline.llm.ragged import from_binary, offsets_of, sums_between, to_binary, to_lists
 from cohortline.llm.workers import map_texts, runs, share, ship_library, text_chunks, utf8
+from cohortline.operators.linkage import look_up
 from cohortline.runtime import intermediates, materialize
 
 N_STATES = 16
@@ -35,7 +38,7 @@ CLASS_BITS = 11
 N_CLASSES = 1 << CLASS_BITS
 
 _TOKENS_PER_PASS = 200_000
-_WORDS_PER_FLUSH = 1_000_000
+_WORDS_PER_FLUSH = 300_000
 # No word is a space, so that stands for the end of a text.
 _END = b" "
 
@@ -123,6 +126,25 @@ def _read_texts(texts: pa.Array, lexicon: Lexicon, states: MarkovModel) -> pa.Ar
     return pa.record_batch(columns).to_struct_array()
 
 
+def _fit_lexicon(word_counts: DataFrame, own_symbols: int, listed_words: int) -> Lexicon:
+    """Pick the frequent words by a histogram of the counts, so that no task has to sort out all the others."""
+    bands = word_counts.groupBy(F.floor(16 * F.log2("n"))).agg(F.min("n").alias("least"), F.count("*").alias("n_words"))
+    bands = sorted(bands.collect(), reverse=True)
+
+    def least_count(most_words: int) -> float:
+        so_far = accumulate(band.n_words for band in bands)
+        return min((band.least for band, n_words in zip(bands, so_far) if n_words <= most_words), default=math.inf)
+
+    least_own = max(least_count(own_symbols), MIN_OWN_COUNT)
+    listed = word_counts.where(F.col("n") >= min(least_own, least_count(listed_words))).toArrow()
+    listed = listed.sort_by([("n", "descending"), ("word", "ascending")])
+    counts, class_masses = listed["n"].to_numpy(), np.ones(N_CLASSES, np.int64)
+    for ending, mass in word_counts.where(F.col("n") < least_own).groupBy("ending").agg(F.expr("sum(n + 1)")).collect():
+        class_masses[ending] += mass
+    own_masses = counts[counts >= least_own] + 1
+    return Lexicon(listed["word"].combine_chunks(), counts, len(own_masses), np.concatenate([class_masses, own_masses]))
+
+
 def _in_windows(offsets: np.ndarray, window_tokens: int) -> np.ndarray:
     """The offsets of sequences cut into consecutive windows."""
     n_windows = -(-np.diff(offsets) // window_tokens)
@@ -131,7 +153,7 @@ def _in_windows(offsets: np.ndarray, window_tokens: int) -> np.ndarray:
 
 
 def _reestimate(sequences: DataFrame, model: MarkovModel, window_tokens: int) -> MarkovModel:
-    """One round of Baum-Welch: every task sums its expected counts, and a shuffle sums the tasks' by row."""
+    """One step of Baum-Welch: every task sums its expected counts, and a shuffle sums the tasks' by row."""
     shared, names = share(sequences.sparkSession, model), [f"state_{state}" for state in range(len(model.start))]
     shape = (1 + len(names) + len(model.emission), len(names))
 
@@ -170,7 +192,7 @@ class LanguageModel:
 
         Every row gives one row, also a repeated one or one with a null id. A null or empty text is just
         the end token, and other columns are ignored. Only the words beyond the lexicon are shuffled to
-        their counts; being rare in training, none of those that have a count is a heavy key.
+        their counts, and any of them that is frequent here is salted.
         """
         fields = "n_tokens long, n_known long, log_counts double, log_rest double, unlisted array<binary>"
         work = partial(_read_texts, lexicon=self.lexicon, states=self.states)
@@ -178,7 +200,7 @@ class LanguageModel:
         texts = documents.select(F.col(id_column).alias("doc_id"), read).select("doc_id", "read.*")
         # Once stored, the row numbers stay the same whatever is retried.
         texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
-        rare = texts.select("row", F.explode("unlisted").alias("word")).join(self.word_counts, "word")
+        rare = look_up(texts.select("row", F.explode("unlisted").alias("word")), self.word_counts, ["word"])
         rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
         texts = texts.join(rare, "row", "left").fillna(0, ["n_rare", "log_rare"])
         log_counts = F.col("log_counts") + F.col("log_rare")
@@ -204,8 +226,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count every token of every text, and train the hidden states on all of them by Baum-Welch.
 
-    At most ``own_symbols`` words get emissions of their own. The counts of ``listed_words`` are sent to
-    every executor, which saves shuffling and changes no score. Training takes a text as consecutive
+    At most ``own_symbols`` words get emissions of their own. The counts of up to ``listed_words`` are sent
+    to every executor, which saves shuffling and changes no score. Training takes a text as consecutive
     windows of ``window_tokens``, which bounds the memory of the backward pass and leaves out no token.
 
     A null text is empty and repeated rows count each time. Without any row, all words are unknown.
@@ -217,23 +239,16 @@ def fit_language_model(
     texts = documents.select(utf8(text_column).alias("text"))
     word_counts = texts.mapInArrow(_count_words, "word binary, ending int, n long")
     word_counts = materialize(word_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))
-
-    classes = word_counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct")).toArrow()
-    listed = word_counts.orderBy(F.desc("n"), "word").limit(max(listed_words, own_symbols)).toArrow()
-    counts, class_masses = listed["n"].to_numpy(), np.ones(N_CLASSES, np.int64)
-    own = slice(min(own_symbols, np.count_nonzero(counts >= MIN_OWN_COUNT)))
-    class_masses[classes["ending"].to_numpy()] += classes["n"].to_numpy() + classes["n_distinct"].to_numpy()
-    np.subtract.at(class_masses, listed["ending"].to_numpy()[own], counts[own] + 1)
-    masses = np.concatenate([class_masses, counts[own] + 1])
-    lexicon = Lexicon(listed["word"].combine_chunks(), counts, own.stop, masses)
+    n_tokens, n_distinct = word_counts.agg(total("n"), F.count("*")).first()
+    lexicon = _fit_lexicon(word_counts, own_symbols, listed_words)
 
     with intermediates(spark):
         symbols = map_texts(spark, lexicon.own_part().symbols, text_column, "binary")
         sequences = materialize(documents.select(symbols.alias("symbols")))
         openings = sequences.select(F.substring("symbols", 1, 2 * window_tokens).alias("symbols"))
         drawn = openings.orderBy(F.length("symbols").desc(), F.xxhash64(F.lit(seed), "symbols")).take(n_states)
-        states = MarkovModel.seeded(masses, [np.frombuffer(row.symbols, "<u2") for row in drawn], n_states, seed)
+        examples = [np.frombuffer(row.symbols, "<u2") for row in drawn]
+        states = MarkovModel.seeded(lexicon.masses, examples, n_states, seed)
         for _ in range(n_iterations):
             states = _reestimate(sequences, states, window_tokens)
-    n_tokens, n_distinct = (int(classes[name].to_numpy().sum()) for name in ("n", "n_distinct"))
     return LanguageModel(word_counts.drop("ending"), n_tokens, n_distinct, lexicon, states)

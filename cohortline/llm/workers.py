@@ -60,7 +60,8 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_chunks(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts of about ``CHUNK_BYTES``, which bounds a worker's memory whatever the batch size."""
-    return runs(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+    yield from runs(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(text_column: str) -> Column:
