@@ -20,5 +20,7 @@ def rows_for(decisions: DataFrame, documents: DataFrame, id_column: str) -> Data
 
     Repeats of a row are dropped before the shuffle, so no number of them weighs on one task.
     """
-    keyed = documents.select(row_key(documents, id_column).alias("row_key"), F.struct("*").alias("row"))
+    # With exactly the other side's type, one shuffle of the documents serves both steps.
+    key = row_key(documents, id_column).cast(decisions.schema["row_key"].dataType)
+    keyed = documents.select(key.alias("row_key"), F.struct("*").alias("row"))
     return keyed.dropDuplicates(["row_key"]).join(decisions, "row_key")

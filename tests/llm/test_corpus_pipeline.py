@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from cohortline.llm.byte_bpe import ByteBpe, decode_ids
 from cohortline.llm.queries import BYTE_RANKS, tokenizer_file
+from cohortline.llm.rows import row_key, rows_for
 from cohortline.runtime import materialize
 from cohortline.sources.tables import read_table
 from tests.comparison import assert_rows
@@ -50,6 +51,13 @@ def test_odd_rows_or_none_pass_through_all_stages(spark, tmp_path, rows):
     assert_rows(encoded.select("doc_id"), [(i,) for i, text in set(rows) if words_of(text)])
 
 
+def test_decisions_reach_the_documents_in_a_single_shuffle(spark, small_dir, capsys):
+    docs = read_table(spark, small_dir, "documents")
+    decisions = materialize(docs.select(row_key(docs, "doc_id").alias("row_key")))
+    rows_for(decisions.hint("merge"), docs, "doc_id").explain()
+    assert capsys.readouterr().out.count("Exchange") == len([docs, decisions])
+
+
 def test_the_mixing_stage_runs_no_python(spark, small_dir, capsys):
     corpus_pipeline.mix_to_weights(spark, read_table(spark, small_dir, "documents"), small_dir).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
