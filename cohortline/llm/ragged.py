@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-CACHED_FRAGMENTS = 640_000
-LONGEST_CACHED_FRAGMENT = 32
+CACHED_FRAGMENTS = 1_600_000
 FRAGMENTS_PER_CALL = 8192
 
+# A slot fills one cache line. Its key is a fragment's bytes, and their number in the last place.
+_KEY_BYTES, _SLOT_NUMBERS = 24, 9
+_SLOT = np.dtype([("key", "<u8", _KEY_BYTES // 8), ("count", "<i4"), ("numbers", "<i4", _SLOT_NUMBERS)])
+_HASH_FACTORS = np.random.default_rng(0).integers(0, 2**64, _KEY_BYTES // 8, np.uint64) | np.uint64(1)
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive items of these sizes start, and where the last one ends."""
@@ -50,18 +55,26 @@ def starts_character(content: np.ndarray) -> np.ndarray:
     return content & 0xC0 != 0x80
 
 
+def _as_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` values of each item, filled up with zeros."""
+    windows = sliding_window_view(np.pad(values, (0, width)), width)
+    return windows[offsets[:-1]] * (np.arange(width) < np.diff(offsets)[:, None])
+
+
 class FragmentCache:
     """Maps texts to numbers fragment by fragment, remembering the numbers of the fragments it has met.
 
     A corpus repeats few distinct words very often, so this spares a tokenizer most of its work. ``cuts``
     names the byte positions at which a text may be cut without changing the result, and ``compute``
-    gives the packed 32-bit numbers of each fragment. A full cache keeps its older half, where the
-    frequent fragments are.
+    gives the packed 32-bit numbers of each fragment.
+
+    The memory is a hash table of a fixed size, in which a new fragment takes over its slot. One that
+    was pushed out, or does not fit a slot, is computed again when it next comes.
     """
 
     def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], compute: Callable[[list[str]], Iterable[bytes]]):
         self._cuts, self._compute = cuts, compute
-        self._known: dict[bytes, bytes] = {}
+        self._slots = np.zeros(CACHED_FRAGMENTS, _SLOT)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts in a row, and each text's offset among them."""
@@ -70,21 +83,33 @@ class FragmentCache:
         is_cut[text_offsets] = is_cut[self._cuts(content)] = True
         cuts = np.flatnonzero(is_cut)
         fragments = to_binary(content, cuts).dictionary_encode()
-        distinct = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False))
-        numbers, fragment_offsets = from_binary(distinct.take(fragments.indices), "<i4")
+        numbers, fragment_offsets = from_binary(self._look_up(fragments.dictionary).take(fragments.indices), "<i4")
         return numbers, fragment_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _look_up(self, fragments: np.ndarray) -> pa.Array:
-        results = list(map(self._known.get, fragments))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for start in range(0, len(missing), FRAGMENTS_PER_CALL):
-            if len(self._known) > CACHED_FRAGMENTS:
-                self._known = dict(islice(self._known.items(), CACHED_FRAGMENTS // 2))
-            places = missing[start : start + FRAGMENTS_PER_CALL]
-            new = fragments[places]
-            computed = self._compute([fragment.decode(errors="replace") for fragment in new])
-            for place, fragment, result in zip(places, new, computed, strict=True):
-                results[place] = result
-                if len(fragment) <= LONGEST_CACHED_FRAGMENT:
-                    self._known[fragment] = result
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        content, offsets = from_binary(fragments)
+        keys, sizes = _as_rows(content, offsets, _KEY_BYTES), np.diff(offsets)
+        keys[:, -1] = sizes.clip(max=_KEY_BYTES)
+        keys = keys.view("<u8")
+        places = (((keys @ _HASH_FACTORS) >> 32) * len(self._slots) >> 32).astype(np.intp)
+        slots = self._slots.take(places)
+        is_new = (slots["key"] != keys).any(axis=1)
+        computed = self._computed(fragments.filter(is_new))
+        self._remember(places[is_new], keys[is_new], sizes[is_new], computed)
+        known = slots["numbers"][np.arange(_SLOT_NUMBERS) < slots["count"][:, None]]
+        return pc.replace_with_mask(to_binary(known, offsets_of(slots["count"])).cast(computed.type), is_new, computed)
+
+    def _computed(self, fragments: pa.Array) -> pa.Array:
+        results: list[bytes] = []
+        for start in range(0, len(fragments), FRAGMENTS_PER_CALL):
+            some = fragments[start : start + FRAGMENTS_PER_CALL].to_numpy(zero_copy_only=False)
+            results += self._compute([fragment.decode(errors="replace") for fragment in some])
         return pa.array(results, pa.large_binary())
+
+    def _remember(self, places: np.ndarray, keys: np.ndarray, sizes: np.ndarray, results: pa.Array) -> None:
+        numbers, offsets = from_binary(results, "<i4")
+        slots = np.empty(len(places), _SLOT)
+        slots["key"], slots["count"] = keys, np.diff(offsets)
+        slots["numbers"] = _as_rows(numbers, offsets, _SLOT_NUMBERS)
+        fits = (sizes < _KEY_BYTES) & (slots["count"] <= _SLOT_NUMBERS)
+        self._slots.put(places[fits], slots.compress(fits))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import string
+import textwrap
 from array import array
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import product
 
 import numpy as np
@@ -26,10 +28,15 @@ _BREAK = _SPACE | _byte_set(b'.,;:!?"()#$%&*+=@')
 # The last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE = _byte_set(b"\x80\x81\x9a\xc2")
 
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LONGEST_PLAIN_WORD = 40
+
 # Every kind of cut, between every kind of neighbours.
 _PROBE = "".join(
     map("".join, product(["the", "B", "é", "7", "."], [" ", "  ", "\n", " \r\n\t", ".", ", ", "("], ["in", "'s", "1"]))
 )
+# Every letter alone and inside long words, with changes of case both ways.
+_PROBE_WORDS = [*_LATIN_LETTERS, *textwrap.wrap(_LATIN_LETTERS + _LATIN_LETTERS[::-1], _LONGEST_PLAIN_WORD), "tHe"]
 
 
 def word_ends(content: np.ndarray) -> np.ndarray:
@@ -40,11 +47,49 @@ def word_ends(content: np.ndarray) -> np.ndarray:
     return places[_LETTER[before] | _SPACE[content[places]] & ~after_space]
 
 
+def _packed_ids(library: Tokenizer, texts: list[str]) -> list[bytes]:
+    encodings = library.encode_batch_fast(texts, add_special_tokens=False)
+    return [array("i", encoding.ids).tobytes() for encoding in encodings]
+
+
+def _pieces(library: Tokenizer, text: str) -> list[str]:
+    """What a tokenizer's model gets to see of a text."""
+    if library.normalizer is not None:
+        text = library.normalizer.normalize_str(text)
+    if library.pre_tokenizer is None:
+        return [text]
+    return [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(text)]
+
+
+class _PlainWords:
+    """Like :func:`_packed_ids`, but a word of Latin letters goes straight to the tokenizer's model.
+
+    Normalising and splitting a word costs three times as much as its merges. For such a word they only
+    respell each character, in a way that the library is asked for once.
+    """
+
+    def __init__(self, library: Tokenizer):
+        spelled = {letter: "".join(_pieces(library, letter)) for letter in _LATIN_LETTERS}
+        led = {space: _pieces(library, f"{space}a") for space in " \n\t"}
+        leads = {space: pieces[0].removesuffix(spelled["a"]) for space, pieces in led.items() if len(pieces) == 1}
+        self._library, self._spelling = library, str.maketrans(spelled | leads)
+        self._plain = re.compile(f"(?:{'|'.join(leads)})?[{_LATIN_LETTERS}]{{1,{_LONGEST_PLAIN_WORD}}}")
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        words, merge = list(map(self._plain.fullmatch, texts)), self._library.model.tokenize
+        others = iter(_packed_ids(self._library, [text for text, word in zip(texts, words) if not word]))
+
+        def merged(word: str) -> bytes:
+            return array("i", [token.id for token in merge(word.translate(self._spelling))]).tobytes()
+
+        return [merged(word.string) if word else next(others) for word in words]
+
+
 class BatchTokenizer:
     """Gives the ids that a tokenizer, defined by its JSON, gives each whole text without added special tokens.
 
     Most tokenizers never merge across :func:`word_ends`. The library then sees only the words that
-    this worker has not met yet. One that fails a probe of that property gets whole texts.
+    this worker has not met yet. Each shortcut is probed first, and a tokenizer that allows none gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -64,15 +109,13 @@ class BatchTokenizer:
 
     @cached_property
     def _cache(self) -> FragmentCache:
-        library = self.library
-
-        def packed_ids(texts: list[str]) -> list[bytes]:
-            encodings = library.encode_batch_fast(texts, add_special_tokens=False)
-            return [array("i", encoding.ids).tobytes() for encoding in encodings]
-
-        by_word = FragmentCache(word_ends, packed_ids)
-        if [by_word(pa.array([_PROBE]))[0].tobytes()] == packed_ids([_PROBE]):
-            return by_word
+        packed_ids = partial(_packed_ids, self.library)
+        added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *_PROBE_WORDS, *added, *[f"a{content}a" for content in added]])
+        for compute in (_PlainWords(self.library), packed_ids):
+            by_word = FragmentCache(word_ends, compute)
+            if [by_word(pa.array([probe]))[0].tobytes()] == packed_ids([probe]):
+                return by_word
         return FragmentCache(lambda content: np.empty(0, np.int64), packed_ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

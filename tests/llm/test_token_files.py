@@ -77,8 +77,39 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
 
 def test_a_cache_that_overflows_changes_no_id(tokenizer, monkeypatch):
     monkeypatch.setattr(ragged, "CACHED_FRAGMENTS", 20)
+    crowded = BatchTokenizer(tokenizer.definition)
     for seed in range(3):
-        assert tokenizer.encode(pa.array([prose(200, seed)]))[0].tolist() == plain_ids(tokenizer, prose(200, seed))
+        assert crowded.encode(pa.array([prose(200, seed)]))[0].tolist() == plain_ids(tokenizer, prose(200, seed))
+
+
+def test_the_cache_tells_apart_fragments_that_begin_alike_and_recomputes_only_what_does_not_fit():
+    asked = []
+
+    def code_points(fragments):
+        asked.extend(fragments)
+        return [fragment.lstrip("a").encode("utf-32-le") for fragment in fragments]
+
+    fitting = ["a", "a\0", "a\0\0", "b" * 9, "a" * 22 + "b"]
+    too_large = ["b" * 10, "a" * 23 + "b", "a" * 23 + "c", "a" * 256 + "b"]
+    cache, texts = ragged.FragmentCache(lambda content: [], code_points), fitting + too_large
+    for _ in range(2):
+        found = ragged.to_lists(*cache(pa.array(texts))).to_pylist()
+        assert found == [list(map(ord, text.lstrip("a"))) for text in texts]
+    assert asked == texts + too_large
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text(st.characters(max_codepoint=0x17F, categories=["L"]) | st.sampled_from(" \n\t"), max_size=60))
+def test_latin_words_get_the_ids_that_they_have_in_a_whole_text(tokenizer, text):
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == plain_ids(tokenizer, text)
+
+
+@pytest.mark.parametrize("added", ["ndth", "new york", "e.g."])
+def test_added_tokens_are_found_inside_words_and_across_them(tokenizer, added):
+    extended, text = Tokenizer.from_str(tokenizer.definition), "andthe new york times, e.g. today"
+    extended.add_tokens([added])
+    ids = BatchTokenizer(extended.to_str()).encode(pa.array([text]))[0].tolist()
+    assert ids == extended.encode(text).ids and extended.token_to_id(added) in ids
 
 
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
