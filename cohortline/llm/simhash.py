@@ -6,7 +6,7 @@ pairs with a small largest difference are verified.
 
 A table can only sift fingerprints that meet in a task. To bring them together, the bits are cut into
 blocks: close fingerprints agree on all but a few whole blocks, so they share a cell in one of a few
-groupings. Neither step can miss a link.
+groupings. A cell crowded by near copies is divided further. No step can miss a link.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 from cohortline.llm.components import component_roots, salt
 from cohortline.llm.rows import row_key, rows_for
 from cohortline.llm.workers import map_texts, ship_library
-from cohortline.runtime import materialize, materialize_counted, materialize_result
+from cohortline.runtime import materialize, materialize_counted, materialize_result, observed, shuffle_partitions
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -70,12 +70,8 @@ def cell_masks(n_fingerprints: int, max_bits: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(distinct: DataFrame, masks: list[int], slice_rows: int) -> DataFrame:
-    """Each fingerprint under every ``tile`` that it is compared in: a cell, or two slices of a crowded cell."""
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    cells = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("cell"))
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
-    cells = cells.join(materialize(sizes.where(F.col("n_slices") > 2)), "cell", "left").fillna(1, "n_slices")
+def _pairs_of_slices(cells: DataFrame) -> DataFrame:
+    """A tile for every two of a cell's ``n_slices``, or for the whole cell if it has just one."""
     own = F.pmod(F.xxhash64("fingerprint"), "n_slices")
     visits = cells.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("other"))
     visits = visits.where((F.col("own") != F.col("other")) | (F.col("n_slices") == 1))
@@ -83,6 +79,33 @@ def _tiles(distinct: DataFrame, masks: list[int], slice_rows: int) -> DataFrame:
     return visits.select(tile.alias("tile"), "fingerprint")
 
 
+def _balls(cells: DataFrame, radius: int) -> DataFrame:
+    """A tile for every value within ``radius`` bits of a fingerprint. Two that are twice as far apart meet halfway."""
+    flips = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(64), n)]
+    prints = cells.select("fingerprint").repartition(shuffle_partitions(cells.sparkSession), "fingerprint").distinct()
+    visits = prints.withColumn("flip", F.explode(F.lit(np.array(flips, np.uint64).view(np.int64))))
+    return visits.select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("tile"), "fingerprint")
+
+
+def comparison_tiles(distinct: DataFrame, masks: list[int], max_bits: int, slice_rows: int) -> DataFrame:
+    """Each fingerprint under every ``tile`` that it is compared in. Close ones share one, and no tile is large.
+
+    A crowded cell is cut into slices, which copies each fingerprint once per slice. Where that would be
+    more copies than there are balls around a fingerprint, the balls serve instead. Their number is
+    fixed, so the work on a group of near copies stops growing with the square of its size.
+    """
+    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    cells = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("cell"))
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
+    radius = math.ceil(max_bits / 2)
+    is_dense = F.col("n_slices") > float(sum(math.comb(64, n) for n in range(radius + 1)))
+    crowded, observation = observed(sizes.where(F.col("n_slices") > 2), {"n_dense": F.count_if(is_dense)})
+    cells = cells.join(materialize(crowded), "cell", "left").fillna(1, "n_slices")
+    if not observation.get["n_dense"]:
+        return _pairs_of_slices(cells)
+    return _pairs_of_slices(cells.where(~is_dense)).unionByName(_balls(cells.where(is_dense), radius))
+
+
 def close_pairs(tiles: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the fingerprints that share a tile and differ in at most ``max_bits``, a bounded lot at a time."""
     prints, tiles = prints.view(np.uint64), np.unique(tiles, return_inverse=True)[1]
@@ -136,7 +159,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, slice_r
         if rows is not None:
             yield _spanning_links(rows, max_bits)
 
-    tiles = _tiles(distinct, cell_masks(n_distinct, max_bits), slice_rows)
+    tiles = comparison_tiles(distinct, cell_masks(n_distinct, max_bits), max_bits, slice_rows)
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(links, "fingerprint long, partner long")
 
 

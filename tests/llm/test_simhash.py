@@ -75,6 +75,30 @@ def test_slicing_crowded_cells_loses_no_link(spark):
     assert groups_of(prints, links) == close_groups(prints)
 
 
+def one_cell_of_prints(n_prints, max_bits):
+    """Distinct fingerprints that agree under the first mask: half of them random, the others a few bits from one."""
+    generator, mask = random.Random(0), simhash.cell_masks(n_prints, max_bits)[0]
+    free, prints = [bit for bit in range(63) if not mask >> bit & 1], set()
+    while len(prints) < n_prints:
+        first = generator.getrandbits(63) & ~mask
+        prints |= {first, first ^ sum(1 << bit for bit in generator.sample(free, generator.randint(1, max_bits + 1)))}
+    return sorted(prints)
+
+
+@pytest.mark.parametrize("max_bits", [1, 2])
+def test_balls_lose_no_link_of_a_cell_too_dense_for_slices(spark, max_bits):
+    prints = one_cell_of_prints(300, max_bits) + clustered_prints(300).tolist()
+    links = simhash.fingerprint_links(small_frame(spark, zip(prints), "value long"), max_bits, slice_rows=2).collect()
+    assert groups_of(prints, links) == close_groups(prints, max_bits)
+
+
+@pytest.mark.parametrize("n_prints", [2200, 4400])
+def test_a_denser_cell_copies_its_fingerprints_no_more_often(spark, n_prints):
+    prints = small_frame(spark, zip(one_cell_of_prints(n_prints, 4)), "fingerprint long")
+    tiles = simhash.comparison_tiles(prints, simhash.cell_masks(n_prints, 4)[:1], max_bits=4, slice_rows=1)
+    assert tiles.count() == n_prints * (1 + 64 + 64 * 63 // 2)
+
+
 def test_components_span_long_chains_and_large_stars(spark):
     chain = random.Random(0).sample(range(-100, 100), 60)
     links = [*zip(chain, chain[1:]), *[(5000, leaf) for leaf in range(1000, 3000)], (7000, 7000), (1000, 5000)]
