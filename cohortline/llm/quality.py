@@ -7,20 +7,19 @@ vectors by dual coordinate descent (Hsieh et al., 2008). A sigmoid turns margins
 
 from __future__ import annotations
 
-import re
 import string
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from zlib import crc32
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.ragged import from_binary
-from cohortline.llm.workers import map_texts
+from cohortline.llm.ragged import from_binary, offsets_of
+from cohortline.llm.workers import map_texts, runs
 from cohortline.runtime import intermediates, materialize
 
 FEATURE_BITS = 20
@@ -37,44 +36,86 @@ SHAPE_ORDERS = (1, 2, 3)
 REPEAT_ORDERS = (4, 6, 8)
 REPEAT_LAGS = (1, 2, 3)
 
+# Few enough for the arrays of one pass to stay in the processor's cache.
+_BYTES_PER_PASS = 1 << 17
 # Every small letter reads as "a", every capital as "A" and every digit as "0"; other scripts count as small letters.
 _SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(0xC0, 0x100)),
     b"A" * 26 + b"0" * 10 + b"a" * 90,
 )
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-_STRETCH = re.compile(rb".{1,1048576}\S*", re.DOTALL)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
 
-def _word_hashes(text: bytes) -> np.ndarray:
-    stretches = [np.fromiter(map(crc32, stretch[0].split()), np.uint64) for stretch in _STRETCH.finditer(text)]
-    return np.concatenate([np.empty(0, np.uint64), *stretches])
+def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every whole word between ASCII white space, all texts in a row, and each text's offset among them.
+
+    A word is read eight bytes at a time, so that all words together take a few array operations.
+    """
+    content = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
+    is_space = (content == ord(" ")) | (content >= ord("\t")) & (content <= ord("\r"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+
+    def piece_hashes(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        pieces = (eight_bytes_at[places] & _LOW_BYTES.take(n_left, mode="clip")) * _MULTIPLIER + n_left.view(np.uint64)
+        pieces = (pieces ^ pieces >> 32) * _MULTIPLIER
+        return pieces ^ pieces >> 32
+
+    hashes, long_words = piece_hashes(starts, sizes), np.flatnonzero(sizes > 8)
+    n_further = (sizes[long_words] - 1) // 8
+    owners = np.repeat(long_words, n_further)
+    n_read = 8 * (1 + np.arange(len(owners)) - np.repeat(offsets_of(n_further)[:-1], n_further))
+    np.add.at(hashes, owners, piece_hashes(starts[owners] + n_read, sizes[owners] - n_read))
+    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+
+
+def _repeat_lags(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each word, the least of the ``REPEAT_LAGS`` at which its text has it before, or else 0."""
+    lags = np.zeros(len(words), np.uint64)
+    for lag in reversed(REPEAT_LAGS):
+        earlier = np.flatnonzero(words[lag:] == words[:-lag])
+        lags[earlier[earlier + lag < offsets[np.searchsorted(offsets, earlier, "right")]] + lag] = lag
+    return lags
 
 
-def ngram_features(text: bytes) -> np.ndarray:
-    """The distinct hashed n-grams of a text's words, read in three ways.
+def ngram_features(texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+    """For each text, the distinct hashed n-grams of its words, read in three ways.
 
     The words themselves carry the topic. Their shapes carry capitals, digits and markup, also for words
     never seen in training. Which of the last few words each one repeats carries stuttering.
     """
-    words, shapes = _word_hashes(text.lower()), _word_hashes(text.translate(_SHAPES, _CONTINUATION_BYTES))
-    repeats = np.zeros(len(words), np.uint64)
-    for lag in reversed(REPEAT_LAGS):
-        repeats[lag:][words[lag:] == words[:-lag]] = lag
-    grams, readings = [], ((words, WORD_ORDERS), (shapes, SHAPE_ORDERS), (repeats, REPEAT_ORDERS))
-    for reading, (tokens, orders) in enumerate(readings, 1):
+    words, word_offsets = word_hashes([text.lower() for text in texts])
+    readings = (
+        (words, word_offsets, WORD_ORDERS),
+        (*word_hashes([text.translate(_SHAPES, _CONTINUATION_BYTES) for text in texts]), SHAPE_ORDERS),
+        (_repeat_lags(words, word_offsets), word_offsets, REPEAT_ORDERS),
+    )
+    kinds = []
+    for reading, (tokens, offsets, orders) in enumerate(readings, 1):
         hashes = np.full(len(tokens) + 1, reading << 32, np.uint64)
         for order in range(1, max(orders) + 1):
-            hashes = (hashes[:-1] + tokens[order - 1 :]) * _MULTIPLIER
+            hashes = hashes[:-1]
+            hashes += tokens[order - 1 :]
+            hashes *= _MULTIPLIER
             if order in orders:
-                grams.append(hashes)
-    features = np.sort((np.concatenate(grams) >> (64 - FEATURE_BITS)).astype("<i4"))
-    return features[np.diff(features, prepend=-1) > 0]
+                grams, stops = (hashes >> (64 - FEATURE_BITS)).astype("<i4"), (offsets[1:] - order + 1).clip(min=0)
+                kinds.append([grams[start:stop] for start, stop in zip(offsets.tolist(), stops.tolist())])
+    for grams in zip(*kinds):
+        features = np.concatenate([np.full(1, -1, "<i4"), *grams])
+        features.sort()
+        yield features[1:].compress(features[1:] != features[:-1])
+
+
+def _features_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    for run in runs(np.diff(from_binary(texts)[1]), _BYTES_PER_PASS):
+        yield from ngram_features(texts[run].to_pylist())
 
 
 def _packed_features(texts: pa.Array) -> pa.Array:
-    return pa.array([ngram_features(text).tobytes() for text in texts.to_pylist()], pa.binary())
+    return pa.array([features.tobytes() for features in _features_of(texts)], pa.binary())
 
 
 def log_count_ratios(texts: Sequence[np.ndarray], signs: np.ndarray) -> np.ndarray:
@@ -90,14 +131,10 @@ def log_count_ratios(texts: Sequence[np.ndarray], signs: np.ndarray) -> np.ndarr
     return np.log(shares[1] / shares[0])
 
 
-def _scaled(ratios: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """A text's non-zero coordinates, at length 1 so that a long text weighs no more than a short one."""
-    values = ratios.take(features)
-    return values / (np.sqrt(values @ values) or 1.0)
-
-
 @dataclass(frozen=True)
 class SupportVectorModel:
+    """A linear model of indicators times ``ratios``, at length 1 so that long and short texts weigh the same."""
+
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
@@ -109,18 +146,21 @@ class SupportVectorModel:
         Passes skip the rows whose variable rests at a bound. The fit ends when a pass over all rows
         finds none that is further than ``TOLERANCE`` from its optimum.
         """
-        ratios, weights, bias = log_count_ratios(texts, signs), np.zeros(1 << FEATURE_BITS), 0.0
+        ratios, bias = log_count_ratios(texts, signs), 0.0
+        # Each weight is kept times its ratio, which makes a margin a plain sum.
+        squares, gains = ratios**2, np.zeros(len(ratios))
+        lengths = [np.sqrt(squares.take(features).sum()) for features in texts]
         duals, random = np.zeros(len(texts)), np.random.default_rng(seed)
         active = everyone = np.arange(len(texts))
         for _ in range(MAX_EPOCHS):
             moving, violation = [], 0.0
             for row in random.permutation(active):
-                features, sign = texts[row].astype(np.intp), signs[row]
-                values, touched = _scaled(ratios, features), weights.take(features)
-                gradient = sign * (touched @ values + bias) - 1
-                dual = min(max(duals[row] - gradient / (values @ values + 1), 0.0), cost)
+                features, sign, scale = texts[row], signs[row], 1 / (lengths[row] or 1.0)
+                gradient = sign * (scale * gains.take(features).sum() + bias) - 1
+                dual = min(max(duals[row] - gradient / (2 if lengths[row] else 1), 0.0), cost)
                 if step := sign * (dual - duals[row]):
-                    duals[row], weights[features], bias = dual, touched + step * values, bias + step
+                    np.add.at(gains, features, step * scale * squares.take(features))
+                    duals[row], bias = dual, bias + step
                     moving.append(row)
                     violation = max(violation, abs(gradient))
             if violation < TOLERANCE and len(active) == len(everyone):
@@ -128,10 +168,16 @@ class SupportVectorModel:
             active = everyone if violation < TOLERANCE else np.array(moving)
         else:
             warnings.warn(f"the classifier has not converged after {MAX_EPOCHS} passes", stacklevel=2)
-        return cls(ratios, weights, bias)
+        return cls(ratios, gains / np.where(ratios, ratios, 1), bias)
+
+    @cached_property
+    def _gains_and_squares(self) -> np.ndarray:
+        """Both numbers of an n-gram as one complex number, so that they cost one trip to memory."""
+        return self.weights * self.ratios + 1j * self.ratios**2
 
     def margin(self, features: np.ndarray) -> float:
-        return self.weights.take(features) @ _scaled(self.ratios, features) + self.bias
+        sums = self._gains_and_squares.take(features).sum()
+        return sums.real / (np.sqrt(sums.imag) or 1.0) + self.bias
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -172,7 +218,7 @@ class QualityClassifier:
         return cls(SupportVectorModel.fit(texts, signs, cost, seed), *_fit_sigmoid(margins, signs))
 
     def score_batch(self, texts: pa.Array) -> pa.Array:
-        margins = np.array([self.model.margin(ngram_features(text)) for text in texts.to_pylist()])
+        margins = np.array([self.model.margin(features) for features in _features_of(texts)])
         return pa.array(_sigmoid(self.slope * margins + self.offset))
 
     def score(self, spark: SparkSession, text_column: str = "text") -> Column:

@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cohortline.llm import quality
 from cohortline.llm.queries import quality_scores
@@ -11,6 +13,9 @@ from tests.llm.samples import documents_of, odd_rows, prose
 from tests.samples import pairwise_auc
 
 LABELS = "doc_id long, quality int"
+# Made-up scraps, some of them broken UTF-8, that give long words, repeats and every kind of white space.
+SCRAPS = [b"a", b"a ", b"B ", b"7", b"12345678", b"\x00", b"\xc3\xa9", b"\x80", b" ", b"\t\n", b"\x0b\x0c\r", b"\x1c"]
+BATCHES = st.lists(st.lists(st.sampled_from(SCRAPS), max_size=40).map(b"".join), max_size=5)
 
 
 def spoiled(text, kind):
@@ -25,9 +30,9 @@ def labelled(ids):
     return [(i, prose(40 + i % 90, i) if i % 4 else spoiled(prose(60, i), i), int(i % 4 > 0)) for i in ids]
 
 
-def fit(spark, rows, more_labels=(), **settings):
+def fit(spark, rows, more_labels=(), **options):
     labels = small_frame(spark, [*[(i, label) for i, _, label in rows], *more_labels], LABELS)
-    return quality.fit_classifier(documents_of(spark, [row[:2] for row in rows] + odd_rows()), labels, **settings)
+    return quality.fit_classifier(documents_of(spark, [row[:2] for row in rows] + odd_rows()), labels, **options)
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +78,30 @@ def test_every_odd_row_gets_a_probability(spark, classifier):
 
 def test_the_end_of_a_long_text_counts():
     text = prose(200_000, seed=0).encode()
-    assert len(quality.ngram_features(text + b" SOMETHING NEW!?")) > len(quality.ngram_features(text))
+    longer, shorter = quality.ngram_features([text + b" SOMETHING NEW!?", text])
+    assert len(longer) > len(shorter)
+
+
+@given(BATCHES)
+@settings(deadline=None)
+def test_words_share_a_hash_exactly_if_they_are_equal(texts):
+    hashes, offsets = quality.word_hashes(texts)
+    words = [word for text in texts for word in text.split()]
+    assert np.diff(offsets).tolist() == [len(text.split()) for text in texts]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+def test_every_byte_of_a_long_word_counts():
+    words = [b"a" * place + b"b" + b"a" * (99 - place) for place in range(100)]
+    assert len(set(quality.word_hashes(words)[0])) == len(words)
+
+
+@given(BATCHES)
+@settings(deadline=None)
+def test_no_ngram_reaches_into_the_next_text_of_a_batch(texts):
+    alone = [next(quality.ngram_features([text])).tolist() for text in texts]
+    assert [features.tolist() for features in quality.ngram_features(texts)] == alone
+    assert all(features == sorted(set(features)) for features in alone)
 
 
 def test_unusable_labels_teach_nothing(spark, classifier):
