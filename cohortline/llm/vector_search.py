@@ -1,8 +1,9 @@
 """What the exact and the approximate search share: shards, blocks of queries, and each query's best results.
 
-Candidates are dealt into shards of a bounded size, and each shard is indexed once. A task searches one
-shard for one block of queries. Shards are visited in waves of growing size, and each query takes its
-k-th best score into the next wave, where only better candidates are looked at and returned.
+Candidates are dealt into shards of a bounded size, and each shard is indexed once. A tile is a rack of
+shards and a band of queries, which one task searches block by block. Shards are visited in waves of
+growing size. Each query takes its k-th best score into the next shard of a rack and into the next
+wave, where only better candidates are looked at and returned.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ from cohortline.runtime import materialize, observed, shuffle_partitions
 
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 4_096
+TILE_BYTES = 64 << 20
+MIN_TILES = 64
 WAVE_GROWTH = 8
-GROUPS_PER_TASK = 16
+SHARDS_PER_TASK = 16
+TASKS_PER_PARTITION = 16
 
 _NO_ID = np.iinfo(np.int64).max
 
@@ -93,13 +97,12 @@ def _dealt(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int")
 
 
-def _each_of(numbers: range) -> Column:
-    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+def _each_of(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
 
-def _grouped(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
+def _grouped(rows: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
     """A group is far more work than its bytes suggest, so the number of tasks is not left to their size."""
-    n_tasks = max(min(n_groups, shuffle_partitions(rows.sparkSession)), n_groups // GROUPS_PER_TASK)
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 
@@ -131,39 +134,63 @@ class ShardedSearch:
         spark, width = queries.rows.sparkSession, max(queries.width, candidates.width)
         ship_library(spark)
         best = small_frame(spark, [], f"query_id long, rank int, vec_id long, score {self.score_type}")
-        n_shards, n_blocks = math.ceil(candidates.count / self.shard_rows), math.ceil(queries.count / self.block_rows)
-        if not n_shards or not n_blocks:
+        if not candidates.count or not queries.count:
             return best
+        n_shards = math.ceil(candidates.count / self.rows_per_shard(width))
         indexes = materialize(self._indexes(candidates.rows, n_shards, width))
         for wave in _waves(n_shards):
+            n_bands, n_racks = self.tiling(queries.count, len(wave), width)
             floors = best.where(F.col("rank") == self.k).select(F.col("query_id").alias("id"), "vec_id", "score")
-            visitors = queries.rows.join(floors, "id", "left").withColumn("block", _dealt(n_blocks))
-            visitors = visitors.withColumn("shard", _each_of(wave))
+            visitors = queries.rows.join(floors, "id", "left").withColumn("band", _dealt(n_bands))
+            visitors = visitors.withColumn("rack", _each_of(n_racks))
             hosts = indexes.where(F.col("shard").between(wave[0], wave[-1]))
-            hosts = hosts.withColumn("block", _each_of(range(n_blocks)))
-            found = self._search_tiles(visitors, hosts, len(wave) * n_blocks, width)
+            hosts = hosts.withColumn("rack", F.col("shard") % n_racks).withColumn("band", _each_of(n_bands))
+            found = self._search_tiles(visitors, hosts, n_bands * n_racks, width)
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
             ranked = best.drop("rank").unionByName(found).select("query_id", rank.alias("rank"), "vec_id", "score")
             best = materialize(ranked.where(F.col("rank") <= self.k))
         return best
 
+    def rows_per_shard(self, width: int) -> int:
+        """``shard_rows``, or fewer where so many vectors of this width would exceed ``TILE_BYTES``."""
+        return max(1, min(self.shard_rows, TILE_BYTES // (8 * width)))
+
+    def tiling(self, n_queries: int, n_shards: int, width: int) -> tuple[int, int]:
+        """The numbers of bands and of racks. They follow from the data alone, and so do the results.
+
+        Every band is copied to every rack and the reverse, so both are as large as ``TILE_BYTES`` allows.
+        A small search is cut finer, towards ``MIN_TILES``, so that it still spreads over the executors.
+        """
+        n_bands = math.ceil(n_queries * 8 * (width + 3 * self.k) / TILE_BYTES)
+        rack_shards = max(1, TILE_BYTES // (8 * width * self.rows_per_shard(width)))
+        n_racks = min(n_shards, math.ceil(max(n_shards / rack_shards, MIN_TILES / n_bands)))
+        return max(n_bands, math.ceil(min(MIN_TILES / n_racks, n_queries / self.block_rows))), n_racks
+
     def _indexes(self, rows: DataFrame, n_shards: int, width: int) -> DataFrame:
         def index_shard(shard: pa.Table) -> pa.Table:
             shard, content = shard.sort_by("id"), io.BytesIO()
             np.savez(content, **vars(self.build(shard["id"].to_numpy(), _matrix(shard["vector"], width))))
             return pa.table({"shard": shard["shard"][:1], "index": [content.getvalue()]})
 
-        shards = _grouped(rows.withColumn("shard", _dealt(n_shards)), n_shards, "shard")
+        n_tasks = max(min(n_shards, shuffle_partitions(rows.sparkSession)), n_shards // SHARDS_PER_TASK)
+        shards = _grouped(rows.withColumn("shard", _dealt(n_shards)), n_tasks, "shard")
         return shards.applyInArrow(index_shard, "shard int, index binary")
 
+    def _search_block(self, block: pa.Table, indexes: list[Any], width: int) -> pa.Table:
+        no_score = -math.inf if self.score_type == "double" else ~_NO_ID
+        floor = block["score"].fill_null(no_score).to_numpy(), block["vec_id"].fill_null(_NO_ID).to_numpy()
+        leaders, vectors = Leaders(self.k, block["id"].to_numpy(), *floor), _matrix(block["vector"], width)
+        for index in indexes:
+            index.search(vectors, leaders)
+        return leaders.found()
+
     def _search_tiles(self, visitors: DataFrame, hosts: DataFrame, n_tiles: int, width: int) -> DataFrame:
-        def search_tile(block: pa.Table, host: pa.Table) -> pa.Table:
-            no_score = -math.inf if self.score_type == "double" else ~_NO_ID
-            floor = block["score"].fill_null(no_score).to_numpy(), block["vec_id"].fill_null(_NO_ID).to_numpy()
-            leaders = Leaders(self.k, block["id"].to_numpy(), *floor)
-            for content in host["index"].to_pylist():
-                self.restore(**np.load(io.BytesIO(content))).search(_matrix(block["vector"], width), leaders)
-            return leaders.found()
-
-        blocks, shards = (_grouped(side, n_tiles, "shard", "block") for side in (visitors, hosts))
-        return blocks.cogroup(shards).applyInArrow(search_tile, f"query_id long, vec_id long, score {self.score_type}")
+        def search_tile(band: pa.Table, rack: pa.Table) -> pa.Table:
+            indexes = [self.restore(**np.load(io.BytesIO(each.as_py()))) for each in rack.sort_by("shard")["index"]]
+            band, starts = band.sort_by("id"), range(0, max(len(band), 1), self.block_rows)
+            found = [self._search_block(band.slice(start, self.block_rows), indexes, width) for start in starts]
+            return pa.concat_tables(found)
+
+        n_tasks = min(n_tiles, TASKS_PER_PARTITION * shuffle_partitions(visitors.sparkSession))
+        bands, racks = (_grouped(side, n_tasks, "rack", "band") for side in (visitors, hosts))
+        return bands.cogroup(racks).applyInArrow(search_tile, f"query_id long, vec_id long, score {self.score_type}")

@@ -1,16 +1,18 @@
 """The exact search equals brute force, and the approximate one nearly does while scoring far less."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from cohortline.llm import vector_search
 from cohortline.llm.bit_search import CODE_BITS, CONFIDENCE, BitCodes, approximate_top_k
 from cohortline.llm.kd_search import KdTree, exact_top_k
 from cohortline.llm.queries import approximate_neighbours, exact_neighbours
 from cohortline.llm.queries_sql import EXACT_NEIGHBOURS_SQL
-from cohortline.llm.vector_search import Leaders
+from cohortline.llm.vector_search import BLOCK_ROWS, SHARD_ROWS, TILE_BYTES, Leaders, ShardedSearch
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.samples import vectors_of
 
@@ -88,6 +90,34 @@ def test_approximate_search_with_wide_bounds_over_many_shards_with_ties_and_odd_
     assert_rows(found, list(brute_force(vectors, vectors, 7)))
 
 
+@pytest.mark.parametrize("width", [3, 64, 4096])
+def test_the_tiles_of_a_large_search_fill_their_memory_but_no_more(width):
+    search, n_queries, n_shards = ShardedSearch(KdTree.build, KdTree, "long", 10, SHARD_ROWS, BLOCK_ROWS), 10**7, 60_000
+    n_bands, n_racks = search.tiling(n_queries, n_shards, width)
+    band_bytes = n_queries / n_bands * (8 * width + 24 * search.k)
+    rack_bytes = math.ceil(n_shards / n_racks) * search.rows_per_shard(width) * 8 * width
+    assert TILE_BYTES / 2 < band_bytes <= TILE_BYTES and TILE_BYTES / 2 < rack_bytes <= TILE_BYTES
+
+
+@pytest.mark.parametrize(
+    "top_k, scored", [(exact_top_k, quantised), (partial(approximate_top_k, confidence=10), dict)], ids=["tree", "bits"]
+)
+def test_tiles_of_several_shards_and_blocks_find_the_same(spark, monkeypatch, top_k, scored):
+    monkeypatch.setattr(vector_search, "TILE_BYTES", 2500)
+    monkeypatch.setattr(vector_search, "MIN_TILES", 1)
+    vectors = tied_vectors()
+    rows = vectors_of(spark, vectors.items())
+    found = top_k(rows, rows, k=2, shard_rows=20, block_rows=10)
+    assert_rows(found, list(brute_force(scored(vectors), scored(vectors), 2)))
+
+
+@pytest.mark.parametrize("top_k", [exact_top_k, approximate_top_k])
+def test_tiles_without_queries_or_without_shards(spark, top_k):
+    rows = vectors_of(spark, [(i, [float(i)]) for i in range(1, 6)])
+    found = top_k(rows, rows, k=1, shard_rows=1, block_rows=1)
+    assert_rows(found.select("query_id", "vec_id"), [(1, 5), (2, 5), (3, 5), (4, 5), (5, 4)])
+
+
 @pytest.mark.parametrize("top_k", [exact_top_k, approximate_top_k])
 def test_few_or_no_candidates(spark, top_k):
     rows, nothing = vectors_of(spark, [(1, [1.0]), (2, [-1.0]), (3, [2.0])]), vectors_of(spark, [])
