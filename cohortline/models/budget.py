@@ -10,6 +10,19 @@ from threading import Condition
 MAX_CONCURRENT_FITS = 8
 MAX_CONCURRENT_ROWS = 1_000_000
 
+# Trees are grown on binned rows beyond this size. So many of those take about the room of one row in MLlib.
+MAX_UNBINNED_ROWS = 100_000
+BINNED_ROWS_PER_ROW = 16
+
+
+def is_large(n_rows: int) -> bool:
+    return n_rows > MAX_UNBINNED_ROWS
+
+
+def tree_load(n_rows: int) -> int:
+    """How many rows of the budget it takes to fit trees on so many."""
+    return n_rows // BINNED_ROWS_PER_ROW if is_large(n_rows) else n_rows
+
 
 def fits_at_once(n_rows: int) -> int:
     """How many independent models of so many rows to fit side by side.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
 from cohortline.errors import UnusableInputError
-from cohortline.models.budget import fits_at_once
+from cohortline.models.budget import fits_at_once, tree_load
 from cohortline.models.kernel_svm import KernelSvm
 from cohortline.models.neighbour_vote import NeighbourVote
 from cohortline.models.training import ClassSizes, Learner
@@ -116,7 +116,7 @@ def tune_depth(
     if min(sizes.positives, sizes.negatives) < n_folds:
         return empty_frame(spark, _FOLD_TYPES)
     dealt = materialize(with_folds(train.dropna(subset="target"), n_folds, forest.seed))
-    at_once = fits_at_once(sizes.n_rows)
+    at_once = fits_at_once(tree_load(sizes.n_rows))
 
     def without_fold(fold_no: int) -> DataFrame:
         return balanced(dealt.where(F.col("fold_no") != fold_no), features, forest.seed)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.catalog import Features
 from cohortline.errors import MissingInputError
+from cohortline.models.binned import BinnedForest
 from cohortline.models.experiments import balanced
-from cohortline.models.trees import Forest, TreeEnsemble
+from cohortline.models.trees import FittedForest, Forest, TreeEnsemble
 from cohortline.operators.columns import conform
 from cohortline.operators.imputation import candidate_table, fill_gaps, learn_fill_values
 from cohortline.sources import filesystem
@@ -21,7 +21,7 @@ from cohortline.sources import filesystem
 class RiskModel:
     """A fitted forest and the training medians that stand in for missing answers."""
 
-    forest: TreeEnsemble
+    forest: FittedForest
     fill_values: Mapping[str, float]
 
     @classmethod
@@ -37,8 +37,9 @@ class RiskModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new folder. The description comes last and marks it as complete."""
-        self.forest.model.save(f"{folder}/forest")
+        self.forest.save(spark, f"{folder}/forest")
         description = {"features": self.forest.features, "fill_values": self.fill_values}
+        description["binned"] = isinstance(self.forest, BinnedForest)
         filesystem.write_json(spark, f"{folder}/preparation.json", description)
 
     @classmethod
@@ -46,5 +47,5 @@ class RiskModel:
         description = filesystem.read_json(spark, f"{folder}/preparation.json")
         if description is None:
             raise MissingInputError(f"no complete model at {folder}")
-        model = PipelineModel.load(f"{folder}/forest")
-        return cls(TreeEnsemble(model, tuple(description["features"])), description["fill_values"])
+        kind = BinnedForest if description.get("binned") else TreeEnsemble
+        return cls(kind.load(spark, f"{folder}/forest", tuple(description["features"])), description["fill_values"])

@@ -59,13 +59,17 @@ class ClassSizes:
         """
         return max(2, math.isqrt(self.n_rows) // (32 * n_fits), math.ceil(self.n_rows / partition_rows))
 
-    def balanced_weight(self) -> Column:
-        """The row weight n / 2c that gives both classes the same total.
+    def class_weights(self) -> tuple[float, float]:
+        """The row weights n / 2c that give the classes 0 and 1 the same total.
 
         In single precision the weights add up without rounding, so ties between splits fall the
         same way in whatever order the partitions are merged.
         """
-        ones, zeros = (float(np.float32(self.n_rows / (2 * max(c, 1)))) for c in (self.positives, self.negatives))
+        return tuple(float(np.float32(self.n_rows / (2 * max(c, 1)))) for c in (self.negatives, self.positives))
+
+    def balanced_weight(self) -> Column:
+        """The row's one of the :meth:`class_weights`."""
+        zeros, ones = self.class_weights()
         return F.when(F.col("target") == 1, ones).otherwise(zeros)
 
     def require_rows(self) -> ClassSizes:
@@ -90,12 +94,17 @@ def as_vector(values: Column, size: int) -> Column:
     return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": size}})
 
 
-def feature_vector(names: Sequence[str]) -> Column:
-    """The named columns as the MLlib column ``features``.
+def feature_values(names: Sequence[str]) -> list[Column]:
+    """The named columns as doubles.
 
     After imputation only a feature without any value is still null; it enters as a constant.
     """
-    return as_vector(F.array(*[F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in names]), len(names))
+    return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in names]
+
+
+def feature_vector(names: Sequence[str]) -> Column:
+    """The named columns as the MLlib column ``features``."""
+    return as_vector(F.array(*feature_values(names)), len(names))
 
 
 def label_column() -> Column:

@@ -1,4 +1,8 @@
-"""Random forests and boosted trees, fitted by MLlib on all training rows."""
+"""Random forests and boosted trees, fitted on all training rows.
+
+MLlib fits them on small tables. It spends too long on each row of a large one, where the same method
+with the same settings runs on blocks of binned rows, with random draws of its own.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
-from cohortline.models.budget import BUDGET
+from cohortline.models.binned import BinnedForest, binned_blocks, cut_sample, find_cuts, grow_forest
+from cohortline.models.budget import BUDGET, is_large, tree_load
 from cohortline.models.training import (
     PARTITION_ROWS,
     ClassSizes,
@@ -22,6 +27,7 @@ from cohortline.models.training import (
     label_column,
     with_prediction,
 )
+from cohortline.models.tree_arrays import Bagging
 from cohortline.runtime import cached, fix_layout, map_concurrently
 
 MAX_DEPTH = 30
@@ -31,6 +37,9 @@ MIN_GROVE_TREES = 25
 # More levels than the study's usual forests have, for which a checkpoint would come too late to help.
 LEVELS_PER_CHECKPOINT = 12
 
+# The histograms of a whole level double with each level, and a task holds them for all trees.
+MAX_BINNED_DEPTH = 12
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -51,12 +60,22 @@ class TreeEnsemble:
         scored = with_prediction(scored, votes / sum(grove.getNumTrees for grove in groves))
         return scored.select(*rows.columns, "pred", "proba")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.model.write().session(spark).save(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, features: tuple[str, ...]) -> TreeEnsemble:
+        return cls(PipelineModel.read().session(spark).load(folder), features)
+
+
+FittedForest = TreeEnsemble | BinnedForest
+
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest that tries the square root of the features at each split.
 
-    Its trees are independent, so they are fitted as a few groves, side by side as far as the budget of
+    Its trees are independent, so MLlib fits them as a few groves, side by side as far as the budget of
     fits allows. That keeps as many cores busy with fewer partitions, and every partition costs one
     histogram per node to merge. The trees grow alike whatever the number of rows.
     """
@@ -71,14 +90,25 @@ class Forest:
     def n_groves(self) -> int:
         return max(1, min(MAX_GROVES, self.trees // MIN_GROVE_TREES))
 
-    def fit(self, train: DataFrame, features: Features, sizes: ClassSizes | None = None) -> TreeEnsemble:
+    def fit(self, train: DataFrame, features: Features, sizes: ClassSizes | None = None) -> FittedForest:
         sizes = (sizes or ClassSizes.of(train)).require_rows()
         ordered = in_training_order(train, sizes.partitions(self.n_groves, self.partition_rows))
         return self.fit_ordered(ordered, features.names, sizes)
 
-    def fit_ordered(self, train: DataFrame, names: Sequence[str], sizes: ClassSizes) -> TreeEnsemble:
+    def fit_ordered(self, train: DataFrame, names: Sequence[str], sizes: ClassSizes) -> FittedForest:
         """Fit on rows that are already counted and in a repeatable order."""
-
+        if not is_large(sizes.n_rows) or not 0 < self.depth <= MAX_BINNED_DEPTH:
+            return self._fit_groves(train, names, sizes)
+        bagging = self.bagging(names, sizes)
+        cuts = find_cuts(cut_sample(train, sizes.n_rows, self.seed), names, bagging.class_weights)
+        with BUDGET.admit(tree_load(sizes.n_rows)), binned_blocks(train, names, cuts, sizes.n_rows, self.seed) as rows:
+            trees = grow_forest(rows, bagging, self.trees, self.depth)
+        return BinnedForest([tree.pruned() for tree in trees], tuple(names), cuts)
+
+    def bagging(self, names: Sequence[str], sizes: ClassSizes) -> Bagging:
+        return Bagging(self.seed, len(names), sizes.class_weights() if self.balance_classes else (1.0, 1.0))
+
+    def _fit_groves(self, train: DataFrame, names: Sequence[str], sizes: ClassSizes) -> TreeEnsemble:
         def fit_grove(number: int) -> RandomForestClassificationModel:
             grove = RandomForestClassifier(
                 numTrees=len(range(number, self.trees, self.n_groves)),
