@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortline.catalog import SEED, Features
 from cohortline.functions.arithmetic import ratio_or_zero
 from cohortline.models.budget import fits_at_once
+from cohortline.models.deep_forest import held_out_predictions
 from cohortline.models.training import ClassSizes
 from cohortline.models.trees import MAX_DEPTH, MAX_GROVES, Forest
 from cohortline.models.verdicts import CONFIRMED, REJECTED, TENTATIVE, Scoreboard
@@ -155,7 +156,7 @@ def validate_features(
     train: DataFrame, test: DataFrame, name: str, features: Sequence[str], forest: Forest = VALIDATION_FOREST
 ) -> DataFrame:
     """One row with the test metrics of a forest fitted on a named set of features."""
-    scored = forest.fit(train, Features.of(features)).score(test)
+    scored = held_out_predictions(forest, train, test, Features.of(features))
     measured = evaluation.with_confusion_metrics(materialize(scored.agg(*evaluation.confusion_counts())))
     return evaluation.with_test_sizes(measured).select(
         F.lit(name).alias("feature_set"),

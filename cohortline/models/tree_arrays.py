@@ -71,6 +71,13 @@ class Tree:
     def means(self) -> np.ndarray:
         return self.total / np.where(self.weight > 0, self.weight, 1)
 
+    def levels(self) -> np.ndarray:
+        """Each node's distance from the root."""
+        levels, inner = np.zeros(len(self.left), int), self.is_inner
+        for _ in range(self.depth):
+            levels[self.left[inner]] = levels[self.left[inner] + 1] = levels[inner] + 1
+        return levels
+
     def step(self, block: Block, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Move rows one level down from their nodes."""
         return self.left.take(node) + (block.values(rows, self.feature, node) > self.cut.take(node))
