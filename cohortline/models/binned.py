@@ -70,6 +70,8 @@ def binned_blocks(
 
     def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         labels, keys, *values = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        if not all(np.isfinite(column).all() for column in values):
+            raise ValueError("feature values must not be NaN or infinite")
         arrays = to_bins(values, cuts), labels.astype(np.uint8), keys.astype(np.uint32)
         return pa.record_batch([[array.tobytes()] for array in arrays], schema=binaries)
 

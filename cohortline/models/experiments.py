@@ -54,7 +54,7 @@ def compare_models(
     def predictions_of(name: str) -> DataFrame:
         return _predictions(learners[name], train, test, features, model_name=name)
 
-    at_once = fits_at_once(train.count())
+    at_once = fits_at_once(tree_load(train.count()))
     predictions = union_by_name(map_concurrently(train.sparkSession, predictions_of, learners, at_once))
     ranked = with_place(with_test_sizes(measure(predictions, ["model_name"])), "f1_1", "model_name")
     return ranked.select("model_name", "place", *TEST_SIZES, *MEASURES)
@@ -69,7 +69,7 @@ def compare_balancing(train: DataFrame, test: DataFrame, features: Features, for
         train_rows = F.lit(rows.count()).cast("bigint")
         return _predictions(learner, rows, test, features, strategy=strategy, train_rows=train_rows)
 
-    strategies, at_once = ("none", "class_weights", "oversampled"), fits_at_once(train.count())
+    strategies, at_once = ("none", "class_weights", "oversampled"), fits_at_once(tree_load(train.count()))
     predictions = union_by_name(map_concurrently(train.sparkSession, predictions_of, strategies, at_once))
     measured = with_test_sizes(measure(predictions, ["strategy", "train_rows"]))
     return measured.select("strategy", "train_rows", *TEST_SIZES, *MEASURES)
@@ -91,7 +91,7 @@ def hold_out_each_year(rows: DataFrame, features: Features, learner: Learner = F
         return _predictions(learner, train, rows.where(year_column == year), features, anio=year)
 
     none_trainable = small_frame(spark, [], "anio int, target int, pred int, proba double")
-    at_once = fits_at_once(all_positives + all_negatives)
+    at_once = fits_at_once(tree_load(all_positives + all_negatives))
     predictions = union_by_name([none_trainable, *map_concurrently(spark, predictions_of, trainable, at_once)])
     folds = small_frame(spark, sizes, "anio int, train_rows bigint, test_rows bigint, test_positives bigint")
     return folds.join(measure(predictions, ["anio"]), "anio", "left")

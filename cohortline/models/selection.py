@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
 from cohortline.functions.arithmetic import ratio_or_zero
-from cohortline.models.budget import fits_at_once
+from cohortline.models.binned import cut_sample
+from cohortline.models.budget import fits_at_once, tree_load
 from cohortline.models.deep_forest import held_out_predictions
 from cohortline.models.training import ClassSizes
 from cohortline.models.trees import MAX_DEPTH, MAX_GROVES, Forest
@@ -52,7 +53,7 @@ class ShadowTest:
         sizes = ClassSizes.of(train)
         board = Scoreboard(features, self.alpha, self.max_rounds, self.patience)
         evidence = []
-        at_once = fits_at_once(sizes.n_rows)
+        at_once = fits_at_once(tree_load(sizes.n_rows))
         # Cores that would be idle fit further rounds on the guess that no feature drops out before them.
         n_ahead = min(at_once, spark.sparkContext.defaultParallelism // sizes.partitions(MAX_GROVES))
         while sizes.has_both and (certain := board.certain_rounds()):
@@ -74,7 +75,10 @@ class ShadowTest:
         rows, columns = train.select("row_id", "target", *names), [*names, *map(shadow_name, names)]
         forest = Forest(math.isqrt(100 * len(columns)), self.depth, balance_classes=True, seed=self.seed + round_no)
         shadowed = with_shadows(rows, names, round_no, self.seed, sizes.n_rows, sizes.partitions(forest.n_groves))
-        return forest.fit_ordered(shadowed, columns, sizes).importances()
+        # A shadow has the values of its feature, so its bins are known without shuffling the rows a second time.
+        sample = cut_sample(rows, sizes.n_rows, forest.seed, F.col("row_id"))
+        sample = sample.withColumns({shadow_name(name): F.col(name) for name in names})
+        return forest.fit_ordered(shadowed, columns, sizes, sample).importances()
 
 
 def final_verdicts(evidence: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -121,7 +125,7 @@ def verdicts_by_year(rows: DataFrame, features: Sequence[str], test: ShadowTest
         return final_verdicts(evidence, features).withColumn("anio", F.lit(year))
 
     no_years = small_frame(spark, [], "anio int, feature string, verdict string, n_rounds int, hits int")
-    at_once = fits_at_once(sum(year.n_rows for year in years))
+    at_once = fits_at_once(sum(tree_load(year.n_rows) for year in years))
     verdicts = union_by_name([no_years, *map_concurrently(spark, verdicts_of, [year.anio for year in years], at_once)])
     years_confirmed = F.count_if(F.col("verdict") == CONFIRMED).over(Window.partitionBy("feature")).cast("int")
     return verdicts.join(small_frame(spark, years, sizes.schema), "anio").select(

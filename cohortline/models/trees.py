@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
 from cohortline.models.binned import BinnedForest, binned_blocks, cut_sample, find_cuts, grow_forest
+from cohortline.models.binned_boosting import BinnedBoosting, boost
 from cohortline.models.budget import BUDGET, is_large, tree_load
 from cohortline.models.training import (
     PARTITION_ROWS,
@@ -95,12 +96,15 @@ class Forest:
         ordered = in_training_order(train, sizes.partitions(self.n_groves, self.partition_rows))
         return self.fit_ordered(ordered, features.names, sizes)
 
-    def fit_ordered(self, train: DataFrame, names: Sequence[str], sizes: ClassSizes) -> FittedForest:
-        """Fit on rows that are already counted and in a repeatable order."""
+    def fit_ordered(
+        self, train: DataFrame, names: Sequence[str], sizes: ClassSizes, sample: DataFrame | None = None
+    ) -> FittedForest:
+        """Fit on rows that are already counted and in a repeatable order. A given ``cut_sample`` saves a pass."""
         if not is_large(sizes.n_rows) or not 0 < self.depth <= MAX_BINNED_DEPTH:
             return self._fit_groves(train, names, sizes)
+        sample = cut_sample(train, sizes.n_rows, self.seed) if sample is None else sample
         bagging = self.bagging(names, sizes)
-        cuts = find_cuts(cut_sample(train, sizes.n_rows, self.seed), names, bagging.class_weights)
+        cuts = find_cuts(sample, names, bagging.class_weights)
         with BUDGET.admit(tree_load(sizes.n_rows)), binned_blocks(train, names, cuts, sizes.n_rows, self.seed) as rows:
             trees = grow_forest(rows, bagging, self.trees, self.depth)
         return BinnedForest([tree.pruned() for tree in trees], tuple(names), cuts)
@@ -145,10 +149,17 @@ class Boosting:
     seed: int = SEED
     partition_rows: int = PARTITION_ROWS
 
-    def fit(self, train: DataFrame, features: Features) -> TreeEnsemble:
+    def fit(self, train: DataFrame, features: Features) -> TreeEnsemble | BinnedBoosting:
         sizes = ClassSizes.of(train).require_rows()
         ordered = in_training_order(train, sizes.partitions(partition_rows=self.partition_rows))
+        if is_large(sizes.n_rows) and 0 < self.depth <= MAX_BINNED_DEPTH:
+            return self._fit_binned(ordered, features.names, sizes.n_rows)
         examples = fix_layout(ordered.select(feature_vector(features.names), label_column()))
         estimator = GBTClassifier(maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, seed=self.seed)
         with BUDGET.admit(sizes.n_rows):
             return TreeEnsemble(PipelineModel([estimator.fit(examples)]), features.names)
+
+    def _fit_binned(self, train: DataFrame, names: tuple[str, ...], n_rows: int) -> BinnedBoosting:
+        cuts = find_cuts(cut_sample(train, n_rows, self.seed), names)
+        with BUDGET.admit(tree_load(n_rows)), binned_blocks(train, names, cuts, n_rows, self.seed) as rows:
+            return BinnedBoosting(boost(rows, self.trees, self.depth, self.learning_rate), names, cuts)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 
+from cohortline.catalog import Features
 from cohortline.models import binned, budget
 from cohortline.models.training import ClassSizes, feature_vector, label_column
 from cohortline.models.tree_arrays import Bagging, poisson_quantiles
@@ -66,3 +67,10 @@ def test_the_trees_depend_neither_on_the_layout_nor_on_the_tasks(spark, monkeypa
     monkeypatch.setattr(binned, "MIN_TASK_ROWS", 200)
     second = forest.fit(rows.repartition(7), TOY_FEATURES)
     np.testing.assert_equal(list(map(astuple, first.trees)), list(map(astuple, second.trees)))
+
+
+def test_a_large_table_with_a_value_that_is_no_number_is_refused(spark):
+    noise = "IF(id = 7, double('nan'), id) AS noise"
+    rows = spark.range(120_000).selectExpr("id AS row_id", "int(id % 2) AS target", noise)
+    with pytest.raises(Exception, match="feature values must not be NaN or infinite"):
+        Forest(trees=1, depth=1).fit(rows, Features(("noise",)))
