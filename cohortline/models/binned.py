@@ -30,6 +30,9 @@ CUT_SAMPLE_ROWS = 10_000
 BLOCK_ROWS = 50_000
 MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 1_000_000
 
+# Small blocks spread evenly over the tasks, but each costs a histogram per tree and level, so tasks join them.
+JOINED_ROWS = 300_000
+
 _TREE_SCHEMA = (
     "tree_no int, feature array<int>, cut array<int>, left array<int>, "
     "weight array<double>, total array<double>, open array<int>, depth int"
@@ -90,13 +93,19 @@ def binned_blocks(
             bins = np.frombuffer(bins, np.uint8).reshape(n_features, -1)
             yield task_no, (bins, np.frombuffer(labels, np.uint8), np.frombuffer(keys, np.uint32))
 
+    def join(blocks: Iterator[tuple]) -> Iterator[tuple]:
+        held = sorted(blocks, key=lambda block: block[2].tobytes())
+        n_joined = min(len(held), math.ceil(sum(len(labels) for _, labels, _ in held) / JOINED_ROWS))
+        for first in range(n_joined):
+            yield tuple(map(np.hstack, zip(*held[first::n_joined], strict=True)))
+
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
     binaries = pa.schema(dict.fromkeys(["bins", "labels", "keys"], pa.large_binary() if large else pa.binary()))
     key = random_bits(F.monotonically_increasing_id(), seed, "bootstrap")
     examples = rows.select(F.col("target").cast("int"), key, *feature_values(names))
     examples = examples.toDF(*[f"column_{at}" for at in range(n_features + 2)])
     numbered = examples.mapInArrow(pack, "bins binary, labels binary, keys binary").rdd.mapPartitionsWithIndex(unpack)
-    blocks = numbered.partitionBy(n_tasks, int).values().persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = numbered.partitionBy(n_tasks, int).values().mapPartitions(join).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield blocks
     finally:

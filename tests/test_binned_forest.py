@@ -74,3 +74,20 @@ def test_a_large_table_with_a_value_that_is_no_number_is_refused(spark):
     rows = spark.range(120_000).selectExpr("id AS row_id", "int(id % 2) AS target", noise)
     with pytest.raises(Exception, match="feature values must not be NaN or infinite"):
         Forest(trees=1, depth=1).fit(rows, Features(("noise",)))
+
+
+def test_tasks_join_their_small_blocks_and_grow_the_same_trees(spark, monkeypatch):
+    rows = frame_of(spark, toy_rows(1200)).repartition(8, "row_id").sortWithinPartitions("row_id")
+    cuts = binned.find_cuts(rows, NAMES)
+
+    def sizes_and_trees():
+        with binned.binned_blocks(rows, NAMES, cuts, 1200, 0) as blocks:
+            trees = binned.grow_forest(blocks, Bagging(0, len(NAMES), (1, 1)), 2, 3)
+            return blocks.map(lambda block: len(block[1])).collect(), list(map(astuple, trees))
+
+    joined_sizes, from_joined = sizes_and_trees()
+    assert (len(joined_sizes), sum(joined_sizes)) == (2, 1200)
+    monkeypatch.setattr(binned, "JOINED_ROWS", 1)
+    sizes, expected = sizes_and_trees()
+    assert len(sizes) == 8
+    np.testing.assert_equal(from_joined, expected)
