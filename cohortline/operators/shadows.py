@@ -9,9 +9,11 @@ Any other row of the table is equally likely to stand there, and every value is
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED
@@ -45,19 +47,30 @@ def with_shadows(
         random_index(row_id, n_blocks, seed, f"shadow block {round_no}").alias("block_no"),
         F.struct(random_bits(row_id, seed, f"shadow order {round_no}").alias("draw"), *columns).alias("member"),
     )
-    blocks = (
-        dealt.repartition(partitions or shuffle_partitions(rows.sparkSession), "block_no")
-        .groupBy("block_no")
-        .agg(F.sort_array(F.collect_list("member")).alias("block"))
-        .sortWithinPartitions("block_no")
-    )
-    block = F.col("block")
+    schema = rows.select("*", *[F.col(name).alias(shadow_name(name)) for name in features]).schema.toNullable()
+    names = schema.names
+
+    def shadowed(blocks: pa.Table) -> pa.RecordBatch:
+        _, starts, sizes = np.unique(blocks["block_no"].to_numpy(), return_index=True, return_counts=True)
+        start, size, members = starts.repeat(sizes), sizes.repeat(sizes), blocks["member"].combine_chunks()
+        source, shadows = np.arange(len(members)), []
+        following = start + (source - start + 1) % size
+        for name in features:
+            source = following.take(source)
+            shadows.append(members.field(name).take(source))
+        return pa.record_batch([*members.flatten()[1:], *shadows], names)
 
-    def shadowed(member: Column, place: Column) -> Column:
-        shadows = [
-            block[(place + step) % F.size(block)][feature].alias(shadow_name(feature))
-            for step, feature in enumerate(features, start=1)
-        ]
-        return F.struct(*[member[name].alias(name) for name in columns], *shadows)
+    def in_whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            blocks = pa.Table.from_batches([*waiting, batch])
+            block_nos = blocks["block_no"].to_numpy()
+            # The last block may go on in the next batch.
+            if n_whole := int(block_nos.searchsorted(block_nos[-1])):
+                yield shadowed(blocks[:n_whole])
+            waiting = blocks[n_whole:].to_batches()
+        if waiting:
+            yield shadowed(pa.Table.from_batches(waiting))
 
-    return blocks.select(F.inline(F.transform(block, shadowed)))
+    dealt = dealt.repartition(partitions or shuffle_partitions(rows.sparkSession), "block_no")
+    return dealt.sortWithinPartitions("block_no", "member").mapInArrow(in_whole_blocks, schema)

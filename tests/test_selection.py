@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -41,6 +42,19 @@ def test_shadows_depend_on_the_round_and_feature_but_not_on_the_layout(spark):
     assert_rows(with_shadows(rows.limit(1), ["a", "b"]), [(0, 0, 0, 0, 0)])
 
 
+def test_shadows_stream_through_batches_that_cut_their_blocks(spark, capsys):
+    session = spark.newSession()
+    rows = session.range(700).selectExpr("id AS row_id", "IF(id % 9 = 0, null, id) AS a", "string(id) AS b")
+    expected = with_shadows(rows, ["a", "b"], partitions=2).collect()
+    assert Counter(row.shadow_a for row in expected) == Counter(row.a for row in rows.collect())
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    shadowed = with_shadows(rows, ["a", "b"], partitions=2)
+    assert shadowed.collect() == expected
+    shadowed.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert with_shadows(rows.where("row_id < 0"), ["a", "b"]).collect() == []
+
+
 def test_the_false_discovery_step_rescues_values_below_a_passing_one():
     p_values = {"a": Fraction(2, 100), "b": Fraction(3, 100), "c": Fraction(9, 10)}
     assert discoveries(p_values, ALPHA) == {"a", "b"}
