@@ -29,7 +29,8 @@ def test_validation_holds_only_the_crowns_of_its_trees(spark, monkeypatch):
 @pytest.mark.parametrize("depth", [4, 14])
 def test_branches_grown_apart_vote_like_a_tree_grown_whole(spark, monkeypatch, depth):
     train, test = frame_of(spark, toy_rows(3000)), frame_of(spark, toy_rows(2000, seed=1))
-    bagging, cuts = without_draws(ClassSizes.of(train)), binned.find_cuts(train, NAMES)
+    bagging = without_draws(ClassSizes.of(train))
+    cuts = binned.find_cuts(train, NAMES, bagging.class_weights)
     with binned.binned_blocks(train, NAMES, cuts, 3000, 0) as blocks:
         whole = binned.BinnedForest(binned.grow_forest(blocks, bagging, 1, depth), NAMES, cuts).score(test).toPandas()
     monkeypatch.setattr(deep_forest, "MAX_HELD_ROWS", 0)
