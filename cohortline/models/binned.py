@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.draws import random_bits, random_fraction
 from cohortline.models.training import feature_values, with_prediction
-from cohortline.models.tree_arrays import N_BINS, Bagging, Block, Tree, class_counts, poisson_quantiles, to_bins
+from cohortline.models.tree_arrays import (
+    N_BINS,
+    Bagging,
+    Block,
+    Tree,
+    add_leaves,
+    class_counts,
+    look_up,
+    poisson_quantiles,
+    to_bins,
+)
 from cohortline.operators.frames import small_frame
 
 # As many rows as MLlib places its cuts on.
@@ -124,14 +134,14 @@ def grow_forest(blocks: RDD, bagging: Bagging, n_trees: int, depth: int, larger_
 
 def _next_level(blocks: RDD, bagging: Bagging, trees: dict[int, Tree]) -> list[tuple[int, Tree]]:
     def count(partition: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
-        held = [(Block(bins, indexed=True), labels, keys) for bins, labels, keys in partition]
+        held = [(Block(bins), labels, keys) for bins, labels, keys in partition]
         quantiles = poisson_quantiles()
         for tree_no, tree in trees.items() if held else ():
             tried, places, counts = bagging.tried(tree_no, tree), tree.places(tree.open), 0
             for block, labels, keys in held:
                 rows, copies = bagging.sample(tree_no, keys, quantiles)
-                place = places.take(tree.route(block, rows))
-                counts += class_counts(block, rows, place, labels.take(rows), copies, tried)
+                place = tree.at_leaves(places, block, rows)
+                counts += class_counts(block, rows, place, look_up(labels, rows), copies, tried)
             yield tree_no, counts.astype(np.min_scalar_type(int(counts.max())))
 
     def split(counted: tuple[int, np.ndarray]) -> tuple[int, tuple]:
@@ -151,8 +161,8 @@ def summed_leaves(trees: Sequence[Tree], names: Sequence[str], cuts: list[np.nda
 
     @F.arrow_udf("double")
     def summed(values: pa.Array) -> pa.Array:
-        block = Block(to_bins(values.flatten().to_numpy().reshape(-1, len(cuts)).T, cuts), indexed=True)
-        return pa.array(sum(tree.means.take(tree.route(block)) for tree in trees))
+        block = Block(to_bins(values.flatten().to_numpy().reshape(-1, len(cuts)).T, cuts))
+        return pa.array(add_leaves(np.zeros(block.n_rows), trees, block))
 
     return summed(F.array(*feature_values(names)))
 

@@ -61,7 +61,7 @@ def _with_gradients(rows: RDD, added: Sequence[Tree]) -> RDD:
 
     def advance(block: tuple) -> tuple:
         bins, labels, margins, _ = block
-        routed, signs = Block(bins, indexed=len(added) > 1), 2.0 * labels - 1
+        routed, signs = Block(bins), 2.0 * labels - 1
         for tree in added:
             margins = margins + tree.means.take(tree.route(routed))
         targets = 2 * (signs - np.tanh(margins)) if added else signs

@@ -99,7 +99,7 @@ def _votes(train: RDD, test: RDD, crowns: dict[int, Tree], bagging: Bagging, dep
 
     def send_training_rows(numbered: tuple[int, list[np.ndarray]]) -> Iterator[tuple]:
         _, (bins, labels, keys) = numbered
-        block, quantiles = Block(bins, indexed=True), poisson_quantiles()
+        block, quantiles = Block(bins), poisson_quantiles()
         for tree_no, crown in crowns.items():
             rows, copies = bagging.sample(tree_no, keys, quantiles)
             for branch, at in by_branch(tree_no, crown.route(block, rows)):
@@ -107,7 +107,7 @@ def _votes(train: RDD, test: RDD, crowns: dict[int, Tree], bagging: Bagging, dep
 
     def send_test_rows(numbered: tuple[int, list[np.ndarray]]) -> Iterator[tuple]:
         partition_no, (bins, _, _) = numbered
-        block = Block(bins, indexed=True)
+        block = Block(bins)
         for tree_no, crown in crowns.items():
             for branch, at in by_branch(tree_no, crown.route(block)):
                 yield branch, (partition_no, at.astype(np.int32), bins.take(at, axis=1))
@@ -134,7 +134,7 @@ def _votes(train: RDD, test: RDD, crowns: dict[int, Tree], bagging: Bagging, dep
             yield partition_no, (at, votes.take(tree.route(Block(test_bins))))
 
     def vote_in_crowns(arrays: list[np.ndarray]) -> np.ndarray:
-        block, votes = Block(arrays[0], indexed=True), np.zeros(len(arrays[1]), np.int64)
+        block, votes = Block(arrays[0]), np.zeros(len(arrays[1]), np.int64)
         for tree_no, crown in crowns.items():
             votes += (units(crown) * ~growing[tree_no]).take(crown.route(block))
         return votes

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,32 +15,67 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 N_BINS = 32
 
-# Down to this level, one bit mask per node routes rows faster than one look-up per row.
-MASK_LEVELS = 7
+# Down to this level, and with so many rows for each of a level's nodes, one bit mask per node routes
+# rows faster than one look-up per row.
+MASK_LEVELS = 8
+MASK_ROWS = 1_024
+
+# The working arrays of so many rows stay in the processor's cache.
+RUN_ROWS = 32_768
+
+
+def look_up(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``table[positions]`` without the check of their range, which takes longer than the copying."""
+    return table.take(positions, mode="wrap")
+
+
+def runs(n_rows: int, n_cells: int = 0) -> list[slice]:
+    """Slices that cover the rows, each long enough to be worth a histogram of ``n_cells``."""
+    length = max(RUN_ROWS, 2 * n_cells)
+    return [slice(start, start + length) for start in range(0, n_rows, length)]
 
 
 def to_bins(columns: list[np.ndarray], cuts: list[np.ndarray]) -> np.ndarray:
     """Per feature and row, how many of the feature's cuts lie below the value."""
-    return np.array([np.searchsorted(at, values) for at, values in zip(cuts, columns, strict=True)], dtype=np.uint8)
+    bins = np.empty((len(cuts), len(columns[0])), np.uint8)
+    for binned, at, values in zip(bins, cuts, map(np.ascontiguousarray, columns), strict=True):
+        binned[:] = len(at)
+        for cut in at:
+            binned -= (values <= cut).view(np.uint8)
+    return bins
 
 
 class Block:
-    """Binned rows, by feature. Being ``indexed`` pays when many trees are to route them."""
+    """Binned rows, by feature, with the bit masks of the splits that have routed them so far."""
 
-    def __init__(self, bins: np.ndarray, indexed: bool = False):
-        self.bins, self.n_rows, self._masks = np.ascontiguousarray(bins), bins.shape[1], None
-        if indexed:
-            self._masks = np.stack([np.packbits(self.bins > cut, axis=1) for cut in range(N_BINS)])
+    def __init__(self, bins: np.ndarray):
+        self.bins, self.n_rows, self._masks = np.ascontiguousarray(bins), bins.shape[1], {}
 
-    def above(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """For each split, a bit mask of the rows that go right."""
-        if self._masks is None:
-            return np.packbits(self.bins[features] > cuts[:, None], axis=1)
-        return self._masks[cuts, features]
+    def above(self, features: np.ndarray, cuts: np.ndarray) -> Iterator[np.ndarray]:
+        """For each split, a bit mask of the rows that go right. It is shared and must not be changed."""
+        for feature, cut in zip(features.tolist(), cuts.tolist(), strict=True):
+            if (feature, cut) not in self._masks:
+                self._masks[feature, cut] = np.packbits(self.bins[feature] > cut)
+            yield self._masks[feature, cut]
 
     def values(self, rows: np.ndarray, features: np.ndarray, choice: np.ndarray) -> np.ndarray:
         """Each row's bin in the feature that its ``choice`` points to."""
-        return self.bins.ravel().take((features.astype(np.intp) * self.n_rows).take(choice, mode="clip") + rows)
+        if len(features) == 1:
+            return look_up(self.bins[features[0]], rows)
+        positions = look_up(features.astype(np.intp) * self.n_rows, choice)
+        positions += rows
+        return look_up(self.bins.ravel(), positions)
+
+
+def _of_own_node(masks: Iterator[np.ndarray], turns: list[np.ndarray]) -> np.ndarray:
+    """From one bit mask per node of a level, left to right, each row's bit at the node where its ``turns`` lead."""
+    if not turns:
+        return next(masks)
+    on_the_left = _of_own_node(masks, turns[1:])
+    chosen = on_the_left ^ _of_own_node(masks, turns[1:])
+    chosen &= turns[0]
+    chosen ^= on_the_left
+    return chosen
 
 
 @dataclass(frozen=True)
@@ -80,24 +116,35 @@ class Tree:
 
     def step(self, block: Block, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Move rows one level down from their nodes."""
-        return self.left.take(node) + (block.values(rows, self.feature, node) > self.cut.take(node))
+        child = look_up(self.left, node)
+        child += block.values(rows, self.feature, node) > look_up(self.cut, node)
+        return child
 
     def route(self, block: Block, rows: np.ndarray | None = None) -> np.ndarray:
         """The leaf of each of the given rows, or of all."""
-        rows = np.arange(block.n_rows) if rows is None else rows
-        nodes, path = np.zeros(1, np.intp), np.zeros(block.n_rows, np.uint8)
-        halves = [np.full((1, math.ceil(block.n_rows / 8)), 255, np.uint8)]
-        for level in range(min(self.depth, MASK_LEVELS)):
-            reached, cuts, lefts = np.concatenate(halves), self.cut[nodes], self.left[nodes]
-            right = block.above(self.feature[nodes], cuts)
-            right &= reached
-            reached ^= right
-            path += np.unpackbits(np.bitwise_or.reduce(right), count=block.n_rows) * np.uint8(2**level)
-            halves, nodes = [reached, right], np.concatenate([lefts, lefts + (cuts < N_BINS - 1)])
-        node = nodes.take(path.take(rows))
-        for _ in range(MASK_LEVELS, self.depth):
-            node = self.step(block, rows, node)
-        return node
+        return self.at_leaves(np.arange(len(self.left)), block, rows)
+
+    def at_leaves(self, per_node: np.ndarray, block: Block, rows: np.ndarray | None = None) -> np.ndarray:
+        """The value of ``per_node`` at the leaf of each of the given rows, or of all."""
+        nodes, path, turns = np.zeros(1, np.intp), np.zeros(block.n_rows, np.uint8), []
+        n_masked = min(self.depth, MASK_LEVELS, (block.n_rows // MASK_ROWS).bit_length())
+        for _ in range(n_masked):
+            cuts, lefts = self.cut[nodes], self.left[nodes]
+            turns.append(_of_own_node(block.above(self.feature[nodes], cuts), turns))
+            path += path
+            path += np.unpackbits(turns[-1], count=block.n_rows)
+            nodes = np.column_stack([lefts, lefts + (cuts < N_BINS - 1)]).ravel()
+        path = path if rows is None else look_up(path, rows)
+        found = np.empty(len(path), per_node.dtype)
+        for run in runs(len(path), len(self.left)):
+            if n_masked == self.depth:
+                found[run] = look_up(per_node[nodes], path[run])
+            else:
+                node, at = look_up(nodes, path[run]), np.arange(*run.indices(len(path))) if rows is None else rows[run]
+                for _ in range(n_masked, self.depth):
+                    node = self.step(block, at, node)
+                found[run] = look_up(per_node, node)
+        return found
 
     def places(self, nodes: np.ndarray) -> np.ndarray:
         """For every node of the tree its position in ``nodes``, or their number if it is not among them."""
@@ -169,9 +216,14 @@ class Bagging:
 
     def sample(self, tree_no: int, keys: np.ndarray, quantiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of a tree's bootstrap sample and their numbers of copies, from the rows' random 32-bit keys."""
-        draws = keys * (self._generator(tree_no).integers(2**32, dtype=np.uint32) | 1) >> 16
-        rows = np.flatnonzero(draws >= int(quantiles.searchsorted(np.uint8(1))))
-        return rows, quantiles.take(draws.take(rows))
+        draws = keys * (self._generator(tree_no).integers(2**32, dtype=np.uint32) | 1)
+        draws = np.right_shift(draws, 16, out=draws).astype(np.uint16)
+        once, *again = quantiles.searchsorted(np.arange(quantiles[-1], dtype=np.uint8), "right").tolist()
+        rows = np.flatnonzero(draws >= once)
+        draws, copies = look_up(draws, rows), np.ones(len(rows), np.uint8)
+        for lowest in again:
+            copies += (draws >= lowest).view(np.uint8)
+        return rows, copies
 
     def tried(self, tree_no: int, tree: Tree) -> np.ndarray:
         """The features that each open leaf may split on: the square root of them all."""
@@ -193,7 +245,20 @@ def class_counts(
     block: Block, rows: np.ndarray, place: np.ndarray, labels: np.ndarray, copies: np.ndarray, tried: np.ndarray
 ) -> np.ndarray:
     """The copies of the rows by ``tried`` feature, ``place`` among the open leaves, class and bin."""
-    first_cell, copies = place * (2 * N_BINS) + labels * N_BINS, copies.astype(float)
     n_cells = len(tried) * 2 * N_BINS
-    counts = [np.bincount(first_cell + block.values(rows, each, place), copies, n_cells)[:n_cells] for each in tried.T]
-    return np.stack(counts).reshape(-1, len(tried), 2, N_BINS)
+    counts = np.zeros((tried.shape[1], n_cells))
+    for run in runs(len(rows), n_cells):
+        first_cell, weights = place[run].astype(np.min_scalar_type(n_cells + 2 * N_BINS)), copies[run].astype(float)
+        first_cell *= 2 * N_BINS
+        first_cell += labels[run] * N_BINS
+        for counted, features in zip(counts, tried.T, strict=True):
+            cells = first_cell + block.values(rows[run], features, place[run])
+            counted += np.bincount(cells, weights, n_cells)[:n_cells]
+    return counts.reshape(-1, len(tried), 2, N_BINS)
+
+
+def add_leaves(sums: np.ndarray, trees: Sequence[Tree], block: Block, rows: np.ndarray | None = None) -> np.ndarray:
+    """Add to ``sums``, in place and tree by tree, the mean target in the leaf of each of the given rows, or of all."""
+    for tree in trees:
+        sums += tree.at_leaves(tree.means, block, rows)
+    return sums
