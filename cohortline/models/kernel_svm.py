@@ -3,7 +3,8 @@
 An exact solver needs the kernel between all pairs of rows. The Nyström method (Williams and Seeger,
 2001) describes each row by its kernel values to a fixed number of landmark rows instead, in
 coordinates whose inner products approximate the kernel. MLlib's linear SVM is fitted on those
-coordinates of all training rows.
+coordinates of all training rows. It caches them, which a large table has no room for, so there the
+same objective is minimised in a few passes that work the kernel out afresh.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
-from cohortline.models.budget import BUDGET
+from cohortline.models.budget import BUDGET, is_large, tree_load
+from cohortline.models.hinge import fit_plane, signed_blocks
 from cohortline.models.training import (
     PARTITION_ROWS,
     ClassSizes,
@@ -95,7 +97,7 @@ class KernelMap:
 class KernelSvm:
     """The settings of the classifier: the hinge-loss ``cost`` C, the number of landmarks, and when to stop.
 
-    A fit caches one number per landmark and row. To bound that, set ``max_fit_rows``: the classifier is
+    A fit takes time for every landmark and row. To bound that, set ``max_fit_rows``: the classifier is
     then fitted on a random sample of so many labelled rows. By default it is fitted on all of them.
     """
 
@@ -114,20 +116,29 @@ class KernelSvm:
         # The basis magnifies rounding in the means, so those too are summed in a repeatable order.
         train = fix_layout(in_training_order(train, sizes.partitions(partition_rows=self.partition_rows)))
         mapping = KernelMap.fit(train, features, self.n_landmarks, self.seed)
-        penalty = 1 / (self.cost * sizes.n_rows)
-        estimator = LinearSVC(regParam=penalty, tol=self.tolerance, maxIter=self.max_iterations, standardization=False)
-        with BUDGET.admit(sizes.n_rows):
-            plane = estimator.fit(train.select(mapping.vector(), label_column()))
-        if plane.summary().totalIterations >= self.max_iterations:
+        weights, intercept, converged = self._fit_plane(train, mapping, sizes.n_rows)
+        if not converged:
             log.warning("the SVM has not converged after %d iterations; raise max_iterations", self.max_iterations)
 
-        margin = mapping.dot(plane.coefficients.toArray()) + plane.intercept
+        margin = mapping.dot(weights) + intercept
         # Platt's softened labels keep the sigmoid finite even if the margins separate the classes.
         ones, zeros = (sizes.positives + 1) / (sizes.positives + 2), 1 / (sizes.negatives + 2)
         label = F.when(F.col("target") == 1, ones).otherwise(zeros)
         line, _ = fit_logistic(train, [margin, F.lit(1.0)], label, penalties=[0, 0], start=[1, 0])
         return FittedSvm(margin, *line.tolist())
 
+    def _fit_plane(self, train: DataFrame, mapping: KernelMap, n_rows: int) -> tuple[np.ndarray, float, bool]:
+        """The weights of the mapped coordinates, the intercept, and whether the fit has converged."""
+        if is_large(n_rows):
+            kernel = mapping.landmarks, mapping.gamma, mapping.basis
+            with BUDGET.admit(tree_load(n_rows)), signed_blocks(train, mapping.encoder.columns()) as blocks:
+                return fit_plane(blocks, *kernel, self.cost, self.tolerance, self.max_iterations)
+        penalty = 1 / (self.cost * n_rows)
+        estimator = LinearSVC(regParam=penalty, tol=self.tolerance, maxIter=self.max_iterations, standardization=False)
+        with BUDGET.admit(n_rows):
+            plane = estimator.fit(train.select(mapping.vector(), label_column()))
+        return plane.coefficients.toArray(), plane.intercept, plane.summary().totalIterations < self.max_iterations
+
 
 @dataclass(frozen=True)
 class FittedSvm:
