@@ -75,11 +75,16 @@ def find_cuts(sample: DataFrame, names: Sequence[str], class_weights: Sequence[f
 
 @contextmanager
 def binned_blocks(
-    rows: DataFrame, names: Sequence[str], cuts: list[np.ndarray], n_rows: int, seed: int
+    rows: DataFrame,
+    names: Sequence[str],
+    cuts: list[np.ndarray],
+    n_rows: int,
+    seed: int,
+    task_rows: int = MAX_TASK_ROWS,
 ) -> Iterator[RDD]:
     """Keep labelled rows, given in a repeatable order, on the executors as blocks of bins, labels and random keys."""
     n_features, cores = len(names), rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(2, min(math.ceil(n_rows / MIN_TASK_ROWS), cores * math.ceil(n_rows / (cores * MAX_TASK_ROWS))))
+    n_tasks = max(2, min(math.ceil(n_rows / MIN_TASK_ROWS), cores * math.ceil(n_rows / (cores * task_rows))))
 
     def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         labels, keys, *values = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)

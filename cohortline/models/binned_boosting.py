@@ -6,8 +6,9 @@ probability is the sigmoid of twice their sum. Every level is one Spark job with
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -15,14 +16,20 @@ from pyspark.sql import DataFrame
 
 from cohortline.models.binned import summed_leaves
 from cohortline.models.training import with_prediction
-from cohortline.models.tree_arrays import N_BINS, Block, Tree
+from cohortline.models.tree_arrays import N_BINS, Block, Tree, add_leaves, look_up, runs, target_sums
 from cohortline.operators.calibration import sigmoid
 
 # Gradients are added as whole multiples of this, which gives the same sum in any order.
 GRADIENT_UNIT = 2.0**-28
 
+# Storing new margins copies all blocks, which costs more than adding a few trees to the old ones in every pass.
+ROUNDS_PER_COPY = 4
+
 # So often, the margins are computed afresh from all trees, which keeps their lineage short.
-ROUNDS_PER_LINEAGE = 20
+ROUNDS_PER_LINEAGE = 40
+
+# A task holds one block at a time and does little with it, so it takes many rows to be worth starting.
+TASK_ROWS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -40,64 +47,66 @@ class BinnedBoosting:
 
 def boost(blocks: RDD, n_trees: int, depth: int, learning_rate: float) -> list[Tree]:
     """Fit one tree after the other on all rows of the blocks."""
-    trees, kept = [], []
-    unfitted = blocks.map(lambda block: (block[0], block[1], 0.0, None))
+    rows = unfitted = blocks.map(lambda block: (block[0], block[1], np.zeros(len(block[1]))))
+    trees, kept, n_stored = [], [], 0
     try:
         for round_no in range(n_trees):
-            earlier, added = (kept[-1], trees[-1:]) if round_no % ROUNDS_PER_LINEAGE else (unfitted, list(trees))
-            kept.append(_with_gradients(earlier, added).persist(StorageLevel.MEMORY_AND_DISK))
-            tree = _fit_tree(kept[-1], depth)
+            afresh = trees and not round_no % ROUNDS_PER_LINEAGE
+            if afresh or round_no - n_stored == ROUNDS_PER_COPY:
+                rows = _advanced(unfitted, list(trees)) if afresh else _advanced(rows, trees[n_stored:])
+                kept.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+                n_stored = round_no
+            tree = _fit_tree(partial(_histograms, rows, trees[n_stored:], not trees), depth)
             trees.append(replace(tree, total=tree.total * GRADIENT_UNIT * (learning_rate if trees else 1)))
             if len(kept) > 1:
                 kept.pop(0).unpersist()
     finally:
-        for rows in kept:
-            rows.unpersist()
+        for stored in kept:
+            stored.unpersist()
     return trees
 
 
-def _with_gradients(rows: RDD, added: Sequence[Tree]) -> RDD:
-    """Blocks of bins, labels, margins and targets for the next tree, once some trees are added to the margins."""
+def _advanced(rows: RDD, added: Sequence[Tree]) -> RDD:
+    """Blocks of bins, labels and margins, once some trees are added to the margins."""
 
     def advance(block: tuple) -> tuple:
-        bins, labels, margins, _ = block
-        routed, signs = Block(bins), 2.0 * labels - 1
-        for tree in added:
-            margins = margins + tree.means.take(tree.route(routed))
-        targets = 2 * (signs - np.tanh(margins)) if added else signs
-        return bins, labels, margins, np.rint(targets / GRADIENT_UNIT).astype(np.int32)
+        bins, labels, margins = block
+        return bins, labels, add_leaves(margins.copy(), added, Block(bins))
 
     return rows.map(advance)
 
 
-def _histograms(rows: RDD, tree: Tree, leaves: np.ndarray) -> np.ndarray:
-    """The number of rows and the sum of their targets, each by leaf, feature and bin."""
-    first_cells, n_cells = tree.places(leaves) * N_BINS, len(leaves) * N_BINS
+def _histograms(rows: RDD, added: Sequence[Tree], is_first: bool, tree: Tree, leaves: np.ndarray) -> np.ndarray:
+    """The number of rows and the sum of their targets, by leaf, feature and bin, with trees added to the margins."""
+    places = tree.places(leaves).astype(np.min_scalar_type(len(leaves)))
 
     def count(block: tuple) -> np.ndarray:
-        bins, _, _, targets = block
-        first_cell = first_cells.take(tree.route(Block(bins)))
-        at = np.flatnonzero(first_cell < n_cells)
-        first_cell, targets = first_cell.take(at), targets.take(at).astype(float)
-        sums = np.empty((2, len(bins), n_cells), np.int64)
-        for feature, values in enumerate(bins):
-            cells = first_cell + values.take(at)
-            sums[:, feature] = np.bincount(cells, None, n_cells), np.bincount(cells, targets, n_cells)
+        bins, labels, margins = block
+        routed = Block(bins)
+        place = tree.at_leaves(places, routed)
+        counted = np.flatnonzero(place < len(leaves))
+        margins = add_leaves(look_up(margins, counted), added, routed, counted)
+        sums = np.zeros((2, len(leaves), len(bins), N_BINS), np.int64)
+        for run in runs(len(counted), len(leaves) * N_BINS**2):
+            at = counted[run]
+            signs = 2.0 * look_up(labels, at) - 1
+            targets = signs if is_first else 2 * (signs - np.tanh(margins[run]))
+            sums += target_sums(routed, at, look_up(place, at), np.rint(targets / GRADIENT_UNIT), len(leaves))
         return sums
 
-    return rows.map(count).reduce(np.add).reshape(2, -1, len(leaves), N_BINS).swapaxes(1, 2)
+    return rows.map(count).reduce(np.add)
 
 
-def _fit_tree(rows: RDD, depth: int) -> Tree:
+def _fit_tree(histograms: Callable[[Tree, np.ndarray], np.ndarray], depth: int) -> Tree:
     """A regression tree. Of two siblings only the smaller is counted; the other has the rest of their parent."""
     tree = Tree.root()
-    sums = _histograms(rows, tree, tree.open)
+    sums = histograms(tree, tree.open)
     while True:
         parents = tree.open
         tree = tree.split(*sums.astype(float), np.tile(np.arange(sums.shape[2]), (len(parents), 1)))
         if tree.depth == depth or not len(tree.open):
             return tree
         smaller = np.arange(0, len(tree.open), 2) + tree.weight[tree.open].reshape(-1, 2).argmin(axis=1)
-        counted = _histograms(rows, tree, tree.open[smaller])
+        counted = histograms(tree, tree.open[smaller])
         sums = (sums[:, tree.is_inner[parents]] - counted).repeat(2, axis=1)
         sums[:, smaller] = counted

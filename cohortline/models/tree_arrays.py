@@ -257,6 +257,24 @@ def class_counts(
     return counts.reshape(-1, len(tried), 2, N_BINS)
 
 
+def target_sums(block: Block, rows: np.ndarray, place: np.ndarray, targets: np.ndarray, n_places: int) -> np.ndarray:
+    """The number of rows and the sum of their whole-numbered targets, each by ``place``, feature and bin.
+
+    Two features are counted at once, in a table whose two margins are their histograms.
+    """
+    n_features, n_cells = len(block.bins), n_places * N_BINS**2
+    first_cell = place.astype(np.min_scalar_type(n_cells)) * N_BINS
+    sums = np.empty((2, n_places, n_features, N_BINS), np.int64)
+    for one in range(0, n_features, 2):
+        other = min(one + 1, n_features - 1)
+        cells = (first_cell + look_up(block.bins[one], rows)) * N_BINS + look_up(block.bins[other], rows)
+        cells = cells.astype(np.intp)
+        for summed, weights in zip(sums, (None, targets), strict=True):
+            table = np.bincount(cells, weights, n_cells).reshape(n_places, N_BINS, N_BINS)
+            summed[:, one], summed[:, other] = table.sum(axis=2), table.sum(axis=1)
+    return sums
+
+
 def add_leaves(sums: np.ndarray, trees: Sequence[Tree], block: Block, rows: np.ndarray | None = None) -> np.ndarray:
     """Add to ``sums``, in place and tree by tree, the mean target in the leaf of each of the given rows, or of all."""
     for tree in trees:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
 from cohortline.models.binned import BinnedForest, binned_blocks, cut_sample, find_cuts, grow_forest
-from cohortline.models.binned_boosting import BinnedBoosting, boost
+from cohortline.models.binned_boosting import TASK_ROWS, BinnedBoosting, boost
 from cohortline.models.budget import BUDGET, is_large, tree_load
 from cohortline.models.training import (
     PARTITION_ROWS,
@@ -161,5 +161,5 @@ class Boosting:
 
     def _fit_binned(self, train: DataFrame, names: tuple[str, ...], n_rows: int) -> BinnedBoosting:
         cuts = find_cuts(cut_sample(train, n_rows, self.seed), names)
-        with BUDGET.admit(tree_load(n_rows)), binned_blocks(train, names, cuts, n_rows, self.seed) as rows:
+        with BUDGET.admit(tree_load(n_rows)), binned_blocks(train, names, cuts, n_rows, self.seed, TASK_ROWS) as rows:
             return BinnedBoosting(boost(rows, self.trees, self.depth, self.learning_rate), names, cuts)

@@ -1,6 +1,10 @@
 """Boosting on binned rows gives the probabilities of MLlib's."""
 
+from dataclasses import astuple
+
+import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
 from cohortline.models import binned_boosting, budget
@@ -18,3 +22,14 @@ def test_boosting_on_binned_rows_scores_like_mllib(spark, monkeypatch, learner):
     scored = learner.fit(rows, TOY_FEATURES).score(rows).toPandas()
     assert list(scored.columns) == list(expected.columns)
     assert list(scored.proba) == pytest.approx(list(expected.proba), abs=1e-7)
+
+
+def test_margins_are_stored_every_few_rounds_and_give_the_same_trees(spark, monkeypatch):
+    bins = np.random.default_rng(0).integers(32, size=(2, 3, 2000), dtype=np.uint8)
+    blocks = spark.sparkContext.parallelize([(each, np.uint8(each[0] > each[1]), None) for each in bins], 2)
+    stored, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rows, level: stored.append(rows) or persist(rows, level))
+    trees = binned_boosting.boost(blocks, 10, 2, 0.3)
+    assert [rows.is_cached for rows in stored] == [False, False]
+    monkeypatch.setattr(binned_boosting, "ROUNDS_PER_COPY", 1)
+    np.testing.assert_equal(list(map(astuple, trees)), list(map(astuple, binned_boosting.boost(blocks, 10, 2, 0.3))))

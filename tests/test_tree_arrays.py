@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cohortline.models import tree_arrays
 from cohortline.models.tree_arrays import N_BINS, Bagging, Block, Tree, class_counts, poisson_quantiles, to_bins
 
 
@@ -44,3 +45,14 @@ def test_rows_are_routed_and_counted_as_one_by_one(n_rows):
         tree = bagging.split(tree, expected, tried)
         node = tree.left[node] + (block.bins[tree.feature[node], np.arange(n_rows)] > tree.cut[node])
         np.testing.assert_equal((tree.route(block), tree.route(block, rows)), (node, node[rows]))
+
+
+@pytest.mark.parametrize("n_features, n_places", [(1, 1), (4, 63), (5, 64), (3, 300)])
+def test_features_counted_in_pairs_have_their_own_histograms(n_features, n_places):
+    block, rows, generator = random_block(n_features, 6000), np.arange(0, 6000, 2), np.random.default_rng(1)
+    place, targets = generator.integers(n_places, size=3000), generator.integers(-(2**30), 2**30, size=3000)
+    expected = np.zeros((2, n_places, n_features, N_BINS), np.int64)
+    for feature, values in enumerate(block.bins):
+        np.add.at(expected[0], (place, feature, values[rows]), 1)
+        np.add.at(expected[1], (place, feature, values[rows]), targets)
+    np.testing.assert_equal(tree_arrays.target_sums(block, rows, place, targets * 1.0, n_places), expected)
