@@ -141,7 +141,8 @@ def _next_level(blocks: RDD, bagging: Bagging, trees: dict[int, Tree]) -> list[t
     def count(partition: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
         held = [(Block(bins), labels, keys) for bins, labels, keys in partition]
         quantiles = poisson_quantiles()
-        for tree_no, tree in trees.items() if held else ():
+        for tree_no, fields in shared.value.items() if held else ():
+            tree = Tree(*fields)
             tried, places, counts = bagging.tried(tree_no, tree), tree.places(tree.open), 0
             for block, labels, keys in held:
                 rows, copies = bagging.sample(tree_no, keys, quantiles)
@@ -151,12 +152,18 @@ def _next_level(blocks: RDD, bagging: Bagging, trees: dict[int, Tree]) -> list[t
 
     def split(counted: tuple[int, np.ndarray]) -> tuple[int, tuple]:
         tree_no, counts = counted
-        return tree_no, astuple(bagging.split(trees[tree_no], counts, bagging.tried(tree_no, trees[tree_no])))
+        tree = Tree(*shared.value[tree_no])
+        return tree_no, astuple(bagging.split(tree, counts, bagging.tried(tree_no, tree)))
 
-    summed = blocks.mapPartitions(count).reduceByKey(
-        partial(np.add, dtype=float), min(len(trees), blocks.getNumPartitions()), int
-    )
-    grown = summed.map(split).collect()
+    # Inside the closures, two copies of every level's trees would stay in memory until a garbage collection.
+    shared = blocks.context.broadcast({tree_no: astuple(tree) for tree_no, tree in trees.items()})
+    try:
+        summed = blocks.mapPartitions(count).reduceByKey(
+            partial(np.add, dtype=float), min(len(trees), blocks.getNumPartitions()), int
+        )
+        grown = summed.map(split).collect()
+    finally:
+        shared.destroy()
     summed.cleanShuffleDependencies()
     return [(tree_no, Tree(*fields)) for tree_no, fields in grown]
 

@@ -4,6 +4,7 @@ from dataclasses import astuple
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 
@@ -91,3 +92,13 @@ def test_tasks_join_their_small_blocks_and_grow_the_same_trees(spark, monkeypatc
     sizes, expected = sizes_and_trees()
     assert len(sizes) == 8
     np.testing.assert_equal(from_joined, expected)
+
+
+def test_the_trees_of_a_level_are_sent_once_and_released_before_the_next(spark, monkeypatch):
+    steps, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: steps.append("sent") or broadcast(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: steps.append("released") or destroy(shared))
+    rows = frame_of(spark, toy_rows(600))
+    with binned.binned_blocks(rows, NAMES, binned.find_cuts(rows, NAMES), 600, 0) as blocks:
+        binned.grow_forest(blocks, Bagging(0, len(NAMES), (1, 1)), 4, 3)
+    assert steps == ["sent", "released"] * 3
