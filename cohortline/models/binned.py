@@ -8,7 +8,7 @@ the trees do not depend on how many tasks share the rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass, replace
 from functools import partial
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.draws import random_bits, random_fraction
-from cohortline.models.training import feature_values, with_prediction
+from cohortline.models.training import example_columns, feature_values, with_prediction
 from cohortline.models.tree_arrays import (
     N_BINS,
     Bagging,
@@ -32,7 +32,7 @@ from cohortline.models.tree_arrays import (
     poisson_quantiles,
     to_bins,
 )
-from cohortline.operators.frames import small_frame
+from cohortline.operators.frames import BatchStep, small_frame
 
 # As many rows as MLlib places its cuts on.
 CUT_SAMPLE_ROWS = 10_000
@@ -43,6 +43,9 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 1_000_000
 # Small blocks spread evenly over the tasks, but each costs a histogram per tree and level, so tasks join them.
 JOINED_ROWS = 300_000
 
+# Makes rows of ``target`` and gap-free doubles in Python, and runs on them the step that it is given, if any.
+RowMaker = Callable[[BatchStep | None], DataFrame]
+
 _TREE_SCHEMA = (
     "tree_no int, feature array<int>, cut array<int>, left array<int>, "
     "weight array<double>, total array<double>, open array<int>, depth int"
@@ -75,7 +78,7 @@ def find_cuts(sample: DataFrame, names: Sequence[str], class_weights: Sequence[f
 
 @contextmanager
 def binned_blocks(
-    rows: DataFrame,
+    rows: DataFrame | RowMaker,
     names: Sequence[str],
     cuts: list[np.ndarray],
     n_rows: int,
@@ -83,15 +86,14 @@ def binned_blocks(
     task_rows: int = MAX_TASK_ROWS,
 ) -> Iterator[RDD]:
     """Keep labelled rows, given in a repeatable order, on the executors as blocks of bins, labels and random keys."""
-    n_features, cores = len(names), rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(2, min(math.ceil(n_rows / MIN_TASK_ROWS), cores * math.ceil(n_rows / (cores * task_rows))))
+    n_features, columns = len(names), ["target", "_bootstrap_key", *names]
 
     def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        labels, keys, *values = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        labels, keys, *values = (column.to_numpy() for column in pa.Table.from_batches(batches).select(columns))
         if not all(np.isfinite(column).all() for column in values):
             raise ValueError("feature values must not be NaN or infinite")
         arrays = to_bins(values, cuts), labels.astype(np.uint8), keys.astype(np.uint32)
-        return pa.record_batch([[array.tobytes()] for array in arrays], schema=binaries)
+        return pa.record_batch([[array.tobytes()] for array in arrays], ["bins", "labels", "keys"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -114,12 +116,12 @@ def binned_blocks(
         for first in range(n_joined):
             yield tuple(map(np.hstack, zip(*held[first::n_joined], strict=True)))
 
-    large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
-    binaries = pa.schema(dict.fromkeys(["bins", "labels", "keys"], pa.large_binary() if large else pa.binary()))
     key = random_bits(F.monotonically_increasing_id(), seed, "bootstrap")
-    examples = rows.select(F.col("target").cast("int"), key, *feature_values(names))
-    examples = examples.toDF(*[f"column_{at}" for at in range(n_features + 2)])
-    numbered = examples.mapInArrow(pack, "bins binary, labels binary, keys binary").rdd.mapPartitionsWithIndex(unpack)
+    packing = BatchStep({"_bootstrap_key": key}, pack, "bins binary, labels binary, keys binary")
+    parcels = rows(packing) if callable(rows) else packing.apply(rows.select(example_columns(names)))
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(2, min(math.ceil(n_rows / MIN_TASK_ROWS), cores * math.ceil(n_rows / (cores * task_rows))))
+    numbered = parcels.rdd.mapPartitionsWithIndex(unpack)
     blocks = numbered.partitionBy(n_tasks, int).values().mapPartitions(join).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield blocks

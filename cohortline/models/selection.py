@@ -16,7 +16,7 @@ from cohortline.functions.arithmetic import ratio_or_zero
 from cohortline.models.binned import cut_sample
 from cohortline.models.budget import fits_at_once, tree_load
 from cohortline.models.deep_forest import held_out_predictions
-from cohortline.models.training import ClassSizes
+from cohortline.models.training import ClassSizes, example_columns
 from cohortline.models.trees import MAX_DEPTH, MAX_GROVES, Forest
 from cohortline.models.verdicts import CONFIRMED, REJECTED, TENTATIVE, Scoreboard
 from cohortline.operators import evaluation
@@ -72,9 +72,10 @@ class ShadowTest:
         return small_frame(spark, evidence, _EVIDENCE_SCHEMA)
 
     def _importances(self, train: DataFrame, sizes: ClassSizes, names: list[str], round_no: int) -> dict[str, float]:
-        rows, columns = train.select("row_id", "target", *names), [*names, *map(shadow_name, names)]
+        rows, columns = train.select("row_id", *example_columns(names)), [*names, *map(shadow_name, names)]
         forest = Forest(math.isqrt(100 * len(columns)), self.depth, balance_classes=True, seed=self.seed + round_no)
-        shadowed = with_shadows(rows, names, round_no, self.seed, sizes.n_rows, sizes.partitions(forest.n_groves))
+        partitions = sizes.partitions(forest.n_groves)
+        shadowed = partial(with_shadows, rows, names, round_no, self.seed, sizes.n_rows, partitions)
         # A shadow has the values of its feature, so its bins are known without shuffling the rows a second time.
         sample = cut_sample(rows, sizes.n_rows, forest.seed, F.col("row_id"))
         sample = sample.withColumns({shadow_name(name): F.col(name) for name in names})

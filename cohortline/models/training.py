@@ -102,6 +102,12 @@ def feature_values(names: Sequence[str]) -> list[Column]:
     return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in names]
 
 
+def example_columns(names: Sequence[str]) -> list[Column]:
+    """``target`` as an integer and the :func:`feature_values`, each once and under its own name."""
+    columns = {"target": F.col("target").cast("int")} | dict(zip(names, feature_values(names), strict=True))
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def feature_vector(names: Sequence[str]) -> Column:
     """The named columns as the MLlib column ``features``."""
     return as_vector(F.array(*feature_values(names)), len(names))

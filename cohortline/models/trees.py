@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.catalog import SEED, Features
-from cohortline.models.binned import BinnedForest, binned_blocks, cut_sample, find_cuts, grow_forest
+from cohortline.models.binned import BinnedForest, RowMaker, binned_blocks, cut_sample, find_cuts, grow_forest
 from cohortline.models.binned_boosting import TASK_ROWS, BinnedBoosting, boost
 from cohortline.models.budget import BUDGET, is_large, tree_load
 from cohortline.models.training import (
@@ -97,12 +97,16 @@ class Forest:
         return self.fit_ordered(ordered, features.names, sizes)
 
     def fit_ordered(
-        self, train: DataFrame, names: Sequence[str], sizes: ClassSizes, sample: DataFrame | None = None
+        self, train: DataFrame | RowMaker, names: Sequence[str], sizes: ClassSizes, sample: DataFrame | None = None
     ) -> FittedForest:
         """Fit on rows that are already counted and in a repeatable order. A given ``cut_sample`` saves a pass."""
+
+        def frame() -> DataFrame:
+            return train(None) if callable(train) else train
+
         if not is_large(sizes.n_rows) or not 0 < self.depth <= MAX_BINNED_DEPTH:
-            return self._fit_groves(train, names, sizes)
-        sample = cut_sample(train, sizes.n_rows, self.seed) if sample is None else sample
+            return self._fit_groves(frame(), names, sizes)
+        sample = cut_sample(frame(), sizes.n_rows, self.seed) if sample is None else sample
         bagging = self.bagging(names, sizes)
         cuts = find_cuts(sample, names, bagging.class_weights)
         with BUDGET.admit(tree_load(sizes.n_rows)), binned_blocks(train, names, cuts, sizes.n_rows, self.seed) as rows:

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from cohortline.catalog import Features
+from cohortline.catalog import SEED, Features
 from cohortline.jobs import feature_selection
 from cohortline.models import budget, deep_forest, experiments, risk, selection, trees
+from cohortline.models.training import ClassSizes
+from cohortline.operators import shadows
 from tests.samples import TOY_FEATURES, frame_of, toy_rows
 
 FOREST = trees.Forest(trees=10, depth=3)
@@ -79,3 +81,19 @@ def test_reloading_a_forest_changes_no_score(spark, tmp_path):
     loaded = risk.RiskModel.load(spark, f"{tmp_path}/model")
     assert loaded.score(rows).collect() == fresh.score(rows).collect()
     assert loaded.forest.importances() == fresh.forest.importances()
+
+
+@pytest.mark.parametrize("large_types", [False, True])
+def test_shadows_are_binned_in_the_pass_that_makes_them_with_the_same_result(spark, monkeypatch, large_types):
+    session, names = spark.newSession(), ["signal", "ring", "gappy"]
+    session.conf.set("spark.sql.execution.arrow.useLargeVarTypes", large_types)
+    rows = frame_of(session, toy_rows(900)).selectExpr("*", "nullif(row_id % 5, 2) AS gappy")
+    shadowed = shadows.with_shadows(rows, names, partitions=2)
+    forest = trees.Forest(24, 2, balance_classes=True, seed=SEED + 1)
+    twins = {shadows.shadow_name(name): rows[name] for name in names}
+    expected = forest.fit_ordered(shadowed, [*names, *twins], ClassSizes.of(rows), sample=rows.withColumns(twins))
+    passes, map_in_arrow = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *given: passes.append(given) or map_in_arrow(*given))
+    evidence = selection.ShadowTest(max_rounds=1, depth=2).run(rows, names)
+    assert dict(evidence.select("feature", "importance").collect()) == {n: expected.importances()[n] for n in names}
+    assert len(passes) == 1
