@@ -10,11 +10,14 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from cohortline.catalog import MODEL_FEATURES
+from cohortline.catalog import MODEL_FEATURES, SEED
+from cohortline.functions.draws import random_bits, random_index
 from cohortline.models import budget, selection
 from cohortline.models.trees import Forest
 from cohortline.models.verdicts import Scoreboard, discoveries
+from cohortline.operators.frames import BatchStep
 from cohortline.operators.shadows import with_shadows
 from cohortline.plans.selection import shadow_features
 from tests.comparison import assert_rows
@@ -55,6 +58,18 @@ def test_shadows_stream_through_batches_that_cut_their_blocks(spark, capsys):
     assert with_shadows(rows.where("row_id < 0"), ["a", "b"]).collect() == []
 
 
+def test_a_further_step_gets_the_shadowed_rows_by_block_and_draw(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    rows = session.range(700).selectExpr("id AS row_id", "nullif(id % 9, 0) AS draw")
+    schema = "row_id long, draw long, shadow_draw long, position long"
+    numbering = BatchStep({"position": F.monotonically_increasing_id()}, iter, schema)
+    numbered = with_shadows(rows, ["draw"], partitions=1, then=numbering).collect()
+    assert numbered == [(*row, at) for at, row in enumerate(with_shadows(rows, ["draw"], partitions=1).collect())]
+    order = random_index(rows.row_id, 3, SEED, "shadow block 1"), random_bits(rows.row_id, SEED, "shadow order 1")
+    assert [row[:2] for row in numbered] == rows.orderBy(*order).collect()
+
+
 def test_the_false_discovery_step_rescues_values_below_a_passing_one():
     p_values = {"a": Fraction(2, 100), "b": Fraction(3, 100), "c": Fraction(9, 10)}
     assert discoveries(p_values, ALPHA) == {"a", "b"}
