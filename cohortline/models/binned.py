@@ -43,6 +43,9 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 1_000_000
 # Small blocks spread evenly over the tasks, but each costs a histogram per tree and level, so tasks join them.
 JOINED_ROWS = 300_000
 
+# An Arrow batch is too short for the bit masks that route rows fastest, so batches are joined for scoring.
+SCORED_ROWS = 140_000
+
 # Makes rows of ``target`` and gap-free doubles in Python, and runs on them the step that it is given, if any.
 RowMaker = Callable[[BatchStep | None], DataFrame]
 
@@ -173,10 +176,22 @@ def _next_level(blocks: RDD, bagging: Bagging, trees: dict[int, Tree]) -> list[t
 def summed_leaves(trees: Sequence[Tree], names: Sequence[str], cuts: list[np.ndarray]) -> Column:
     """The sum, over the trees, of the mean target in the row's leaf."""
 
+    def sums_of(batches: list[np.ndarray]) -> Iterator[pa.Array]:
+        block = Block(np.hstack(batches))
+        ends = np.cumsum([bins.shape[1] for bins in batches])
+        return map(pa.array, np.split(add_leaves(np.zeros(block.n_rows), trees, block), ends[:-1]))
+
     @F.arrow_udf("double")
-    def summed(values: pa.Array) -> pa.Array:
-        block = Block(to_bins(values.flatten().to_numpy().reshape(-1, len(cuts)).T, cuts))
-        return pa.array(add_leaves(np.zeros(block.n_rows), trees, block))
+    def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        waiting, n_waiting = [], 0
+        for values in batches:
+            waiting.append(to_bins(values.flatten().to_numpy().reshape(-1, len(cuts)).T, cuts))
+            n_waiting += len(values)
+            if n_waiting >= SCORED_ROWS:
+                yield from sums_of(waiting)
+                waiting, n_waiting = [], 0
+        if waiting:
+            yield from sums_of(waiting)
 
     return summed(F.array(*feature_values(names)))
 

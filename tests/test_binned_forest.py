@@ -102,3 +102,22 @@ def test_the_trees_of_a_level_are_sent_once_and_released_before_the_next(spark,
     with binned.binned_blocks(rows, NAMES, binned.find_cuts(rows, NAMES), 600, 0) as blocks:
         binned.grow_forest(blocks, Bagging(0, len(NAMES), (1, 1)), 4, 3)
     assert steps == ["sent", "released"] * 3
+
+
+@pytest.mark.parametrize("scored_rows, block_rows", [(1, [30] * 90 + [10] * 10), (50, [60] * 60 + [40] * 40)])
+def test_batches_are_scored_in_bounded_blocks_and_keep_their_rows(spark, monkeypatch, scored_rows, block_rows):
+    class Telltale:
+        """Stands in for a tree, and answers with the size of the block and the row's bin."""
+
+        means = None
+
+        def at_leaves(self, per_node, block, rows):
+            return 100.0 * block.n_rows + block.bins[0]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    monkeypatch.setattr(binned, "SCORED_ROWS", scored_rows)
+    rows = session.range(100, numPartitions=1).selectExpr("id % 7 AS answer")
+    summed = binned.summed_leaves([Telltale()], ["answer"], [np.arange(6) + 0.5])
+    assert [row[0] for row in rows.select(summed).collect()] == [100 * n + at % 7 for at, n in enumerate(block_rows)]
+    assert rows.where("answer < 0").select(summed).collect() == []
