@@ -2,7 +2,8 @@
 
 Every level is one Spark job over all training rows: each task counts its rows into histograms, a
 shuffle adds these up per tree, and only the chosen splits come back. The counts are whole numbers, so
-the trees do not depend on how many tasks share the rows.
+the trees do not depend on how many tasks share the rows. In the upper levels the histograms come back
+too, so that the larger of two siblings follows by subtraction and its rows need not be counted.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from cohortline.models.tree_arrays import (
     N_BINS,
     Bagging,
     Block,
+    Level,
+    SiblingLevel,
     Tree,
     add_leaves,
-    class_counts,
-    look_up,
     poisson_quantiles,
     to_bins,
 )
@@ -43,6 +44,11 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 1_000_000
 # Small blocks spread evenly over the tasks, but each costs a histogram per tree and level, so tasks join them.
 JOINED_ROWS = 300_000
 
+# Siblings are subtracted while a tree has few enough open leaves for that to pay, and while the counts that the
+# driver keeps for a whole forest stay within this number, whatever the number of rows.
+MAX_PARENTS = 32
+MAX_KEPT_COUNTS = 2**22
+
 # An Arrow batch is too short for the bit masks that route rows fastest, so batches are joined for scoring.
 SCORED_ROWS = 140_000
 
@@ -134,34 +140,45 @@ def binned_blocks(
 
 def grow_forest(blocks: RDD, bagging: Bagging, n_trees: int, depth: int, larger_than: int = 0) -> list[Tree]:
     """Grow all trees level by level, down to ``depth`` and as long as their leaves are ``larger_than`` so many rows."""
-    trees = [Tree.root()] * n_trees
+    trees, parents = [Tree.root()] * n_trees, dict.fromkeys(range(n_trees))
     for _ in range(depth):
         if growing := {tree_no: tree for tree_no, tree in enumerate(trees) if len(tree.open)}:
-            for tree_no, tree in _next_level(blocks, bagging, growing):
+            grown, parents = _next_level(blocks, bagging, growing, parents)
+            for tree_no, tree in grown.items():
                 trees[tree_no] = replace(tree, open=tree.open[bagging.sizes(tree)[tree.open] > larger_than])
     return trees
 
 
-def _next_level(blocks: RDD, bagging: Bagging, trees: dict[int, Tree]) -> list[tuple[int, Tree]]:
+def _next_level(
+    blocks: RDD, bagging: Bagging, trees: dict[int, Tree], parents: dict[int, np.ndarray | None]
+) -> tuple[dict[int, Tree], dict[int, np.ndarray]]:
+    """The trees a level deeper, and the ``parents`` of those whose next level is a :class:`SiblingLevel` too."""
+    tree_nos, n_open = list(trees), [len(tree.open) for tree in trees.values()]
+    keep = max(n_open) <= MAX_PARENTS and sum(n_open) * 2 * bagging.n_features * N_BINS <= MAX_KEPT_COUNTS
+
+    def level_of(tree_no: int) -> Level:
+        fields, known = shared.value
+        tree = Tree(*fields[tree_no])
+        if tree_no in known:
+            return SiblingLevel(bagging, tree_no, tree, known[tree_no])
+        return Level(bagging, tree_no, tree)
+
+    def narrowed(counts: np.ndarray) -> np.ndarray:
+        return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
     def count(partition: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
         held = [(Block(bins), labels, keys) for bins, labels, keys in partition]
         quantiles = poisson_quantiles()
-        for tree_no, fields in shared.value.items() if held else ():
-            tree = Tree(*fields)
-            tried, places, counts = bagging.tried(tree_no, tree), tree.places(tree.open), 0
-            for block, labels, keys in held:
-                rows, copies = bagging.sample(tree_no, keys, quantiles)
-                place = tree.at_leaves(places, block, rows)
-                counts += class_counts(block, rows, place, look_up(labels, rows), copies, tried)
-            yield tree_no, counts.astype(np.min_scalar_type(int(counts.max())))
-
-    def split(counted: tuple[int, np.ndarray]) -> tuple[int, tuple]:
+        for level in map(level_of, tree_nos) if held else ():
+            yield level.tree_no, narrowed(sum(level.count(*block, quantiles) for block in held))
+
+    def split(counted: tuple[int, np.ndarray]) -> tuple[int, tuple, np.ndarray | None]:
         tree_no, counts = counted
-        tree = Tree(*shared.value[tree_no])
-        return tree_no, astuple(bagging.split(tree, counts, bagging.tried(tree_no, tree)))
+        tree, of_parents = level_of(tree_no).grow(counts.astype(float))
+        return tree_no, astuple(tree), narrowed(of_parents) if keep and of_parents is not None else None
 
     # Inside the closures, two copies of every level's trees would stay in memory until a garbage collection.
-    shared = blocks.context.broadcast({tree_no: astuple(tree) for tree_no, tree in trees.items()})
+    shared = blocks.context.broadcast(({tree_no: astuple(tree) for tree_no, tree in trees.items()}, parents))
     try:
         summed = blocks.mapPartitions(count).reduceByKey(
             partial(np.add, dtype=float), min(len(trees), blocks.getNumPartitions()), int
@@ -170,7 +187,8 @@ def _next_level(blocks: RDD, bagging: Bagging, trees: dict[int, Tree]) -> list[t
     finally:
         shared.destroy()
     summed.cleanShuffleDependencies()
-    return [(tree_no, Tree(*fields)) for tree_no, fields in grown]
+    kept = {tree_no: counts for tree_no, _, counts in grown if counts is not None}
+    return {tree_no: Tree(*fields) for tree_no, fields, _ in grown}, kept
 
 
 def summed_leaves(trees: Sequence[Tree], names: Sequence[str], cuts: list[np.ndarray]) -> Column:

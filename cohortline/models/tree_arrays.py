@@ -6,6 +6,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark import cloudpickle
@@ -50,6 +51,14 @@ class Block:
 
     def __init__(self, bins: np.ndarray):
         self.bins, self.n_rows, self._masks = np.ascontiguousarray(bins), bins.shape[1], {}
+        self.mask_levels = min(MASK_LEVELS, (self.n_rows // MASK_ROWS).bit_length())
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """The bins of every two features as one number. A feature without a partner is paired with zeros."""
+        pairs = np.multiply(self.bins[::2], N_BINS, dtype=np.uint16)
+        pairs[: len(self.bins) // 2] += self.bins[1::2]
+        return pairs
 
     def above(self, features: np.ndarray, cuts: np.ndarray) -> Iterator[np.ndarray]:
         """For each split, a bit mask of the rows that go right. It is shared and must not be changed."""
@@ -124,16 +133,21 @@ class Tree:
         """The leaf of each of the given rows, or of all."""
         return self.at_leaves(np.arange(len(self.left)), block, rows)
 
-    def at_leaves(self, per_node: np.ndarray, block: Block, rows: np.ndarray | None = None) -> np.ndarray:
-        """The value of ``per_node`` at the leaf of each of the given rows, or of all."""
+    def _masked_paths(self, block: Block) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """For the levels that bit masks route: each row's path, the node where every path leads, and the masks."""
         nodes, path, turns = np.zeros(1, np.intp), np.zeros(block.n_rows, np.uint8), []
-        n_masked = min(self.depth, MASK_LEVELS, (block.n_rows // MASK_ROWS).bit_length())
-        for _ in range(n_masked):
+        for _ in range(min(self.depth, block.mask_levels)):
             cuts, lefts = self.cut[nodes], self.left[nodes]
             turns.append(_of_own_node(block.above(self.feature[nodes], cuts), turns))
             path += path
             path += np.unpackbits(turns[-1], count=block.n_rows)
             nodes = np.column_stack([lefts, lefts + (cuts < N_BINS - 1)]).ravel()
+        return path, nodes, turns
+
+    def at_leaves(self, per_node: np.ndarray, block: Block, rows: np.ndarray | None = None) -> np.ndarray:
+        """The value of ``per_node`` at the leaf of each of the given rows, or of all."""
+        path, nodes, turns = self._masked_paths(block)
+        n_masked = len(turns)
         path = path if rows is None else look_up(path, rows)
         found = np.empty(len(path), per_node.dtype)
         for run in runs(len(path), len(self.left)):
@@ -146,6 +160,18 @@ class Tree:
                 found[run] = look_up(per_node, node)
         return found
 
+    def members(self, leaves: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in some ``leaves``, and for each the position of its leaf among them."""
+        places = self.places(leaves).astype(np.min_scalar_type(len(leaves)))
+        if not 0 < self.depth <= block.mask_levels:
+            place = self.at_leaves(places, block)
+            rows = np.flatnonzero(place < len(leaves))
+            return rows, look_up(place, rows)
+        path, nodes, turns = self._masked_paths(block)
+        inside = _of_own_node(iter(np.uint8(255) * (places[nodes] < len(leaves))), turns)
+        rows = np.flatnonzero(np.unpackbits(inside, count=block.n_rows).view(bool))
+        return rows, look_up(places[nodes], look_up(path, rows))
+
     def places(self, nodes: np.ndarray) -> np.ndarray:
         """For every node of the tree its position in ``nodes``, or their number if it is not among them."""
         places = np.full(len(self.left), len(nodes))
@@ -257,22 +283,92 @@ def class_counts(
     return counts.reshape(-1, len(tried), 2, N_BINS)
 
 
-def target_sums(block: Block, rows: np.ndarray, place: np.ndarray, targets: np.ndarray, n_places: int) -> np.ndarray:
-    """The number of rows and the sum of their whole-numbered targets, each by ``place``, feature and bin.
+def paired_sums(
+    block: Block, rows: np.ndarray | slice, place: np.ndarray, amounts: Sequence[np.ndarray | None], n_places: int
+) -> np.ndarray:
+    """The sums of each of the rows' whole-numbered ``amounts``, by ``place``, feature and bin. None counts the rows.
 
     Two features are counted at once, in a table whose two margins are their histograms.
     """
-    n_features, n_cells = len(block.bins), n_places * N_BINS**2
-    first_cell = place.astype(np.min_scalar_type(n_cells)) * N_BINS
-    sums = np.empty((2, n_places, n_features, N_BINS), np.int64)
-    for one in range(0, n_features, 2):
-        other = min(one + 1, n_features - 1)
-        cells = (first_cell + look_up(block.bins[one], rows)) * N_BINS + look_up(block.bins[other], rows)
-        cells = cells.astype(np.intp)
-        for summed, weights in zip(sums, (None, targets), strict=True):
+    n_cells = n_places * N_BINS**2
+    first_cell = place.astype(np.min_scalar_type(n_cells - 1)) * N_BINS**2
+    sums = np.empty((len(amounts), n_places, len(block.pairs), 2, N_BINS), np.int64)
+    for pair_no, pair in enumerate(block.pairs):
+        cells = (first_cell + (pair[rows] if isinstance(rows, slice) else look_up(pair, rows))).astype(np.intp)
+        for summed, weights in zip(sums, amounts, strict=True):
             table = np.bincount(cells, weights, n_cells).reshape(n_places, N_BINS, N_BINS)
-            summed[:, one], summed[:, other] = table.sum(axis=2), table.sum(axis=1)
-    return sums
+            summed[:, pair_no, 0], summed[:, pair_no, 1] = np.einsum("pij->pi", table), np.einsum("pij->pj", table)
+    return sums.reshape(len(amounts), n_places, -1, N_BINS)[:, :, : len(block.bins)]
+
+
+def target_sums(block: Block, rows: np.ndarray, place: np.ndarray, targets: np.ndarray, n_places: int) -> np.ndarray:
+    """The number of rows and the sum of their whole-numbered targets, each by ``place``, feature and bin."""
+    return paired_sums(block, rows, place, (None, targets), n_places)
+
+
+@dataclass(frozen=True)
+class Level:
+    """The next level of one tree of a forest, counted at every open leaf in the features that it tries."""
+
+    bagging: Bagging
+    tree_no: int
+    tree: Tree
+
+    @cached_property
+    def tried(self) -> np.ndarray:
+        return self.bagging.tried(self.tree_no, self.tree)
+
+    def count(self, block: Block, labels: np.ndarray, keys: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
+        """One block's share of the counts that :meth:`grow` needs."""
+        rows, copies = self.bagging.sample(self.tree_no, keys, quantiles)
+        place = self.tree.at_leaves(self.tree.places(self.tree.open), block, rows)
+        return class_counts(block, rows, place, look_up(labels, rows), copies, self.tried)
+
+    def grow(self, counts: np.ndarray) -> tuple[Tree, np.ndarray | None]:
+        """The tree with this level and, if they are known, the counts of the split leaves in all features."""
+        return self.bagging.split(self.tree, counts, self.tried), None
+
+
+@dataclass(frozen=True)
+class SiblingLevel(Level):
+    """A level where only the smaller of two siblings is counted, in all features; the other has the rest.
+
+    ``parents`` holds the counts of the nodes that were split last, by node, class, feature and bin.
+    The root has none and is counted whole.
+    """
+
+    parents: np.ndarray | None
+
+    @cached_property
+    def counted(self) -> np.ndarray:
+        """The leaves whose rows are counted."""
+        if self.parents is None:
+            return self.tree.open
+        lefts, sizes = np.arange(len(self.tree.left))[-2 * len(self.parents) :: 2], self.bagging.sizes(self.tree)
+        return lefts + (sizes[lefts + 1] < sizes[lefts])
+
+    def count(self, block: Block, labels: np.ndarray, keys: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
+        if self.parents is None:
+            rows, copies = self.bagging.sample(self.tree_no, keys, quantiles)
+            place = np.zeros_like(copies)
+        else:
+            rows, place = self.tree.members(self.counted, block)
+            drawn, copies = self.bagging.sample(self.tree_no, look_up(keys, rows), quantiles)
+            rows, place = look_up(rows, drawn), look_up(place, drawn)
+        n_places = 2 * len(self.counted)
+        by_class = 2 * place.astype(np.min_scalar_type(n_places)) + look_up(labels, rows)
+        counts = np.zeros((n_places, len(block.bins), N_BINS), np.int64)
+        for run in runs(len(rows), n_places * N_BINS**2):
+            counts += paired_sums(block, rows[run], by_class[run], [copies[run].astype(float)], n_places)[0]
+        return counts.reshape(-1, 2, *counts.shape[1:])
+
+    def grow(self, counts: np.ndarray) -> tuple[Tree, np.ndarray]:
+        if self.parents is not None:
+            siblings, first = (self.parents - counts).repeat(2, axis=0), len(self.tree.left) - 2 * len(counts)
+            siblings[self.counted - first] = counts
+            counts = siblings[self.tree.open - first]
+        tree, _ = super().grow(counts[np.arange(len(counts)), :, self.tried.T])
+        return tree, counts[tree.is_inner[self.tree.open]]
 
 
 def add_leaves(sums: np.ndarray, trees: Sequence[Tree], block: Block, rows: np.ndarray | None = None) -> np.ndarray:

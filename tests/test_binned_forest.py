@@ -1,6 +1,6 @@
 """Forests on binned rows: the same trees as MLlib's, whatever the number of tasks."""
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from cohortline.catalog import Features
 from cohortline.models import binned, budget
 from cohortline.models.training import ClassSizes, feature_vector, label_column
-from cohortline.models.tree_arrays import Bagging, poisson_quantiles
+from cohortline.models.tree_arrays import Bagging, Block, Tree, class_counts, poisson_quantiles
 from cohortline.models.trees import Forest, TreeEnsemble
 from tests.samples import TOY_FEATURES, frame_of, pairwise_auc, toy_rows
 
@@ -121,3 +121,38 @@ def test_batches_are_scored_in_bounded_blocks_and_keep_their_rows(spark, monkeyp
     summed = binned.summed_leaves([Telltale()], ["answer"], [np.arange(6) + 0.5])
     assert [row[0] for row in rows.select(summed).collect()] == [100 * n + at % 7 for at, n in enumerate(block_rows)]
     assert rows.where("answer < 0").select(summed).collect() == []
+
+
+def random_blocks(spark, n_features, n_rows):
+    """Two blocks of random bins. Low bins of the first feature are all of class 0, so some leaves close early."""
+    generator = np.random.default_rng(0)
+    bins = generator.integers(32, size=(2, n_features, n_rows // 2), dtype=np.uint8)
+    labels = np.uint8((bins[:, 0] > 9) & (generator.integers(40, size=(2, n_rows // 2)) < bins[:, -1]))
+    keys = generator.integers(2**32, size=labels.shape, dtype=np.uint32)
+    return spark.sparkContext.parallelize(list(zip(bins, labels, keys, strict=True)), 2)
+
+
+def test_below_the_root_an_upper_level_counts_at_most_half_the_sample(spark):
+    n_counted = spark.sparkContext.accumulator(0)
+
+    class Telltale(Bagging):
+        def sample(self, tree_no, keys, quantiles):
+            rows, copies = super().sample(tree_no, keys, quantiles)
+            n_counted.add(int(copies.sum()))
+            return rows, copies
+
+    (tree,) = binned.grow_forest(random_blocks(spark, 9, 20_000), Telltale(0, 9, (1, 1)), 1, 7)
+    assert tree.depth == 7 and tree.weight[0] < n_counted.value <= tree.weight[0] * (1 + 6 / 2)
+
+
+@pytest.mark.parametrize("n_features, larger_than", [(1, 0), (5, 0), (10, 300)])
+def test_subtracting_siblings_gives_the_trees_of_counting_every_leaf(spark, n_features, larger_than):
+    blocks, bagging = random_blocks(spark, n_features, 9000), Bagging(3, n_features, (0.625, 2.5))
+    bins, labels, keys = map(np.hstack, zip(*blocks.collect(), strict=True))
+    for tree_no, grown in enumerate(binned.grow_forest(blocks, bagging, 4, 9, larger_than)):
+        block, tree, (rows, copies) = Block(bins), Tree.root(), bagging.sample(tree_no, keys, poisson_quantiles())
+        while len(tree.open) and tree.depth < 9:
+            tried, place = bagging.tried(tree_no, tree), tree.places(tree.open)[tree.route(block, rows)]
+            tree = bagging.split(tree, class_counts(block, rows, place, labels[rows], copies, tried), tried)
+            tree = replace(tree, open=tree.open[bagging.sizes(tree)[tree.open] > larger_than])
+        np.testing.assert_equal(astuple(grown), astuple(tree))

@@ -56,3 +56,14 @@ def test_features_counted_in_pairs_have_their_own_histograms(n_features, n_place
         np.add.at(expected[0], (place, feature, values[rows]), 1)
         np.add.at(expected[1], (place, feature, values[rows]), targets)
     np.testing.assert_equal(tree_arrays.target_sums(block, rows, place, targets * 1.0, n_places), expected)
+
+
+@pytest.mark.parametrize("n_rows", [500, 5_001, 140_003])
+def test_the_members_of_some_leaves_are_the_rows_routed_there(n_rows):
+    block, tree, generator = random_block(5, n_rows), Tree.root(), np.random.default_rng(2)
+    for _ in range(11):
+        leaves, shape = tree.open[::3], (len(tree.open), 1, N_BINS)
+        place = tree.places(leaves)[tree.route(block)]
+        rows = np.flatnonzero(place < len(leaves))
+        np.testing.assert_equal(tree.members(leaves, block), (rows, place[rows]))
+        tree = tree.split(np.ones(shape), generator.random(shape), generator.integers(5, size=shape[:2]))
