@@ -36,3 +36,14 @@ def test_a_shadow_round_subtracts_siblings_as_far_as_the_kept_counts_allow(spark
     monkeypatch.setattr(binned, "MAX_KEPT_COUNTS", 0)
     expected, n_sampled = with_rows_counted(one_round)
     assert evidence == expected and 0 < n_counted < n_sampled * 5 / 8
+
+
+def test_a_forest_scores_alike_wherever_it_stops_subtracting(spark, monkeypatch, with_rows_counted):
+    def scores():
+        fitted = trees.Forest(trees=5, depth=5).fit(frame_of(spark, toy_rows(3000)), TOY_FEATURES)
+        return fitted.score(frame_of(spark, toy_rows(300, seed=1)))
+
+    scored, n_counted = with_rows_counted(scores)
+    monkeypatch.setattr(binned, "MAX_PARENTS", 1)
+    expected, n_with_early_stop = with_rows_counted(scores)
+    assert scored == expected and 0 < n_counted < n_with_early_stop * 2 / 3
