@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from cohortline.models.binned import summed_leaves
 from cohortline.models.training import with_prediction
-from cohortline.models.tree_arrays import N_BINS, Block, Tree, add_leaves, look_up, runs, target_sums
+from cohortline.models.tree_arrays import N_BINS, Block, Tree, add_leaves, look_up, paired_sums, runs, target_sums
 from cohortline.operators.calibration import sigmoid
 
 # Gradients are added as whole multiples of this, which gives the same sum in any order.
@@ -48,7 +48,7 @@ class BinnedBoosting:
 def boost(blocks: RDD, n_trees: int, depth: int, learning_rate: float) -> list[Tree]:
     """Fit one tree after the other on all rows of the blocks."""
     rows = unfitted = blocks.map(lambda block: (block[0], block[1], np.zeros(len(block[1]))))
-    trees, kept, n_stored = [], [], 0
+    trees, kept, n_stored, bin_sizes = [], [], 0, _bin_sizes(blocks)
     try:
         for round_no in range(n_trees):
             afresh = trees and not round_no % ROUNDS_PER_LINEAGE
@@ -56,7 +56,7 @@ def boost(blocks: RDD, n_trees: int, depth: int, learning_rate: float) -> list[T
                 rows = _advanced(unfitted, list(trees)) if afresh else _advanced(rows, trees[n_stored:])
                 kept.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
                 n_stored = round_no
-            tree = _fit_tree(partial(_histograms, rows, trees[n_stored:], not trees), depth)
+            tree = _fit_tree(partial(_histograms, rows, bin_sizes, trees[n_stored:], not trees), depth)
             trees.append(replace(tree, total=tree.total * GRADIENT_UNIT * (learning_rate if trees else 1)))
             if len(kept) > 1:
                 kept.pop(0).unpersist()
@@ -76,25 +76,40 @@ def _advanced(rows: RDD, added: Sequence[Tree]) -> RDD:
     return rows.map(advance)
 
 
-def _histograms(rows: RDD, added: Sequence[Tree], is_first: bool, tree: Tree, leaves: np.ndarray) -> np.ndarray:
+def _bin_sizes(blocks: RDD) -> np.ndarray:
+    """The number of rows by feature and bin, which is the same at the root of every tree."""
+    return blocks.map(lambda block: np.array([np.bincount(bins, minlength=N_BINS) for bins in block[0]])).reduce(np.add)
+
+
+def _histograms(
+    rows: RDD, bin_sizes: np.ndarray, added: Sequence[Tree], is_first: bool, tree: Tree, leaves: np.ndarray
+) -> np.ndarray:
     """The number of rows and the sum of their targets, by leaf, feature and bin, with trees added to the margins."""
-    places = tree.places(leaves).astype(np.min_scalar_type(len(leaves)))
 
-    def count(block: tuple) -> np.ndarray:
+    def targets_of(labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        signs = 2.0 * labels - 1
+        return np.rint((signs if is_first else 2 * (signs - np.tanh(margins))) / GRADIENT_UNIT)
+
+    def at_root(block: tuple) -> np.ndarray:
+        bins, labels, margins = block
+        routed, root = Block(bins), np.zeros(1, np.uint8)
+        margins = add_leaves(margins.copy(), added, routed)
+        return sum(paired_sums(routed, at, root, [targets_of(labels[at], margins[at])], 1) for at in runs(len(labels)))
+
+    def below_root(block: tuple) -> np.ndarray:
         bins, labels, margins = block
         routed = Block(bins)
-        place = tree.at_leaves(places, routed)
-        counted = np.flatnonzero(place < len(leaves))
+        counted, place = tree.members(leaves, routed)
         margins = add_leaves(look_up(margins, counted), added, routed, counted)
         sums = np.zeros((2, len(leaves), len(bins), N_BINS), np.int64)
         for run in runs(len(counted), len(leaves) * N_BINS**2):
             at = counted[run]
-            signs = 2.0 * look_up(labels, at) - 1
-            targets = signs if is_first else 2 * (signs - np.tanh(margins[run]))
-            sums += target_sums(routed, at, look_up(place, at), np.rint(targets / GRADIENT_UNIT), len(leaves))
+            sums += target_sums(routed, at, place[run], targets_of(look_up(labels, at), margins[run]), len(leaves))
         return sums
 
-    return rows.map(count).reduce(np.add)
+    if tree.depth:
+        return rows.map(below_root).reduce(np.add)
+    return np.concatenate([bin_sizes[None, None], rows.map(at_root).reduce(np.add)])
 
 
 def _fit_tree(histograms: Callable[[Tree, np.ndarray], np.ndarray], depth: int) -> Tree:

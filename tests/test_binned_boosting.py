@@ -33,3 +33,18 @@ def test_margins_are_stored_every_few_rounds_and_give_the_same_trees(spark, monk
     assert [rows.is_cached for rows in stored] == [False, False]
     monkeypatch.setattr(binned_boosting, "ROUNDS_PER_COPY", 1)
     np.testing.assert_equal(list(map(astuple, trees)), list(map(astuple, binned_boosting.boost(blocks, 10, 2, 0.3))))
+
+
+def test_the_rows_at_the_root_are_not_counted_again_for_every_tree(spark, monkeypatch):
+    bins = np.random.default_rng(0).integers(32, size=(2, 3, 40_000), dtype=np.uint8)
+    blocks = spark.sparkContext.parallelize([(each, np.uint8(each[2] > 20), None) for each in bins], 3)
+    n_counted, target_sums = spark.sparkContext.accumulator(0), binned_boosting.target_sums
+
+    def noting_rows(block, rows, *others):
+        n_counted.add(len(rows))
+        return target_sums(block, rows, *others)
+
+    monkeypatch.setattr(binned_boosting, "target_sums", noting_rows)
+    trees, n_ones = binned_boosting.boost(blocks, 3, 1, 0.1), (bins[:, 2] > 20).sum()
+    assert [tree.weight.tolist() for tree in trees] == [[80_000, 80_000 - n_ones, n_ones]] * 3
+    assert n_counted.value == 0
