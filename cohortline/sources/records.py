stream_file_ingest: re-read a quarter of the bytes per batch

Symptom: Every batch was cached at many times its stored size and then scanned ten times, for the counts, eight module tables and the quarantine.
Evidence: For 1,001,386 lines (12 MB of Parquet) the cache held 304 MB and its scans read 3,045 MB. Each line kept its text, an array of its fields and an array of its file's layout, and Spark does not compress cached arrays.
Fix: Give each declared field a column of its own, leave the arrays out of the cache, and keep a line's text only if it goes to the quarantine. The stored tables and counts stay the same.
Effect: at 1 GB of input CPU 456 -> 462 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 30.95 -> 7.92 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1572 -> 1555 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 169.27 -> 46.96 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 466 -> 520 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 30.95 -> 7.92 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,6 +14,8 @@ from cohortline.operators.columns import typed_records
 from cohortline.operators.frames import computed_once
 from cohortline.sources.layouts import DeliveredFile, files_of, layout_table
 
+_DECLARED_FIELDS = tuple(f"field_{at}" for at in range(max(map(len, RECORD_TYPES.values()))))
+
 
 def split_lines(lines: DataFrame, files: Sequence[DeliveredFile], keep_unknown: bool = False) -> DataFrame:
     """Give each line its file's layout, its ``fields``, a ``status`` and the flag ``wrong_year``.
@@ -21,6 +23,7 @@ def split_lines(lines: DataFrame, files: Sequence[DeliveredFile], keep_unknown:
     The status is ``blank``, ``rejected`` for more fields than the header has, or else ``loaded``.
     Lines of other files are dropped, or with ``keep_unknown`` kept with the status ``unknown_file``.
     The flag marks lines that are loaded although their first field is not the year of their file.
+    The fields that the module declares also come one per column, in the declared order, from ``field_0`` on.
     """
     layouts = F.broadcast(layout_table(lines.sparkSession, files).drop("has_bom", "column_names"))
     if not keep_unknown:
@@ -37,6 +40,7 @@ def split_lines(lines: DataFrame, files: Sequence[DeliveredFile], keep_unknown:
         .withColumns({"status": status, "stated_year": field_text(F.get("fields", 0))})
         .withColumn("wrong_year", has_status("loaded") & ~number("stated_year").eqNullSafe(F.col("anio")))
         .drop("stated_year")
+        .withColumns({name: F.expr(f"get(fields, get(positions, {at}))") for at, name in enumerate(_DECLARED_FIELDS)})
     )
 
 
@@ -50,8 +54,9 @@ def loaded_records(split: DataFrame, *modules: str) -> DataFrame:
     Empty fields, short lines and absent columns give nulls.
     """
     loaded = split.where(has_status("loaded") & F.col("module_name").isin(*modules))
-    in_order = loaded.withColumn("cells", F.transform("positions", lambda at: field_text(F.get("fields", at))))
-    cells = [f"get(cells, {at}) AS {name}" for at, name in enumerate(RECORD_TYPES[modules[0]])]
+    names = RECORD_TYPES[modules[0]]
+    in_order = loaded.withColumn("cells", F.transform(F.array(*_DECLARED_FIELDS[: len(names)]), field_text))
+    cells = [f"get(cells, {at}) AS {name}" for at, name in enumerate(names)]
     return typed_records(in_order.selectExpr("file_id", "anio", "module_name", *cells), modules[0])
 
 

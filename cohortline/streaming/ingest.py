@@ -23,6 +23,15 @@ _COUNTS = ("n_loaded", "n_rejected", "n_blank", "n_wrong_year")
 _COUNTS_SCHEMA = ", ".join(["anio int", "module_name string", *[f"{name} bigint" for name in _COUNTS]])
 
 
+def _worth_keeping(split: DataFrame) -> DataFrame:
+    """Split lines cut down to what the tables need, as each table's write reads them again.
+
+    Arrays stay uncompressed in Spark's cache, and only the quarantine holds whole lines.
+    """
+    rejected_text = F.when(has_status("rejected"), F.col("line_text"))
+    return split.withColumn("line_text", rejected_text).drop("fields", "positions", "separator", "n_columns")
+
+
 @dataclass(frozen=True)
 class LineIngest:
     """Appends records to ``<folder>/<module>`` and lines with surplus fields to ``<folder>/quarantine``.
@@ -44,7 +53,7 @@ class LineIngest:
             rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch={batch_id}")
 
         kinds = (has_status("loaded"), has_status("rejected"), has_status("blank"), F.col("wrong_year"))
-        with cached(split_lines(lines, self.files)) as split:
+        with cached(_worth_keeping(split_lines(lines, self.files))) as split:
             counts = tally(_GROUP, (split, dict(zip(_COUNTS, kinds, strict=True)))).collect()
             modules = {row.module_name for row in counts if row.n_loaded}.intersection(RECORD_TYPES)
             tables = {module: loaded_records(split, module) for module in modules}

@@ -1,11 +1,14 @@
 """Streaming jobs across stops, restarts and repeated batches."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortline import cli
 from cohortline.operators import linkage
 from cohortline.operators.frames import small_frame
+from cohortline.runtime import cached
 from cohortline.sources.layouts import DeliveredFile
 from cohortline.streaming.eligibility import EligiblePairs
 from cohortline.streaming.ingest import LineIngest
@@ -44,6 +47,57 @@ def test_a_repeated_batch_of_lines_is_not_doubled(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("line_id"), [(4,)])
 
 
+def test_a_cached_batch_is_about_the_size_of_its_text(spark, tmp_path, monkeypatch):
+    context, sizes = spark.sparkContext._jsc.sc(), []
+
+    @contextmanager
+    def weighed(frame):
+        with cached(frame) as kept:
+            yield kept
+            context.listenerBus().waitUntilEmpty()
+            sizes.append(max(context.getRDDStorageInfo(), key=lambda stored: stored.id()).memSize())
+
+    monkeypatch.setattr("cohortline.streaming.ingest.cached", weighed)
+    files = [DeliveredFile(1, 2024, "women", "any", "ID1;CASEID;HHID;V003;V012;V106;V025;V190;V040")]
+    text = "format_string('2024;%15d  2;%15d;2;%d;3;1;5;%d', id, id, 15 + id % 35, id % 4000)"
+    lines = spark.range(0, 5000, 1, 2).selectExpr("id line_id", "1L file_id", f"{text} line_text")
+    LineIngest(files, str(tmp_path)).load_batch(lines, 0)
+    assert 0 < sizes[0] < 2 * lines.selectExpr("sum(length(line_text))").first()[0]
+
+
+def test_odd_lines_reach_the_right_table_unchanged(spark, tmp_path):
+    files = [
+        DeliveredFile(1, 2024, "marital", "any", "ID1;V501;CASEID"),
+        DeliveredFile(2, 2023, "marital", "any", "ID1," + "OTHER," * 30 + "CASEID"),
+        DeliveredFile(3, 2024, "undeclared", "any", "ID1,ANSWER"),
+        DeliveredFile(4, 2024, "health", "any", "ID1;REMARK;QS900"),
+    ]
+    # Made up for the test: repeated, quoted, empty, short, overlong and ownerless lines.
+    marital = [(1, 1, '2024;"2";"a;""b"""')] * 2 + [(2, 1, ';;""'), (3, 1, None), (4, 1, ""), (5, 1, "2024;1; c ")]
+    wide = [(6, 2, "2023," + "7," * 30 + "d"), (7, 2, "2023,7")]
+    rejected = [(8, 1, ' 2024;1;"e"; '), (None, 3, "2024,1,2")]
+    others = [(9, 3, "2024,1"), (10, 4, "2024;a note;61,5"), (11, None, "2024;1;f")]
+    lines = small_frame(spark, marital + wide + rejected + others, "line_id long, file_id long, line_text string")
+    ingest = LineIngest(files, str(tmp_path))
+    ingest.load_batch(lines, 0)
+    ingest.load_batch(lines.limit(0), 1)
+
+    def stored(table, *columns):
+        return spark.read.parquet(f"{tmp_path}/{table}").select(*columns)
+
+    records = [(2024, 'a;"b"', 2), (None, None, None)] * 2 + [(2024, " c ", 1), (2023, "d", None), (2023, None, None)]
+    assert_rows(stored("marital", "id1", "caseid", "v501"), records)
+    assert_rows(stored("health", "hhid", "qs900", "remark"), [(None, 61.5, "a note")])
+    assert_rows(stored("quarantine", *lines.columns), rejected)
+    counts = [
+        (2024, "marital", 5, 1, 1, 2),
+        (2023, "marital", 2, 0, 0, 0),
+        (2024, "undeclared", 1, 1, 0, 0),
+        (2024, "health", 1, 0, 0, 0),
+    ]
+    assert_rows(ingest.load_counts(spark), counts)
+
+
 def test_partners_meet_whichever_comes_first_also_under_a_salted_key(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(linkage, "MIN_SLICE_ROWS", 5)
     early = modules_of(spark, [], histories=[woman(1, v201=float(n)) for n in range(1, 21)], women=[woman(2), woman(3)])
